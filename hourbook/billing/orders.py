@@ -119,6 +119,19 @@ def allowances(orders: DataFrame) -> DataFrame:
     return orders_with_hours(orders).groupBy(*ALLOWANCE_KEYS).agg(hours.alias("allowance"))
 
 
+def form_terms(forms: DataFrame, *more: Column) -> DataFrame:
+    """One row per account and form id, from its rows' earliest start to their latest end, with `more` aggregates.
+
+    Forms that lack a date or end before they start are left out.
+    """
+    return (
+        forms.dropna(subset=["account_id", "order_form_id"])
+        .groupBy("account_id", "order_form_id")
+        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"), *more)
+        .where(F.col("start_date") <= F.col("end_date"))
+    )
+
+
 def find_unreadable_months(forms: DataFrame) -> DataFrame:
     """The entries of month lists that are neither blank nor a day number, with their place from 1."""
     return (

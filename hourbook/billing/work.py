@@ -136,10 +136,22 @@ def with_copies(tasks: DataFrame, sources: Sources, user_columns: Sequence[str]
     return tasks
 
 
+def weighted_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """What `total_by_month` needs of the granular work, with hours multiplied instead of rows repeated."""
+    return with_copies(tasks_in_scope(sources, scope).where(is_chargeable()), sources).select(
+        "account_id",
+        F.col("id").alias("task_id"),
+        "approved_at",
+        "is_billable",
+        "is_done",
+        "task_type_category",
+        (F.col("hours") * F.col("copies")).cast(HOURS_TOTAL).alias("hours"),
+    )
+
+
 def monthly_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """The same as `total_by_month(granular_work(...))`, but multiplying hours instead of making the rows."""
-    tasks = with_copies(tasks_in_scope(sources, scope), sources)
-    return total_by_month(tasks.withColumns({"task_id": F.col("id"), "hours": F.col("hours") * F.col("copies")}))
+    """The monthly totals of the granular work, without building that table."""
+    return total_by_month(weighted_work(sources, scope))
 
 
 def orderable_task_rows(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Computing a result once, in a way that survives the loss of executors."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from hourbook.session import shared_folder
@@ -9,3 +11,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and continue from a checkpoint in the cluster's shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but through a Parquet table.
+
+    Spark then knows the true size, so it can choose to broadcast the rows before it shuffles the other side.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/hourbook-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

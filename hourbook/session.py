@@ -7,8 +7,15 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# By default Spark leaves a hot join partition whole if the next step groups by the same key.
-JOB_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+JOB_SETTINGS = {
+    # By default Spark leaves a hot join partition whole if the next step groups by the same key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every task id, which is more than an executor's heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SESSION_SETTINGS = {
     **JOB_SETTINGS,

@@ -16,6 +16,11 @@ from hourbook.session import shared_folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables by name, each in a subfolder of `root`. Nothing else under `root` is touched."""
@@ -45,7 +50,7 @@ class Warehouse:
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table; empty if it has not been written yet."""
         if not self.exists(name):
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
