@@ -17,7 +17,7 @@ from hourbook.billing.work import orderable_tasks
 from hourbook.functions.amounts import AMOUNT, HOURS_TOTAL, REVENUE, at_least_zero, or_zero, sum_hours
 from hourbook.functions.dates import day_of
 from hourbook.jobs import job
-from hourbook.operators.joins import look_up
+from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.operators.lineage import cut_lineage
 from hourbook.operators.ordering import top_ranked, with_total_before
 from hourbook.sources.tables import read_sources
@@ -72,7 +72,7 @@ def split_task_hours(forms: DataFrame, tasks: DataFrame) -> DataFrame:
     """Split each task's hours into included and overage. Tasks draw on the allowance in order of approval."""
     lines = with_hours_before(tasks.where(F.col("hours") > 0))
     included = _part_within(or_zero("allowance"), "hours_before", "hours").cast(AMOUNT)
-    return look_up(lines, allowances(monthly_orders(forms)), ALLOWANCE_KEYS).select(
+    return look_up(lines, never_broadcast(allowances(monthly_orders(forms))), ALLOWANCE_KEYS).select(
         "task_id",
         *ALLOWANCE_KEYS,
         "hours",
@@ -83,40 +83,54 @@ def split_task_hours(forms: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def burn_down_terms(forms: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Each per-term budget with the hours charged to it and the day on which they reached it.
-
-    Tasks are first summed per day, and budgets with the same term share one running total. So what is
-    gathered for a budget has one entry per calendar day at most, however many tasks or forms an account has.
-    """
-    kind, term = ["account_id", "order_type"], ["account_id", "order_type", "start_date", "end_date"]
+def term_budgets(forms: DataFrame) -> DataFrame:
+    """The `budget_hours` and dates of each per-term form and order type. Of conflicting rows, the largest stands."""
+    keys = ["account_id", "order_form_id", "order_type"]
     per_term = forms.where((F.col("hours_usage") == PER_TERM) & (F.col("start_date") <= F.col("end_date")))
-    lines = (
+    return (
         unpivot_order_types(per_term, "account_id", "order_form_id", "start_date", "end_date")
-        .dropna(subset=["account_id", "order_form_id"])
-        .select(*term, "order_form_id", F.col("hours_included").alias("budget_hours"))
+        .withColumnRenamed("hours_included", "budget_hours")
+        .dropna(subset=keys)
         .where(F.col("budget_hours") > 0)
+        .groupBy(*keys)
+        .agg(F.max(F.struct("budget_hours", "start_date", "end_date")).alias("budget"))
+        .select(*keys, "budget.*")
     )
-    largest_first = [F.desc("budget_hours"), F.desc("start_date"), F.desc("end_date")]
-    budgets = top_ranked(lines, [*kind, "order_form_id"], largest_first, 1)
 
-    daily = tasks.where(F.col("hours") > 0).groupBy(*kind, day_of("approved_at").alias("day"))
+
+def burn_down_terms(forms: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Each per-term budget with the hours charged to it and the day on which they reached it.
+
+    Budgets never meet tasks. Each account and order type gets one curve of its hours so far, with a point per
+    calendar day at most, and every budget reads its own stretch of that curve.
+    """
+    kind = ["account_id", "order_type"]
     curves = (
-        look_up(budgets.select(*term).distinct(), daily.agg(sum_hours().alias("hours")), kind, "inner")
-        .where(F.col("day").between(F.col("start_date"), F.col("end_date")))
-        .withColumn("so_far", F.sum("hours").over(Window.partitionBy(*term).orderBy("day")))
-        .groupBy(*term)
-        .agg(sum_hours().alias("used"), F.collect_list(F.struct("day", "so_far")).alias("curve"))
+        tasks.where(F.col("hours") > 0)
+        .groupBy(*kind, day_of("approved_at").alias("day"))
+        .agg(sum_hours().alias("hours"))
+        .withColumn("by_evening", F.sum("hours").over(Window.partitionBy(*kind).orderBy("day")))
+        .withColumn("by_morning", F.col("by_evening") - F.col("hours"))
+        .groupBy(*kind)
+        .agg(F.collect_list(F.struct("day", "by_morning", "by_evening")).alias("curve"))
     )
-    days_spent = F.filter("curve", lambda point: point["so_far"] >= F.col("budget_hours"))["day"]
-    return look_up(budgets, curves, term).select(
-        "account_id",
-        "order_form_id",
-        "order_type",
-        "budget_hours",
-        or_zero("used").alias("used_hours"),
-        (F.col("budget_hours") - or_zero("used")).cast(HOURS_TOTAL).alias("remaining_hours"),
-        F.array_min(days_spent).alias("exhausted_on"),
+    in_term = F.filter("curve", lambda point: point["day"].between(F.col("start_date"), F.col("end_date")))
+    budget, before_term = F.col("budget_hours"), F.col("before_term")
+    used = or_zero(F.array_max("curve.by_evening") - before_term).cast(HOURS_TOTAL)
+    spent = F.filter("curve", lambda point: point["by_evening"] - before_term >= budget)
+    return (
+        look_up(term_budgets(forms), curves, kind)
+        .withColumn("curve", in_term)
+        .withColumn("before_term", F.array_min("curve.by_morning"))
+        .select(
+            "account_id",
+            "order_form_id",
+            "order_type",
+            budget,
+            used.alias("used_hours"),
+            (budget - used).cast(HOURS_TOTAL).alias("remaining_hours"),
+            F.array_min(spent["day"]).alias("exhausted_on"),
+        )
     )
 
 

@@ -9,7 +9,7 @@ from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once, with_ser
 from hourbook.functions.amounts import sum_hours
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import as_scratch_table, cut_lineage
 from hourbook.operators.ordering import exact_percentile, with_places
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import Sources, read_sources, read_table
@@ -85,7 +85,7 @@ def find_outliers(tasks: DataFrame, spreads: int = 8, least_tasks: int = 20) ->
     )
     distance = F.abs(F.col("hours") - F.col("median_hours"))
     distances = look_up(counts, medians, "task_type_id", "inner").withColumn("distance", distance)
-    norms = (
+    norms = as_scratch_table(
         with_places(distances, ["task_type_id"], ["distance", "hours"], F.col("count"))
         .groupBy("task_type_id", "median_hours")
         .agg(exact_percentile("distance", 50).alias("spread"))

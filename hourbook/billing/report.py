@@ -3,41 +3,46 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import MONTHLY, monthly_orders
+from hourbook.billing.orders import ALLOWANCE_KEYS, MONTHLY, monthly_orders, order_type_of
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import monthly_work
 from hourbook.functions.amounts import AMOUNT, HOURS_TOTAL, REVENUE, or_zero
 from hourbook.jobs import job
-from hourbook.operators.joins import look_up
+from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.sources.tables import Sources, read_sources
 
 REPORT_TABLE = "billing_report"
 
 
+def _work_without_order(work: DataFrame, ordered: DataFrame) -> DataFrame:
+    """A month on an order form has a row for every order type, so it is enough to look for the month."""
+    covered = ordered.select("account_id", "month").distinct().withColumn("is_orderable", F.lit(True))
+    work = work.withColumn("is_orderable", F.col("order_type").isNotNull())
+    return work.join(never_broadcast(covered), covered.columns, "left_anti")
+
+
 def reconcile(orders: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Pair monthly orders with monthly work by account, month and type, in any case. `side` says what met.
+    """Pair `monthly_orders` with monthly work by account, month and type, ignoring case. `side` says what met.
 
     Every order row shows all the work that it matches, so overlapping forms repeat delivered hours.
-    Delivered rows always have an account and a month, and order rows a type, so nulls never pair.
 
     This is a full outer join, written as a left join plus the work that is left over: Spark can neither
     broadcast a full outer join nor split it when one account holds a large share of the order forms.
     """
-    keys = ["account_id", "month", "type_key"]
-    ordered = orders.withColumnsRenamed({"order_month": "month", "order_type": "task_type"})
-    ordered = ordered.withColumn("type_key", F.lower("task_type"))
+    ordered = orders.withColumnRenamed("order_month", "month")
     work = delivered.withColumnRenamed("delivered_month", "month")
-    work = work.withColumn("type_key", F.lower("task_type_category"))
+    work = work.withColumn("order_type", order_type_of("task_type_category"))
 
-    with_order = look_up(ordered, work, keys, match_nulls=True).withColumn(
+    # Work always has an account and a month, and orders a type, so no nulls can pair. Matching them only keeps
+    # Spark from adding null filters to this use of `work`, which would make it compute the work twice.
+    with_order = look_up(ordered, work, ALLOWANCE_KEYS, match_nulls=True).withColumn(
         "side", F.when(F.col("task_type_category").isNull(), "ordered").otherwise("both")
     )
-    without_order = look_up(work, ordered.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
-    without_order = without_order.withColumns({"task_type": F.col("task_type_category"), "side": F.lit("delivered")})
+    without_order = _work_without_order(work, ordered).withColumn("side", F.lit("delivered")).drop("order_type")
     return with_order.unionByName(without_order, allowMissingColumns=True).select(
         "account_id",
         "month",
-        "task_type",
+        F.coalesce("order_type", "task_type_category").alias("task_type"),
         "side",
         F.coalesce("hours_usage", F.lit("")).alias("hours_usage"),
         *(or_zero(name).cast(AMOUNT).alias(name) for name in ("hours_included_monthly", "rate", "overage_fee")),

@@ -57,13 +57,13 @@ def open_stage() -> Column:
 
 def devices_by_response(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """`devices` for each `response_id` that still exists. For one account, only its own are listed."""
-    responses = sources.responses.select(F.col("id").alias("task_list_response_id"))
+    devices = sources.devices
     if scope.account_id is not None:
         own = sources.tasks.where(is_response() & (F.col("account_id") == scope.account_id))
         named = own.select(F.col("foreign_key").alias("task_list_response_id")).distinct()
-        responses = responses.join(named, "task_list_response_id", "left_semi")
-    lists = list_devices(sources.devices.join(responses, "task_list_response_id", "left_semi"))
-    return lists.select(F.col("task_list_response_id").alias("response_id"), "devices")
+        devices = look_up(devices, named, "task_list_response_id", "left_semi")
+    lists = list_devices(devices).select(F.col("task_list_response_id").alias("response_id"), "devices")
+    return lists.join(sources.responses.select(F.col("id").alias("response_id")), "response_id")
 
 
 def granular_work(sources: Sources, scope: Scope = ALL_ACCOUNTS, device_lists: DataFrame | None = None) -> DataFrame:
@@ -112,6 +112,13 @@ def granular_work(sources: Sources, scope: Scope = ALL_ACCOUNTS, device_lists: D
     )
 
 
+def store_work(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """Store the granular work and return it. SQL in this session can then read it as `delivered_work`."""
+    work = warehouse.save(WORK_TABLE, granular_work(sources, scope))
+    work.createOrReplaceTempView(WORK_TABLE)
+    return work
+
+
 def total_by_month(work: DataFrame) -> DataFrame:
     """Chargeable tasks and hours of granular work per account, month of approval and category."""
     return (
@@ -176,8 +183,7 @@ def delivered_work(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
     """Store the granular table of delivered tasks, in place of the earlier one."""
-    work = granular_work(read_sources(spark, data_dir), scope)
-    return Warehouse.open(spark, warehouse_dir).save(WORK_TABLE, work)
+    return store_work(read_sources(spark, data_dir), Warehouse.open(spark, warehouse_dir), scope)
 
 
 @job

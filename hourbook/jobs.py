@@ -1,4 +1,4 @@
-"""Jobs: functions of a session and a data folder that read the source tables and return a result."""
+"""Jobs: functions of a session and a folder that read the tables in it and return a result."""
 
 import functools
 import importlib
@@ -30,6 +30,5 @@ def job(function: Job) -> Job:
 def all_jobs() -> dict[str, Job]:
     """Every job in the library, by name."""
     for module in pkgutil.walk_packages(hourbook.__path__, "hourbook."):
-        if not module.name.endswith("__main__"):
-            importlib.import_module(module.name)
+        importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +56,7 @@ def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Col
     total, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
-    model = LogisticRegression(regParam=1 / total, tol=1e-5).fit(labelled)
+    # With so few features, reweighted least squares needs far fewer passes over the data than gradient steps.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1 / total, tol=1e-5).fit(labelled)
     log_odds = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), model.intercept)
     return F.round(1 / (1 + F.exp(-log_odds)), DIGITS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import as_scratch_table
+from hourbook.operators.lineage import as_scratch_table, cut_lineage
 
 _STEPS_BETWEEN_CHECKS = 8
 
@@ -47,34 +47,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _pass_along(routes: DataFrame, state: DataFrame) -> DataFrame:
+    """One step of PageRank: what has just `arrived` at a node is added to its `earlier` total and moves on."""
+    return (
+        look_up(routes, state, "source", "inner")
+        .groupBy(F.col("target").alias("source"))
+        .agg(
+            F.sum(F.col("arrived") * F.col("share")).alias("arrived"),
+            F.sum(F.when(F.col("keeps"), F.col("earlier") + F.col("arrived"))).alias("earlier"),
+        )
+    )
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank `score` of each `node` for weighted links (`source`, `target`, `weight`).
 
     A node without links of its own shares its score among all nodes. That is the same as giving each node one
     unit, passing the damped units along the links until nothing is left to pass, and scaling what each node
     has seen to a total of 1. The errors of all scores add up to at most `tolerance`.
+
+    Nodes that nothing links to are finished after the first step, so later steps leave their links out.
     """
+    nodes = cut_lineage(links.select(F.explode(F.array("source", "target")).alias("source")).distinct())
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    passing = look_up(links, outgoing, "source", "inner").select(
+    shares = look_up(links, outgoing, "source", "inner").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"), F.lit(False).alias("keeps")
     )
+    first_step = shares.groupBy(F.col("target").alias("source")).agg(F.sum("share").alias("arrived"))
+    state = as_scratch_table(first_step.withColumn("earlier", F.lit(0.0)))
     # A link from each node to itself carries its total along, so that a step is one join and one sum.
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    routes = as_scratch_table(passing.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))))
-    state = routes.where("keeps").select("source", F.lit(1.0).alias("moving"), F.lit(0.0).alias("seen"))
-    units = F.col("seen") + F.col("moving")
+    to_itself = state.select("source", "source", F.lit(0.0), F.lit(True))
+    routes = as_scratch_table(look_up(shares, state, "source", "left_semi").union(to_itself))
 
-    moving, total = math.inf, 0.0
-    while 2 * moving * damping / (1 - damping) > tolerance * total:
+    received = F.col("earlier") + F.col("arrived")
+    own_units, all_received, moving = nodes.count(), 0.0, math.inf
+    while 2 * moving * damping / (1 - damping) > tolerance * (own_units + all_received):
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            state = (
-                look_up(routes, state, "source", "inner")
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    F.sum(F.col("moving") * F.col("share")).alias("moving"),
-                    F.sum(F.when(F.col("keeps"), units)).alias("seen"),
-                )
-            )
+            state = _pass_along(routes, state)
         state = as_scratch_table(state)
-        moving, total = state.agg(F.sum("moving"), F.sum(units)).fillna(0.0).first()
-    return state.select(F.col("source").alias("node"), F.try_divide(units, F.lit(total)).alias("score"))
+        moving, all_received = state.agg(F.sum("arrived"), F.sum(received)).fillna(0.0).first()
+    score = F.try_divide(1 + F.coalesce(received, F.lit(0.0)), F.lit(own_units + all_received))
+    return nodes.join(state, "source", "left").select(F.col("source").alias("node"), score.alias("score"))

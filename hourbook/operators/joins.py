@@ -1,6 +1,6 @@
 """Joins from many rows to a lookup table when one key may hold a large share of the rows.
 
-Neither join forces a broadcast: Spark broadcasts a lookup that it finds small and shuffles any other.
+No join here forces a broadcast: Spark broadcasts a lookup that it finds small and shuffles any other.
 """
 
 from collections.abc import Sequence
@@ -37,3 +37,11 @@ def look_up_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: Colum
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join shuffle a table that was exploded from a much smaller one.
+
+    Spark judges a table by the size of its files and does not count exploded rows, so it would take this one for small.
+    """
+    return table.hint("merge")

@@ -1,10 +1,8 @@
 """Computing a result once, in a way that survives the loss of executors."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from hourbook.session import shared_folder
+from hourbook.session import new_shared_folder, shared_folder
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -18,6 +16,6 @@ def as_scratch_table(rows: DataFrame) -> DataFrame:
 
     Spark then knows the true size, so it can choose to broadcast the rows before it shuffles the other side.
     """
-    path = f"{shared_folder(rows.sparkSession)}/hourbook-{uuid.uuid4().hex}"
+    path = new_shared_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

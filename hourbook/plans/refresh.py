@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.billing.orders import monthly_orders
@@ -12,8 +12,10 @@ from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_chargeable, tasks_in_
 from hourbook.billing.work import monthly_work
 from hourbook.functions.amounts import sum_hours, sum_revenue
 from hourbook.functions.dates import month_of, start_of
-from hourbook.sources.tables import Sources
-from hourbook.sources.warehouse import PartitionedTable, Warehouse
+from hourbook.jobs import job
+from hourbook.sources.partitioned import PartitionedTable
+from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.warehouse import Warehouse
 
 REPORT_BY_MONTH_TABLE = "billing_report_by_month"
 
@@ -57,3 +59,19 @@ def summarise_months(report: DataFrame, refreshed: list[date]) -> DataFrame:
         )
         .withColumn("refreshed", F.col("month").isin(refreshed))
     )
+
+
+@job
+def refresh_billing_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, approved_from: date, scope: Scope = ALL_ACCOUNTS
+) -> DataFrame:
+    """Update the stored billing report with the tasks approved from a given day on.
+
+    Only the months in which such a task is billed are computed and written again; the files of all other months
+    stay as they are. The first run stores the whole report. Returns control totals per month.
+    """
+    sources = read_sources(spark, data_dir)
+    table = report_by_month(sources, Warehouse.open(spark, warehouse_dir), scope)
+    new_tasks = sources.tasks.where(F.col("approved_at") >= start_of(approved_from))
+    refreshed = refresh_months(table, sources, new_tasks, scope)
+    return summarise_months(table.read(), refreshed)

@@ -1,14 +1,17 @@
 """A copy of the replicated tasks that holds each id once, divided by month of approval."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.functions.amounts import sum_hours
 from hourbook.functions.dates import month_of
+from hourbook.jobs import job
 from hourbook.operators.lineage import cut_lineage
+from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import SCHEMAS, TASKS
-from hourbook.sources.warehouse import PartitionedTable, Warehouse
+from hourbook.sources.tables import read_table
+from hourbook.sources.warehouse import Warehouse
 
 REPLICA_TABLE = "task_replica"
 
@@ -53,3 +56,15 @@ def summarise_replica(replica: DataFrame) -> DataFrame:
         sum_hours().alias("hours"),
         F.count_if(F.col("last_delivery") > F.col("first_delivery")).alias("replaced"),
     )
+
+
+@job
+def merge_task_delivery(spark: SparkSession, delivery_dir: str, warehouse_dir: str, delivery: int) -> DataFrame:
+    """Merge one numbered delivery of replicated task rows into the stored copy, which holds each id once.
+
+    A later row replaces the earlier one with its id and is filed under its month of approval. Returns control
+    totals of the stored copy per month.
+    """
+    replica = task_replica(Warehouse.open(spark, warehouse_dir))
+    merge_delivery(replica, read_table(spark, delivery_dir, TASKS), delivery)
+    return summarise_replica(replica.read())

@@ -1,6 +1,7 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
 import tempfile
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,9 +21,12 @@ JOB_SETTINGS = {
 SESSION_SETTINGS = {
     **JOB_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # These three cut the fixed cost of planning and compiling, which is most of the time of a small run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -50,3 +54,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def new_shared_folder(spark: SparkSession) -> str:
+    """An address in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/hourbook-{uuid.uuid4().hex}"

@@ -100,3 +100,12 @@ def create_sheet_tables(
     for tab in tables.tabs:
         tables.fill(tab, read_table(spark, data_dir, tab.table))
     return reduce(lambda first, second: first.unionByName(second), map(tables.describe, tables.tabs))
+
+
+@job
+def roll_back_sheet_tables(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> DataFrame:
+    """Undo `create_sheet_tables` by dropping both tables. Returns, for each, whether the catalog had it."""
+    tables = SheetTables.of(Warehouse.open(spark, warehouse_dir), database)
+    found = [(tab.table, spark.catalog.tableExists(tables.name(tab))) for tab in tables.tabs]
+    tables.roll_back()
+    return spark.createDataFrame(found, "table_name string, dropped boolean")

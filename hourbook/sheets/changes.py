@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hourbook.jobs import job
 from hourbook.sheets.layout import ORDER_FORM_TAB, USERS_TAB
 from hourbook.sheets.loader import typed_records
+from hourbook.sources.partitioned import PartitionedTable, id_block
 from hourbook.sources.schemas import CELLS, ORDER_FORMS, USERS
 from hourbook.sources.tables import read_table
-from hourbook.sources.warehouse import PartitionedTable, Warehouse, id_block
+from hourbook.sources.warehouse import Warehouse
 
 MERGED_USERS_TABLE = "merged_users"
 MERGE_ACTIONS_TABLE = "merged_user_actions"

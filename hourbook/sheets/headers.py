@@ -15,7 +15,7 @@ from hourbook.sheets.layout import (
     TABS,
     Tab,
     declared_names,
-    per_tab,
+    first_header,
 )
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import read_table
@@ -33,24 +33,21 @@ def filled_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     return cells.where(is_wanted & is_filled(F.col("value")))
 
 
-def find_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
-    """One row per tab with a header: where it lies, its `headers` as typed, and their `column_names`.
+def _searched_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
+    return filled_cells(cells, tabs).where(F.col("row_no").between(1, HEADER_ROWS))
+
 
-    A header starts at the first cell, by row and then column, that equals the tab's first header text, and
-    runs right up to the first blank. However large a tab is, only one row of its cells is gathered.
+def read_headers(cells: DataFrame, starts: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
+    """Read each tab's header from its `row_no` and `start_col` in `starts`, rightwards up to the first blank.
+
+    Returns where it lies, its `headers` as typed, and their `column_names`. However large a tab is, only the
+    26 cells or fewer of that one row are gathered.
     """
-    searched = filled_cells(cells, tabs).where(F.col("row_no").between(1, HEADER_ROWS))
-    starts = (
-        searched.where(F.col("value").isin([tab.first_header for tab in tabs]))
-        .where(F.col("value") == per_tab(tabs, lambda tab: F.lit(tab.first_header)))
-        .groupBy(*TAB_KEYS)
-        .agg(F.min(F.struct("row_no", F.col("col_no").alias("start_col"))).alias("first"))
-        .select(*TAB_KEYS, "first.*")
-    )
     rightwards = F.sort_array(F.collect_list(F.struct("col_no", "value")))
     unbroken = F.filter(rightwards, lambda cell, index: cell["col_no"] == F.col("start_col") + index)
     return (
-        searched.join(starts, ROW_KEYS)
+        _searched_cells(cells, tabs)
+        .join(starts, ROW_KEYS)
         .where(F.col("col_no") >= F.col("start_col"))
         .groupBy(*TAB_KEYS, F.col("row_no").alias("header_row"), "start_col")
         .agg(unbroken["value"].alias("headers"))
@@ -59,6 +56,19 @@ def find_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     )
 
 
+def find_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
+    """The header of each tab that has one, starting at the first cell that equals the tab's first header text."""
+    starts = (
+        _searched_cells(cells, tabs)
+        # The first test is implied by the second, but is simple enough to reach the Parquet reader.
+        .where(F.col("value").isin([tab.first_header for tab in tabs]) & (F.col("value") == first_header(tabs)))
+        .groupBy(*TAB_KEYS)
+        .agg(F.min(F.struct("row_no", F.col("col_no").alias("start_col"))).alias("first"))
+        .select(*TAB_KEYS, "first.*")
+    )
+    return read_headers(cells, starts, tabs)
+
+
 def with_absent_tabs(headers: DataFrame, cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """Complete `headers` with a row of nulls for each workbook's wanted tabs that have none."""
     workbooks = cells.select("workbook_id").distinct()

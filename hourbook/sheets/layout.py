@@ -52,3 +52,8 @@ def per_tab(tabs: Sequence[Tab], value: Callable[[Tab], Column]) -> Column:
 def declared_names(tabs: Sequence[Tab]) -> Column:
     """The array of the columns declared for a row's tab, in their stored order."""
     return per_tab(tabs, lambda tab: F.lit(tab.schema.names))
+
+
+def first_header(tabs: Sequence[Tab]) -> Column:
+    """The text with which the header of a row's tab must start."""
+    return per_tab(tabs, lambda tab: F.lit(tab.first_header))

@@ -6,24 +6,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.amounts import or_zero
+from hourbook.functions.text import column_name_for
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
-from hourbook.sheets.headers import LOADED, find_headers, header_cells, header_status
-from hourbook.sheets.layout import TAB_KEYS, TABS, Tab, declared_names
+from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.sheets.headers import LOADED, find_headers, header_cells, header_status, read_headers
+from hourbook.sheets.layout import ROW_KEYS, TAB_KEYS, TABS, Tab, declared_names, first_header
 from hourbook.sheets.loader import load_tabs
+from hourbook.sheets.misplaced import recognise_headers
 from hourbook.sheets.records import body_cells
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import read_table
 from hourbook.sources.warehouse import Warehouse
 
-LEAST_SCORE = 0.4
+RENAMES_TABLE = "sheet_renames"
+
+LEAST_SCORE = 0.5
 # A suggestion is acted on without a person looking at it only from this score on.
 TRUSTED_SCORE = 0.6
 
 _COLUMN_KEYS = [*TAB_KEYS, "col_no"]
 
 
+def headers_to_repair(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
+    """The headers that the loader finds, and those that it misses because their first cell was renamed.
+
+    That first cell is given no column name, so it has to be matched like any other renamed header.
+    """
+    found = find_headers(cells, tabs)
+    starts = (
+        recognise_headers(cells, tabs)
+        .where(F.col("found_tab") == F.col("tab"))
+        .join(found, TAB_KEYS, "left_anti")
+        .select(*ROW_KEYS, F.coalesce("key_col", F.col("first_col") - 1).alias("start_col"))
+    )
+    without_first = F.transform("column_names", lambda name, index: F.when(index > 0, name))
+    missed = read_headers(cells, starts, tabs).withColumn("column_names", without_first)
+    return as_scratch_table(found.unionByName(missed))
+
+
 def _wording_score(found: Column, declared: Column) -> Column:
     """How alike two column names are, from 0 to 1: by letters, which suits typos, or by words in any order."""
     by_letters = 1 - F.levenshtein(found, declared) / F.greatest(F.length(found), F.length(declared))
@@ -52,7 +73,7 @@ def _pairings(headers: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     spare = (
         header_cells(headers)
         .where(is_spare)
-        .withColumn("found_name", F.coalesce("column_name", F.lit("")))
+        .withColumn("found_name", F.coalesce(column_name_for(F.col("header")), F.lit("")))
         .withColumn("lacking", F.array_except(declared_names(tabs), "column_names"))
     )
     pairings = spare.select(*_COLUMN_KEYS, "header", "found_name", F.explode("lacking").alias("suggested_column"))
@@ -138,22 +159,37 @@ def suggest_columns(cells: DataFrame, headers: DataFrame, tabs: Sequence[Tab] =
 
 
 def rename_columns(headers: DataFrame, suggestions: DataFrame) -> DataFrame:
-    """The headers with each suggested column's name in place of the one that its cell gave."""
+    """The headers with the suggested column names in place. One whose first cell stays unnamed is no header."""
     renames = suggestions.groupBy(*TAB_KEYS).agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", "suggested_column"))).alias("renames")
     )
     names = F.transform("column_names", lambda name, at: F.coalesce(F.col("renames")[F.col("start_col") + at], name))
-    return headers.join(renames, TAB_KEYS, "left").withColumn("column_names", names).drop("renames")
+    return (
+        headers.join(renames, TAB_KEYS, "left")
+        .withColumn("column_names", names)
+        .where(F.get("column_names", 0).isNotNull())
+        .drop("renames")
+    )
 
 
 @job
 def match_renamed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared column that each renamed header likely stands for, and whether its tab would then load."""
+    """Suggest the declared column that each renamed or misspelt header stands for, so that its tab can load.
+
+    One row per header cell with a suggestion. `wording_score` compares its text with the column's name, `value_score`
+    its cells with those that other workbooks have in that column, and `score` combines the two. `suggested_header` is
+    the text to type into the cell, and `tab_would_load` says whether the tab loads once all its cells are corrected.
+    """
     cells = read_table(spark, data_dir, CELLS)
-    headers = cut_lineage(find_headers(cells))
+    headers = headers_to_repair(cells)
     suggestions = cut_lineage(suggest_columns(cells, headers))
-    would_load = (header_status(TABS) == LOADED).alias("tab_would_load")
-    return suggestions.join(rename_columns(headers, suggestions).select(*TAB_KEYS, would_load), TAB_KEYS)
+    statuses = rename_columns(headers, suggestions).select(*TAB_KEYS, header_status(TABS).alias("status"))
+    column, first = F.col("suggested_column"), first_header(TABS)
+    return suggestions.join(statuses, TAB_KEYS, "left").select(
+        *suggestions.columns,
+        F.when(column == column_name_for(first), first).otherwise(column).alias("suggested_header"),
+        F.col("status").eqNullSafe(LOADED).alias("tab_would_load"),
+    )
 
 
 @job
@@ -163,6 +199,6 @@ def load_repaired_workbooks(
     """Load the workbooks with confidently matched headers renamed, so fewer tabs are refused. Returns the log."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     cells = read_table(spark, data_dir, CELLS)
-    headers = cut_lineage(find_headers(cells))
-    applied = warehouse.save("sheet_renames", suggest_columns(cells, headers).where(F.col("score") >= least_score))
+    headers = headers_to_repair(cells)
+    applied = warehouse.save(RENAMES_TABLE, suggest_columns(cells, headers).where(F.col("score") >= least_score))
     return load_tabs(cells, warehouse, headers=rename_columns(headers, applied)).log

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.jobs import job
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.warehouse import Warehouse
 
@@ -56,3 +57,13 @@ def load_responses(
             logger.warning("Could not load %s; trying again in %s s.", responses_dir, wait, exc_info=True)
             sleep(wait)
     return attempt()
+
+
+@job
+def load_fetched_responses(spark: SparkSession, responses_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Turn the JSON responses of a spreadsheet service into the cell table that the loader reads.
+
+    Each non-empty string becomes a cell with its workbook, tab, row and column, and with its text exactly as
+    it was sent. A read that fails is tried twice more. Give the warehouse to `load_workbooks` as its data folder.
+    """
+    return load_responses(responses_dir, Warehouse.open(spark, warehouse_dir))

@@ -1,24 +1,23 @@
 """The folder of Parquet tables that jobs write."""
 
-import uuid
-from collections.abc import Collection
+import logging
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourbook.operators.joins import look_up
-from hourbook.session import shared_folder
+from hourbook.session import new_shared_folder
 
-# The folder name that Spark gives the partition of nulls.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+logger = logging.getLogger(__name__)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -31,7 +30,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The warehouse at `root`, or else a new and empty one in the cluster's shared folder."""
-        return cls(spark, root.rstrip("/") if root else f"{shared_folder(spark)}/hourbook-{uuid.uuid4().hex}")
+        return cls(spark, root.rstrip("/") if root else new_shared_folder(spark))
 
     def path(self, name: str) -> str:
         """The full address of a table, with its file system."""
@@ -39,14 +38,10 @@ class Warehouse:
         return file_system.makeQualified(path).toString()
 
     def exists(self, name: str) -> bool:
+        """True if anything is stored under this name."""
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
-    def mark(self, name: str) -> None:
-        """Leave an empty file as a sign that a step is finished."""
-        file_system, path = self._locate(name)
-        file_system.createNewFile(path)
-
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table; empty if it has not been written yet."""
         if not self.exists(name):
@@ -55,86 +50,26 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the table's earlier content, and return the stored table."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        path = self.path(name)
+        rows.write.parquet(path, mode="overwrite")
+        logger.info("Stored %s", path)
         return self.read(name, rows.schema)
 
-    def _locate(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
+    def set_flag(self, name: str, raised: bool) -> None:
+        """Leave a sign for later runs: a file of one byte if `raised`, else an empty one.
 
-def id_block(id_column: str, width: int, blocks: int = 1024) -> Column:
-    """A partition number that ids close to each other share, so that new rows touch few partitions."""
-    return F.pmod(F.floor(F.col(id_column) / width), F.lit(blocks)).cast("int")
+        A write that is cut short leaves an empty file, so a flag is never raised by accident.
+        """
+        file_system, path = self._locate(name)
+        with closing(file_system.create(path)) as file:
+            file.writeBytes("1" if raised else "")
 
+    def is_flagged(self, name: str) -> bool:
+        """True if this or an earlier run has raised the flag and none has lowered it since."""
+        file_system, path = self._locate(name)
+        return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
 
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A stored table divided by `column`, such as a month, in which a change rewrites only its partitions."""
-
-    warehouse: Warehouse
-    name: str
-    schema: StructType
-    column: str
-
-    def read(self) -> DataFrame:
-        return self.warehouse.read(self.name, self.schema)
-
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partitions into which `rows` fall."""
-        return {row[0] for row in rows.select(self.column).distinct().collect()}
-
-    def read_partitions(self, partitions: Collection) -> DataFrame:
-        """The stored rows of some partitions. The files of the others are not opened."""
-        wanted = F.col(self.column).isin([value for value in partitions if value is not None])
-        return self.read().where(wanted | F.col(self.column).isNull() if None in partitions else wanted)
-
-    def fill_once(self, rows: DataFrame) -> bool:
-        """Give the table its first content, unless an earlier run has done so. True if `rows` were written."""
-        filled = f"{self.name}/_FILLED"
-        if self.warehouse.exists(filled):
-            return False
-        self.overwrite_partitions(rows)
-        self.warehouse.mark(filled)
-        return True
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` has any row."""
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.select(*self.schema.names).hint("rebalance", self.column).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.warehouse.path(self.name), mode="overwrite", partitionBy=self.column
-        )
-
-    def merge(self, rows: DataFrame, replacing: DataFrame) -> None:
-        """Drop the stored rows that match a row of `replacing` in all its columns, and add `rows`.
-
-        `replacing` must include the partition column and cover `rows`, so repeating a merge changes nothing.
-        """
-        if self.fill_once(rows):
-            return
-        self.recover()
-        touched = self.partitions_of(replacing)
-        if not touched:
-            return
-        kept = look_up(self.read_partitions(touched), replacing, replacing.columns, "left_anti", match_nulls=True)
-        staged = self.warehouse.save(self._staged, kept.unionByName(rows.select(*self.schema.names)))
-        for emptied in touched - self.partitions_of(staged):
-            folder = f"{self.name}/{self.column}={_NULL_PARTITION if emptied is None else emptied}"
-            self.warehouse.save(folder, staged.drop(self.column).limit(0))
-        self.warehouse.mark(f"{self._staged}/_COMPLETE")
-        self.recover()
-
-    def recover(self) -> None:
-        """Publish a merge that is staged but not yet in the table.
-
-        Spark swaps partitions one by one. Staging them first means that a stop in between loses no rows.
-        """
-        published = f"{self._staged}/_PUBLISHED"
-        if self.warehouse.exists(f"{self._staged}/_COMPLETE") and not self.warehouse.exists(published):
-            self.overwrite_partitions(self.warehouse.read(self._staged, self.schema))
-            self.warehouse.mark(published)
-
-    @property
-    def _staged(self) -> str:
-        return f"staged/{self.name}"
+    def _locate(self, name: str):
+        """Hadoop's handles for a name. PySpark has no file API of its own that reaches HDFS or object stores."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -11,9 +11,10 @@ from hourbook.functions.dates import day_of, month_of
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up_salted
 from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import TASKS, TEAMS
 from hourbook.sources.tables import read_table, stream_table
-from hourbook.sources.warehouse import PartitionedTable, Warehouse
+from hourbook.sources.warehouse import Warehouse
 from hourbook.streaming.live import LiveTable, for_each_batch, keep_totals, upsert_batch
 
 MONTHLY_HOURS_TABLE = "live_monthly_hours"

@@ -24,9 +24,10 @@ from hourbook.functions.amounts import HOURS_TOTAL
 from hourbook.functions.dates import month_of
 from hourbook.jobs import job
 from hourbook.operators.lineage import as_scratch_table
+from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import Sources, read_sources, stream_table
-from hourbook.sources.warehouse import PartitionedTable, Warehouse, no_rows
+from hourbook.sources.warehouse import Warehouse, no_rows
 from hourbook.streaming.live import LiveTable, keep_derived, resumable_writer
 
 WORK_TABLE = "live_delivered_work"

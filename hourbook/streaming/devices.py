@@ -8,9 +8,10 @@ from hourbook.billing.tasks import is_response
 from hourbook.devices.lists import list_devices
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
+from hourbook.sources.partitioned import PartitionedTable, id_block
 from hourbook.sources.schemas import DEVICES, TASKS
 from hourbook.sources.tables import stream_table
-from hourbook.sources.warehouse import PartitionedTable, Warehouse, id_block
+from hourbook.sources.warehouse import Warehouse
 from hourbook.streaming.live import LiveTable, keep_derived
 
 TASK_DEVICES_TABLE = "live_task_devices"

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import cut_lineage
-from hourbook.sources.warehouse import PartitionedTable, Warehouse
+from hourbook.sources.partitioned import PartitionedTable
+from hourbook.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,16 @@
 """A typed table kept current as spreadsheet cells arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hourbook.jobs import job
 from hourbook.sheets.headers import filled_cells
 from hourbook.sheets.layout import ORDER_FORM_TAB, Tab
 from hourbook.sheets.loader import typed_records
+from hourbook.sources.partitioned import PartitionedTable, id_block
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import stream_table
-from hourbook.sources.warehouse import PartitionedTable, Warehouse, id_block, no_rows
+from hourbook.sources.warehouse import Warehouse
 from hourbook.streaming.live import LiveTable, keep_derived
 
 WORKBOOKS_PER_BLOCK = 10_000
@@ -21,10 +23,10 @@ def live_sheet_table(cells: DataFrame, tab: Tab, warehouse: Warehouse) -> LiveTa
     """
     block = id_block("workbook_id", WORKBOOKS_PER_BLOCK)
 
-    def load(seen: DataFrame, _touched: DataFrame | None = None) -> DataFrame:
+    def load(seen: DataFrame, _touched: DataFrame) -> DataFrame:
         return typed_records(seen, tab).withColumn("block", block)
 
-    schema = load(no_rows(warehouse.spark, cells.schema)).schema
+    schema = StructType([cells.schema["workbook_id"], cells.schema["row_no"], *tab.schema]).add("block", "integer")
     table = PartitionedTable(warehouse, f"live_{tab.table}", schema, "block")
     return keep_derived(filled_cells(cells, [tab]).withColumn("block", block), table, ["workbook_id"], load)
 
