@@ -164,27 +164,43 @@ def roll_hours_over(forms: DataFrame, tasks: DataFrame, most_allowances: int = 2
 
 @job
 def pooled_billing_report(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """A billing report without double counting: each task counts once, and overlapping orders are pooled."""
+    """Bill without double counting: each task counts once, and an account's overlapping orders are pooled.
+
+    One row per account, month and order type. Delivered hours fill the orders from the cheapest rate upwards. What
+    is left is overage, charged at the lowest fee among the monthly orders. Copies of a form count once.
+    """
     sources = read_sources(spark, data_dir)
     return pool_orders(sources.order_forms, orderable_tasks(sources, scope))
 
 
 @job
 def task_invoice_lines(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Each billed task's hours, split into those that the month's allowance covers and overage."""
+    """Split each billed task's hours into those that the month's allowance covers and overage.
+
+    Tasks draw on the allowance of their account, month and order type in the order of their approval, so a customer
+    can be shown which task went over. Only tasks with positive hours in an orderable category have a line.
+    """
     sources = read_sources(spark, data_dir)
     return split_task_hours(sources.order_forms, orderable_tasks(sources, scope))
 
 
 @job
 def term_burn_down(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """How much of each per-term budget of hours is used, and the day on which it ran out."""
+    """Track how much of each per-term budget of hours is used, and the day on which it ran out.
+
+    One row per form and order type with a budget. It is charged with the billed tasks of its account and type that
+    were approved within its dates. Where budgets overlap, each is charged in full.
+    """
     sources = read_sources(spark, data_dir)
     return burn_down_terms(sources.order_forms, orderable_tasks(sources, scope))
 
 
 @job
 def hours_rollover(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """What overage would be if unused monthly hours carried over, up to twice the month's allowance."""
+    """Work out what overage would be if unused monthly hours carried over to the next month.
+
+    One row per account, order type and month with monthly hours. At most twice the month's allowance is carried out
+    of it, and a month without an order ends the carrying.
+    """
     sources = read_sources(spark, data_dir)
     return roll_hours_over(sources.order_forms, orderable_tasks(sources, scope))

@@ -119,7 +119,11 @@ def measure_turnaround(tasks: DataFrame) -> DataFrame:
 def open_work_aging(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
-    """The age of work that is allocated or completed but not approved, by team."""
+    """Age the work that is allocated or completed but not yet approved, by team.
+
+    Allocated work ages from its creation and completed work from when it was finished. One row per team, stage and
+    age bucket, with its tasks, their hours and how many of them are overdue.
+    """
     return age_open_work(read_sources(spark, data_dir), as_of, scope)
 
 
@@ -127,11 +131,19 @@ def open_work_aging(
 def daily_backlog(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), last_day: date = date(2025, 12, 31)
 ) -> DataFrame:
-    """Tasks and hours waiting for approval at the end of every day, by category."""
+    """Count the tasks and hours that are waiting for approval at the end of every day, by category.
+
+    A task waits from the day of its creation until the day before its approval. Every category has a row for every
+    day, so that the result can be charted as it is.
+    """
     return backlog_by_day(read_sources(spark, data_dir), first_day, last_day)
 
 
 @job
 def approver_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each approver takes, and how many hours slip into a later billing month meanwhile."""
+    """Measure how long each approver keeps finished work waiting.
+
+    Gives the exact median and 90th percentile of the wait, and the tasks and hours that were approved, and so
+    billed, in a later month than they were finished in.
+    """
     return measure_turnaround(read_table(spark, data_dir, TASKS))

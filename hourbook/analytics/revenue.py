@@ -128,32 +128,50 @@ def restate(old_forms: DataFrame, new_forms: DataFrame, delivered: DataFrame) ->
 
 @job
 def revenue_rollup(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Delivered hours and revenue by team, year and task type, with subtotals and a grand total."""
+    """Total delivered hours and revenue by team, year and task type, with subtotals and a grand total.
+
+    `level` runs from 3 for the finest rows to 0 for the grand total, and tells a column that was summed over from
+    one that is really null. An account with several teams counts for the first in sort order.
+    """
     sources = read_sources(spark, data_dir)
     return roll_up_revenue(monthly_report(sources, scope), sources.teams)
 
 
 @job
 def top_overage_accounts(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """The ten accounts that pay most for overage in each quarter: candidates for a larger order."""
+    """Rank the ten accounts that pay most for overage in each quarter: the candidates for a larger order.
+
+    Also gives the number of months in which each went over, and its share of all overage revenue in the quarter.
+    """
     return rank_overage(monthly_report(read_sources(spark, data_dir), scope))
 
 
 @job
 def account_revenue_trend(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Each account's monthly revenue with its change, three-month total and year to date."""
+    """Give each account's revenue as a monthly series, with its change, three-month total and year to date.
+
+    The series runs from the first month with revenue to the last, and has a row of 0 for each idle month between.
+    """
     return revenue_series(monthly_report(read_sources(spark, data_dir), scope))
 
 
 @job
 def unbilled_hours(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Delivered hours that earn nothing, by month, task type and cause."""
+    """Show the delivered hours that earn nothing, by month, task type and reason.
+
+    The work has 'no_order', or its order has 'no_rate', or it is overage on an order that is 'not_monthly' or has
+    'no_fee'.
+    """
     return explain_unbilled(ordered_and_delivered(spark, data_dir, scope))
 
 
 @job
 def billing_restatement(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """How revenue would change per account and month if the edited sheets replaced the stored order forms."""
+    """Show how revenue would change if the edited sheets replaced the stored order forms.
+
+    The same work is billed by both sets of forms. One row per account and month whose revenue differs, so that
+    finance can see the effect of a load before it is published.
+    """
     sources = read_sources(spark, data_dir)
     edited_forms = cut_lineage(typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB))
     return restate(sources.order_forms, edited_forms, monthly_work(sources, scope))

@@ -146,23 +146,37 @@ def find_expiring(forms: DataFrame, tasks: DataFrame, as_of: date, days: int = 9
 
 @job
 def task_rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each approved task priced at the rate of the order form in force on its day of approval."""
+    """Price each approved, billable task at the rate of the order form in force on its day of approval.
+
+    Unlike the billing report, this goes by the forms' dates and not their month lists. Of several forms in force,
+    the one that started last counts. A task without any keeps its row, with nulls.
+    """
     return price_tasks(read_sources(spark, data_dir))
 
 
 @job
 def committed_value_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered monthly value from one month to the next: new, returning, expanded, contracted and lost."""
+    """Bridge the value of all ordered hours from each month to the next.
+
+    An account's value is its ordered hours times their rates. Between the opening and the closing value lie the
+    accounts that are new, that returned after a gap, that expanded or contracted, and those that were lost.
+    """
     return bridge_committed_value(read_table(spark, data_dir, ORDER_FORMS))
 
 
 @job
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where an account's hourly rate changed from one order form to the next."""
+    """List where an account's hourly rate for an order type changed from one order form to the next.
+
+    Forms are taken in order of their start. Each row gives both rates, both start dates and the relative change.
+    """
     return find_rate_changes(read_table(spark, data_dir, ORDER_FORMS))
 
 
 @job
 def expiring_contracts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
-    """Accounts whose last order form ends within 90 days, with their recent chargeable hours."""
+    """List the accounts whose last order form ends within 90 days, for sales to follow up.
+
+    Each row names the forms that end then, and the chargeable hours approved for the account in the past 90 days.
+    """
     return find_expiring(read_table(spark, data_dir, ORDER_FORMS), read_table(spark, data_dir, TASKS), as_of)

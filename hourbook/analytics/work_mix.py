@@ -127,17 +127,28 @@ def summarise_runs(sources: Sources) -> DataFrame:
 
 @job
 def work_mix_cube(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Delivered work by every combination of creator role, assignee country and task origin."""
+    """Total the granular work by every combination of creator role, assignee country and task origin.
+
+    `summed_over` adds 4, 2 and 1 for each of these three that a row is not grouped by, so 7 is the grand total.
+    Tasks and assignees are exact distinct counts at every level.
+    """
     return cube_of_work(read_sources(spark, data_dir), scope)
 
 
 @job
 def delivered_hours_wide(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Each account's monthly hours laid out like an order form, one column per order type."""
+    """Lay out each account's monthly hours like an order form, with one column per order type.
+
+    Work in any other category goes to `other_hours`, so `total_hours` is all that was delivered.
+    """
     return widen_hours(monthly_work(read_sources(spark, data_dir), scope))
 
 
 @job
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tasks, people, hours and devices of every test run."""
+    """Summarise every test run: its tasks, people, hours and different devices.
+
+    `done_outside` counts the tasks finished before the run's first day or after its last. A run without tasks has a
+    row of zeros.
+    """
     return summarise_runs(read_sources(spark, data_dir))

@@ -59,11 +59,19 @@ def find_double_bookings(tasks: DataFrame) -> DataFrame:
 
 @job
 def responses_billed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses for which more than one task charges."""
+    """Find the responses for which more than one task charges.
+
+    One row per such response, with the task that was approved first and the hours of all the others. A task row
+    that was merely sent twice is not a finding.
+    """
     return find_repeated_charges(read_table(spark, data_dir, TASKS))
 
 
 @job
 def double_booked_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of time reports in which one person claims the same time twice."""
+    """Find the pairs of time reports in which one person claims the same time twice.
+
+    A report covers its hours from its start. One row per overlapping pair, with the seconds that the two share and
+    whether they charge the same account. Reports that only touch do not overlap.
+    """
     return find_double_bookings(read_table(spark, data_dir, TASKS))

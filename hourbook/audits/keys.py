@@ -58,5 +58,9 @@ def audit_keys(sources: Sources) -> DataFrame:
 
 @job
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, dangling and multiplying keys on every link from tasks to a lookup table."""
+    """Count the null, dangling and multiplying keys on each of the nine links from tasks to a lookup table.
+
+    A dangling key leaves a task without its details or drops it from billing. A key that matches several rows
+    multiplies its hours; `extra_rows` is the number of rows that the link alone adds to a join.
+    """
     return audit_keys(read_sources(spark, data_dir))

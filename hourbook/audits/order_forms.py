@@ -73,12 +73,21 @@ def find_overlaps(forms: DataFrame, delivered: DataFrame) -> DataFrame:
 
 @job
 def month_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order form's month list checked against its dates, with the per-term hours lost in spreading."""
+    """Check each order form's month list against its dates, and measure the per-term hours that get lost.
+
+    One row per form row. It counts the entries that billing uses, those past the longest term, the unreadable and
+    the repeated ones, and the months of the term that no entry names. `lost_hours` is what the form orders per term
+    less what its months receive; blank entries and rounding both cause it.
+    """
     return audit_month_lists(read_table(spark, data_dir, ORDER_FORMS))
 
 
 @job
 def overlapping_order_forms(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Account months that order forms cover more than once, and the hours that are billed again there."""
+    """Find the account months that order forms cover more than once.
+
+    The billing report shows the month's work against each of these orders. `repeated_hours` is what it shows beyond
+    the first time, and `order_form_ids` names the forms to look at.
+    """
     sources = read_sources(spark, data_dir)
     return find_overlaps(sources.order_forms, monthly_work(sources, scope))

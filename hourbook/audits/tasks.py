@@ -98,17 +98,29 @@ def find_outliers(tasks: DataFrame, spreads: int = 8, least_tasks: int = 20) ->
 
 @job
 def task_exclusion_funnel(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Per account, which rule keeps how many tasks and hours out of the billing report."""
+    """Explain, per account, which rule keeps how many tasks and hours out of the billing report.
+
+    Each task is counted once, under the first rule that it fails or else as 'billed', so the rows add up to all
+    tasks.
+    """
     return explain_exclusions(read_sources(spark, data_dir), scope)
 
 
 @job
 def task_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tasks whose flags, times or hours contradict each other."""
+    """Flag the tasks whose flags, times or hours contradict each other.
+
+    One row per task and broken rule: a flag that is not 0 or 1, hours that are not positive, an approval without
+    its time or a time without approval, unfinished work approved, times out of order, or approval by the assignee.
+    """
     return find_contradictions(read_table(spark, data_dir, TASKS))
 
 
 @job
 def outlier_task_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tasks with hours far from the usual for their type, such as minutes typed as hours."""
+    """Flag the tasks with hours far from the usual for their type, such as minutes typed as hours.
+
+    Far means more than eight times the type's median absolute deviation, `spread`, from its median. Types with
+    fewer than 20 timed tasks are not judged.
+    """
     return find_outliers(read_table(spark, data_dir, TASKS))

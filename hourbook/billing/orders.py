@@ -143,14 +143,22 @@ def find_unreadable_months(forms: DataFrame) -> DataFrame:
 
 @job
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per order form and order type."""
+    """Unpivot each order form into six lines, one per order type, with its hours, rate and overage fee.
+
+    Types that were not bought keep their line, with nulls. So do figures for which the form has no column.
+    """
     kept = ["account_id", "order_form_id", "start_date", "end_date", "lookup_months", "hours_usage"]
     return unpivot_order_types(read_table(spark, data_dir, ORDER_FORMS), *kept)
 
 
 @job
 def orders_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Ordered hours per form, month and order type. List entries that name no month are stored for repair."""
+    """Expand the order forms into the hours, rate and overage fee of each month and order type.
+
+    This is the ordered side of the billing report. A form's months come from its list of spreadsheet day numbers,
+    not from its dates. Monthly hours apply to each month in full, per-term hours are shared out evenly, and any
+    other usage gives no hours. List entries that name no month are stored as `unreadable_months`, to be repaired.
+    """
     forms = read_table(spark, data_dir, ORDER_FORMS)
     Warehouse.open(spark, warehouse_dir).save(UNREADABLE_MONTHS_TABLE, find_unreadable_months(forms))
     return monthly_orders(forms)
@@ -158,5 +166,9 @@ def orders_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 @job
 def unreadable_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries of month lists that billing skips because they are not day numbers."""
+    """List the entries of month lists that billing skips because they are not day numbers.
+
+    Each is a month that an account ordered but that will be missing from the report. One row per entry, with its
+    form and its position in the list.
+    """
     return find_unreadable_months(read_table(spark, data_dir, ORDER_FORMS))

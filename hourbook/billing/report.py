@@ -91,6 +91,10 @@ def monthly_report(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
 
 @job
 def ordered_and_delivered(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Monthly orders beside monthly work: what matches, and what stands alone on either side."""
+    """Set monthly orders beside monthly work, before any pricing.
+
+    The rows are those of the billing report. `side` is 'both' where an order met work, 'ordered' for an order
+    without work, and 'delivered' for work without an order.
+    """
     sources = read_sources(spark, data_dir)
     return reconcile(monthly_orders(sources.order_forms), monthly_work(sources, scope))

@@ -182,11 +182,20 @@ def orderable_tasks(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
 def delivered_work(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
-    """Store the granular table of delivered tasks, in place of the earlier one."""
+    """Store the granular table of tasks, with their creator's role, assignee, team, category, run and devices.
+
+    A task is in it if its account is known, the customer does not run its project, its category is not excluded,
+    and it is either waiting for approval or was approved in the reported period. A lookup that finds nothing gives
+    nulls, and one that finds several rows repeats the task. The table replaces the earlier one.
+    """
     return store_work(read_sources(spark, data_dir), Warehouse.open(spark, warehouse_dir), scope)
 
 
 @job
 def delivered_work_monthly(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Chargeable tasks and hours per account, month of approval and category."""
+    """Total the finished, billable and approved work per account, month of approval and category.
+
+    This is the delivered side of the billing report. Each task is counted once, but its hours are added for every
+    row that it has in `delivered_work`. Category titles are grouped exactly as they are spelt.
+    """
     return monthly_work(read_sources(spark, data_dir), scope)

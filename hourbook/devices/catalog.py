@@ -103,13 +103,22 @@ def resolve_descriptions(devices: DataFrame) -> DataFrame:
 
 @job
 def device_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Misspelt device names, each with its likely original."""
+    """Find the misspelt device names that clutter device lists, each with its likely original.
+
+    Case and extra spaces are ignored. The original is one typed character away, has the same digits, and is used at
+    least ten times as often; of several, the most used is given.
+    """
     return find_spelling_variants(read_table(spark, data_dir, DEVICES))
 
 
 @job
 def build_device_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a catalogue with one entry per real device. Returns the entry that each description stands for."""
+    """Resolve free-text device descriptions to a catalogue with one entry per real device.
+
+    Remarks, inventory tags and symbols are removed, and typing slips are corrected. Stores the entries as
+    `device_catalog`, and stores and returns `device_aliases`: each description with its entry and whether the match
+    is 'exact', 'tidied' or 'corrected'. Join on `description` to clean any table of devices.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     aliases = warehouse.save(ALIASES_TABLE, resolve_descriptions(read_table(spark, data_dir, DEVICES)))
     totals = [F.count("*").alias("descriptions"), F.sum("uses").alias("uses")]

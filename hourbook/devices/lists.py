@@ -10,13 +10,13 @@ from hourbook.sources.tables import read_table
 SEPARATOR = ", "
 
 
-def list_devices(devices: DataFrame) -> DataFrame:
-    """Per response id, its distinct descriptions in byte order (null if it has none) and their number.
+def list_devices(devices: DataFrame, response: str = "task_list_response_id") -> DataFrame:
+    """Per `response` id, its distinct descriptions in byte order (null if it has none) and their number.
 
     Repeats are dropped before the shuffle, so a group holds no more than the list that it returns.
     """
     names = F.sort_array(F.collect_set("description"))
-    return devices.groupBy("task_list_response_id").agg(
+    return devices.groupBy(response).agg(
         F.when(F.size(names) > 0, F.array_join(names, SEPARATOR)).alias("devices"),
         F.size(names).cast("bigint").alias("device_count"),
     )
@@ -24,5 +24,8 @@ def list_devices(devices: DataFrame) -> DataFrame:
 
 @job
 def response_device_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each response's devices as one sorted list without repeats."""
+    """Write the devices of each response as one comma-separated list, sorted and without repeats.
+
+    Descriptions are kept exactly as typed, so two that differ in case or spacing are both listed.
+    """
     return list_devices(read_table(spark, data_dir, DEVICES))

@@ -78,11 +78,19 @@ def find_bundles(devices: DataFrame, least_responses: int = 5, least_share: Frac
 
 @job
 def device_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's five most tested devices, and the share of its responses that cover them."""
+    """Rank each account's five most tested devices, with the share of its responses that name them.
+
+    A response counts once for a device, whatever the case or outer spaces. Responses without any device still count
+    towards the total; deleted ones do not.
+    """
     return rank_devices(read_sources(spark, data_dir))
 
 
 @job
 def device_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of devices that are often tested together in one response."""
+    """Find the sets of devices that are often tested together, to plan which to keep side by side.
+
+    One row for every set of two or more that at least five responses name, and at least 0.2 percent of the
+    responses with any device. `support` is that share.
+    """
     return find_bundles(read_table(spark, data_dir, DEVICES))

@@ -26,5 +26,9 @@ def sample_months(tasks: DataFrame, per_month: int, seed: int) -> DataFrame:
 
 @job
 def audit_sample(spark: SparkSession, data_dir: str, per_month: int = 50, seed: int = 1) -> DataFrame:
-    """A repeatable random sample of each month's chargeable tasks, weighted to estimate the month's totals."""
+    """Draw a random sample of each month's chargeable tasks for auditors.
+
+    Every task of a month has the same chance, and the same seed gives the same sample again. Multiply by `weight`
+    to estimate the month's totals.
+    """
     return sample_months(read_table(spark, data_dir, TASKS), per_month, seed)

@@ -85,18 +85,28 @@ def estimate_common_devices(devices: DataFrame) -> DataFrame:
 
 @job
 def approx_active_testers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a small sketch of each month's active people, and estimate every longer period from those."""
+    """Estimate how many different people had work approved per month, quarter, year and overall.
+
+    A small sketch of each month is stored as `monthly_tester_sketches`, and all periods are answered by combining
+    those, without reading the tasks again. Estimates are typically within 1 percent.
+    """
     sketches = sketch_testers(read_table(spark, data_dir, TASKS))
     return count_testers(Warehouse.open(spark, warehouse_dir).save(TESTER_SKETCHES_TABLE, sketches))
 
 
 @job
 def approx_approval_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the wait for approval, per month and task origin."""
+    """Estimate the median and the tail of the wait from finished to approved, per month and task origin.
+
+    The number of tasks is exact. Each percentile is a real wait whose rank is within 0.05 percent of the true one.
+    """
     return estimate_waits(read_table(spark, data_dir, TASKS))
 
 
 @job
 def approx_common_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest device descriptions, with estimated counts."""
+    """Find the device descriptions that fill about half a percent of all rows or more, with estimated counts.
+
+    It takes one pass and a fixed amount of memory, however long the tail of rare descriptions is.
+    """
     return estimate_common_devices(read_table(spark, data_dir, DEVICES))

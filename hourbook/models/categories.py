@@ -70,5 +70,9 @@ def suggest_categories(tasks: DataFrame, task_types: DataFrame, hold_out_from: d
 
 @job
 def infer_missing_category(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
-    """A likely category for tasks that drop out of billing because their type or its category is missing."""
+    """Suggest a category for the tasks that drop out of billing because their type or its category is missing.
+
+    Tasks that have a category and were created from the cutoff on are not learned from. They get a suggestion too,
+    marked `held_out`, which shows how often the suggestions are right.
+    """
     return suggest_categories(read_table(spark, data_dir, TASKS), read_table(spark, data_dir, TASK_TYPES), cutoff)

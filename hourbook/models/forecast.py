@@ -92,7 +92,7 @@ def forecast_hours(tasks: DataFrame, forms: DataFrame, cutoff: date) -> DataFram
     """
     if cutoff.day != 1:
         raise ValueError(f"A forecast starts on the first day of a month, not on {cutoff}.")
-    approved = tasks.where(is_chargeable() & (F.col("approved_at") < start_of(cutoff)) & F.col("account_id").isNotNull())
+    approved = tasks.where(is_chargeable() & (F.col("approved_at") < start_of(cutoff))).dropna(subset="account_id")
     history = cut_lineage(
         each_task_once(approved, "account_id", month_of("approved_at").alias("month"), "hours")
         .groupBy("account_id", "month")
@@ -109,5 +109,9 @@ def forecast_hours(tasks: DataFrame, forms: DataFrame, cutoff: date) -> DataFram
 
 @job
 def forecast_account_hours(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)) -> DataFrame:
-    """Each active account's chargeable hours for the next three months."""
+    """Forecast each active account's chargeable hours for the three months from the cutoff.
+
+    An account is active if it had work approved in the three months before. Only tasks approved and forms started
+    before the cutoff are used, so an earlier cutoff gives a fair backtest.
+    """
     return forecast_hours(read_table(spark, data_dir, TASKS), read_table(spark, data_dir, ORDER_FORMS), cutoff)

@@ -76,5 +76,8 @@ def recommend(tasks: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
 
 @job
 def recommend_testers(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
-    """Five testers for each account who are new to it, learned from who has worked for whom."""
+    """Recommend five testers to each account who have not worked for it yet, best first.
+
+    Learns from the responses created before the cutoff which accounts draw on the same pool of testers.
+    """
     return recommend(read_table(spark, data_dir, TASKS), cutoff)

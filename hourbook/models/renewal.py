@@ -85,6 +85,10 @@ def predict_renewal(
     learn_from: tuple[date, date] = (date(2023, 10, 1), date(2024, 11, 30)),
     predict_for: tuple[date, date] = (date(2025, 1, 1), date(2025, 11, 30)),
 ) -> DataFrame:
-    """The chance that an order form is renewed, from the account's size and how much of its hours it used."""
+    """Predict the chance that an order form is followed by another within 31 days of its end.
+
+    Learns from the forms that ended in one period and scores those that end in a later one, by the account's size
+    and how much of its ordered hours it used. Nothing from after a form's last day affects its score.
+    """
     forms, tasks = read_table(spark, data_dir, ORDER_FORMS), read_table(spark, data_dir, TASKS)
     return estimate_renewal(forms, tasks, learn_from, predict_for)

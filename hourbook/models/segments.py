@@ -42,5 +42,9 @@ def cluster_mixes(mixes: DataFrame, segments: int = 5) -> DataFrame:
 
 @job
 def segment_accounts(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Accounts clustered by how their hours divide over the order types."""
+    """Cluster the accounts by how their hours divide over the six order types.
+
+    One row per account with such work: its `mix` of shares, its `segment`, and the `centre` that describes that
+    segment.
+    """
     return cluster_mixes(work_mixes(read_sources(spark, data_dir)), segments)

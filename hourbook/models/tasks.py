@@ -69,11 +69,19 @@ def estimate_lateness(tasks: DataFrame, cutoff: date) -> DataFrame:
 
 @job
 def predict_task_hours(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
-    """The hours that each new task is likely to take, from what is known when it is created."""
+    """Predict the hours that each new task will take, from what is known when it is created.
+
+    Learns from the tasks created before the cutoff, and gives a row for every task created since, also if its type,
+    account or assignee was never seen.
+    """
     return estimate_hours(read_table(spark, data_dir, TASKS), cutoff)
 
 
 @job
 def predict_late_tasks(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
-    """The chance that each new task will be finished after it is due."""
+    """Predict the chance that each new task will be finished after it is due.
+
+    Learns from the tasks that were finished before the cutoff, and gives a row for every task with a due time that
+    was created since.
+    """
     return estimate_lateness(read_table(spark, data_dir, TASKS), cutoff)

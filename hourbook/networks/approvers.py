@@ -31,5 +31,9 @@ def rank_approvers(tasks: DataFrame) -> DataFrame:
 
 @job
 def approver_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People ranked by how much approved work depends on them, directly or through other approvers."""
+    """Rank people by how much approved work depends on them, directly or through other approvers.
+
+    `score` is the PageRank over links from assignee to approver, weighted by their tasks; all scores add up to 1.
+    `approvals` counts the tasks that the person approved for others.
+    """
     return rank_approvers(read_table(spark, data_dir, TASKS))

@@ -49,5 +49,9 @@ def chain_forms(forms: DataFrame) -> DataFrame:
 
 @job
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's back-to-back order forms linked into chains: its unbroken spans as a customer."""
+    """Link each account's back-to-back order forms into chains: its unbroken spans as a customer.
+
+    Two forms are linked if one starts on the day after the other ends. One row per form, with the id, size, start
+    and end of its chain.
+    """
     return chain_forms(read_table(spark, data_dir, ORDER_FORMS))

@@ -57,11 +57,18 @@ def find_similar_accounts(tasks: DataFrame, least_percent: int = 50, least_teste
 
 @job
 def shared_tester_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that depend on the same regular testers, for planning capacity."""
+    """Group the accounts that depend on the same regular testers, so that their capacity is planned together.
+
+    A regular has answered at least five task lists for the account. Accounts are in one group if any path of shared
+    regulars connects them. One row per account with a regular, with its group's id and size.
+    """
     return group_by_regulars(read_table(spark, data_dir, TASKS))
 
 
 @job
 def similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that are served by nearly the same testers."""
+    """Find the pairs of accounts that are served by nearly the same testers.
+
+    Both have five testers or more, and they share at least half of all that either has. No such pair is missed.
+    """
     return find_similar_accounts(read_table(spark, data_dir, TASKS))

@@ -29,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         seed = F.lit(len(merges))
-        lower_end = F.least(*(F.struct(F.xxhash64(seed, end).alias("hash"), end.alias("id")) for end in (source, target)))
+        hashed_ends = [F.struct(F.xxhash64(seed, end).alias("hash"), end.alias("id")) for end in (source, target)]
         leaders = (
-            edges.select(F.explode(F.array(source, target)).alias("node"), lower_end.alias("leader"))
+            edges.select(F.explode(F.array(source, target)).alias("node"), F.least(*hashed_ends).alias("leader"))
             .groupBy("node")
             .agg(F.min("leader")["id"].alias("component"))
         )

@@ -36,7 +36,7 @@ def likely_originals(names: DataFrame, dominance: int) -> DataFrame:
     )
     # Weights among names of the same digits and nearly the same length rule most names out at little cost.
     extremes = (
-        names.select("digits", "weight", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length"))
+        names.withColumn("length", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)))
         .groupBy("digits", "length")
         .agg(F.min("weight").alias("lightest"), F.max("weight").alias("heaviest"))
     )

@@ -31,7 +31,13 @@ def run_billing(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOU
 def billing_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
-    """Ordered against delivered hours per account, month and type, with included and overage revenue."""
+    """Report ordered against delivered hours per account, month and type, with the revenue that they earn.
+
+    The granular work is stored first, as `delivered_work`, so that every figure can be traced to its tasks. The
+    report has a row for each monthly order, whether or not work was delivered on it, and for work that nobody
+    ordered. Hours up to the ordered amount earn the order's rate. Hours beyond it earn the overage fee, but only on
+    orders whose hours are monthly. Missing figures are 0 and revenue is not rounded.
+    """
     return run_billing(read_sources(spark, data_dir), Warehouse.open(spark, warehouse_dir), scope)
 
 
@@ -43,7 +49,11 @@ def account_billing_report(
     account_id: int = DEFAULT_ACCOUNT,
     scope: Scope = ALL_ACCOUNTS,
 ) -> DataFrame:
-    """The billing report with only one account's work. The orders of the others appear with none delivered."""
+    """Run the billing report on the work of one account.
+
+    Only that account's tasks are read and stored as `delivered_work`. Orders are not narrowed down: those of all
+    other accounts stay in the report, with nothing delivered.
+    """
     return billing_report(spark, data_dir, warehouse_dir, replace(scope, account_id=account_id))
 
 
@@ -55,7 +65,12 @@ def sheets_to_billing_report(
     database: str | None = None,
     scope: Scope = ALL_ACCOUNTS,
 ) -> DataFrame:
-    """Everything in one run: create the tables, load the sheets, store the work and publish the report."""
+    """Do everything in one run: create the tables, load the sheets, store the work and publish the report.
+
+    Users and order forms come from the spreadsheet cells, not from the tables of an earlier load, so work whose
+    order form did not load shows as not ordered. The warehouse ends up with both sheet tables, the load log, the
+    rejected cells, the unreadable months, `delivered_work` and `billing_report`. After a failure, run it again.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     tables = SheetTables.of(warehouse, database)
     tables.create()

@@ -36,6 +36,11 @@ def export_invoices(invoices: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 @job
 def export_monthly_invoices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Turn the billing report into invoices numbered without gaps, and export them by month."""
+    """Turn the billing report into invoices and export them for finance, as one folder of CSV files per month.
+
+    Each report row that comes to at least a cent is a line of its account's invoice for that month. Invoices are
+    numbered from 1 within the month, by account and without gaps. A new export replaces the last one. The rows
+    returned are read back from the files.
+    """
     invoices = draw_up_invoices(monthly_report(read_sources(spark, data_dir)))
     return export_invoices(invoices, Warehouse.open(spark, warehouse_dir))

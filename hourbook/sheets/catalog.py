@@ -94,7 +94,11 @@ class SheetTables:
 def create_sheet_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Create the users and order forms tables, fill them from the data folder, and describe their columns."""
+    """Create the users and order forms tables in the catalog, and fill them from the data folder.
+
+    Tables that exist are not created again. Rows with a text over its column's limit are set aside in
+    `<table>_too_long`. Returns one row per stored column, with its limit and how many rows fill it.
+    """
     tables = SheetTables.of(Warehouse.open(spark, warehouse_dir), database)
     tables.create()
     for tab in tables.tabs:

@@ -89,13 +89,23 @@ def compare_order_forms(old_forms: DataFrame, new_forms: DataFrame) -> DataFrame
 
 @job
 def upsert_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the Users tabs into a stored copy of the users table, leaving one row per id."""
+    """Merge the Users tabs into `merged_users`, a stored copy of the users table with one row per id.
+
+    A sheet row replaces all stored rows of its id, and users who are in no sheet stay. Returns each user with the
+    values that now stand and whether they were 'inserted', 'updated', 'unchanged' or 'kept'. Rows without an id are
+    dropped.
+    """
     loaded = typed_records(read_table(spark, data_dir, CELLS), USERS_TAB)
     return merge_users(Warehouse.open(spark, warehouse_dir), loaded, read_table(spark, data_dir, USERS))
 
 
 @job
 def order_form_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order forms that differ between the stored table and the sheets, and in which columns."""
+    """List the order forms that differ between the stored table and the sheets as they are now.
+
+    One row per form id that was 'added', 'removed' or 'changed', the last with the names of the columns that
+    differ. An id with conflicting rows on either side is 'ambiguous'. A form whose row no longer loads counts as
+    removed.
+    """
     loaded = typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB)
     return compare_order_forms(read_table(spark, data_dir, ORDER_FORMS), loaded)

@@ -81,11 +81,18 @@ def profile_columns(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
 
 @job
 def sheet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each tab's header departs from the columns declared for its table."""
+    """Report where each tab's header departs from the columns declared for its table.
+
+    One row per tab and column that is 'missing', 'repeated', 'extra' or 'moved'. Only the first two stop a load.
+    """
     return compare_with_declared(find_headers(read_table(spark, data_dir, CELLS)))
 
 
 @job
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile and a suggested type for every column found in the sheets, for revising the schemas."""
+    """Profile every column found in the sheets, across all workbooks, for revising the declared schemas.
+
+    Gives how many workbooks have the column, how many cells it has, how many are filled and different, and its
+    longest text. The suggested type is the narrowest that fits 95 percent of the filled cells.
+    """
     return profile_columns(read_table(spark, data_dir, CELLS))

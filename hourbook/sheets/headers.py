@@ -106,13 +106,21 @@ def header_cells(headers: DataFrame) -> DataFrame:
 
 @job
 def sheet_header_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row and columns of the header in each workbook's wanted tabs; nulls where there is none."""
+    """Show where the loader finds the header in each workbook's Users and Order Form tabs.
+
+    A header starts at the first cell in A1 to Z100, by row and then column, that reads exactly 'ID' or 'Account
+    ID', and runs right up to the first blank. A tab that is absent or has no such cell gets a row of nulls.
+    """
     cells = read_table(spark, data_dir, CELLS)
     return with_absent_tabs(find_headers(cells), cells).select(*TAB_KEYS, "header_row", "start_col", "end_col")
 
 
 @job
 def sheet_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every header cell with the column name that it gives, and whether that name is empty or repeated."""
+    """Show the warehouse column name that every header cell gives.
+
+    Names are in lower case, with underscores between their words. `problem` marks a cell that gives no name, or the
+    same name as another cell; either keeps the whole tab from loading.
+    """
     headers = find_headers(read_table(spark, data_dir, CELLS))
     return header_cells(headers).select(*TAB_KEYS, "col_no", "header", "column_name", "problem")

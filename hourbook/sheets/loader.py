@@ -110,13 +110,23 @@ def _load_one_tab(spark: SparkSession, data_dir: str, warehouse_dir: str | None,
 
 @job
 def load_users_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load every Users tab into the users table. Bad cells and refused tabs are stored beside it."""
+    """Load the Users tab of every workbook into the typed table `sheets_users`, replacing its content.
+
+    A tab is refused if it has no header, an empty or repeated name, or lacks a declared column; the reason goes to
+    `sheets_users_load_log`. A row is held back if an id is not a whole number or a text is too long; those cells go
+    to `sheets_users_rejected_cells`. Returns the loaded rows with the workbook and row that each came from.
+    """
     return _load_one_tab(spark, data_dir, warehouse_dir, USERS_TAB)
 
 
 @job
 def load_order_forms_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load every Order Form tab into the order forms table. Bad cells and refused tabs are stored beside it."""
+    """Load the Order Form tab of every workbook into the typed table `sheets_order_forms`, replacing its content.
+
+    Dates must be real days written yyyy-MM-dd. Amounts must be plain numbers, and are rounded to two places.
+    Refused tabs are named in `sheets_order_forms_load_log`, and the cells that hold a row back in
+    `sheets_order_forms_rejected_cells`. Returns the loaded rows with the workbook and row that each came from.
+    """
     return _load_one_tab(spark, data_dir, warehouse_dir, ORDER_FORM_TAB)
 
 
@@ -124,13 +134,22 @@ def load_order_forms_sheet(spark: SparkSession, data_dir: str, warehouse_dir: st
 def load_workbooks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tabs: Sequence[Tab] = TABS
 ) -> DataFrame:
-    """Load each workbook's tabs in order, stopping a workbook at its first refused tab. Returns the log."""
+    """Load all configured tabs of every workbook into their tables, and return the load log.
+
+    A workbook's tabs are taken in order, and after one is refused the rest are 'skipped'. Other workbooks go on.
+    The log has a row per workbook and tab with its status and its numbers of loaded and rejected rows. It is stored
+    as `sheet_load_log`, and the bad cells as `sheet_rejected_cells`.
+    """
     return load_tabs(read_table(spark, data_dir, CELLS), Warehouse.open(spark, warehouse_dir), tabs).log
 
 
 @job
 def sheet_rejected_cells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store every cell that keeps its row from loading, with the reason, for the sheet's owner to fix."""
+    """Store every cell that keeps its row from loading, with the reason, for the sheet's owner to fix.
+
+    Covers each tab whose own header fits, even if another tab of its workbook is refused. The reasons are
+    'not_integer', 'not_date', 'not_decimal', 'out_of_range' and 'too_long'. A blank cell is never at fault.
+    """
     cells = read_table(spark, data_dir, CELLS)
     bad = checked_cells(cells, accepted_headers(cells)).where(F.col("reason").isNotNull()).drop("col_no")
     return Warehouse.open(spark, warehouse_dir).save(QUARANTINE_TABLE.format(ALL_TABS_PREFIX), bad)

@@ -94,5 +94,9 @@ def untyped_records(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
 
 @job
 def sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sheet row as text, with all the columns that its header has, declared or not."""
+    """Stage every sheet row as text, with all the columns of its header, declared or not.
+
+    One row per sheet row that holds anything below a usable header, as two arrays of equal length: the column names
+    and the cells, null where blank. Nothing is checked, so totals and pasted headers are among the rows.
+    """
     return untyped_records(read_table(spark, data_dir, CELLS))

@@ -196,7 +196,11 @@ def match_renamed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_repaired_workbooks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, least_score: float = TRUSTED_SCORE
 ) -> DataFrame:
-    """Load the workbooks with confidently matched headers renamed, so fewer tabs are refused. Returns the log."""
+    """Load the workbooks as `load_workbooks` does, but with confidently matched headers renamed first.
+
+    Tabs that were refused only for a renamed or misspelt header then load without waiting for their owners. The
+    renames that were applied are stored as `sheet_renames`. Returns the load log.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     cells = read_table(spark, data_dir, CELLS)
     headers = headers_to_repair(cells)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.jobs import job
+from hourbook.operators.lineage import cut_lineage
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.warehouse import Warehouse
 
@@ -36,29 +37,26 @@ def read_response_cells(spark: SparkSession, responses_dir: str) -> DataFrame:
     )
 
 
-def load_responses(
-    responses_dir: str,
-    warehouse: Warehouse,
-    waits: Sequence[float] = RETRY_WAITS,
-    sleep: Callable[[float], None] = time.sleep,
-) -> DataFrame:
-    """Store the responses as the cell table, named so that the warehouse can serve as the loader's data folder.
-
-    Files may still be on their way, so a failed read is tried again after each of `waits`.
-    """
-
-    def attempt() -> DataFrame:
-        return warehouse.save(f"{CELLS}.parquet", read_response_cells(warehouse.spark, responses_dir))
-
-    for wait in waits:
+def _with_retries(attempt: Callable[[], DataFrame], sleep: Callable[[float], None]) -> DataFrame:
+    for wait in RETRY_WAITS:
         try:
             return attempt()
         except (PySparkException, Py4JJavaError):
-            logger.warning("Could not load %s; trying again in %s s.", responses_dir, wait, exc_info=True)
+            logger.warning("Could not read the responses; trying again in %s s.", wait, exc_info=True)
             sleep(wait)
     return attempt()
 
 
+def load_responses(responses_dir: str, warehouse: Warehouse, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Store the responses as the cell table, named so that the warehouse can serve as the loader's data folder.
+
+    Files may still be on their way, so a failed read is tried again. The earlier cell table is replaced only
+    once all files have been read.
+    """
+    cells = _with_retries(lambda: cut_lineage(read_response_cells(warehouse.spark, responses_dir)), sleep)
+    return warehouse.save(f"{CELLS}.parquet", cells)
+
+
 @job
 def load_fetched_responses(spark: SparkSession, responses_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the JSON responses of a spreadsheet service into the cell table that the loader reads.

@@ -117,19 +117,31 @@ def live_work_spells(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
 
 @job
 def stream_monthly_hours(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Running totals of chargeable hours per account and month."""
+    """Bring the running totals of chargeable tasks and hours per account and month up to date.
+
+    Takes in the task files that have arrived since the last run with this warehouse, and merges the totals that
+    changed into `live_monthly_hours`. A task that is sent again counts once, however much later.
+    """
     return live_monthly_hours(stream_table(spark, data_dir, TASKS), Warehouse.open(spark, warehouse_dir)).catch_up()
 
 
 @job
 def stream_team_intake(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Each team's incoming work over a sliding week."""
+    """Bring each team's incoming tasks and hours over a sliding week up to date.
+
+    `live_team_intake` has a row for each team and each day on which a week with any new task starts. An account
+    with several teams counts for the first in sort order.
+    """
     tasks, teams = stream_table(spark, data_dir, TASKS), read_table(spark, data_dir, TEAMS)
     return live_team_intake(tasks, teams, Warehouse.open(spark, warehouse_dir)).catch_up().drop("year")
 
 
 @job
 def stream_work_spells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Each person's finished tasks grouped into spells with no pause of over 48 hours."""
+    """Group each person's finished tasks into spells of continuous activity, as the tasks arrive.
+
+    A pause of over 48 hours ends a spell. A late task can lengthen a stored spell or join two into one, so
+    `live_work_spells` always equals what a run over all tasks would give.
+    """
     tasks = stream_table(spark, data_dir, TASKS)
     return live_work_spells(tasks, Warehouse.open(spark, warehouse_dir)).catch_up().drop("month")

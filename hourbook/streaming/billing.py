@@ -97,7 +97,11 @@ def _with_task_stream(spark: SparkSession, data_dir: str) -> Sources:
 def stream_delivered_work(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
-    """Add the task rows that have arrived to the granular table of delivered work."""
+    """Add the task rows that have arrived since the last run to the granular table `live_delivered_work`.
+
+    The rows are filtered and joined just as in `delivered_work`. A run that was stopped resumes without losing or
+    doubling any.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     return live_delivered_work(_with_task_stream(spark, data_dir), warehouse, scope).catch_up()
 
@@ -106,7 +110,11 @@ def stream_delivered_work(
 def stream_billing_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
-    """Bring the stored billing report up to date with the task rows that have arrived, late ones included."""
+    """Bring the stored billing report, `live_billing_report`, up to date with the task rows that have arrived.
+
+    The report starts with the orders alone. Each batch bills again the account months that it touches, however old
+    they are, so the table always equals `billing_report` over the tasks seen so far.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     return live_billing_report(_with_task_stream(spark, data_dir), warehouse, scope).catch_up()
 
@@ -115,6 +123,10 @@ def stream_billing_report(
 def stream_overage_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
-    """Raise an alert when an account's approved hours reach 80 and 100 percent of a month's allowance."""
+    """Raise an alert when an account's approved hours reach 80 and 100 percent of a month's allowance.
+
+    `live_overage_alerts` has one row per allowance and threshold, naming the task that reached it. Tasks count in
+    order of approval, not of arrival, so a late one can move an alert to an earlier task.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     return live_overage_alerts(_with_task_stream(spark, data_dir), warehouse, scope).catch_up()

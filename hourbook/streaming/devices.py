@@ -19,31 +19,32 @@ TASK_DEVICES_SCHEMA = "task_id bigint, response_id bigint, devices string, devic
 RESPONSES_PER_BLOCK = 10_000_000
 
 
+def _attach_lists(seen: DataFrame, _touched: DataFrame) -> DataFrame:
+    tasks = seen.where(F.col("task_id").isNotNull()).select("task_id", "response_id", "block").distinct()
+    lists = list_devices(seen.where(F.col("description").isNotNull()), "response_id")
+    return look_up(tasks, lists, "response_id", "inner")
+
+
 def live_task_devices(tasks: DataFrame, devices: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep each task's list of devices, whichever side comes first and by whatever margin.
 
     Both streams go into one ledger by response. A stream-to-stream join would make a row for every task and
     device of a response; here each list is built once and then handed to its tasks.
     """
-    response = "task_list_response_id"
-    claims = tasks.where(is_response()).select(F.col("foreign_key").alias(response), F.col("id").alias("task_id"))
-    arrivals = (
-        claims.dropna()
-        .unionByName(devices.dropna(), allowMissingColumns=True)
-        .withColumn("block", id_block(response, RESPONSES_PER_BLOCK))
-    )
-
-    def attach(seen: DataFrame, _touched: DataFrame) -> DataFrame:
-        claimed = seen.where(F.col("task_id").isNotNull()).select("task_id", response, "block").distinct()
-        lists = list_devices(seen.where(F.col("description").isNotNull()))
-        return look_up(claimed, lists, response, "inner").withColumnRenamed(response, "response_id")
-
+    claims = tasks.where(is_response()).select(F.col("foreign_key").alias("response_id"), F.col("id").alias("task_id"))
+    named = devices.withColumnRenamed("task_list_response_id", "response_id")
+    arrivals = claims.dropna().unionByName(named.dropna(), allowMissingColumns=True)
+    arrivals = arrivals.withColumn("block", id_block("response_id", RESPONSES_PER_BLOCK))
     table = PartitionedTable(warehouse, TASK_DEVICES_TABLE, StructType.fromDDL(TASK_DEVICES_SCHEMA), "block")
-    return keep_derived(arrivals, table, [response], attach)
+    return keep_derived(arrivals, table, ["response_id"], _attach_lists)
 
 
 @job
 def stream_task_devices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Each task with the devices of its response, updated as more of either arrive."""
+    """Attach device lists to tasks, when tasks and device rows arrive as two independent streams.
+
+    A task enters `live_task_devices` once both it and a device of its response have arrived, and its list is
+    rewritten whenever more devices follow.
+    """
     tasks, devices = stream_table(spark, data_dir, TASKS), stream_table(spark, data_dir, DEVICES)
     return live_task_devices(tasks, devices, Warehouse.open(spark, warehouse_dir)).catch_up().drop("block")

@@ -33,6 +33,10 @@ def live_sheet_table(cells: DataFrame, tab: Tab, warehouse: Warehouse) -> LiveTa
 
 @job
 def stream_order_form_sheets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring the typed order forms up to date with the cells that have arrived."""
+    """Bring the typed order forms in `live_sheets_order_forms` up to date with the cells that have arrived.
+
+    Cells may come in any order, even a tab's body before its header. Records that a later cell spoils are removed,
+    so the table always equals `load_order_forms_sheet` over the cells seen so far.
+    """
     cells = stream_table(spark, data_dir, CELLS)
     return live_sheet_table(cells, ORDER_FORM_TAB, Warehouse.open(spark, warehouse_dir)).catch_up().drop("block")

@@ -1,10 +1,13 @@
 """Building small tables, and comparing results with SQL or with each other."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from hourbook.sources import schemas
+from hourbook.sources.warehouse import Warehouse
 
 _PARSERS = {schemas.DAY: date.fromisoformat, schemas.TIME: datetime.fromisoformat, schemas.DECIMAL: Decimal}
 
@@ -35,11 +39,14 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping | Sequence]) ->
     return spark.createDataFrame(arrow_table(name, rows), schemas.SCHEMAS[name])
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
+def write_tables(folder: Path, tables: Mapping[str, Iterable], added_to: str | None = None) -> str:
+    """Write a data folder with the given rows, after those of the data folder `added_to` if there is one."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in schemas.SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(name, tables.get(name, []))
+        if added_to:
+            table = pa.concat_tables([pq.read_table(f"{added_to}/{name}.parquet", schema=table.schema), table])
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -53,15 +60,23 @@ def grid(workbook_id: int, tab: str, rows: Sequence[Sequence[str | None]], top:
     ]
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the source tables of a data folder."""
+def run_sql(data_dir: str, statement: str, **results: pa.Table) -> pa.Table:
+    """Run a statement in DuckDB over the source tables of a data folder and any named `results`."""
     with duckdb.connect() as database:
         for name in schemas.SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for name, result in results.items():
+            database.register(name, result)
         return pa.table(database.sql(statement))
 
 
+def measure(data_dir: str, statement: str, **results: pa.Table) -> dict:
+    """The single row that a statement gives."""
+    (row,) = run_sql(data_dir, statement, **results).to_pylist()
+    return row
+
+
 def _comparable(value):
     if isinstance(value, list):
         return tuple(map(_comparable, value))
@@ -81,9 +96,59 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The result has the columns, types and rows that the statement gives."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """The result has the columns, types and rows that the statement gives. Returns the number of rows."""
     expected = run_sql(data_dir, statement)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.dtypes == [(column.name, column.dataType.simpleString()) for column in expected_schema]
     assert_same_rows(result, expected)
+    return expected.num_rows
+
+
+def lines(rows: DataFrame, *columns: str) -> list[str]:
+    """The rows as sorted lines of text, with '-' for null, so that a test can spell out what it expects."""
+    chosen = rows.select(*columns) if columns else rows
+    return sorted(" | ".join("-" if value is None else str(value) for value in row) for row in chosen.collect())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, the one that adaptive execution ended up with."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a run that is killed halfway."""
+
+
+def stopping_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True):
+    """A context in which a method raises `Stopped` instead of running, if its arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def stop_or_run(*arguments):
+        if when(*arguments):
+            raise Stopped
+        return original(*arguments)
+
+    return patch.object(owner, method, stop_or_run)
+
+
+def stored_files(warehouse: Warehouse, name: str) -> list[Path]:
+    """The data files of a table or partition. Spark gives new names to those that it writes again."""
+    files = sorted(Path(warehouse.root, name).rglob("*.parquet"))
+    assert files
+    return files
