@@ -20,7 +20,7 @@ from hourbook.jobs import job
 from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.operators.lineage import cut_lineage
 from hourbook.operators.ordering import top_ranked, with_total_before
-from hourbook.sources.tables import read_sources
+from hourbook.sources.tables import Sources
 
 
 def _hours_used(tasks: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def pooled_billing_report(spark: SparkSession, data_dir: str, scope: Scope = ALL
     One row per account, month and order type. Delivered hours fill the orders from the cheapest rate upwards. What
     is left is overage, charged at the lowest fee among the monthly orders. Copies of a form count once.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     return pool_orders(sources.order_forms, orderable_tasks(sources, scope))
 
 
@@ -180,7 +180,7 @@ def task_invoice_lines(spark: SparkSession, data_dir: str, scope: Scope = ALL_AC
     Tasks draw on the allowance of their account, month and order type in the order of their approval, so a customer
     can be shown which task went over. Only tasks with positive hours in an orderable category have a line.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     return split_task_hours(sources.order_forms, orderable_tasks(sources, scope))
 
 
@@ -191,7 +191,7 @@ def term_burn_down(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUN
     One row per form and order type with a budget. It is charged with the billed tasks of its account and type that
     were approved within its dates. Where budgets overlap, each is charged in full.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     return burn_down_terms(sources.order_forms, orderable_tasks(sources, scope))
 
 
@@ -202,5 +202,5 @@ def hours_rollover(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUN
     One row per account, order type and month with monthly hours. At most twice the month's allowance is carried out
     of it, and a month without an order ends the carrying.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     return roll_hours_over(sources.order_forms, orderable_tasks(sources, scope))

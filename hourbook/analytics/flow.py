@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.analytics.terms import REPORT_DAY
-from hourbook.billing.tasks import (
-    ALL_ACCOUNTS,
-    Scope,
-    categories_by_type,
-    each_task_once,
-    finished_at,
-    tasks_in_scope,
-)
+from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once, finished_at, tasks_in_scope, with_category
 from hourbook.billing.work import ALLOCATED, open_stage
 from hourbook.functions.amounts import HOURS_TOTAL, or_zero, sum_hours
 from hourbook.functions.dates import day_of, month_of, seconds_between, start_of
@@ -21,7 +14,7 @@ from hourbook.jobs import job
 from hourbook.operators.joins import look_up
 from hourbook.operators.ordering import exact_percentile, with_places
 from hourbook.sources.schemas import TASKS
-from hourbook.sources.tables import Sources, read_sources, read_table
+from hourbook.sources.tables import Sources, read_table
 
 # Age buckets with the most days that each holds.
 AGE_BUCKETS = {"0-7": 7, "8-30": 30, "31-90": 90}
@@ -75,7 +68,7 @@ def backlog_by_day(sources: Sources, first_day: date, last_day: date) -> DataFra
         F.struct(F.col("closed").alias("changed_on"), F.lit(-1).alias("sign")),
     )
     changes = (
-        tasks.join(categories_by_type(sources.task_types, sources.categories), "task_type_id", "left")
+        with_category(tasks, sources)
         .select("task_type_category", "hours", F.inline(signs))
         .where(F.col("changed_on") <= last)
         .groupBy("task_type_category", "changed_on")
@@ -124,7 +117,7 @@ def open_work_aging(
     Allocated work ages from its creation and completed work from when it was finished. One row per team, stage and
     age bucket, with its tasks, their hours and how many of them are overdue.
     """
-    return age_open_work(read_sources(spark, data_dir), as_of, scope)
+    return age_open_work(Sources(spark, data_dir), as_of, scope)
 
 
 @job
@@ -136,7 +129,7 @@ def daily_backlog(
     A task waits from the day of its creation until the day before its approval. Every category has a row for every
     day, so that the result can be charted as it is.
     """
-    return backlog_by_day(read_sources(spark, data_dir), first_day, last_day)
+    return backlog_by_day(Sources(spark, data_dir), first_day, last_day)
 
 
 @job

@@ -23,7 +23,7 @@ from hourbook.operators.ordering import top_ranked
 from hourbook.sheets.layout import ORDER_FORM_TAB
 from hourbook.sheets.loader import typed_records
 from hourbook.sources.schemas import CELLS
-from hourbook.sources.tables import read_sources, read_table
+from hourbook.sources.tables import Sources, read_table
 
 
 def roll_up_revenue(report: DataFrame, teams: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUN
     `level` runs from 3 for the finest rows to 0 for the grand total, and tells a column that was summed over from
     one that is really null. An account with several teams counts for the first in sort order.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     return roll_up_revenue(monthly_report(sources, scope), sources.teams)
 
 
@@ -143,7 +143,7 @@ def top_overage_accounts(spark: SparkSession, data_dir: str, scope: Scope = ALL_
 
     Also gives the number of months in which each went over, and its share of all overage revenue in the quarter.
     """
-    return rank_overage(monthly_report(read_sources(spark, data_dir), scope))
+    return rank_overage(monthly_report(Sources(spark, data_dir), scope))
 
 
 @job
@@ -152,7 +152,7 @@ def account_revenue_trend(spark: SparkSession, data_dir: str, scope: Scope = ALL
 
     The series runs from the first month with revenue to the last, and has a row of 0 for each idle month between.
     """
-    return revenue_series(monthly_report(read_sources(spark, data_dir), scope))
+    return revenue_series(monthly_report(Sources(spark, data_dir), scope))
 
 
 @job
@@ -172,6 +172,6 @@ def billing_restatement(spark: SparkSession, data_dir: str, scope: Scope = ALL_A
     The same work is billed by both sets of forms. One row per account and month whose revenue differs, so that
     finance can see the effect of a load before it is published.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     edited_forms = cut_lineage(typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB))
     return restate(sources.order_forms, edited_forms, monthly_work(sources, scope))

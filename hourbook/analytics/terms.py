@@ -5,14 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import monthly_orders, order_type_of, unpivot_order_types
-from hourbook.billing.tasks import categories_by_type, each_task_once, is_chargeable
+from hourbook.billing.orders import monthly_orders, unpivot_order_types
+from hourbook.billing.tasks import each_task_once, is_chargeable, with_category
 from hourbook.functions.amounts import REVENUE, at_least_zero, or_zero, sum_hours, sum_revenue
 from hourbook.functions.dates import day_of, month_of, months_from, start_of
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
 from hourbook.sources.schemas import ORDER_FORMS, TASKS
-from hourbook.sources.tables import Sources, read_sources, read_table
+from hourbook.sources.tables import Sources, read_table
 
 REPORT_DAY = date(2026, 1, 1)
 
@@ -31,9 +31,7 @@ def price_tasks(sources: Sources) -> DataFrame:
     """
     kind = ["account_id", "order_type"]
     approved = sources.tasks.where((F.col("is_billable") == 1) & F.col("approved_at").isNotNull())
-    types = categories_by_type(sources.task_types, sources.categories)
-    types = types.select("task_type_id", order_type_of("task_type_category").alias("order_type"))
-    rows = approved.join(types, "task_type_id", "left").withColumn("day", day_of("approved_at"))
+    rows = with_category(approved, sources).withColumn("day", day_of("approved_at"))
 
     days = rows.select(*kind, "day").dropna().distinct()
     active = days.groupBy(*kind).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
@@ -151,7 +149,7 @@ def task_rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the billing report, this goes by the forms' dates and not their month lists. Of several forms in force,
     the one that started last counts. A task without any keeps its row, with nulls.
     """
-    return price_tasks(read_sources(spark, data_dir))
+    return price_tasks(Sources(spark, data_dir))
 
 
 @job

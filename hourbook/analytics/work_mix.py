@@ -10,7 +10,7 @@ from hourbook.functions.amounts import HOURS_TOTAL, or_zero, sum_hours
 from hourbook.functions.dates import day_of
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 
 
 def _with_user_trait(work: DataFrame, users: DataFrame, user_column: str, trait: Column, name: str) -> DataFrame:
@@ -132,7 +132,7 @@ def work_mix_cube(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUNT
     `summed_over` adds 4, 2 and 1 for each of these three that a row is not grouped by, so 7 is the grand total.
     Tasks and assignees are exact distinct counts at every level.
     """
-    return cube_of_work(read_sources(spark, data_dir), scope)
+    return cube_of_work(Sources(spark, data_dir), scope)
 
 
 @job
@@ -141,7 +141,7 @@ def delivered_hours_wide(spark: SparkSession, data_dir: str, scope: Scope = ALL_
 
     Work in any other category goes to `other_hours`, so `total_hours` is all that was delivered.
     """
-    return widen_hours(monthly_work(read_sources(spark, data_dir), scope))
+    return widen_hours(monthly_work(Sources(spark, data_dir), scope))
 
 
 @job
@@ -151,4 +151,4 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     `done_outside` counts the tasks finished before the run's first day or after its last. A run without tasks has a
     row of zeros.
     """
-    return summarise_runs(read_sources(spark, data_dir))
+    return summarise_runs(Sources(spark, data_dir))

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import order_type_of, with_order_month
+from hourbook.billing.orders import with_order_month
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_chargeable, tasks_in_scope
 from hourbook.billing.work import with_copies
 from hourbook.functions.amounts import HOURS_TOTAL, or_zero, sum_hours
 from hourbook.functions.dates import month_of
 from hourbook.jobs import job
 from hourbook.operators.joins import never_broadcast
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 
 
 def bridge_reported_hours(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
@@ -19,7 +19,7 @@ def bridge_reported_hours(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> Data
     tasks = (
         with_copies(tasks_in_scope(sources, scope).where(is_chargeable()), sources)
         .withColumn("month", month_of("approved_at"))
-        .withColumn("is_orderable", order_type_of("task_type_category").isNotNull())
+        .withColumn("is_orderable", F.col("order_type").isNotNull())
         .groupBy("id", *keys, "is_orderable", "hours", "copies")
         .agg(F.count("*").alias("times_sent"))
     )
@@ -49,4 +49,4 @@ def double_counted_hours(spark: SparkSession, data_dir: str, scope: Scope = ALL_
     listed twice, and when several order forms cover its month. Each cause gets a column, so that finance can see
     what to credit and which table to repair. With the worked hours they add up to `reported_hours`.
     """
-    return bridge_reported_hours(read_sources(spark, data_dir), scope)
+    return bridge_reported_hours(Sources(spark, data_dir), scope)

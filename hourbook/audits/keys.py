@@ -9,7 +9,7 @@ from hourbook.billing.tasks import is_response
 from hourbook.billing.work import USER_COLUMNS
 from hourbook.functions.amounts import or_zero
 from hourbook.jobs import job
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 
 
 def audit_keys(sources: Sources) -> DataFrame:
@@ -63,4 +63,4 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A dangling key leaves a task without its details or drops it from billing. A key that matches several rows
     multiplies its hours; `extra_rows` is the number of rows that the link alone adds to a join.
     """
-    return audit_keys(read_sources(spark, data_dir))
+    return audit_keys(Sources(spark, data_dir))

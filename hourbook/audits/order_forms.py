@@ -20,7 +20,7 @@ from hourbook.functions.amounts import HOURS_TOTAL, or_zero, sum_hours
 from hourbook.functions.dates import month_number, month_of
 from hourbook.jobs import job
 from hourbook.sources.schemas import ORDER_FORMS
-from hourbook.sources.tables import read_sources, read_table
+from hourbook.sources.tables import Sources, read_table
 
 
 def audit_month_lists(forms: DataFrame) -> DataFrame:
@@ -89,5 +89,5 @@ def overlapping_order_forms(spark: SparkSession, data_dir: str, scope: Scope = A
     The billing report shows the month's work against each of these orders. `repeated_hours` is what it shows beyond
     the first time, and `order_form_ids` names the forms to look at.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     return find_overlaps(sources.order_forms, monthly_work(sources, scope))

@@ -5,14 +5,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once, with_service_run
+from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once, with_category_id, with_service_run
 from hourbook.functions.amounts import sum_hours
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import as_scratch_table, cut_lineage
 from hourbook.operators.ordering import exact_percentile, with_places
 from hourbook.sources.schemas import TASKS
-from hourbook.sources.tables import Sources, read_sources, read_table
+from hourbook.sources.tables import Sources, read_table
 
 # Hours are logged in quarters, so a smaller spread only means that most tasks of a type are alike.
 LEAST_SPREAD = Decimal("0.25")
@@ -30,7 +30,6 @@ def explain_exclusions(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFra
     if scope.account_id is not None:
         tasks = tasks.where(F.col("account_id") == scope.account_id)
     accounts = sources.accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("is_known"))
-    types = sources.task_types.withColumnsRenamed({"id": "task_type_id", "task_type_category_id": "category_id"})
     requirements = {
         "no_account": F.col("is_known"),
         "managed_project": F.col("service_run"),
@@ -43,8 +42,7 @@ def explain_exclusions(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFra
     }
     outcome = F.coalesce(*(F.when(_fails(test), name) for name, test in requirements.items()), F.lit("billed"))
     return (
-        with_service_run(tasks, sources.projects)
-        .join(types, "task_type_id", "left")
+        with_service_run(with_category_id(tasks, sources.task_types), sources.projects)
         .join(accounts, "account_id", "left")
         .groupBy("account_id", outcome.alias("outcome"))
         .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"))
@@ -103,7 +101,7 @@ def task_exclusion_funnel(spark: SparkSession, data_dir: str, scope: Scope = ALL
     Each task is counted once, under the first rule that it fails or else as 'billed', so the rows add up to all
     tasks.
     """
-    return explain_exclusions(read_sources(spark, data_dir), scope)
+    return explain_exclusions(Sources(spark, data_dir), scope)
 
 
 @job

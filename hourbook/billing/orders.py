@@ -46,7 +46,8 @@ ALLOWANCE_KEYS = ["account_id", "month", "order_type"]
 
 def order_type_of(title: str) -> Column:
     """The order type that a category title names, in whatever case; null if it names none."""
-    return F.coalesce(*(F.when(F.lower(title) == name.lower(), name) for name in ORDER_TYPES))
+    by_lower_case = F.create_map(*(F.lit(text) for name in ORDER_TYPES for text in (name.lower(), name)))
+    return by_lower_case[F.lower(title)]
 
 
 def unpivot_order_types(forms: DataFrame, *kept: Column | str) -> DataFrame:
@@ -92,12 +93,12 @@ def with_order_month(forms: DataFrame) -> DataFrame:
     )
 
 
-def monthly_orders(forms: DataFrame) -> DataFrame:
-    """One row per form, listed month and order type, with that month's hours, rate and overage fee."""
+def orders_per_type(form_months: DataFrame) -> DataFrame:
+    """Six rows for each row of `with_order_month`, with one order type's hours, rate and fee for that month."""
     usage, hours = F.col("hours_usage"), F.col("hours_included")
     per_term = monthly_share(hours, F.col("month_count"))
     form_month = ["account_id", "order_form_id", "order_month", "month_count"]
-    return unpivot_order_types(with_order_month(forms), *form_month, usage).select(
+    return unpivot_order_types(form_months, *form_month, usage).select(
         *form_month,
         "order_type",
         usage,
@@ -107,6 +108,11 @@ def monthly_orders(forms: DataFrame) -> DataFrame:
     )
 
 
+def monthly_orders(forms: DataFrame) -> DataFrame:
+    """One row per form, listed month and order type, with that month's hours, rate and overage fee."""
+    return orders_per_type(with_order_month(forms))
+
+
 def orders_with_hours(orders: DataFrame) -> DataFrame:
     """The monthly orders that give an account hours to use, with their month named `month`."""
     gives_hours = F.col("account_id").isNotNull() & (F.col("hours_included_monthly") > 0)

@@ -3,33 +3,35 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import ALLOWANCE_KEYS, MONTHLY, monthly_orders, order_type_of
+from hourbook.billing.orders import ALLOWANCE_KEYS, MONTHLY, order_type_of, orders_per_type, with_order_month
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import monthly_work
 from hourbook.functions.amounts import AMOUNT, HOURS_TOTAL, REVENUE, or_zero
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up, never_broadcast
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 
 REPORT_TABLE = "billing_report"
 
 
-def _work_without_order(work: DataFrame, ordered: DataFrame) -> DataFrame:
-    """A month on an order form has a row for every order type, so it is enough to look for the month."""
-    covered = ordered.select("account_id", "month").distinct().withColumn("is_orderable", F.lit(True))
-    work = work.withColumn("is_orderable", F.col("order_type").isNotNull())
-    return work.join(never_broadcast(covered), covered.columns, "left_anti")
+def _work_without_order(work: DataFrame, form_months: DataFrame) -> DataFrame:
+    """A month on an order form gets a row for every order type, so it is enough to look for the month."""
+    covered = form_months.groupBy("account_id", F.col("order_month").alias("month")).agg(F.count("*").alias("forms"))
+    return work.join(never_broadcast(covered), ["account_id", "month"], "left").where(
+        F.col("forms").isNull() | F.col("order_type").isNull()
+    )
 
 
-def reconcile(orders: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Pair `monthly_orders` with monthly work by account, month and type, ignoring case. `side` says what met.
+def reconcile(form_months: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Pair the orders of some rows of `with_order_month` with monthly work. `side` says what met.
 
-    Every order row shows all the work that it matches, so overlapping forms repeat delivered hours.
+    They pair by account, month and type, ignoring case. Every order row shows all the work that it matches, so
+    overlapping forms repeat delivered hours.
 
     This is a full outer join, written as a left join plus the work that is left over: Spark can neither
     broadcast a full outer join nor split it when one account holds a large share of the order forms.
     """
-    ordered = orders.withColumnRenamed("order_month", "month")
+    ordered = orders_per_type(form_months).withColumnRenamed("order_month", "month")
     work = delivered.withColumnRenamed("delivered_month", "month")
     work = work.withColumn("order_type", order_type_of("task_type_category"))
 
@@ -38,7 +40,7 @@ def reconcile(orders: DataFrame, delivered: DataFrame) -> DataFrame:
     with_order = look_up(ordered, work, ALLOWANCE_KEYS, match_nulls=True).withColumn(
         "side", F.when(F.col("task_type_category").isNull(), "ordered").otherwise("both")
     )
-    without_order = _work_without_order(work, ordered).withColumn("side", F.lit("delivered")).drop("order_type")
+    without_order = _work_without_order(work, form_months).withColumn("side", F.lit("delivered")).drop("order_type")
     return with_order.unionByName(without_order, allowMissingColumns=True).select(
         "account_id",
         "month",
@@ -81,7 +83,7 @@ def row_revenue() -> Column:
 
 def report_on(forms: DataFrame, delivered: DataFrame) -> DataFrame:
     """The billing report for some order forms and monthly totals of work."""
-    return price(reconcile(monthly_orders(forms), delivered))
+    return price(reconcile(with_order_month(forms), delivered))
 
 
 def monthly_report(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
@@ -96,5 +98,5 @@ def ordered_and_delivered(spark: SparkSession, data_dir: str, scope: Scope = ALL
     The rows are those of the billing report. `side` is 'both' where an order met work, 'ordered' for an order
     without work, and 'delivered' for work without an order.
     """
-    sources = read_sources(spark, data_dir)
-    return reconcile(monthly_orders(sources.order_forms), monthly_work(sources, scope))
+    sources = Sources(spark, data_dir)
+    return reconcile(with_order_month(sources.order_forms), monthly_work(sources, scope))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.billing.orders import order_type_of
 from hourbook.functions.dates import start_of
 from hourbook.sources.tables import Sources
 
@@ -59,11 +60,20 @@ def each_task_once(tasks: DataFrame, *columns: Column | str) -> DataFrame:
     return tasks.select(F.col("id").alias("task_id"), *columns).distinct()
 
 
-def categories_by_type(task_types: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per `task_type_id` with its `category_id` and that category's title, `task_type_category`."""
-    types = task_types.select(F.col("id").alias("task_type_id"), F.col("task_type_category_id").alias("category_id"))
-    titles = categories.select(F.col("id").alias("category_id"), F.col("title").alias("task_type_category"))
-    return types.join(titles, "category_id", "left")
+def with_category_id(tasks: DataFrame, task_types: DataFrame) -> DataFrame:
+    """Add the `category_id` of each task's type; null if the type is missing, unknown or has none."""
+    types = task_types.withColumnsRenamed({"id": "task_type_id", "task_type_category_id": "category_id"})
+    return tasks.join(types, "task_type_id", "left")
+
+
+def with_category(tasks: DataFrame, sources: Sources) -> DataFrame:
+    """Add the `category_id` of each task's type, its title `task_type_category`, and the `order_type` that it names."""
+    titles = sources.categories.select(
+        F.col("id").alias("category_id"),
+        F.col("title").alias("task_type_category"),
+        order_type_of("title").alias("order_type"),
+    )
+    return with_category_id(tasks, sources.task_types).join(titles, "category_id", "left")
 
 
 def with_service_run(tasks: DataFrame, projects: DataFrame) -> DataFrame:
@@ -81,10 +91,9 @@ def tasks_in_scope(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     tasks = sources.tasks.where(scope.covers_period())
     if scope.account_id is not None:
         tasks = tasks.where(F.col("account_id") == scope.account_id)
-    types = categories_by_type(sources.task_types, sources.categories).where(scope.covers_category())
     return (
-        with_service_run(tasks.join(types, "task_type_id"), sources.projects)
-        .where("service_run")
+        with_service_run(with_category(tasks, sources), sources.projects)
+        .where(scope.covers_category() & F.col("service_run"))
         .join(sources.accounts.select(F.col("id").alias("account_id")), "account_id")
     )
 

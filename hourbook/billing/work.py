@@ -5,12 +5,12 @@ appears twice and adds its hours twice, as does a task row that was sent twice.
 counted this way; `key_integrity_audit` measures the effect and `pooled_billing_report` is free of it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import order_type_of
 from hourbook.billing.tasks import (
     ALL_ACCOUNTS,
     Scope,
@@ -25,7 +25,7 @@ from hourbook.functions.amounts import HOURS_TOTAL
 from hourbook.functions.dates import midnight_of, month_of
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 from hourbook.sources.warehouse import Warehouse
 
 WORK_TABLE = "delivered_work"
@@ -131,16 +131,19 @@ def total_by_month(work: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_keys(table: DataFrame, key: str) -> DataFrame:
+    """The keys that are listed more than once, with how often. Far fewer rows than the table itself."""
+    return table.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+
+
 def with_copies(tasks: DataFrame, sources: Sources, user_columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
     """Add `copies`, the number of rows that joining the team and the users in `user_columns` would give."""
-    links = {"account_id": sources.teams.select("account_id")}
-    links |= {column: sources.users.select(F.col("id").alias(column)) for column in user_columns}
-    tasks = tasks.withColumn("copies", F.lit(1).cast("bigint"))
-    for column, keys in links.items():
-        repeated = keys.groupBy(column).count().where(F.col("count") > 1)
-        tasks = look_up(tasks, repeated, column)
-        tasks = tasks.withColumn("copies", F.col("copies") * F.coalesce("count", F.lit(1))).drop("count")
-    return tasks
+    repeated = {"account_id": _repeated_keys(sources.teams, "account_id")}
+    repeated |= dict.fromkeys(user_columns, _repeated_keys(sources.users, "id"))
+    for column, keys in repeated.items():
+        tasks = look_up(tasks, keys.toDF(column, f"{column}_matches"), column)
+    matches = [f"{column}_matches" for column in repeated]
+    return tasks.withColumn("copies", math.prod(F.coalesce(name, F.lit(1)) for name in matches)).drop(*matches)
 
 
 def weighted_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
@@ -165,10 +168,8 @@ def orderable_task_rows(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFr
     """Chargeable task rows in scope whose category can be ordered, with that `order_type` and their `month`."""
     return (
         tasks_in_scope(sources, scope)
-        .where(is_chargeable())
-        .withColumns({"month": month_of("approved_at"), "order_type": order_type_of("task_type_category")})
-        .where(F.col("order_type").isNotNull())
-        .select("id", "account_id", "month", "order_type", "approved_at", "hours")
+        .where(is_chargeable() & F.col("order_type").isNotNull())
+        .select("id", "account_id", month_of("approved_at").alias("month"), "order_type", "approved_at", "hours")
     )
 
 
@@ -188,7 +189,7 @@ def delivered_work(
     and it is either waiting for approval or was approved in the reported period. A lookup that finds nothing gives
     nulls, and one that finds several rows repeats the task. The table replaces the earlier one.
     """
-    return store_work(read_sources(spark, data_dir), Warehouse.open(spark, warehouse_dir), scope)
+    return store_work(Sources(spark, data_dir), Warehouse.open(spark, warehouse_dir), scope)
 
 
 @job
@@ -198,4 +199,4 @@ def delivered_work_monthly(spark: SparkSession, data_dir: str, scope: Scope = AL
     This is the delivered side of the billing report. Each task is counted once, but its hours are added for every
     row that it has in `delivered_work`. Category titles are grouped exactly as they are spelt.
     """
-    return monthly_work(read_sources(spark, data_dir), scope)
+    return monthly_work(Sources(spark, data_dir), scope)

@@ -14,7 +14,7 @@ from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import cut_lineage
 from hourbook.operators.ordering import top_ranked
 from hourbook.sources.schemas import DEVICES
-from hourbook.sources.tables import Sources, read_sources, read_table
+from hourbook.sources.tables import Sources, read_table
 
 
 def _tested_devices(devices: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def device_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     A response counts once for a device, whatever the case or outer spaces. Responses without any device still count
     towards the total; deleted ones do not.
     """
-    return rank_devices(read_sources(spark, data_dir))
+    return rank_devices(Sources(spark, data_dir))
 
 
 @job

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.tasks import each_task_once
+from hourbook.billing.tasks import each_task_once, with_category_id
 from hourbook.functions.amounts import or_zero
 from hourbook.functions.dates import start_of
 from hourbook.jobs import job
@@ -36,12 +36,11 @@ def suggest_categories(tasks: DataFrame, task_types: DataFrame, hold_out_from: d
     tables; only the short list of categories is collected.
     """
     clues = [["account_id"], ["origin", "billable", "hours_band"]]
-    labels = task_types.select(F.col("id").alias("task_type_id"), F.col("task_type_category_id").alias("label"))
     is_labelled = F.col("label").isNotNull()
     is_new = F.coalesce(F.col("created_at") >= start_of(hold_out_from), F.lit(False))
     described = cut_lineage(
         each_task_once(
-            tasks.join(labels, "task_type_id", "left"),
+            with_category_id(tasks, task_types).withColumnRenamed("category_id", "label"),
             "label",
             (is_labelled & is_new).alias("held_out"),
             "account_id",

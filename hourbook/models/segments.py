@@ -5,12 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import ORDER_TYPES, order_type_of
-from hourbook.billing.tasks import categories_by_type, each_task_once
+from hourbook.billing.orders import ORDER_TYPES
+from hourbook.billing.tasks import each_task_once, with_category
 from hourbook.functions.amounts import sum_hours
 from hourbook.jobs import job
 from hourbook.operators.lineage import cut_lineage
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 
 # K-means can settle on a poor answer, so it starts once from each of these seeds and the tightest fit stands.
 SEEDS = (1, 2, 3)
@@ -18,9 +18,7 @@ SEEDS = (1, 2, 3)
 
 def work_mixes(sources: Sources) -> DataFrame:
     """Per account, its `mix`: the share of its hours that falls on each order type."""
-    types = categories_by_type(sources.task_types, sources.categories)
-    types = types.select("task_type_id", order_type_of("task_type_category").alias("order_type")).dropna()
-    worked = sources.tasks.where(F.col("account_id").isNotNull() & (F.col("hours") > 0)).join(types, "task_type_id")
+    worked = with_category(sources.tasks, sources).where(F.col("hours") > 0).dropna(subset=["account_id", "order_type"])
     shares = [
         sum_hours(F.when(F.col("order_type") == name, F.col("hours"))).cast("double") / sum_hours().cast("double")
         for name in ORDER_TYPES
@@ -47,4 +45,4 @@ def segment_accounts(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     One row per account with such work: its `mix` of shares, its `segment`, and the `centre` that describes that
     segment.
     """
-    return cluster_mixes(work_mixes(read_sources(spark, data_dir)), segments)
+    return cluster_mixes(work_mixes(Sources(spark, data_dir)), segments)

@@ -16,9 +16,10 @@ from hourbook.sheets.catalog import SheetTables
 from hourbook.sheets.layout import ORDER_FORM_TAB, USERS_TAB
 from hourbook.sheets.loader import load_tabs
 from hourbook.sources.schemas import CELLS
-from hourbook.sources.tables import Sources, read_sources, read_table
+from hourbook.sources.tables import Sources, read_table
 from hourbook.sources.warehouse import Warehouse
 
+# The account that the one-account report covers unless it is given another.
 DEFAULT_ACCOUNT = 1078
 
 
@@ -38,7 +39,7 @@ def billing_report(
     ordered. Hours up to the ordered amount earn the order's rate. Hours beyond it earn the overage fee, but only on
     orders whose hours are monthly. Missing figures are 0 and revenue is not rounded.
     """
-    return run_billing(read_sources(spark, data_dir), Warehouse.open(spark, warehouse_dir), scope)
+    return run_billing(Sources(spark, data_dir), Warehouse.open(spark, warehouse_dir), scope)
 
 
 @job
@@ -76,6 +77,6 @@ def sheets_to_billing_report(
     tables.create()
     load_tabs(read_table(spark, data_dir, CELLS), warehouse)
     tables.refresh()
-    sources = read_sources(spark, data_dir, users=tables.read(USERS_TAB), order_forms=tables.read(ORDER_FORM_TAB))
+    sources = Sources(spark, data_dir).using(users=tables.read(USERS_TAB), order_forms=tables.read(ORDER_FORM_TAB))
     warehouse.save(UNREADABLE_MONTHS_TABLE, find_unreadable_months(sources.order_forms))
     return warehouse.save(REPORT_TABLE, run_billing(sources, warehouse, scope))

@@ -1,12 +1,11 @@
 """A stored billing report, divided by month, in which new approvals rewrite only the months they touch."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import monthly_orders
+from hourbook.billing.orders import with_order_month
 from hourbook.billing.report import monthly_report, price, reconcile
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_chargeable, tasks_in_scope
 from hourbook.billing.work import monthly_work
@@ -14,7 +13,7 @@ from hourbook.functions.amounts import sum_hours, sum_revenue
 from hourbook.functions.dates import month_of, start_of
 from hourbook.jobs import job
 from hourbook.sources.partitioned import PartitionedTable
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 from hourbook.sources.warehouse import Warehouse
 
 REPORT_BY_MONTH_TABLE = "billing_report_by_month"
@@ -36,14 +35,14 @@ def refresh_months(
     `sources` holds all task rows, the new ones included. The months are computed from it alone, never from
     the stored rows, so a refresh can be repeated or restarted.
     """
-    billed = tasks_in_scope(replace(sources, tasks=new_tasks), scope).where(is_chargeable())
+    billed = tasks_in_scope(sources.using(tasks=new_tasks), scope).where(is_chargeable())
     months = sorted(table.partitions_of(billed.select(month_of("approved_at").alias("month"))))
     if months:
         # The plain lower bound reaches the Parquet reader, which then skips the older files.
         is_touched = (F.col("approved_at") >= start_of(months[0])) & month_of("approved_at").isin(months)
-        work = monthly_work(replace(sources, tasks=sources.tasks.where(is_touched)), scope)
-        orders = monthly_orders(sources.order_forms).where(F.col("order_month").isin(months))
-        table.overwrite_partitions(price(reconcile(orders, work)))
+        work = monthly_work(sources.using(tasks=sources.tasks.where(is_touched)), scope)
+        form_months = with_order_month(sources.order_forms).where(F.col("order_month").isin(months))
+        table.overwrite_partitions(price(reconcile(form_months, work)))
     return months
 
 
@@ -70,7 +69,7 @@ def refresh_billing_report(
     Only the months in which such a task is billed are computed and written again; the files of all other months
     stay as they are. The first run stores the whole report. Returns control totals per month.
     """
-    sources = read_sources(spark, data_dir)
+    sources = Sources(spark, data_dir)
     table = report_by_month(sources, Warehouse.open(spark, warehouse_dir), scope)
     new_tasks = sources.tasks.where(F.col("approved_at") >= start_of(approved_from))
     refreshed = refresh_months(table, sources, new_tasks, scope)

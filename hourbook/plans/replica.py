@@ -35,7 +35,9 @@ def merge_delivery(replica: PartitionedTable, tasks: DataFrame, delivery: int) -
     older one never replaces the rows of a newer one.
     """
     replica.recover()
-    known = replica.read().select("id", "first_delivery", "last_delivery", F.col("approval_month").alias("old_month"))
+    # A small delivery's ids are broadcast to this first join, so the replica is scanned but not shuffled.
+    known = replica.read().join(tasks.select("id").distinct(), "id", "left_semi")
+    known = known.select("id", "first_delivery", "last_delivery", F.col("approval_month").alias("old_month"))
     rows = cut_lineage(
         tasks.distinct()
         .join(known, "id", "left")

@@ -23,10 +23,11 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # These three cut the fixed cost of planning and compiling, which is most of the time of a small run.
+    # These cut the fixed cost of planning and compiling, which is most of the time of a small run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -88,28 +88,35 @@ def _pairings(headers: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     )
 
 
-def _value_scores(cells: DataFrame, headers: DataFrame, pairings: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
-    """Per pairing, from 0 to 1, how usual the cell's values would be in the column, as all workbooks fill it."""
-    trait = ["tab", "suggested_column", "look", "trait"]
-    traits = cut_lineage(
-        body_cells(cells, headers, tabs)
-        .select(*_COLUMN_KEYS, "column_name", F.posexplode(_traits(F.col("value"))).alias("look", "text"))
-        .groupBy(*_COLUMN_KEYS, "column_name", "look", F.xxhash64("text").alias("trait"))
+def _count_traits(body: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many `cells` show each `trait` at each `look`. A value that many cells share is examined only once."""
+    return (
+        body.groupBy(*keys, "value")
         .count()
-    )
-    known = (
-        traits.where(F.array_contains(declared_names(tabs), F.col("column_name")))
-        .withColumnRenamed("column_name", "suggested_column")
-        .groupBy(*trait)
+        .select(*keys, "count", F.posexplode(_traits(F.col("value"))).alias("look", "text"))
+        .groupBy(*keys, "look", F.xxhash64("text").alias("trait"))
         .agg(F.sum("count").alias("cells"))
     )
-    commonest = known.groupBy(*trait[:-1]).agg(F.max("cells").alias("most_cells"))
-    usual = look_up(known, commonest, trait[:-1], "inner")
-    usualness = or_zero(F.log1p("cells") / F.log1p("most_cells"))
+
+
+def _usual_traits(body: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
+    """The `usualness` of each trait in each declared column over all workbooks: 1 for the commonest."""
+    look = ["tab", "suggested_column", "look"]
+    declared = body.where(F.array_contains(declared_names(tabs), F.col("column_name")))
+    known = cut_lineage(_count_traits(declared.withColumnRenamed("column_name", "suggested_column"), look[:-1]))
+    commonest = known.groupBy(*look).agg(F.max("cells").alias("most_cells"))
+    usualness = F.log1p("cells") / F.log1p("most_cells")
+    return look_up(known, commonest, look).select(*look, "trait", usualness.alias("usualness"))
+
+
+def _value_scores(body: DataFrame, pairings: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
+    """Per pairing, from 0 to 1, how usual the values under the header cell would be in the declared column."""
     return (
-        look_up(traits.join(pairings.select(*_COLUMN_KEYS, "suggested_column"), _COLUMN_KEYS), usual, trait)
+        _count_traits(body.join(pairings, _COLUMN_KEYS, "left_semi"), _COLUMN_KEYS)
+        .join(pairings, _COLUMN_KEYS)
+        .transform(look_up, _usual_traits(body, tabs), ["tab", "suggested_column", "look", "trait"])
         .groupBy(*_COLUMN_KEYS, "suggested_column")
-        .agg((F.sum(usualness * F.col("count")) / F.sum("count")).alias("value_score"))
+        .agg((F.sum(or_zero("usualness") * F.col("cells")) / F.sum("cells")).alias("value_score"))
     )
 
 
@@ -141,11 +148,12 @@ def suggest_columns(cells: DataFrame, headers: DataFrame, tabs: Sequence[Tab] =
     Wording and values count equally; a column without values is judged by its wording alone. A column that
     was deleted rather than renamed gets no suggestion.
     """
-    pairings = cut_lineage(_pairings(headers, tabs))
+    pairings = as_scratch_table(_pairings(headers, tabs))
+    by_values = _value_scores(body_cells(cells, headers, tabs), pairings, tabs)
     wording, values = F.col("wording_score"), F.col("value_score")
     score = (wording + F.coalesce(values, wording)) / 2 * (1 - F.col("seen_together"))
     scored = (
-        pairings.join(_value_scores(cells, headers, pairings, tabs), [*_COLUMN_KEYS, "suggested_column"], "left")
+        pairings.join(by_values, [*_COLUMN_KEYS, "suggested_column"], "left")
         .withColumn("wording_score", _wording_score(F.col("found_name"), F.col("suggested_column")))
         .withColumn("score", score)
         .select(

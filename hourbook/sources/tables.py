@@ -1,6 +1,8 @@
 """Readers for a data folder, which holds each source table as a Parquet file or folder `<name>.parquet`."""
 
-from dataclasses import dataclass
+from copy import copy
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,39 +23,33 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-@dataclass(frozen=True)
+def _opened_on_use(name: str) -> cached_property[DataFrame]:
+    return cached_property(lambda sources: read_table(sources.spark, sources.data_dir, name))
+
+
 class Sources:
-    """The tables that billing reads. Swap one for another DataFrame with `dataclasses.replace`."""
-
-    tasks: DataFrame
-    accounts: DataFrame
-    projects: DataFrame
-    task_types: DataFrame
-    categories: DataFrame
-    runs: DataFrame
-    responses: DataFrame
-    devices: DataFrame
-    teams: DataFrame
-    users: DataFrame
-    order_forms: DataFrame
-
-
-_SOURCE_TABLES = {
-    "tasks": schemas.TASKS,
-    "accounts": schemas.ACCOUNTS,
-    "projects": schemas.PROJECTS,
-    "task_types": schemas.TASK_TYPES,
-    "categories": schemas.CATEGORIES,
-    "runs": schemas.RUNS,
-    "responses": schemas.RESPONSES,
-    "devices": schemas.DEVICES,
-    "teams": schemas.TEAMS,
-    "users": schemas.USERS,
-    "order_forms": schemas.ORDER_FORMS,
-}
-
-
-def read_sources(spark: SparkSession, data_dir: str, **given: DataFrame) -> Sources:
-    """Open the billing tables of a data folder, except those that are `given` as DataFrames."""
-    missing = {field: name for field, name in _SOURCE_TABLES.items() if field not in given}
-    return Sources(**given, **{field: read_table(spark, data_dir, name) for field, name in missing.items()})
+    """The billing tables of a data folder. Each is opened when it is first used, so the others need not exist."""
+
+    tasks = _opened_on_use(schemas.TASKS)
+    accounts = _opened_on_use(schemas.ACCOUNTS)
+    projects = _opened_on_use(schemas.PROJECTS)
+    task_types = _opened_on_use(schemas.TASK_TYPES)
+    categories = _opened_on_use(schemas.CATEGORIES)
+    runs = _opened_on_use(schemas.RUNS)
+    responses = _opened_on_use(schemas.RESPONSES)
+    devices = _opened_on_use(schemas.DEVICES)
+    teams = _opened_on_use(schemas.TEAMS)
+    users = _opened_on_use(schemas.USERS)
+    order_forms = _opened_on_use(schemas.ORDER_FORMS)
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def using(self, **tables: DataFrame) -> Self:
+        """The same sources with other DataFrames in place of some tables, as in `using(tasks=stream)`."""
+        if unknown := [name for name in tables if not isinstance(getattr(Sources, name, None), cached_property)]:
+            raise TypeError(f"There is no source table called {', '.join(unknown)}.")
+        changed = copy(self)
+        vars(changed).update(tables)
+        return changed

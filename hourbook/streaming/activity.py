@@ -9,6 +9,7 @@ from hourbook.billing.tasks import is_chargeable, main_teams
 from hourbook.functions.amounts import sum_hours
 from hourbook.functions.dates import day_of, month_of
 from hourbook.jobs import job
+from hourbook.operators.copies import first_arrivals
 from hourbook.operators.joins import look_up_salted
 from hourbook.operators.lineage import as_scratch_table, cut_lineage
 from hourbook.sources.partitioned import PartitionedTable
@@ -29,9 +30,7 @@ LONGEST_PAUSE = timedelta(hours=48)
 def live_monthly_hours(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep each account's chargeable tasks and hours per month of approval."""
     totals = (
-        tasks.where(is_chargeable())
-        .select("id", "account_id", "approved_at", "hours")
-        .dropDuplicates(["id"])
+        first_arrivals(tasks.where(is_chargeable()).select("id", "account_id", "approved_at", "hours"), "id")
         .groupBy("account_id", month_of("approved_at").alias("month"))
         .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"), F.max("approved_at").alias("last_approved_at"))
     )
@@ -42,7 +41,7 @@ def live_team_intake(tasks: DataFrame, teams: DataFrame, warehouse: Warehouse) -
     """Keep each team's created tasks and hours for the seven days from every midnight."""
     created = tasks.where(F.col("created_at").isNotNull()).select("id", "account_id", "created_at", "hours")
     totals = (
-        look_up_salted(created.dropDuplicates(["id"]), as_scratch_table(main_teams(teams)), "account_id", F.col("id"))
+        look_up_salted(first_arrivals(created, "id"), as_scratch_table(main_teams(teams)), "account_id", F.col("id"))
         .groupBy(F.window("created_at", "7 days", "1 day"), "team_name")
         .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"))
         .select(day_of("window.start").alias("window_start"), "team_name", "tasks", "hours")
@@ -69,34 +68,37 @@ def join_days_into_spells(days: DataFrame) -> DataFrame:
             F.sum("tasks").alias("tasks"),
             sum_hours().alias("hours"),
         )
-        .withColumn("month", month_of("first_done_at"))
+        .withColumn("month", month_of("last_done_at"))
         .drop("spell")
     )
 
 
-def _redraw_spells(spells: PartitionedTable, days: PartitionedTable, changed_days: DataFrame) -> None:
-    """Work out each person's spells again from the first that their changed days can reach. Older ones stay."""
+def _rows_in_reach(table: PartitionedTable, changed: DataFrame, reach: timedelta) -> DataFrame:
+    """Each person's stored rows that end at most `reach` before their first `changed` row starts, or later.
+
+    The files of months that none of them can end in are not opened.
+    """
+    bounds = changed.groupBy("user_id").agg((F.min("first_done_at") - F.lit(reach)).alias("bound"))
+    first_month = bounds.agg(F.min(month_of("bound"))).first()[0]
+    recent = table.read().where(F.col("month") >= F.lit(first_month))
+    return recent.join(bounds, "user_id").where(F.col("last_done_at") >= F.col("bound"))
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(F.min("first_done_at").alias("since"))
 
+def _redraw_spells(spells: PartitionedTable, days: PartitionedTable, changed_days: DataFrame) -> None:
+    """Work out each person's spells again from the first that their changed days can reach. Older ones stay."""
     keys = ["month", "user_id", "first_done_at"]
     spells.recover()
-    in_reach = F.col("since") - F.col("last_done_at") <= F.lit(LONGEST_PAUSE)
-    reopened = cut_lineage(spells.read().join(earliest(changed_days), "user_id").where(in_reach).select(*keys))
-    starts = earliest(reopened.unionByName(changed_days.select(*keys)))
-    first_month = starts.agg(F.min(month_of("since"))).first()[0]
-    recent_days = days.read().where(F.col("month") >= F.lit(first_month)).join(starts, "user_id")
-    redrawn = cut_lineage(join_days_into_spells(recent_days.where(F.col("first_done_at") >= F.col("since"))))
+    reopened = cut_lineage(_rows_in_reach(spells, changed_days, LONGEST_PAUSE).select(*keys))
+    their_days = _rows_in_reach(days, reopened.unionByName(changed_days.select(*keys)), timedelta(0))
+    redrawn = cut_lineage(join_days_into_spells(their_days))
     spells.merge(redrawn, replacing=reopened.unionByName(redrawn.select(*keys)))
 
 
 def live_work_spells(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep each person's spells of activity. A late task can join two spells into one."""
+    done = tasks.select("id", F.col("assigned_to_user_id").alias("user_id"), "done_at", "hours")
     day_totals = (
-        tasks.select("id", F.col("assigned_to_user_id").alias("user_id"), "done_at", "hours")
-        .dropna(subset=["user_id", "done_at"])
-        .dropDuplicates(["id"])
+        first_arrivals(done.dropna(subset=["user_id", "done_at"]), "id")
         .groupBy("user_id", day_of("done_at").alias("day"))
         .agg(
             F.min("done_at").alias("first_done_at"),

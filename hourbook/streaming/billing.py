@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.analytics.allowances import with_hours_before
-from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders
-from hourbook.billing.report import price, reconcile
+from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders, with_order_month
+from hourbook.billing.report import price, reconcile, report_on
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once
 from hourbook.billing.work import (
     devices_by_response,
@@ -26,7 +26,7 @@ from hourbook.jobs import job
 from hourbook.operators.lineage import as_scratch_table
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import TASKS
-from hourbook.sources.tables import Sources, read_sources, stream_table
+from hourbook.sources.tables import Sources, stream_table
 from hourbook.sources.warehouse import Warehouse, no_rows
 from hourbook.streaming.live import LiveTable, keep_derived, resumable_writer
 
@@ -50,15 +50,15 @@ def live_delivered_work(sources: Sources, warehouse: Warehouse, scope: Scope = A
 
 def live_billing_report(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
     """Start the report with the orders alone, then bill again each account month that gets new work."""
-    orders = monthly_orders(sources.order_forms)
     work = weighted_work(sources, scope).withColumn("month", month_of("approved_at"))
-    orders_alone = price(reconcile(orders, total_by_month(no_rows(warehouse.spark, work.schema))))
+    orders_alone = report_on(sources.order_forms, total_by_month(no_rows(warehouse.spark, work.schema)))
     table = PartitionedTable(warehouse, REPORT_TABLE, orders_alone.schema, "month")
     table.fill_once(orders_alone)
 
     def bill(work_so_far: DataFrame, touched: DataFrame) -> DataFrame:
         months = touched.withColumnRenamed("month", "order_month")
-        return price(reconcile(orders.join(months, months.columns, "left_semi"), total_by_month(work_so_far)))
+        form_months = with_order_month(sources.order_forms).join(months, months.columns, "left_semi")
+        return price(reconcile(form_months, total_by_month(work_so_far)))
 
     return keep_derived(work, table, ["account_id", "month"], bill)
 
@@ -90,7 +90,7 @@ def live_overage_alerts(sources: Sources, warehouse: Warehouse, scope: Scope = A
 
 
 def _with_task_stream(spark: SparkSession, data_dir: str) -> Sources:
-    return read_sources(spark, data_dir, tasks=stream_table(spark, data_dir, TASKS))
+    return Sources(spark, data_dir).using(tasks=stream_table(spark, data_dir, TASKS))
 
 
 @job

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import as_scratch_table
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.warehouse import Warehouse
 
@@ -80,7 +80,7 @@ def keep_derived(
     def handle(batch: DataFrame, batch_id: int) -> None:
         entry = replace(ledger, name=f"{ledger.name}/batch={batch_id}")
         entry.overwrite_partitions(batch)
-        touched = cut_lineage(entry.read().select(*keys).distinct())
+        touched = as_scratch_table(entry.read().select(*keys).distinct())
         seen = look_up(ledger.read_partitions(ledger.partitions_of(touched)), touched, keys, "left_semi")
         table.merge(derive(seen, touched), replacing=touched)
 

@@ -11,7 +11,7 @@ from hourbook.billing.tasks import Scope, tasks_in_scope
 from hourbook.billing.work import delivered_work, delivered_work_monthly, total_by_month
 from hourbook.plans.billing_run import account_billing_report
 from hourbook.sources import schemas
-from hourbook.sources.tables import read_sources
+from hourbook.sources.tables import Sources
 from tests.support import frame, lines, write_tables
 
 
@@ -141,7 +141,7 @@ def test_unknown_account_has_no_work(spark, example_dir):
     ],
 )
 def test_scope(spark, example_dir, scope, task_ids):
-    assert {row.id for row in tasks_in_scope(read_sources(spark, example_dir), scope).collect()} == task_ids
+    assert {row.id for row in tasks_in_scope(Sources(spark, example_dir), scope).collect()} == task_ids
 
 
 def test_month_lists(spark):

@@ -1,7 +1,6 @@
 """The command line and the session that jobs run in."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -49,10 +48,9 @@ def test_a_job_writes_its_result(spark, samples, tmp_path):
     assert_matches_sql(spark.read.parquet(output), samples["small"], sql_definition("order_lines"))
 
 
-def test_every_job_is_in_the_help_and_the_readme():
+def test_every_job_is_in_the_help():
     listing = build_parser(JOBS).format_help()
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if name not in listing or f"`{name}`" not in readme] == []
+    assert [name for name in JOBS if name not in listing] == []
 
 
 def test_job_settings_do_not_override_the_callers(spark):

@@ -8,6 +8,7 @@ from hourbook.estimates.sketches import (
     approx_active_testers,
     approx_approval_wait,
     approx_common_devices,
+    estimate_common_devices,
 )
 from hourbook.sources.schemas import DEVICES, TASKS
 from hourbook.sources.tables import read_table
@@ -68,12 +69,13 @@ def test_common_devices(spark, data_dir):
     assert run_sql(data_dir, MISCOUNTED_DEVICES, result=result).to_pylist() == []
 
 
-def test_common_devices_amid_more_names_than_counters(spark, tmp_path):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_common_devices_amid_more_names_than_counters(spark, tmp_path, partitions):
     def description(number: int) -> str:
         return {0: "", 1: "Nova"}.get(number % 200, "Orbit" if number % 3 == 0 else f"rare {number}")
 
     data_dir = write_tables(tmp_path, {DEVICES: [(None, description(number)) for number in range(20 * COUNTERS)]})
-    result = approx_common_devices(spark, data_dir).toArrow()
+    result = estimate_common_devices(read_table(spark, data_dir, DEVICES).repartition(partitions)).toArrow()
 
     assert sorted(result["description"].to_pylist()) == ["", "Nova", "Orbit"]
     assert run_sql(data_dir, MISCOUNTED_DEVICES, result=result).to_pylist() == []

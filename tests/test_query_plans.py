@@ -11,7 +11,7 @@ from hourbook.billing.tasks import Scope
 from hourbook.billing.work import granular_work, monthly_work
 from hourbook.operators.joins import look_up
 from hourbook.operators.ordering import top_ranked
-from hourbook.sources.tables import Sources, read_sources
+from hourbook.sources.tables import Sources
 from tests.support import plan_of, settings
 
 # Limits so low that a few thousand rows behave like a table that is large for its cluster.
@@ -26,7 +26,7 @@ CRAMPED = {
 @pytest.fixture
 def sources(spark, samples) -> Sources:
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield read_sources(spark, samples["small"])
+        yield Sources(spark, samples["small"])
 
 
 def scans_of(table: str, plan: str) -> list[str]:
@@ -61,7 +61,8 @@ def test_the_report_shares_its_monthly_work_and_shuffles_its_orders(spark, sourc
     plan = plan_of(report)
 
     assert len(scans_of("mysql_project_tasks", plan)) == 1
-    assert re.search("SortMergeJoin.*LeftAnti", plan)
+    assert plan.count("partial_count(distinct") == 1
+    assert re.search(r"SortMergeJoin \[account_id#\w+, month#\w+\]", plan)
 
 
 def test_a_hot_key_is_split_when_it_looks_up_a_total(spark):

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from hourbook.sheets.headers import sheet_header_regions
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.responses import load_fetched_responses, load_responses
+from hourbook.sources.tables import Sources
 from tests.support import Stopped, lines, stopping_at, stored_files
 
 STOCK = "item int, amount int, shelf int"
@@ -97,3 +98,14 @@ def test_merge_that_is_stopped_while_publishing_loses_no_rows(spark, stock):
 
     stock.recover()
     assert lines(stock.read_partitions([1])) == ["- | 30 | 1", "1 | 11 | 1", "2 | 20 | 1"]
+
+
+def test_sources_open_only_the_tables_that_are_used(spark, tmp_path):
+    accounts = spark.range(3)
+    sources = Sources(spark, str(tmp_path)).using(accounts=accounts)
+
+    assert sources.accounts is accounts
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        sources.tasks.count()
+    with pytest.raises(TypeError, match="invoices"):
+        sources.using(invoices=accounts)
