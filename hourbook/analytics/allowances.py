@@ -18,8 +18,8 @@ from hourbook.functions.amounts import AMOUNT, HOURS_TOTAL, REVENUE, at_least_ze
 from hourbook.functions.dates import day_of
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up, never_broadcast
-from hourbook.operators.lineage import cut_lineage
-from hourbook.operators.ordering import top_ranked, with_total_before
+from hourbook.operators.lineage import materialise
+from hourbook.operators.ordering import with_total_before
 from hourbook.sources.tables import Sources
 
 
@@ -43,7 +43,7 @@ def pool_orders(forms: DataFrame, tasks: DataFrame) -> DataFrame:
             F.min(F.when(F.col("hours_usage") == MONTHLY, F.col("overage_fee"))).alias("fee"),
         )
     )
-    used = cut_lineage(_hours_used(tasks))
+    used = materialise(_hours_used(tasks))
     stacked = with_total_before(tiers, ALLOWANCE_KEYS, ["rate"], F.col("hours"), "cheaper_hours")
     filled = _part_within(or_zero("used_hours"), "cheaper_hours", "hours").cast(HOURS_TOTAL)
     pools = (

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from hourbook.billing.orders import MONTHLY
 from hourbook.billing.report import (
+    earning_rows,
     included_hours,
+    monthly_earnings,
     monthly_report,
     ordered_and_delivered,
     overage_hours,
-    report_on,
     row_revenue,
 )
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, main_teams
@@ -18,7 +19,7 @@ from hourbook.functions.amounts import HOURS_TOTAL, REVENUE, sum_hours, sum_reve
 from hourbook.functions.dates import months_from
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import top_ranked
 from hourbook.sheets.layout import ORDER_FORM_TAB
 from hourbook.sheets.loader import typed_records
@@ -50,7 +51,7 @@ def roll_up_revenue(report: DataFrame, teams: DataFrame) -> DataFrame:
 def rank_overage(report: DataFrame, count: int = 10) -> DataFrame:
     """Each quarter's `count` accounts with the most overage revenue, and their share of the quarter's."""
     revenue = F.col("overage_revenue")
-    paying = cut_lineage(
+    paying = materialise(
         report.where(F.col("account_id").isNotNull() & (revenue != 0))
         .groupBy(F.trunc("month", "quarter").alias("quarter"), "account_id")
         .agg(
@@ -114,9 +115,9 @@ def explain_unbilled(reconciled: DataFrame) -> DataFrame:
 
 def restate(old_forms: DataFrame, new_forms: DataFrame, delivered: DataFrame) -> DataFrame:
     """The account months whose revenue differs when the same work is billed by other order forms."""
-    delivered = cut_lineage(delivered)
-    old = report_on(old_forms, delivered).select("account_id", "month", row_revenue().alias("old"))
-    new = report_on(new_forms, delivered).select("account_id", "month", row_revenue().alias("new"))
+    delivered = materialise(delivered)
+    old = earning_rows(old_forms, delivered).select("account_id", "month", row_revenue().alias("old"))
+    new = earning_rows(new_forms, delivered).select("account_id", "month", row_revenue().alias("new"))
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy("account_id", "month")
@@ -143,7 +144,7 @@ def top_overage_accounts(spark: SparkSession, data_dir: str, scope: Scope = ALL_
 
     Also gives the number of months in which each went over, and its share of all overage revenue in the quarter.
     """
-    return rank_overage(monthly_report(Sources(spark, data_dir), scope))
+    return rank_overage(monthly_earnings(Sources(spark, data_dir), scope))
 
 
 @job
@@ -152,7 +153,7 @@ def account_revenue_trend(spark: SparkSession, data_dir: str, scope: Scope = ALL
 
     The series runs from the first month with revenue to the last, and has a row of 0 for each idle month between.
     """
-    return revenue_series(monthly_report(Sources(spark, data_dir), scope))
+    return revenue_series(monthly_earnings(Sources(spark, data_dir), scope))
 
 
 @job
@@ -173,5 +174,5 @@ def billing_restatement(spark: SparkSession, data_dir: str, scope: Scope = ALL_A
     finance can see the effect of a load before it is published.
     """
     sources = Sources(spark, data_dir)
-    edited_forms = cut_lineage(typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB))
+    edited_forms = typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB)
     return restate(sources.order_forms, edited_forms, monthly_work(sources, scope))

@@ -14,8 +14,11 @@ from hourbook.operators.joins import look_up
 from hourbook.sources.schemas import ORDER_FORMS, TASKS
 from hourbook.sources.tables import Sources, read_table
 
+# The day that reports on the present take for today, unless they are given another.
 REPORT_DAY = date(2026, 1, 1)
 
+_RATE_KEYS = ["account_id", "order_type"]
+
 
 def _agreed_rates(forms: DataFrame) -> DataFrame:
     """One row per form and order type with a rate, for forms that have an account and a start."""
@@ -23,38 +26,41 @@ def _agreed_rates(forms: DataFrame) -> DataFrame:
     return lines.dropna(subset=["account_id", "start_date", "rate"])
 
 
-def price_tasks(sources: Sources) -> DataFrame:
-    """Price each approved, billable task by the form that started last among those in force on its day.
+def _forms_in_force(forms: DataFrame, days: DataFrame) -> DataFrame:
+    """For distinct rows of account, order type and `day`, the `form` with a rate that started last and has not ended.
 
-    Tasks never meet forms. The winner is settled once per account, order type and day that has a task, from
-    one candidate per distinct term, and the tasks then look up their day.
+    Forms with the same term are reduced to one first, and a term meets only the days of its own months.
     """
-    kind = ["account_id", "order_type"]
-    approved = sources.tasks.where((F.col("is_billable") == 1) & F.col("approved_at").isNotNull())
-    rows = with_category(approved, sources).withColumn("day", day_of("approved_at"))
-
-    days = rows.select(*kind, "day").dropna().distinct()
-    active = days.groupBy(*kind).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     terms = (
-        _agreed_rates(sources.order_forms)
+        _agreed_rates(forms)
         .where(F.col("end_date").isNotNull())
-        .groupBy(*kind, "start_date", "end_date")
+        .groupBy(*_RATE_KEYS, "start_date", "end_date")
         .agg(F.max(F.struct("start_date", "order_form_id", "rate")).alias("form"))
     )
-    # Cutting a term to the days with tasks keeps an open-ended one from spreading over thousands of months.
+    # Cutting a term to the days asked for keeps an open-ended one from spreading over thousands of months.
+    asked = days.groupBy(*_RATE_KEYS).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     first, last = F.greatest("start_date", "first_day"), F.least("end_date", "last_day")
-    term_months = (
-        look_up(terms, active, kind, "inner")
+    return (
+        look_up(terms, asked, _RATE_KEYS, "inner")
         .where(first <= last)
         .withColumn("month", F.explode(months_from(first, last)))
-    )
-    winners = (
-        term_months.join(days.withColumn("month", month_of("day")), [*kind, "month"])
+        .join(days.withColumn("month", month_of("day")), [*_RATE_KEYS, "month"])
         .where(F.col("day").between(F.col("start_date"), F.col("end_date")))
-        .groupBy(*kind, "day")
+        .groupBy(*_RATE_KEYS, "day")
         .agg(F.max("form").alias("form"))
     )
-    return look_up(each_task_once(rows, *kind, "day", "hours"), winners, [*kind, "day"]).select(
+
+
+def price_tasks(sources: Sources) -> DataFrame:
+    """Price each approved, billable task by the form in force on its day of approval.
+
+    Tasks never meet forms. The form is settled once per account, order type and day, and tasks look up their day.
+    """
+    keys = [*_RATE_KEYS, "day"]
+    approved = sources.tasks.where((F.col("is_billable") == 1) & F.col("approved_at").isNotNull())
+    rows = with_category(approved, sources).withColumn("day", day_of("approved_at"))
+    in_force = _forms_in_force(sources.order_forms, rows.select(*keys).dropna().distinct())
+    return look_up(each_task_once(rows, *keys, "hours"), in_force, keys).select(
         "task_id",
         "form.order_form_id",
         "form.rate",
@@ -100,12 +106,11 @@ def bridge_committed_value(forms: DataFrame) -> DataFrame:
 
 def find_rate_changes(forms: DataFrame) -> DataFrame:
     """Where an account's rate for an order type differs from the one before. Of one day's, the highest counts."""
-    kind = ["account_id", "order_type"]
-    by_start = Window.partitionBy(*kind).orderBy("start_date")
+    by_start = Window.partitionBy(*_RATE_KEYS).orderBy("start_date")
     rate, previous = F.col("rate"), F.col("previous_rate")
     return (
         _agreed_rates(forms)
-        .groupBy(*kind, "start_date")
+        .groupBy(*_RATE_KEYS, "start_date")
         .agg(F.max(rate).alias("rate"))
         .withColumn("previous_start_date", F.lag("start_date").over(by_start))
         .withColumn("previous_rate", F.lag(rate).over(by_start))

@@ -12,6 +12,8 @@ from hourbook.jobs import job
 from hourbook.operators.joins import look_up
 from hourbook.sources.tables import Sources
 
+_HOURS_COLUMNS = ("hours", "billable_hours")
+
 
 def _with_user_trait(work: DataFrame, users: DataFrame, user_column: str, trait: Column, name: str) -> DataFrame:
     """Repeat each row for every value that its user has for a trait, weighting its hours by the user's rows.
@@ -24,60 +26,65 @@ def _with_user_trait(work: DataFrame, users: DataFrame, user_column: str, trait:
     return (
         look_up(work, look_up(values, least, user_column, "inner"), user_column)
         .withColumn(f"first_{name}", F.col(name).eqNullSafe(F.col("least")))
-        .withColumns({hours: (F.col(hours) * weight).cast(HOURS_TOTAL) for hours in ("hours", "billable_hours")})
+        .withColumns({hours: (F.col(hours) * weight).cast(HOURS_TOTAL) for hours in _HOURS_COLUMNS})
         .drop("count", "least")
     )
 
 
-def cube_of_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Totals of the granular work for every subset of creator role, assignee country and task origin.
-
-    `summed_over` has a bit for each of the three that a row is not grouped by, the role's being the highest.
-    Tasks are first summed per creator, assignee and origin, so the cube multiplies those sums and not the tasks.
-    """
+def _work_per_assignee(sources: Sources, scope: Scope) -> DataFrame:
+    """The tasks and hours of the granular work, summed per creator `role`, assignee, `country` and origin."""
+    keys = ["assigned_to_user_id", "task_origin"]
     hours = F.col("hours") * F.col("copies")
-    work = (
+    per_creator = (
         with_copies(tasks_in_scope(sources, scope), sources, ["approved_by"])
-        .groupBy("created_by", "assigned_to_user_id", F.col("foreign_key_type").alias("task_origin"))
+        .withColumnRenamed("foreign_key_type", "task_origin")
+        .groupBy("created_by", *keys)
         .agg(
             F.count_distinct("id").alias("tasks"),
             sum_hours(hours).alias("hours"),
             sum_hours(F.when(F.col("is_billable") == 1, hours)).alias("billable_hours"),
         )
     )
-    work = _with_user_trait(work, sources.users, "created_by", user_role(), "role")
-    work = _with_user_trait(work, sources.users, "assigned_to_user_id", F.col("user_country"), "country")
+    per_role = (
+        _with_user_trait(per_creator, sources.users, "created_by", user_role(), "role")
+        .groupBy("role", "first_role", *keys)
+        .agg(F.sum("tasks").alias("tasks"), *(sum_hours(name).alias(name) for name in _HOURS_COLUMNS))
+    )
+    return _with_user_trait(per_role, sources.users, "assigned_to_user_id", F.col("user_country"), "country")
+
+
+def _distinct_tasks() -> Column:
+    """Aggregate in the cube. A task whose user has several roles or countries counts once in a total across them."""
 
     def tasks_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("tasks")))
 
     all_roles, all_countries = F.grouping("creator_role") == 1, F.grouping("assignee_country") == 1
-    tasks = (
+    return (
         F.when(all_roles & all_countries, tasks_where(F.col("first_role") & F.col("first_country")))
         .when(all_roles, tasks_where(F.col("first_role")))
         .when(all_countries, tasks_where(F.col("first_country")))
         .otherwise(F.sum("tasks"))
     )
+
+
+def cube_of_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """Totals of the granular work for every subset of creator role, assignee country and task origin.
+
+    Tasks are first summed per assignee, so the cube multiplies those sums and not the tasks.
+    """
+    dimensions = ["creator_role", "assignee_country", "task_origin"]
     return (
-        work.withColumns({"creator_role": F.coalesce("role", F.lit(OTHER_ROLE)), "assignee_country": F.col("country")})
-        .cube("creator_role", "assignee_country", "task_origin")
+        _work_per_assignee(sources, scope)
+        .withColumns({"creator_role": F.coalesce("role", F.lit(OTHER_ROLE)), "assignee_country": F.col("country")})
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("summed_over"),
-            tasks.alias("tasks"),
+            _distinct_tasks().alias("tasks"),
             F.count_distinct("assigned_to_user_id").alias("assignees"),
-            sum_hours().alias("hours"),
-            sum_hours("billable_hours").alias("billable_hours"),
-        )
-        .select(
-            "summed_over",
-            "creator_role",
-            "assignee_country",
-            "task_origin",
-            "tasks",
-            "assignees",
-            "hours",
-            "billable_hours",
+            *(sum_hours(name).alias(name) for name in _HOURS_COLUMNS),
         )
+        .select("summed_over", *dimensions, "tasks", "assignees", *_HOURS_COLUMNS)
     )
 
 

@@ -8,29 +8,32 @@ from hourbook.functions.amounts import HOURS_TOTAL, or_zero
 from hourbook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_micros
 from hourbook.jobs import job
 from hourbook.operators.intervals import overlapping_pairs
+from hourbook.operators.joins import look_up
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import read_table
 
 
 def find_repeated_charges(tasks: DataFrame) -> DataFrame:
-    """Responses with several chargeable tasks. All but the one approved first count as surplus."""
+    """Responses with several chargeable tasks. All but the one approved first count as surplus.
+
+    A narrow first pass finds these responses, so that only their tasks have to be deduplicated and compared.
+    """
+    charging = tasks.where(is_response() & is_chargeable()).withColumnRenamed("foreign_key", "response_id")
+    suspects = charging.groupBy("response_id").agg((F.min("id") < F.max("id")).alias("is_shared")).where("is_shared")
     charges = each_task_once(
-        tasks.where(is_response() & is_chargeable() & F.col("foreign_key").isNotNull()),
-        F.col("foreign_key").alias("response_id"),
+        look_up(charging, materialise(suspects), "response_id", "left_semi"),
+        "response_id",
         "account_id",
         "approved_at",
         or_zero("hours").alias("hours"),
     )
     first = F.min(F.struct("approved_at", "task_id", "hours"))
-    return (
-        charges.groupBy("response_id")
-        .agg(
-            first["task_id"].alias("first_task_id"),
-            F.count("*").alias("tasks"),
-            F.count_distinct("account_id").alias("accounts"),
-            (F.sum("hours") - first["hours"]).cast(HOURS_TOTAL).alias("surplus_hours"),
-        )
-        .where(F.col("tasks") > 1)
+    return charges.groupBy("response_id").agg(
+        first["task_id"].alias("first_task_id"),
+        F.count("*").alias("tasks"),
+        F.count_distinct("account_id").alias("accounts"),
+        (F.sum("hours") - first["hours"]).cast(HOURS_TOTAL).alias("surplus_hours"),
     )
 
 

@@ -1,8 +1,9 @@
 """The health of the keys by which tasks refer to other tables."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.billing.tasks import is_response
@@ -12,13 +13,9 @@ from hourbook.jobs import job
 from hourbook.sources.tables import Sources
 
 
-def audit_keys(sources: Sources) -> DataFrame:
-    """One row per link: the task rows whose key is null, matches nothing, or matches several rows.
-
-    All links are checked in one pass and with no join. Uses and matches are counted per key before the
-    shuffle, so a key that is frequent on both sides costs no more than any other.
-    """
-    targets = {
+def _link_targets(sources: Sources) -> dict[str, DataFrame]:
+    """Each link's name with the table whose `id` it refers to. All but the team's are named after their column."""
+    return {
         "account_id": sources.accounts,
         "project_id": sources.projects,
         "task_type_id": sources.task_types,
@@ -27,9 +24,17 @@ def audit_keys(sources: Sources) -> DataFrame:
         **dict.fromkeys(USER_COLUMNS, sources.users),
         "team": sources.teams.withColumnRenamed("account_id", "id"),
     }
+
+
+def _count_per_key(tasks: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `link_no` and `key`, its `uses` in task rows and its `matches` in the target table.
+
+    All links are counted in one pass and with no join, so a key that is frequent on both sides costs no more
+    than any other.
+    """
     links = list(targets)
     used = (
-        sources.tasks.withColumn("team", F.col("account_id"))
+        tasks.withColumn("team", F.col("account_id"))
         .select(is_response().alias("is_response"), F.posexplode(F.array(*links)).alias("link_no", "key"))
         .where((F.col("link_no") != links.index("foreign_key")) | F.col("is_response"))
         .select("link_no", "key", F.lit(1).alias("uses"), F.lit(0).alias("matches"))
@@ -38,21 +43,27 @@ def audit_keys(sources: Sources) -> DataFrame:
         table.select(F.lit(link_no).alias("link_no"), "id", F.lit(0).alias("uses"), F.lit(1).alias("matches"))
         for link_no, table in enumerate(targets.values())
     ]
-    per_key = (
+    return (
         reduce(lambda first, second: first.union(second), offered, used)
         .groupBy("link_no", "key")
         .agg(F.sum("uses").alias("uses"), F.sum("matches").alias("matches"))
     )
+
+
+def audit_keys(sources: Sources) -> DataFrame:
+    """One row per link: the task rows whose key is null, matches nothing, or matches several rows."""
+    targets = _link_targets(sources)
     uses, matches, is_set = F.col("uses"), F.col("matches"), F.col("key").isNotNull()
-    measures: dict[str, Column] = {
+    measures = {
         "checked_rows": uses,
         "null_rows": F.when(~is_set, uses),
         "orphan_rows": F.when(is_set & (matches == 0), uses),
         "multiplied_rows": F.when(is_set & (matches > 1), uses),
         "extra_rows": F.when(is_set & (matches > 1), uses * (matches - 1)),
     }
-    totals = per_key.groupBy("link_no").agg(*(F.sum(rows).alias(name) for name, rows in measures.items()))
-    every_link = sources.tasks.sparkSession.tvf.posexplode(F.lit(links)).toDF("link_no", "link")
+    sums = [F.sum(rows).alias(name) for name, rows in measures.items()]
+    totals = _count_per_key(sources.tasks, targets).groupBy("link_no").agg(*sums)
+    every_link = sources.spark.tvf.posexplode(F.lit(list(targets))).toDF("link_no", "link")
     return every_link.join(totals, "link_no", "left").select("link", *(or_zero(name).alias(name) for name in measures))
 
 

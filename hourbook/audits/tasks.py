@@ -9,7 +9,7 @@ from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once, with_cat
 from hourbook.functions.amounts import sum_hours
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import exact_percentile, with_places
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import Sources, read_table
@@ -74,7 +74,7 @@ def find_outliers(tasks: DataFrame, spreads: int = 8, least_tasks: int = 20) ->
     Both medians are exact, and are taken from a count of tasks per type and hours, not from the tasks.
     """
     timed = tasks.dropna(subset=["task_type_id", "hours"])
-    counts = cut_lineage(each_task_once(timed, "task_type_id", "hours").groupBy("task_type_id", "hours").count())
+    counts = materialise(each_task_once(timed, "task_type_id", "hours").groupBy("task_type_id", "hours").count())
     medians = (
         with_places(counts, ["task_type_id"], ["hours"], F.col("count"))
         .groupBy("task_type_id")
@@ -83,7 +83,7 @@ def find_outliers(tasks: DataFrame, spreads: int = 8, least_tasks: int = 20) ->
     )
     distance = F.abs(F.col("hours") - F.col("median_hours"))
     distances = look_up(counts, medians, "task_type_id", "inner").withColumn("distance", distance)
-    norms = as_scratch_table(
+    norms = materialise(
         with_places(distances, ["task_type_id"], ["distance", "hours"], F.col("count"))
         .groupBy("task_type_id", "median_hours")
         .agg(exact_percentile("distance", 50).alias("spread"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import ALLOWANCE_KEYS, MONTHLY, order_type_of, orders_per_type, with_order_month
+from hourbook.billing.orders import MONTHLY, monthly_orders, order_type_of, orders_per_type, with_order_month
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import monthly_work
 from hourbook.functions.amounts import AMOUNT, HOURS_TOTAL, REVENUE, or_zero
@@ -14,38 +14,41 @@ from hourbook.sources.tables import Sources
 REPORT_TABLE = "billing_report"
 
 
-def _work_without_order(work: DataFrame, form_months: DataFrame) -> DataFrame:
-    """A month on an order form gets a row for every order type, so it is enough to look for the month."""
-    covered = form_months.groupBy("account_id", F.col("order_month").alias("month")).agg(F.count("*").alias("forms"))
-    return work.join(never_broadcast(covered), ["account_id", "month"], "left").where(
-        F.col("forms").isNull() | F.col("order_type").isNull()
-    )
-
+def _keyed_like_orders(delivered: DataFrame) -> DataFrame:
+    work = delivered.withColumnRenamed("delivered_month", "order_month")
+    return work.withColumn("order_type", order_type_of("task_type_category"))
 
-def reconcile(form_months: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Pair the orders of some rows of `with_order_month` with monthly work. `side` says what met.
 
-    They pair by account, month and type, ignoring case. Every order row shows all the work that it matches, so
-    overlapping forms repeat delivered hours.
+def _orders_with_their_work(orders: DataFrame, delivered: DataFrame) -> DataFrame:
+    # Work always has an account and a month, and orders a type, so no nulls can pair. Matching them only keeps
+    # Spark from adding null filters to this use of the work, which would make it compute the work twice.
+    keys = ["account_id", "order_month", "order_type"]
+    return look_up(orders, _keyed_like_orders(delivered), keys, match_nulls=True)
+
+
+def _work_without_order(form_months: DataFrame, delivered: DataFrame) -> DataFrame:
+    # A month on an order form gets a row for every order type, so it is enough to look for the month.
+    keys = ["account_id", "order_month"]
+    return (
+        _keyed_like_orders(delivered)
+        .join(never_broadcast(form_months.groupBy(*keys).count()), keys, "left")
+        .where(F.col("count").isNull() | F.col("order_type").isNull())
+        .drop("count", "order_type")
+    )
 
-    This is a full outer join, written as a left join plus the work that is left over: Spark can neither
-    broadcast a full outer join nor split it when one account holds a large share of the order forms.
-    """
-    ordered = orders_per_type(form_months).withColumnRenamed("order_month", "month")
-    work = delivered.withColumnRenamed("delivered_month", "month")
-    work = work.withColumn("order_type", order_type_of("task_type_category"))
 
-    # Work always has an account and a month, and orders a type, so no nulls can pair. Matching them only keeps
-    # Spark from adding null filters to this use of `work`, which would make it compute the work twice.
-    with_order = look_up(ordered, work, ALLOWANCE_KEYS, match_nulls=True).withColumn(
-        "side", F.when(F.col("task_type_category").isNull(), "ordered").otherwise("both")
+def _side_by_side(pairs: DataFrame) -> DataFrame:
+    """The columns of reconciled rows, with zeros for the figures of a side that is missing."""
+    side = (
+        F.when(F.col("order_type").isNull(), "delivered")
+        .when(F.col("tasks_delivered").isNull(), "ordered")
+        .otherwise("both")
     )
-    without_order = _work_without_order(work, form_months).withColumn("side", F.lit("delivered")).drop("order_type")
-    return with_order.unionByName(without_order, allowMissingColumns=True).select(
+    return pairs.select(
         "account_id",
-        "month",
+        F.col("order_month").alias("month"),
         F.coalesce("order_type", "task_type_category").alias("task_type"),
-        "side",
+        side.alias("side"),
         F.coalesce("hours_usage", F.lit("")).alias("hours_usage"),
         *(or_zero(name).cast(AMOUNT).alias(name) for name in ("hours_included_monthly", "rate", "overage_fee")),
         or_zero("hours_delivered").cast(HOURS_TOTAL).alias("hours_delivered"),
@@ -53,6 +56,19 @@ def reconcile(form_months: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(form_months: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Pair the orders of some rows of `with_order_month` with monthly work. `side` says what met.
+
+    They pair by account, month and type, ignoring case. Every order row shows all the work that it matches, so
+    overlapping forms repeat delivered hours.
+
+    This is a full outer join, written as a left join plus the work that is left over: Spark can neither
+    broadcast a full outer join nor split it when one account holds a large share of the order forms.
+    """
+    with_order = _orders_with_their_work(orders_per_type(form_months), delivered)
+    return _side_by_side(with_order.unionByName(_work_without_order(form_months, delivered), allowMissingColumns=True))
+
+
 def included_hours() -> Column:
     """The delivered hours of a reconciled row that its order covers."""
     return F.least("hours_delivered", "hours_included_monthly").cast(HOURS_TOTAL)
@@ -86,6 +102,17 @@ def report_on(forms: DataFrame, delivered: DataFrame) -> DataFrame:
     return price(reconcile(with_order_month(forms), delivered))
 
 
+def earning_rows(forms: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of `report_on` whose order has a rate or a fee. They hold all revenue, and cost less to compute."""
+    priced = monthly_orders(forms).where((F.col("rate") != 0) | (F.col("overage_fee") != 0))
+    return price(_side_by_side(_orders_with_their_work(priced, delivered)))
+
+
+def monthly_earnings(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """`earning_rows` straight from the source tables."""
+    return earning_rows(sources.order_forms, monthly_work(sources, scope))
+
+
 def monthly_report(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """The billing report straight from the source tables, with nothing stored on the way."""
     return report_on(sources.order_forms, monthly_work(sources, scope))

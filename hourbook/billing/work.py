@@ -55,6 +55,11 @@ def open_stage() -> Column:
     return F.when(F.col("is_done") == 0, ALLOCATED).when(is_completed, COMPLETED)
 
 
+def _repeated_keys(table: DataFrame, key: str) -> DataFrame:
+    """The keys that are listed more than once, with their `count`. Far fewer rows than the table itself."""
+    return table.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+
+
 def devices_by_response(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """`devices` for each `response_id` that still exists. For one account, only its own are listed."""
     devices = sources.devices
@@ -74,14 +79,15 @@ def granular_work(sources: Sources, scope: Scope = ALL_ACCOUNTS, device_lists: D
     if device_lists is None:
         device_lists = devices_by_response(sources, scope)
     creators = sources.users.select(F.col("id").alias("created_by"), user_role().alias("role"))
-    approvers = sources.users.select(F.col("id").alias("approved_by"))
     assignees = sources.users.select(F.col("id").alias("assigned_to_user_id"), "user_country", "user_type")
+    # The approver adds no column, only repeats, so the users who are listed once can stay out of that join.
+    approvers = look_up(sources.users.select("id"), _repeated_keys(sources.users, "id"), "id", "left_semi")
     # The joins that add long texts come last, so that earlier shuffles move narrow rows.
     tasks = (
         tasks_in_scope(sources, scope)
         .join(sources.teams, "account_id", "left")
         .join(creators, "created_by", "left")
-        .join(approvers, "approved_by", "left")
+        .join(approvers.toDF("approved_by"), "approved_by", "left")
         .join(sources.runs.withColumnRenamed("id", "test_cycle_id"), "test_cycle_id", "left")
         .join(assignees, "assigned_to_user_id", "left")
         .withColumn("response_id", F.when(is_response(), F.col("foreign_key")))
@@ -131,11 +137,6 @@ def total_by_month(work: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """The keys that are listed more than once, with how often. Far fewer rows than the table itself."""
-    return table.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-
-
 def with_copies(tasks: DataFrame, sources: Sources, user_columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
     """Add `copies`, the number of rows that joining the team and the users in `user_columns` would give."""
     repeated = {"account_id": _repeated_keys(sources.teams, "account_id")}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.text import ascii_lower
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.operators.spelling import likely_originals
 from hourbook.sources.schemas import DEVICES
 from hourbook.sources.tables import read_table
@@ -63,12 +63,12 @@ def _familiarity(spellings: DataFrame) -> DataFrame:
 
 def _corrections(spellings: DataFrame) -> DataFrame:
     """Each misspelt `name` with its `original`, followed through slips of slips to a name that is right."""
-    corrections = cut_lineage(likely_originals(_familiarity(spellings), DOMINANCE).select("name", "original"))
+    corrections = materialise(likely_originals(_familiarity(spellings), DOMINANCE).select("name", "original"))
     while True:
         followed = corrections.join(corrections.toDF("original", "further"), "original", "left")
         if followed.where(F.col("further").isNotNull()).isEmpty():
             return corrections
-        corrections = cut_lineage(followed.select("name", F.coalesce("further", "original").alias("original")))
+        corrections = materialise(followed.select("name", F.coalesce("further", "original").alias("original")))
 
 
 def resolve_descriptions(devices: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def resolve_descriptions(devices: DataFrame) -> DataFrame:
     `device` is the commonest correct spelling. `device_id` is a hash of that name in lower case, so it stays
     the same from run to run.
     """
-    spellings = cut_lineage(
+    spellings = materialise(
         devices.groupBy("description")
         .agg(F.count("*").alias("uses"))
         .withColumn("spelling", _bare_spelling(F.col("description")))

@@ -11,7 +11,7 @@ from hourbook.billing.tasks import is_response
 from hourbook.functions.text import ascii_lower
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import top_ranked
 from hourbook.sources.schemas import DEVICES
 from hourbook.sources.tables import Sources, read_table
@@ -30,7 +30,7 @@ def _tested_devices(devices: DataFrame) -> DataFrame:
 
 def rank_devices(sources: Sources, count: int = 5) -> DataFrame:
     """Each account's `count` most tested devices, with the share of all its responses that name them."""
-    responses = cut_lineage(
+    responses = materialise(
         sources.tasks.where(is_response() & F.col("account_id").isNotNull())
         .select("account_id", F.col("foreign_key").alias("response_id"))
         .distinct()
@@ -54,11 +54,11 @@ def find_bundles(devices: DataFrame, least_responses: int = 5, least_share: Frac
     A device that is rare alone is in no bundle, so it is removed before baskets are formed. That limits a
     basket to the mean basket size divided by `least_share`, even for a response with millions of rows.
     """
-    tested = cut_lineage(_tested_devices(devices))
+    tested = materialise(_tested_devices(devices))
     responses = tested.select("response_id").distinct().count()
     needed = max(least_responses, math.ceil(least_share * responses))
     common = tested.groupBy("device").count().where(F.col("count") >= needed)
-    baskets = cut_lineage(
+    baskets = materialise(
         look_up(tested, common, "device", "left_semi")
         .groupBy("response_id")
         .agg(F.collect_list("device").alias("items"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hourbook.billing.tasks import each_task_once, is_chargeable
 from hourbook.functions.dates import month_of
 from hourbook.jobs import job
-from hourbook.operators.lineage import cut_lineage
 from hourbook.operators.ordering import top_ranked
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import read_table
@@ -18,7 +17,7 @@ def sample_months(tasks: DataFrame, per_month: int, seed: int) -> DataFrame:
     The draw goes by a hash of the seed and the task id, so it does not depend on how the rows are stored.
     """
     chargeable = tasks.where(is_chargeable())
-    population = cut_lineage(each_task_once(chargeable, month_of("approved_at").alias("month"), "account_id", "hours"))
+    population = each_task_once(chargeable, month_of("approved_at").alias("month"), "account_id", "hours")
     drawn = top_ranked(population, ["month"], [F.xxhash64(F.lit(seed), "task_id"), "task_id"], per_month)
     weight = F.col("count") / F.least("count", F.lit(per_month))
     return drawn.join(population.groupBy("month").count(), "month").select(*population.columns, weight.alias("weight"))

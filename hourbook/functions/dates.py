@@ -26,6 +26,11 @@ def midnight_of(time: str) -> Column:
     return day_of(time).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A given day. `F.lit` fails on years before 1000, which source systems use as placeholders."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def start_of(day: date) -> Column:
     """The first instant of a given day."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
@@ -33,7 +38,7 @@ def start_of(day: date) -> Column:
 
 def month_of_serial(serial: Column) -> Column:
     """The first day of the month in which a spreadsheet day number falls."""
-    return F.trunc(F.date_add(start_of(SPREADSHEET_EPOCH).cast("date"), serial), "month")
+    return F.trunc(F.date_add(date_literal(SPREADSHEET_EPOCH), serial), "month")
 
 
 def month_number(day: Column | str) -> Column:

@@ -12,10 +12,13 @@ from hourbook.functions.amounts import or_zero
 from hourbook.functions.dates import start_of
 from hourbook.jobs import job
 from hourbook.models.tasks import LEARN_BEFORE
-from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import TASK_TYPES, TASKS
 from hourbook.sources.tables import read_table
 
+# What hints at a task's category. The columns of one clue are looked at together.
+CLUES = {"by_account": ["account_id"], "by_kind_of_task": ["origin", "billable", "hours_band"]}
+
 # A clue's value is treated as if it had also been seen in this many tasks with the overall mix of categories.
 SMOOTHING_TASKS = 10
 
@@ -26,45 +29,47 @@ def _evidence(examples: DataFrame, clue: Sequence[str], priors: Mapping[int, flo
         F.log((F.count_if(F.col("label") == label) / prior + SMOOTHING_TASKS) / (F.count("*") + SMOOTHING_TASKS))
         for label, prior in priors.items()
     ]
-    return as_scratch_table(examples.groupBy(*clue).agg(F.array(*lifts).alias("evidence")))
-
+    return materialise(examples.groupBy(*clue).agg(F.array(*lifts).alias("evidence")))
 
-def suggest_categories(tasks: DataFrame, task_types: DataFrame, hold_out_from: date) -> DataFrame:
-    """A `category_id` for each task without one, and for the newest tasks, which are `held_out` to test it.
 
-    Naive Bayes on the account and on the kind of task. The counts grow with the accounts, so they stay in
-    tables; only the short list of categories is collected.
-    """
-    clues = [["account_id"], ["origin", "billable", "hours_band"]]
-    is_labelled = F.col("label").isNotNull()
+def _describe(tasks: DataFrame, task_types: DataFrame, hold_out_from: date) -> DataFrame:
+    """Each task once, with its category as `label`, whether it is `held_out`, and the columns of the clues."""
     is_new = F.coalesce(F.col("created_at") >= start_of(hold_out_from), F.lit(False))
-    described = cut_lineage(
-        each_task_once(
-            with_category_id(tasks, task_types).withColumnRenamed("category_id", "label"),
-            "label",
-            (is_labelled & is_new).alias("held_out"),
-            "account_id",
-            F.coalesce("foreign_key_type", F.lit("")).alias("origin"),
-            F.col("is_billable").eqNullSafe(1).alias("billable"),
-            F.coalesce(F.round(F.log2("hours") * 2), F.lit(-math.inf)).alias("hours_band"),
-        )
+    return each_task_once(
+        with_category_id(tasks, task_types),
+        F.col("category_id").alias("label"),
+        (F.col("category_id").isNotNull() & is_new).alias("held_out"),
+        "account_id",
+        F.coalesce("foreign_key_type", F.lit("")).alias("origin"),
+        F.col("is_billable").eqNullSafe(1).alias("billable"),
+        F.coalesce(F.round(F.log2("hours") * 2), F.lit(-math.inf)).alias("hours_band"),
     )
-    is_example = is_labelled & ~F.col("held_out")
-    examples, wanted = described.where(is_example), described.where(~is_example)
+
+
+def _with_likeliest_label(tasks: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the `category_id` that naive Bayes finds likeliest; null if there are no examples.
+
+    The evidence grows with the accounts, so it stays in tables. Only the short list of categories is collected.
+    """
     counts = dict(sorted(examples.groupBy("label").count().collect()))
     if not counts:
-        return wanted.select("task_id", "held_out", F.lit(None).cast("bigint").alias("category_id"))
-
+        return tasks.withColumn("category_id", F.lit(None).cast("bigint"))
     priors = {label: count / sum(counts.values()) for label, count in counts.items()}
     scores = [F.lit(math.log(prior)) for prior in priors.values()]
-    for number, clue in enumerate(clues):
-        column = f"evidence_{number}"
-        wanted = wanted.join(_evidence(examples, clue, priors).withColumnRenamed("evidence", column), clue, "left")
-        scores = [score + or_zero(F.col(column)[index]) for index, score in enumerate(scores)]
-    options = [
-        F.struct(score.alias("score"), F.lit(label).cast("bigint").alias("id")) for label, score in zip(priors, scores)
-    ]
-    return wanted.select("task_id", "held_out", F.array_max(F.array(*options))["id"].alias("category_id"))
+    for name, clue in CLUES.items():
+        tasks = tasks.join(_evidence(examples, clue, priors).withColumnRenamed("evidence", name), clue, "left")
+        scores = [score + or_zero(F.col(name)[index]) for index, score in enumerate(scores)]
+    best_place = F.array_position("scores", F.array_max("scores")).cast("int")
+    labels = F.lit(list(priors)).cast("array<bigint>")
+    return tasks.withColumn("scores", F.array(*scores)).withColumn("category_id", F.element_at(labels, best_place))
+
+
+def suggest_categories(tasks: DataFrame, task_types: DataFrame, hold_out_from: date) -> DataFrame:
+    """A `category_id` for each task without one, and for the newest tasks, which are `held_out` to test it."""
+    described = materialise(_describe(tasks, task_types, hold_out_from))
+    is_example = F.col("label").isNotNull() & ~F.col("held_out")
+    suggested = _with_likeliest_label(described.where(~is_example), described.where(is_example))
+    return suggested.select("task_id", "held_out", "category_id")
 
 
 @job

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.amounts import or_zero
-from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.operators.lineage import materialise
 
 # Predictions are rounded, so that the order in which Spark adds things up does not show in them.
 DIGITS = 6
@@ -33,7 +33,7 @@ class AdditiveModel:
         effect = F.sum(F.col(target) - F.col("estimate")) / (F.count("*") + shrinkage)
         for factor in factors:
             estimated = model.with_estimate(examples.where(F.col(factor).isNotNull()))
-            table = as_scratch_table(estimated.groupBy(factor).agg(effect.alias("effect")))
+            table = materialise(estimated.groupBy(factor).agg(effect.alias("effect")))
             model = cls(model.mean, {**model.effects, factor: table})
         return model
 
@@ -52,7 +52,7 @@ def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Col
     If the examples do not show both outcomes there is nothing to fit, and every row gets their smoothed rate.
     """
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    labelled = cut_lineage(examples.select(outcome.cast("double").alias("label"), vector.alias("features")))
+    labelled = materialise(examples.select(outcome.cast("double").alias("label"), vector.alias("features")))
     total, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))

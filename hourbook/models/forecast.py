@@ -10,7 +10,7 @@ from hourbook.functions.amounts import at_least_zero, or_zero
 from hourbook.functions.dates import month_number, month_of, start_of
 from hourbook.jobs import job
 from hourbook.models.fitting import DIGITS
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import ORDER_FORMS, TASKS
 from hourbook.sources.tables import read_table
 
@@ -93,12 +93,12 @@ def forecast_hours(tasks: DataFrame, forms: DataFrame, cutoff: date) -> DataFram
     if cutoff.day != 1:
         raise ValueError(f"A forecast starts on the first day of a month, not on {cutoff}.")
     approved = tasks.where(is_chargeable() & (F.col("approved_at") < start_of(cutoff))).dropna(subset="account_id")
-    history = cut_lineage(
+    history = materialise(
         each_task_once(approved, "account_id", month_of("approved_at").alias("month"), "hours")
         .groupBy("account_id", "month")
         .agg(at_least_zero(F.sum("hours")).cast("double").alias("hours"))
     )
-    outlooks = cut_lineage(_outlooks(history, forms, cutoff))
+    outlooks = materialise(_outlooks(history, forms, cutoff))
     is_real = F.col("origin") == F.lit(cutoff)
     factors = _best_factors(outlooks.where(~is_real).join(history, ["account_id", "month"], "left"))
     forecast = F.round(F.col("level") * F.coalesce("factor", F.lit(1.0)), DIGITS)

@@ -10,7 +10,7 @@ from hourbook.jobs import job
 from hourbook.models.tasks import LEARN_BEFORE
 from hourbook.networks.testers import assignments
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import top_ranked, with_rank
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import read_table
@@ -43,7 +43,7 @@ def _best_unused(worked: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     """
     served = worked.join(lists, "account_id")
     popularity = served.groupBy("list", "user_id").count()
-    ranking = cut_lineage(with_rank(popularity, ["list"], [F.desc("count"), "user_id"], "place").drop("count"))
+    ranking = materialise(with_rank(popularity, ["list"], [F.desc("count"), "user_id"], "place").drop("count"))
     used = served.join(ranking, ["list", "user_id"]).select("account_id", "list", "place")
     free = (
         used.unionByName(lists.withColumn("place", F.lit(0)))
@@ -62,10 +62,10 @@ def recommend(tasks: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     all testers fill the remaining places.
     """
     history = assignments(tasks.where(F.col("created_at") < start_of(cutoff)))
-    worked = cut_lineage(history.groupBy("account_id", "user_id").agg(F.count_distinct("task_id").alias("tasks")))
+    worked = materialise(history.groupBy("account_id", "user_id").agg(F.count_distinct("task_id").alias("tasks")))
     own_pool = F.struct(F.lit(False).alias("is_everyone"), "pool")
     everyone = F.struct(F.lit(True).alias("is_everyone"), F.lit(0).cast("bigint").alias("pool"))
-    lists = cut_lineage(find_pools(worked).select("account_id", F.explode(F.array(own_pool, everyone)).alias("list")))
+    lists = materialise(find_pools(worked).select("account_id", F.explode(F.array(own_pool, everyone)).alias("list")))
     options = (
         _best_unused(worked, lists, count)
         .groupBy("account_id", "user_id")

@@ -12,7 +12,7 @@ from hourbook.functions.dates import day_of, month_number
 from hourbook.jobs import job
 from hourbook.models.fitting import fit_probability
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import ORDER_FORMS, TASKS
 from hourbook.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def forms_at_their_end(forms: DataFrame, tasks: DataFrame) -> DataFrame:
     Work, starts and ends are laid on one timeline with a row per account and day. Frames over that timeline
     replace a join of each form with all of its account's tasks and other forms.
     """
-    terms = cut_lineage(form_terms(forms, F.max(_monthly_hours_ordered()).alias("ordered_hours")))
+    terms = materialise(form_terms(forms, F.max(_monthly_hours_ordered()).alias("ordered_hours")))
     approved = tasks.dropna(subset=["account_id", "approved_at"])
     work = each_task_once(approved, "account_id", day_of("approved_at").alias("day"), "hours")
     starts = terms.select("account_id", F.col("start_date").alias("day"), F.col("order_form_id").alias("started"))
@@ -69,7 +69,7 @@ def estimate_renewal(
     """Learn from the forms that end in one period, and give the chance of renewal of those ending in another."""
     if (predict_for[0] - learn_from[1]).days < RENEWAL_DAYS:
         raise ValueError("The forms to learn from must have had time to renew before the first predicted one ends.")
-    described = cut_lineage(forms_at_their_end(forms, tasks))
+    described = materialise(forms_at_their_end(forms, tasks))
     utilisation = F.least(F.col("used_hours") / (F.col("ordered_hours") + 1), F.lit(2.0))
     features = [utilisation, *map(F.log1p, ["ordered_hours", "used_hours", "recent_tasks", "forms_so_far"])]
     probability = fit_probability(described.where(F.col("end_date").between(*learn_from)), F.col("renewed"), features)

@@ -9,7 +9,7 @@ from hourbook.billing.orders import ORDER_TYPES
 from hourbook.billing.tasks import each_task_once, with_category
 from hourbook.functions.amounts import sum_hours
 from hourbook.jobs import job
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.tables import Sources
 
 # K-means can settle on a poor answer, so it starts once from each of these seeds and the tightest fit stands.
@@ -29,11 +29,12 @@ def work_mixes(sources: Sources) -> DataFrame:
 
 def cluster_mixes(mixes: DataFrame, segments: int = 5) -> DataFrame:
     """Add each account's `segment`, and that segment's `centre`, by k-means run until no centre moves."""
-    points = cut_lineage(mixes.withColumn("features", array_to_vector("mix")))
+    points = materialise(mixes.withColumn("features", array_to_vector("mix")))
     if points.isEmpty():
         return points.select("account_id", "mix", F.lit(0).alias("segment"), F.col("mix").alias("centre"))
-    fits = [KMeans(k=segments, seed=seed, maxIter=300, tol=1e-6, predictionCol="segment").fit(points) for seed in SEEDS]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    # The default solver fails if there are fewer different mixes than segments.
+    k_means = KMeans(k=segments, maxIter=300, tol=1e-6, solver="row", predictionCol="segment")
+    best = min((k_means.setSeed(seed).fit(points) for seed in SEEDS), key=lambda fit: fit.summary.trainingCost)
     centres = F.lit([centre.tolist() for centre in best.clusterCenters()])
     return best.transform(points).select("account_id", "mix", "segment", centres[F.col("segment")].alias("centre"))
 

@@ -9,7 +9,7 @@ from hourbook.billing.tasks import each_task_once
 from hourbook.functions.dates import SECONDS_PER_HOUR, seconds_between, start_of
 from hourbook.jobs import job
 from hourbook.models.fitting import DIGITS, AdditiveModel, fit_probability
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def estimate_hours(tasks: DataFrame, cutoff: date) -> DataFrame:
     """
     factors = ["task_type_id", "account_id", "assigned_to_user_id"]
     past = tasks.where((F.col("created_at") < start_of(cutoff)) & (F.col("hours") > 0))
-    examples = cut_lineage(each_task_once(past, *factors, F.log("hours").alias("log_hours")))
+    examples = materialise(each_task_once(past, *factors, F.log("hours").alias("log_hours")))
     model = AdditiveModel.fit(examples, "log_hours", factors)
     new = each_task_once(tasks.where(F.col("created_at") >= start_of(cutoff)), *factors)
     hours = F.greatest(F.round(F.exp("estimate"), DIGITS), F.lit(0.01))
@@ -51,7 +51,7 @@ def estimate_lateness(tasks: DataFrame, cutoff: date) -> DataFrame:
         "has_start": F.col("starts_at").isNotNull().cast("int"),
     }
     tasks = tasks.where(due.isNotNull()).withColumns(known_at_creation)
-    examples = cut_lineage(
+    examples = materialise(
         each_task_once(
             tasks.where((created < start_of(cutoff)) & (done < start_of(cutoff))),
             *factors,

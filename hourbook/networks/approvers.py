@@ -7,7 +7,7 @@ from hourbook.billing.tasks import each_task_once
 from hourbook.functions.amounts import or_zero
 from hourbook.jobs import job
 from hourbook.operators.graphs import page_rank
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import read_table
 
@@ -16,7 +16,7 @@ def rank_approvers(tasks: DataFrame) -> DataFrame:
     """Each person's PageRank when every approved task is a link from its assignee to its approver."""
     assignee, approver = F.col("assigned_to_user_id"), F.col("approved_by")
     approved = tasks.where((F.col("is_approved") == 1) & (assignee != approver))
-    links = cut_lineage(
+    links = materialise(
         each_task_once(approved, assignee.alias("source"), approver.alias("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -1,50 +1,49 @@
 """Order forms that follow each other without a day's gap."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.billing.orders import form_terms
 from hourbook.jobs import job
 from hourbook.operators.graphs import connected_components
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import ORDER_FORMS
 from hourbook.sources.tables import read_table
 
 
-def _boundary(day: Column) -> Column:
-    return F.struct("account_id", day.alias("day"))
+def _with_handovers(terms: DataFrame) -> DataFrame:
+    """Add `source` and `target`: the handovers with which a form starts and ends, or null where there is none.
+
+    A handover is an account's day on which a form starts and another has just ended.
+    """
+    days = {"source": F.col("start_date"), "target": F.date_add("end_date", 1)}
+    starts, ends = (terms.select("account_id", day.alias("day")).distinct() for day in days.values())
+    handovers = starts.join(ends, ["account_id", "day"])
+    for name, day in days.items():
+        named = handovers.withColumn(name, F.struct("account_id", "day"))
+        terms = look_up(terms.withColumn("day", day), named, ["account_id", "day"]).drop("day")
+    return terms
 
 
 def chain_forms(forms: DataFrame) -> DataFrame:
     """Each form with the chain of back-to-back forms that it belongs to, named after its least form id.
 
     Forms are not linked to each other, as many may end and start on one day. The graph's nodes are the
-    handovers, days on which an account has a form starting and another just ended, and each form ties together
-    the handovers at its two ends.
+    handovers, and each form ties together those at its two ends. A form without any is a chain of its own.
     """
-    terms = cut_lineage(
-        form_terms(forms).withColumns(
-            {"opens": _boundary(F.col("start_date")), "closes": _boundary(F.date_add("end_date", 1))}
-        )
+    placed = materialise(_with_handovers(form_terms(forms)).withColumn("node", F.coalesce("source", "target")))
+    component = F.coalesce("component", "node")
+    own_id = F.when(component.isNull(), F.col("order_form_id"))
+    chain = F.struct("account_id", component.alias("component"), own_id.alias("own_id"))
+    members = materialise(look_up(placed, connected_components(placed), "node").withColumn("chain", chain))
+    chains = members.groupBy("chain").agg(
+        F.min("order_form_id").alias("chain_id"),
+        F.count("*").alias("chain_forms"),
+        F.min("start_date").alias("chain_start"),
+        F.max("end_date").alias("chain_end"),
     )
-    handovers = terms.select("opens").distinct().intersect(terms.select("closes").distinct())
-    placed = look_up(terms, handovers.select("opens", F.col("opens").alias("source")), "opens")
-    placed = look_up(placed, handovers.select(F.col("opens").alias("closes"), F.col("opens").alias("target")), "closes")
-    placed = cut_lineage(placed.withColumn("node", F.coalesce("source", "target")))
-
-    chain = {
-        "chain_id": (F.min, F.col("order_form_id")),
-        "chain_forms": (F.sum, F.lit(1)),
-        "chain_start": (F.min, F.col("start_date")),
-        "chain_end": (F.max, F.col("end_date")),
-    }
-    linked = look_up(placed.where(F.col("node").isNotNull()), connected_components(placed), "node")
-    linked = cut_lineage(linked.withColumn("component", F.coalesce("component", "node")))
-    chains = linked.groupBy("component").agg(*(total(value).alias(name) for name, (total, value) in chain.items()))
-    alone = placed.where(F.col("node").isNull()).withColumns({name: value for name, (_, value) in chain.items()})
-    columns = ["account_id", "order_form_id", *chain]
-    return look_up(linked, chains, "component", "inner").select(*columns).union(alone.select(*columns))
+    return look_up(members.select("chain", "account_id", "order_form_id"), chains, "chain").drop("chain")
 
 
 @job

@@ -7,7 +7,7 @@ from hourbook.billing.tasks import is_response
 from hourbook.jobs import job
 from hourbook.operators.graphs import connected_components
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.operators.set_similarity import similar_sets
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import read_table
@@ -24,13 +24,13 @@ def group_by_regulars(tasks: DataFrame, least_tasks: int = 5) -> DataFrame:
 
     Each regular ties their accounts to the one with the least id, which connects them as well as all pairs would.
     """
-    regulars = cut_lineage(
+    regulars = materialise(
         assignments(tasks).distinct().groupBy("account_id", "user_id").count().where(F.col("count") >= least_tasks)
     )
     homes = regulars.groupBy("user_id").agg(F.min("account_id").alias("home"))
     ties = look_up(regulars, homes, "user_id", "inner")
     components = connected_components(ties.select(F.col("account_id").alias("source"), F.col("home").alias("target")))
-    accounts = cut_lineage(
+    accounts = materialise(
         ties.groupBy("account_id")
         .agg(F.count_if(F.col("home") == F.col("account_id")).alias("own_testers"))
         .join(components.withColumnRenamed("node", "account_id"), "account_id", "left")

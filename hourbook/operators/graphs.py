@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.operators.lineage import materialise
 
 _STEPS_BETWEEN_CHECKS = 8
 
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes only a logarithmic number of passes.
     """
     source, target = F.col("source"), F.col("target")
-    edges = as_scratch_table(edges.where(source != target).select(source, target).distinct())
+    edges = materialise(edges.where(source != target).select(source, target).distinct())
     merges = []
     while not edges.isEmpty():
         seed = F.lit(len(merges))
@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("leader")["id"].alias("component"))
         )
-        merge = as_scratch_table(_relabel(leaders, "component", leaders))
+        merge = materialise(_relabel(leaders, "component", leaders))
         contracted = _relabel(_relabel(edges, "source", merge), "target", merge).where(source != target)
         ends = [F.least(source, target).alias("source"), F.greatest(source, target).alias("target")]
-        edges = as_scratch_table(contracted.select(*ends).distinct())
+        edges = materialise(contracted.select(*ends).distinct())
         merges.append(merge)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
@@ -68,23 +68,23 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     Nodes that nothing links to are finished after the first step, so later steps leave their links out.
     """
-    nodes = cut_lineage(links.select(F.explode(F.array("source", "target")).alias("source")).distinct())
+    nodes = materialise(links.select(F.explode(F.array("source", "target")).alias("source")).distinct())
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = look_up(links, outgoing, "source", "inner").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"), F.lit(False).alias("keeps")
     )
     first_step = shares.groupBy(F.col("target").alias("source")).agg(F.sum("share").alias("arrived"))
-    state = as_scratch_table(first_step.withColumn("earlier", F.lit(0.0)))
+    state = materialise(first_step.withColumn("earlier", F.lit(0.0)))
     # A link from each node to itself carries its total along, so that a step is one join and one sum.
     to_itself = state.select("source", "source", F.lit(0.0), F.lit(True))
-    routes = as_scratch_table(look_up(shares, state, "source", "left_semi").union(to_itself))
+    routes = materialise(look_up(shares, state, "source", "left_semi").union(to_itself))
 
     received = F.col("earlier") + F.col("arrived")
     own_units, all_received, moving = nodes.count(), 0.0, math.inf
     while 2 * moving * damping / (1 - damping) > tolerance * (own_units + all_received):
         for _ in range(_STEPS_BETWEEN_CHECKS):
             state = _pass_along(routes, state)
-        state = as_scratch_table(state)
+        state = materialise(state)
         moving, all_received = state.agg(F.sum("arrived"), F.sum(received)).fillna(0.0).first()
     score = F.try_divide(1 + F.coalesce(received, F.lit(0.0)), F.lit(own_units + all_received))
     return nodes.join(state, "source", "left").select(F.col("source").alias("node"), score.alias("score"))

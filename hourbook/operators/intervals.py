@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 
 # Each grid has cells eight times as wide as the grid before it.
 _BITS_PER_GRID = 3
@@ -25,7 +25,7 @@ def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
     """
     bits = F.length(F.bin(F.col("end") - F.col("start")))
     grid = (F.ceil(bits / _BITS_PER_GRID) * _BITS_PER_GRID).cast("int")
-    spans = cut_lineage(intervals.select(key, grid.alias("grid"), F.struct(*intervals.columns).alias("span")))
+    spans = materialise(intervals.select(key, grid.alias("grid"), F.struct(*intervals.columns).alias("span")))
 
     cells = F.sequence(_cell(F.col("span.start")), _cell(F.col("span.end") - 1))
     filed = spans.select(key, "grid", F.explode(cells).alias("cell"), F.col("span").alias("earlier"))

@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from hourbook.session import new_shared_folder, shared_folder
+from hourbook.folders import hadoop_handles, new_shared_folder
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and continue from a checkpoint in the cluster's shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, and continue from a new Parquet table in the cluster's shared folder.
 
-
-def as_scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `cut_lineage`, but through a Parquet table.
-
-    Spark then knows the true size, so it can choose to broadcast the rows before it shuffles the other side.
+    This cuts the lineage, lets several steps share the result, and tells Spark its true size, by which Spark
+    decides whether to broadcast it. The table is removed when the application ends.
     """
-    path = new_shared_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = new_shared_folder(spark)
+    # The write fails if the folder exists, so what is removed later can only be what was written here.
+    rows.write.parquet(folder, mode="errorifexists")
+    file_system, path = hadoop_handles(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.amounts import or_zero
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 
 Order = Sequence[Column | str]
 
@@ -24,9 +24,9 @@ def with_total_before(rows: DataFrame, keys: Sequence[str], order: Order, value:
     """Add `name`, the sum of `value` over the earlier rows of each group. `order` must have no ties.
 
     The rows are range-partitioned into even slices and summed within each. A group that runs on from
-    earlier slices then gets their total added. The checkpoint makes both steps see the same slices.
+    earlier slices then gets their total added. The slices are stored, so that both steps see the same ones.
     """
-    sliced = cut_lineage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialise(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
     carried = (
         sliced.groupBy(*slice_keys)

@@ -1,53 +1,67 @@
-"""Finding all pairs of similar sets, after Xiao, Wang, Lin and Yu, "Efficient similarity joins" (2008)."""
+"""Finding all pairs of similar sets, after Xiao, Wang, Lin and Yu, "Efficient similarity joins" (2008).
+
+With each set sorted from its rarest member to its commonest, similar sets must meet early, while enough members
+remain to reach the threshold. Only there are sets joined. So a member that belongs to very many sets comes last
+in them and does not pair them all up. No set is ever gathered into one row.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import with_rank
 
+_PAIR = ["smaller", "larger", "size", "larger_size"]
 
-def similar_sets(memberships: DataFrame, least_percent: int, least_size: int = 1) -> DataFrame:
-    """Pairs of sets with a Jaccard similarity of `least_percent` or more, from rows of `set_id` and `member`.
 
-    Returns `smaller` and `larger` set ids, the number of `shared` members and the `similarity`, all exact.
+def _is_enough(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """True if two sets of these sizes that have `shared` members in common are similar enough."""
+    return shared * 100 >= (size + other_size - shared) * percent
 
-    With each set sorted from its rarest member to its commonest, similar sets must meet early, while enough
-    members remain to reach the threshold. Only there are sets joined. So a member that belongs to very many
-    sets comes last in them and does not pair them all up. No set is ever gathered into one row.
-    """
 
-    def is_enough(shared: Column, size: Column, other_size: Column) -> Column:
-        return shared * 100 >= (size + other_size - shared) * least_percent
-
-    memberships = cut_lineage(memberships.select("set_id", "member").distinct())
+def _early_members(memberships: DataFrame, percent: int, least_size: int) -> DataFrame:
+    """The members at which a set could first meet a similar one, with how many are `remaining` from there on."""
     size, remaining = F.col("size"), F.col("remaining")
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(size >= least_size)
     popularity = memberships.groupBy("member").agg(F.count("*").alias("sets"))
     described = look_up(look_up(memberships, sizes, "set_id", "inner"), popularity, "member", "inner")
-    early = cut_lineage(
+    return (
         with_rank(described, ["set_id"], ["sets", "member"])
         .withColumn("remaining", size - F.col("rank") + 1)
-        .where((F.col("sets") > 1) & is_enough(remaining, size, remaining))
+        .where((F.col("sets") > 1) & _is_enough(remaining, size, remaining, percent))
         .select("member", "set_id", size, remaining)
     )
-    as_smaller = early.where(is_enough(remaining, size, size)).withColumnRenamed("set_id", "smaller")
-    as_larger = early.toDF("member", "larger", "larger_size", "larger_remaining")
-    larger_size, shared = F.col("larger_size"), F.col("shared")
-    pair = ["smaller", "larger", "size", "larger_size"]
-    candidates = (
+
+
+def _candidate_pairs(early: DataFrame, percent: int) -> DataFrame:
+    """The pairs that meet at an early member, and would be similar if they shared all members after it."""
+    size, remaining, larger_size = F.col("size"), F.col("remaining"), F.col("larger_size")
+    as_smaller = early.where(_is_enough(remaining, size, size, percent)).withColumnRenamed("set_id", "smaller")
+    as_larger = early.withColumnsRenamed({"set_id": "larger", "size": "larger_size", "remaining": "larger_remaining"})
+    return (
         as_smaller.join(as_larger, "member")
         .where((size < larger_size) | ((size == larger_size) & (F.col("smaller") < F.col("larger"))))
-        .where(is_enough(F.least(remaining, "larger_remaining"), size, larger_size))
-        .select(*pair)
+        .where(_is_enough(F.least(remaining, "larger_remaining"), size, larger_size, percent))
+        .select(*_PAIR)
         .distinct()
     )
+
+
+def similar_sets(memberships: DataFrame, least_percent: int, least_size: int = 1) -> DataFrame:
+    """Pairs of sets with a Jaccard similarity of `least_percent` or more, from rows of `set_id` and `member`.
+
+    Returns `smaller` and `larger` set ids, the number of `shared` members and the `similarity`, all exact.
+    """
+    memberships = materialise(memberships.select("set_id", "member").distinct())
+    early = materialise(_early_members(memberships, least_percent, least_size))
+    size, larger_size, shared = F.col("size"), F.col("larger_size"), F.col("shared")
     return (
-        candidates.join(memberships.withColumnRenamed("set_id", "smaller"), "smaller")
+        _candidate_pairs(early, least_percent)
+        .join(memberships.withColumnRenamed("set_id", "smaller"), "smaller")
         .join(memberships.withColumnRenamed("set_id", "larger"), ["larger", "member"])
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
-        .where(is_enough(shared, size, larger_size))
+        .where(_is_enough(shared, size, larger_size, least_percent))
         .select("smaller", "larger", shared, (shared / (size + larger_size - shared)).alias("similarity"))
     )

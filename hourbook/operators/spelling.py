@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.text import digits_of
-from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.joins import look_up, never_broadcast
+from hourbook.operators.lineage import materialise
+
+_FORM = ["position", "form"]
 
 
 def _with_holes(names: DataFrame) -> DataFrame:
@@ -23,38 +25,43 @@ def _with_holes(names: DataFrame) -> DataFrame:
     )
 
 
-def likely_originals(names: DataFrame, dominance: int) -> DataFrame:
-    """For distinct `name`s with a `weight`, the heaviest `original` one edit away, and its `original_weight`.
+def _with_nearby_weights(names: DataFrame) -> DataFrame:
+    """Add the `lightest` and `heaviest` weight among names of the same digits and nearly the same length.
 
-    An original must weigh at least `dominance` (over 1) times as much and have the same digits, since another
-    digit means another model. Ties go to the first name in sort order. Names without an original are left out.
+    They rule most names out, as slips or as originals, before any holes are put in them.
     """
-    names = cut_lineage(
-        names.withColumns(
-            {"digits": digits_of(F.col("name")), "length": F.length("name"), "name_id": F.unhex(F.md5("name"))}
-        )
-    )
-    # Weights among names of the same digits and nearly the same length rule most names out at little cost.
     extremes = (
         names.withColumn("length", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)))
         .groupBy("digits", "length")
         .agg(F.min("weight").alias("lightest"), F.max("weight").alias("heaviest"))
     )
-    compared = look_up(names, extremes, ["digits", "length"], "inner")
-    light = _with_holes(compared.where(F.col("weight") * dominance <= F.col("heaviest")))
-    heavy = _with_holes(compared.where(F.col("weight") >= F.col("lightest") * dominance))
+    return look_up(names, extremes, ["digits", "length"], "inner")
 
-    # A name has as many forms as characters, so its text is joined back only to the forms that match.
-    form = ["position", "form"]
-    wanted = look_up(heavy, light.select(*form).distinct(), form, "left_semi")
+
+def _best_per_form(forms: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of the names that share a form, the heaviest as the struct `best`. Of two such structs, the lesser is better."""
     preference = F.struct((-F.col("weight")).alias("order"), "name", "weight")
-    best_by_form = (
-        wanted.join(names.select("name_id", "name"), "name_id").groupBy(*form).agg(F.min(preference).alias("best"))
-    )
+    return forms.join(texts, "name_id").groupBy(*_FORM).agg(F.min(preference).alias("best"))
+
+
+def likely_originals(names: DataFrame, dominance: int) -> DataFrame:
+    """For distinct `name`s with a `weight`, the heaviest `original` one edit away, and its `original_weight`.
+
+    An original must weigh at least `dominance` (over 1) times as much and have the same digits, since another
+    digit means another model. Ties go to the first name in sort order. Names without an original are left out.
+    """
+    described = {"digits": digits_of(F.col("name")), "length": F.length("name"), "name_id": F.unhex(F.md5("name"))}
+    names = materialise(_with_nearby_weights(materialise(names.withColumns(described))))
+    slips = _with_holes(names.where(F.col("weight") * dominance <= F.col("heaviest")))
+    originals = _with_holes(names.where(F.col("weight") >= F.col("lightest") * dominance))
+
+    # A name has as many forms as characters, so its text is joined back only to the forms that match.
+    texts = names.select("name_id", "name")
+    matching = look_up(originals, never_broadcast(slips.select(*_FORM).distinct()), _FORM, "left_semi")
     return (
-        look_up(light, best_by_form, form, "inner")
+        look_up(slips, never_broadcast(_best_per_form(matching, texts)), _FORM, "inner")
         .where(F.col("best.weight") >= F.col("weight") * dominance)
-        .join(names.select("name_id", "name"), "name_id")
+        .join(texts, "name_id")
         .where(F.levenshtein("name", "best.name", 1) == 1)
         .groupBy("name", "weight")
         .agg(F.min("best").alias("best"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.report import monthly_report, row_revenue
+from hourbook.billing.report import monthly_earnings, row_revenue
 from hourbook.jobs import job
 from hourbook.operators.ordering import with_rank
 from hourbook.sources.tables import Sources
@@ -42,5 +42,5 @@ def export_monthly_invoices(spark: SparkSession, data_dir: str, warehouse_dir: s
     numbered from 1 within the month, by account and without gaps. A new export replaces the last one. The rows
     returned are read back from the files.
     """
-    invoices = draw_up_invoices(monthly_report(Sources(spark, data_dir)))
+    invoices = draw_up_invoices(monthly_earnings(Sources(spark, data_dir)))
     return export_invoices(invoices, Warehouse.open(spark, warehouse_dir))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.billing.orders import with_order_month
@@ -10,7 +10,7 @@ from hourbook.billing.report import monthly_report, price, reconcile
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_chargeable, tasks_in_scope
 from hourbook.billing.work import monthly_work
 from hourbook.functions.amounts import sum_hours, sum_revenue
-from hourbook.functions.dates import month_of, start_of
+from hourbook.functions.dates import date_literal, month_of, start_of
 from hourbook.jobs import job
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.tables import Sources
@@ -19,6 +19,10 @@ from hourbook.sources.warehouse import Warehouse
 REPORT_BY_MONTH_TABLE = "billing_report_by_month"
 
 
+def _is_one_of(month: Column, months: list[date]) -> Column:
+    return month.isin([date_literal(each) for each in months])
+
+
 def report_by_month(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> PartitionedTable:
     """The stored report. If the warehouse has none yet, it is first computed in full from `sources`."""
     report = monthly_report(sources, scope)
@@ -39,9 +43,9 @@ def refresh_months(
     months = sorted(table.partitions_of(billed.select(month_of("approved_at").alias("month"))))
     if months:
         # The plain lower bound reaches the Parquet reader, which then skips the older files.
-        is_touched = (F.col("approved_at") >= start_of(months[0])) & month_of("approved_at").isin(months)
+        is_touched = (F.col("approved_at") >= start_of(months[0])) & _is_one_of(month_of("approved_at"), months)
         work = monthly_work(sources.using(tasks=sources.tasks.where(is_touched)), scope)
-        form_months = with_order_month(sources.order_forms).where(F.col("order_month").isin(months))
+        form_months = with_order_month(sources.order_forms).where(_is_one_of(F.col("order_month"), months))
         table.overwrite_partitions(price(reconcile(form_months, work)))
     return months
 
@@ -56,7 +60,7 @@ def summarise_months(report: DataFrame, refreshed: list[date]) -> DataFrame:
             sum_revenue("included_revenue").alias("included_revenue"),
             sum_revenue("overage_revenue").alias("overage_revenue"),
         )
-        .withColumn("refreshed", F.col("month").isin(refreshed))
+        .withColumn("refreshed", _is_one_of(F.col("month"), refreshed))
     )
 
 

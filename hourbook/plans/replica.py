@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from hourbook.functions.amounts import sum_hours
 from hourbook.functions.dates import month_of
 from hourbook.jobs import job
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import SCHEMAS, TASKS
 from hourbook.sources.tables import read_table
@@ -38,7 +38,7 @@ def merge_delivery(replica: PartitionedTable, tasks: DataFrame, delivery: int) -
     # A small delivery's ids are broadcast to this first join, so the replica is scanned but not shuffled.
     known = replica.read().join(tasks.select("id").distinct(), "id", "left_semi")
     known = known.select("id", "first_delivery", "last_delivery", F.col("approval_month").alias("old_month"))
-    rows = cut_lineage(
+    rows = materialise(
         tasks.distinct()
         .join(known, "id", "left")
         .where(F.col("last_delivery").isNull() | (F.col("last_delivery") <= delivery))

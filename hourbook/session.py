@@ -1,13 +1,9 @@
-"""Session settings, and the shared folder that holds intermediate results."""
+"""The settings that jobs run with."""
 
-import tempfile
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 JOB_SETTINGS = {
     # By default Spark leaves a hot join partition whole if the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,12 +12,10 @@ JOB_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 SESSION_SETTINGS = {
-    **JOB_SETTINGS,
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # These cut the fixed cost of planning and compiling, which is most of the time of a small run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,7 +28,9 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("hourbook").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_job_settings(spark)
+    return spark
 
 
 def apply_job_settings(spark: SparkSession) -> None:
@@ -42,21 +38,3 @@ def apply_job_settings(spark: SparkSession) -> None:
     for name, value in JOB_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="hourbook-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_shared_folder(spark: SparkSession) -> str:
-    """An address in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/hourbook-{uuid.uuid4().hex}"

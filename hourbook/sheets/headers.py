@@ -33,7 +33,8 @@ def filled_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     return cells.where(is_wanted & is_filled(F.col("value")))
 
 
-def _searched_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
+def searched_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
+    """The non-blank cells among which a header is looked for."""
     return filled_cells(cells, tabs).where(F.col("row_no").between(1, HEADER_ROWS))
 
 
@@ -46,7 +47,7 @@ def read_headers(cells: DataFrame, starts: DataFrame, tabs: Sequence[Tab] = TABS
     rightwards = F.sort_array(F.collect_list(F.struct("col_no", "value")))
     unbroken = F.filter(rightwards, lambda cell, index: cell["col_no"] == F.col("start_col") + index)
     return (
-        _searched_cells(cells, tabs)
+        searched_cells(cells, tabs)
         .join(starts, ROW_KEYS)
         .where(F.col("col_no") >= F.col("start_col"))
         .groupBy(*TAB_KEYS, F.col("row_no").alias("header_row"), "start_col")
@@ -59,7 +60,7 @@ def read_headers(cells: DataFrame, starts: DataFrame, tabs: Sequence[Tab] = TABS
 def find_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """The header of each tab that has one, starting at the first cell that equals the tab's first header text."""
     starts = (
-        _searched_cells(cells, tabs)
+        searched_cells(cells, tabs)
         # The first test is implied by the second, but is simple enough to reach the Parquet reader.
         .where(F.col("value").isin([tab.first_header for tab in tabs]) & (F.col("value") == first_header(tabs)))
         .groupBy(*TAB_KEYS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.amounts import or_zero
 from hourbook.jobs import job
-from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sheets.headers import LOADED, find_headers, header_status, with_absent_tabs
 from hourbook.sheets.layout import ORDER_FORM_TAB, ROW_KEYS, TAB_KEYS, TABS, USERS_TAB, Tab, per_tab
 from hourbook.sheets.records import checked_cells, typed_columns, values_by_name
@@ -76,7 +76,7 @@ def _log(outcomes: DataFrame, rows: DataFrame, tabs: Sequence[Tab]) -> DataFrame
 
 def accepted_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """The headers that fit their tables, each judged on its own."""
-    return as_scratch_table(find_headers(cells, tabs)).where(header_status(tabs) == LOADED)
+    return materialise(find_headers(cells, tabs)).where(header_status(tabs) == LOADED)
 
 
 def typed_records(cells: DataFrame, tab: Tab) -> DataFrame:
@@ -94,8 +94,8 @@ def load_tabs(
     """Load `tabs`, in that order, from every workbook. `headers` replaces those that `find_headers` gives."""
     if headers is None:
         headers = find_headers(cells, tabs)
-    outcomes = as_scratch_table(_with_status(with_absent_tabs(headers, cells, tabs), tabs))
-    rows = cut_lineage(_sheet_rows(cells, outcomes.where(F.col("status") == LOADED), tabs))
+    outcomes = materialise(_with_status(with_absent_tabs(headers, cells, tabs), tabs))
+    rows = materialise(_sheet_rows(cells, outcomes.where(F.col("status") == LOADED), tabs))
     return Load(
         tables={tab.table: warehouse.save(tab.table, _sound_records(rows, tab)) for tab in tabs},
         rejected_cells=warehouse.save(QUARANTINE_TABLE.format(prefix), rows.select(*ROW_KEYS, F.inline("faults"))),

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Str
 from hourbook.functions.text import is_date, is_decimal, is_integer
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import as_scratch_table
+from hourbook.operators.lineage import materialise
 from hourbook.sheets.headers import LOADED, MISSING_COLUMN, filled_cells, find_headers, header_status
 from hourbook.sheets.layout import ROW_KEYS, TAB_KEYS, TABS, Tab, declared_names, per_tab
 from hourbook.sources.schemas import CELLS
@@ -81,7 +81,7 @@ def typed_columns(values: Column, tab: Tab) -> list[Column]:
 
 def well_named_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """The headers in which every cell gives a name of its own, whether or not they fit their table."""
-    return as_scratch_table(find_headers(cells, tabs)).where(header_status(tabs).isin(LOADED, MISSING_COLUMN))
+    return materialise(find_headers(cells, tabs)).where(header_status(tabs).isin(LOADED, MISSING_COLUMN))
 
 
 def untyped_records(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:

@@ -9,8 +9,8 @@ from hourbook.functions.amounts import or_zero
 from hourbook.functions.text import column_name_for
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import as_scratch_table, cut_lineage
-from hourbook.sheets.headers import LOADED, find_headers, header_cells, header_status, read_headers
+from hourbook.operators.lineage import materialise
+from hourbook.sheets.headers import LOADED, find_headers, header_cells, header_status, read_headers, searched_cells
 from hourbook.sheets.layout import ROW_KEYS, TAB_KEYS, TABS, Tab, declared_names, first_header
 from hourbook.sheets.loader import load_tabs
 from hourbook.sheets.misplaced import recognise_headers
@@ -33,16 +33,15 @@ def headers_to_repair(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame
 
     That first cell is given no column name, so it has to be matched like any other renamed header.
     """
-    found = find_headers(cells, tabs)
-    starts = (
-        recognise_headers(cells, tabs)
-        .where(F.col("found_tab") == F.col("tab"))
+    found = materialise(find_headers(cells, tabs))
+    starts = materialise(
+        recognise_headers(searched_cells(cells, tabs), tabs)
         .join(found, TAB_KEYS, "left_anti")
         .select(*ROW_KEYS, F.coalesce("key_col", F.col("first_col") - 1).alias("start_col"))
     )
     without_first = F.transform("column_names", lambda name, index: F.when(index > 0, name))
     missed = read_headers(cells, starts, tabs).withColumn("column_names", without_first)
-    return as_scratch_table(found.unionByName(missed))
+    return found.unionByName(materialise(missed))
 
 
 def _wording_score(found: Column, declared: Column) -> Column:
@@ -103,7 +102,7 @@ def _usual_traits(body: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     """The `usualness` of each trait in each declared column over all workbooks: 1 for the commonest."""
     look = ["tab", "suggested_column", "look"]
     declared = body.where(F.array_contains(declared_names(tabs), F.col("column_name")))
-    known = cut_lineage(_count_traits(declared.withColumnRenamed("column_name", "suggested_column"), look[:-1]))
+    known = materialise(_count_traits(declared.withColumnRenamed("column_name", "suggested_column"), look[:-1]))
     commonest = known.groupBy(*look).agg(F.max("cells").alias("most_cells"))
     usualness = F.log1p("cells") / F.log1p("most_cells")
     return look_up(known, commonest, look).select(*look, "trait", usualness.alias("usualness"))
@@ -148,7 +147,7 @@ def suggest_columns(cells: DataFrame, headers: DataFrame, tabs: Sequence[Tab] =
     Wording and values count equally; a column without values is judged by its wording alone. A column that
     was deleted rather than renamed gets no suggestion.
     """
-    pairings = as_scratch_table(_pairings(headers, tabs))
+    pairings = materialise(_pairings(headers, tabs))
     by_values = _value_scores(body_cells(cells, headers, tabs), pairings, tabs)
     wording, values = F.col("wording_score"), F.col("value_score")
     score = (wording + F.coalesce(values, wording)) / 2 * (1 - F.col("seen_together"))
@@ -190,7 +189,7 @@ def match_renamed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells = read_table(spark, data_dir, CELLS)
     headers = headers_to_repair(cells)
-    suggestions = cut_lineage(suggest_columns(cells, headers))
+    suggestions = materialise(suggest_columns(cells, headers))
     statuses = rename_columns(headers, suggestions).select(*TAB_KEYS, header_status(TABS).alias("status"))
     column, first = F.col("suggested_column"), first_header(TABS)
     return suggestions.join(statuses, TAB_KEYS, "left").select(

@@ -41,7 +41,9 @@ class PartitionedTable:
 
     def read_partitions(self, partitions: Collection) -> DataFrame:
         """The stored rows of some partitions. The files of the others are not opened."""
-        wanted = F.col(self.column).isin([value for value in partitions if value is not None])
+        data_type = self.schema[self.column].dataType
+        values = [F.lit(str(value)).cast(data_type) for value in partitions if value is not None]
+        wanted = F.col(self.column).isin(values)
         if None in partitions:
             wanted |= F.col(self.column).isNull()
         return self.read().where(wanted)

@@ -5,7 +5,7 @@ A tab too long for one response is fetched in ranges, and each document then say
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.jobs import job
-from hourbook.operators.lineage import cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def load_responses(responses_dir: str, warehouse: Warehouse, sleep: Callable[[fl
     Files may still be on their way, so a failed read is tried again. The earlier cell table is replaced only
     once all files have been read.
     """
-    cells = _with_retries(lambda: cut_lineage(read_response_cells(warehouse.spark, responses_dir)), sleep)
+    cells = _with_retries(lambda: materialise(read_response_cells(warehouse.spark, responses_dir)), sleep)
     return warehouse.save(f"{CELLS}.parquet", cells)
 
 

@@ -5,11 +5,12 @@ from contextlib import closing
 from dataclasses import dataclass
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourbook.session import new_shared_folder
+from hourbook.folders import hadoop_handles, new_shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +70,5 @@ class Warehouse:
         file_system, path = self._locate(name)
         return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
 
-    def _locate(self, name: str):
-        """Hadoop's handles for a name. PySpark has no file API of its own that reaches HDFS or object stores."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
+        return hadoop_handles(self.spark, f"{self.root}/{name}")

@@ -1,8 +1,6 @@
 """Running totals of a stream of tasks. The state store remembers every task id, so a re-sent task counts once."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.billing.tasks import is_chargeable, main_teams
@@ -11,20 +9,15 @@ from hourbook.functions.dates import day_of, month_of
 from hourbook.jobs import job
 from hourbook.operators.copies import first_arrivals
 from hourbook.operators.joins import look_up_salted
-from hourbook.operators.lineage import as_scratch_table, cut_lineage
+from hourbook.operators.lineage import materialise
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import TASKS, TEAMS
 from hourbook.sources.tables import read_table, stream_table
 from hourbook.sources.warehouse import Warehouse
-from hourbook.streaming.live import LiveTable, for_each_batch, keep_totals, upsert_batch
+from hourbook.streaming.live import LiveTable, keep_totals
 
 MONTHLY_HOURS_TABLE = "live_monthly_hours"
 TEAM_INTAKE_TABLE = "live_team_intake"
-WORK_DAYS_TABLE = "live_work_days"
-SPELLS_TABLE = "live_work_spells"
-
-# A spell survives a pause of this length. It is over a day, so one day's tasks are always in one spell.
-LONGEST_PAUSE = timedelta(hours=48)
 
 
 def live_monthly_hours(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
@@ -34,87 +27,22 @@ def live_monthly_hours(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
         .groupBy("account_id", month_of("approved_at").alias("month"))
         .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"), F.max("approved_at").alias("last_approved_at"))
     )
-    return keep_totals(totals, PartitionedTable(warehouse, MONTHLY_HOURS_TABLE, totals.schema, "month"), ["account_id"])
+    table = PartitionedTable(warehouse, MONTHLY_HOURS_TABLE, totals.schema, "month")
+    return keep_totals(totals, table, ["month", "account_id"])
 
 
 def live_team_intake(tasks: DataFrame, teams: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep each team's created tasks and hours for the seven days from every midnight."""
     created = tasks.where(F.col("created_at").isNotNull()).select("id", "account_id", "created_at", "hours")
     totals = (
-        look_up_salted(first_arrivals(created, "id"), as_scratch_table(main_teams(teams)), "account_id", F.col("id"))
+        look_up_salted(first_arrivals(created, "id"), materialise(main_teams(teams)), "account_id", F.col("id"))
         .groupBy(F.window("created_at", "7 days", "1 day"), "team_name")
         .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"))
         .select(day_of("window.start").alias("window_start"), "team_name", "tasks", "hours")
         .withColumn("year", F.year("window_start"))
     )
     table = PartitionedTable(warehouse, TEAM_INTAKE_TABLE, totals.schema, "year")
-    return keep_totals(totals, table, ["window_start", "team_name"])
-
-
-def join_days_into_spells(days: DataFrame) -> DataFrame:
-    """Join each person's working days wherever the pause between them is short enough.
-
-    The window sees one row per calendar day, however many tasks a person has.
-    """
-    by_time = Window.partitionBy("user_id").orderBy("first_done_at")
-    follows_a_break = F.col("first_done_at") - F.lag("last_done_at").over(by_time) > F.lit(LONGEST_PAUSE)
-    return (
-        days.withColumn("follows_a_break", follows_a_break)
-        .withColumn("spell", F.count_if("follows_a_break").over(by_time))
-        .groupBy("user_id", "spell")
-        .agg(
-            F.min("first_done_at").alias("first_done_at"),
-            F.max("last_done_at").alias("last_done_at"),
-            F.sum("tasks").alias("tasks"),
-            sum_hours().alias("hours"),
-        )
-        .withColumn("month", month_of("last_done_at"))
-        .drop("spell")
-    )
-
-
-def _rows_in_reach(table: PartitionedTable, changed: DataFrame, reach: timedelta) -> DataFrame:
-    """Each person's stored rows that end at most `reach` before their first `changed` row starts, or later.
-
-    The files of months that none of them can end in are not opened.
-    """
-    bounds = changed.groupBy("user_id").agg((F.min("first_done_at") - F.lit(reach)).alias("bound"))
-    first_month = bounds.agg(F.min(month_of("bound"))).first()[0]
-    recent = table.read().where(F.col("month") >= F.lit(first_month))
-    return recent.join(bounds, "user_id").where(F.col("last_done_at") >= F.col("bound"))
-
-
-def _redraw_spells(spells: PartitionedTable, days: PartitionedTable, changed_days: DataFrame) -> None:
-    """Work out each person's spells again from the first that their changed days can reach. Older ones stay."""
-    keys = ["month", "user_id", "first_done_at"]
-    spells.recover()
-    reopened = cut_lineage(_rows_in_reach(spells, changed_days, LONGEST_PAUSE).select(*keys))
-    their_days = _rows_in_reach(days, reopened.unionByName(changed_days.select(*keys)), timedelta(0))
-    redrawn = cut_lineage(join_days_into_spells(their_days))
-    spells.merge(redrawn, replacing=reopened.unionByName(redrawn.select(*keys)))
-
-
-def live_work_spells(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
-    """Keep each person's spells of activity. A late task can join two spells into one."""
-    done = tasks.select("id", F.col("assigned_to_user_id").alias("user_id"), "done_at", "hours")
-    day_totals = (
-        first_arrivals(done.dropna(subset=["user_id", "done_at"]), "id")
-        .groupBy("user_id", day_of("done_at").alias("day"))
-        .agg(
-            F.min("done_at").alias("first_done_at"),
-            F.max("done_at").alias("last_done_at"),
-            F.count("*").alias("tasks"),
-            sum_hours().alias("hours"),
-        )
-        .withColumn("month", month_of("day"))
-    )
-    days = PartitionedTable(warehouse, WORK_DAYS_TABLE, day_totals.schema, "month")
-    spells = PartitionedTable(warehouse, SPELLS_TABLE, day_totals.drop("day").schema, "month")
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        _redraw_spells(spells, days, upsert_batch(batch, days, ["user_id", "day"]))
-
-    return for_each_batch(day_totals, spells, handle)
+    return keep_totals(totals, table, ["year", "window_start", "team_name"])
 
 
 @job
@@ -136,14 +64,3 @@ def stream_team_intake(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     tasks, teams = stream_table(spark, data_dir, TASKS), read_table(spark, data_dir, TEAMS)
     return live_team_intake(tasks, teams, Warehouse.open(spark, warehouse_dir)).catch_up().drop("year")
-
-
-@job
-def stream_work_spells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Group each person's finished tasks into spells of continuous activity, as the tasks arrive.
-
-    A pause of over 48 hours ends a spell. A late task can lengthen a stored spell or join two into one, so
-    `live_work_spells` always equals what a run over all tasks would give.
-    """
-    tasks = stream_table(spark, data_dir, TASKS)
-    return live_work_spells(tasks, Warehouse.open(spark, warehouse_dir)).catch_up().drop("month")

@@ -23,7 +23,7 @@ from hourbook.billing.work import (
 from hourbook.functions.amounts import HOURS_TOTAL
 from hourbook.functions.dates import month_of
 from hourbook.jobs import job
-from hourbook.operators.lineage import as_scratch_table
+from hourbook.operators.lineage import materialise
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import Sources, stream_table
@@ -43,7 +43,7 @@ ALERT_SCHEMA = f"""
 
 def live_delivered_work(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
     """Append each arriving task to the granular table. Spark's file sink takes a replayed batch only once."""
-    work = granular_work(sources, scope, device_lists=as_scratch_table(devices_by_response(sources)))
+    work = granular_work(sources, scope, device_lists=materialise(devices_by_response(sources)))
     writer = resumable_writer(work, warehouse, WORK_TABLE).format("parquet").option("path", warehouse.path(WORK_TABLE))
     return LiveTable(writer, lambda: warehouse.read(WORK_TABLE, work.schema))
 
@@ -78,7 +78,7 @@ def find_alerts(tasks: DataFrame, percentages: Sequence[int] = ALERT_PERCENTAGES
 
 def live_overage_alerts(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
     """Keep one alert per allowance and threshold. A late task can move an alert to an earlier one."""
-    watched = as_scratch_table(allowances(monthly_orders(sources.order_forms)))
+    watched = materialise(allowances(monthly_orders(sources.order_forms)))
     rows = orderable_task_rows(sources, scope).where(F.col("hours") > 0).join(watched, ALLOWANCE_KEYS, "left_semi")
     table = PartitionedTable(warehouse, ALERTS_TABLE, StructType.fromDDL(ALERT_SCHEMA), "month")
 

@@ -11,9 +11,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import as_scratch_table
+from hourbook.operators.lineage import materialise
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.warehouse import Warehouse
 
@@ -46,22 +47,33 @@ def for_each_batch(stream: DataFrame, table: PartitionedTable, handle: Callable[
     return LiveTable(writer, table.read)
 
 
-def upsert_batch(batch: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> DataFrame:
-    """Merge a batch of changed totals into `table`, and return them.
+def stage_batch(batch: DataFrame, table: PartitionedTable) -> DataFrame:
+    """Write out a batch of a stateful stream, and return the stored rows.
 
-    The batch is written out first. That runs its stateful plan only once, and lets the merge use adaptive
-    execution, which Spark turns off within stateful streams.
+    That runs the stateful plan only once, and lets the steps after it use adaptive execution, which Spark turns
+    off within such streams.
     """
-    changed = table.warehouse.save(f"staged/{table.name}_changes", batch)
-    table.merge(changed, replacing=changed.select(*dict.fromkeys([table.column, *keys])))
-    return changed
+    return table.warehouse.save(f"staged/{table.name}_batch", batch)
+
+
+def ledger_for(table: PartitionedTable, schema: StructType) -> PartitionedTable:
+    """The rows from which `table` is derived. They are divided like it, so that a batch reads few partitions."""
+    return replace(table, name=f"ledgers/{table.name}", schema=schema)
+
+
+def enter_batch(ledger: PartitionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to a ledger and return its stored rows. It gets a folder of its own, which a replay overwrites."""
+    entry = replace(ledger, name=f"{ledger.name}/batch={batch_id}")
+    entry.overwrite_partitions(batch)
+    return entry.read()
 
 
 def keep_totals(totals: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> LiveTable:
-    """Keep `table` equal to a streaming aggregation."""
+    """Keep `table` equal to a streaming aggregation by `keys`, which include the table's partition column."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        upsert_batch(batch, table, keys)
+        changed = stage_batch(batch, table)
+        table.merge(changed, replacing=changed.select(*keys))
 
     return for_each_batch(totals, table, handle)
 
@@ -71,17 +83,16 @@ def keep_derived(
 ) -> LiveTable:
     """Keep `table` equal to a function of all rows seen, for a function that treats each key on its own.
 
-    `derive` gets all rows so far of the keys that a batch touches, and those keys. `rows` must have the
-    table's partition column: the ledger is divided by it too, so that a batch reads only its own partitions.
+    `keys` include the table's partition column. `derive` gets all rows so far of the keys that a batch touches,
+    and those keys.
     """
-    keys = list(dict.fromkeys([table.column, *keys]))
-    ledger = replace(table, name=f"ledgers/{table.name}", schema=rows.schema)
+    ledger = ledger_for(table, rows.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entry = replace(ledger, name=f"{ledger.name}/batch={batch_id}")
-        entry.overwrite_partitions(batch)
-        touched = as_scratch_table(entry.read().select(*keys).distinct())
-        seen = look_up(ledger.read_partitions(ledger.partitions_of(touched)), touched, keys, "left_semi")
+        seen = enter_batch(ledger, batch, batch_id)
+        touched = materialise(seen.select(*keys).distinct())
+        if batch_id > 0:
+            seen = look_up(ledger.read_partitions(ledger.partitions_of(touched)), touched, keys, "left_semi")
         table.merge(derive(seen, touched), replacing=touched)
 
     return for_each_batch(rows, table, handle)

@@ -28,7 +28,7 @@ def live_sheet_table(cells: DataFrame, tab: Tab, warehouse: Warehouse) -> LiveTa
 
     schema = StructType([cells.schema["workbook_id"], cells.schema["row_no"], *tab.schema]).add("block", "integer")
     table = PartitionedTable(warehouse, f"live_{tab.table}", schema, "block")
-    return keep_derived(filled_cells(cells, [tab]).withColumn("block", block), table, ["workbook_id"], load)
+    return keep_derived(filled_cells(cells, [tab]).withColumn("block", block), table, ["block", "workbook_id"], load)
 
 
 @job

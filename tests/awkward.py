@@ -17,12 +17,14 @@ UNKNOWN = BASE + 999_999
 ACCOUNTS = [BASE + number for number in range(8)]
 USERS = [BASE + number for number in range(12)]
 RESPONSES = [BASE + number for number in range(40)]
+WORKBOOKS = [BASE + number for number in range(40)]
 TITLES = ["Type X", "type x", "TYPE 1", "Type 1", "Type 1", "Type 2", "Type 2 ", "Type 3", "Type 4", "Type 5", "", None]
 TYPES = [BASE + number for number in range(len(TITLES) + 3)]
 
 TIMES = [
     None,
-    "1500-02-28 12:00",
+    "0001-01-09 00:00",
+    "1582-10-10 12:00",
     "1969-12-31 23:59:59.5",
     "2023-12-31 23:59:59.999999",
     "2024-01-01 00:00",
@@ -75,7 +77,7 @@ NAMES = ["＊Nova 8", "📱 Nova 8", "Nova 8", "nova 8", " Nova  8 ", "Növa 8",
 DEVICE_SLIPS = ["Nva 8", "Novaa 8", "Nova 9", "Nova8", "Nov📱 8", "Noav 8", "Orbit", "Orbi", "x" * 1500]
 
 CELLS_BY_TYPE = {
-    schemas.ID: (["7", " 8 ", "-0", "007", "9" * 18], ["9" * 19, "+7", "7.0", "7\n", " 7", "٧", "#REF!"]),
+    schemas.ID: (["7", " 8 ", "-0", "007", "9" * 18], ["9" * 19, "+7", "7.0", "7\n", "\u00a07", "٧", "#REF!"]),
     schemas.DAY: (
         ["2024-02-29", " 2024-01-01 ", "1582-10-10", "9999-12-31"],
         ["2023-02-29", "2024-1-1", "2024-01-01T00", "0000-01-01", "01/02/2024"],
@@ -86,7 +88,7 @@ CELLS_BY_TYPE = {
     ),
     schemas.TEXT: (["Monthly", "Per term", " padded ", "45292,45323", "📱" * 100], ["x" * 101, "x" * 1001, "x" * 1025]),
 }
-BLANKS = [None, "", " ", "\t", " 　"]
+BLANKS = [None, "", " ", "\t", "\u00a0\u3000"]
 
 
 def _task(random: Random, task_id: int) -> dict:
@@ -177,5 +179,5 @@ def awkward_tables(seed: int) -> dict[str, list]:
         schemas.TEAMS: with_repeats([(pick([*ACCOUNTS, UNKNOWN, None]), pick(NAMES)) for _ in range(12)]),
         schemas.USERS: with_repeats([_user(random, user_id) for user_id in [*USERS, *USERS[:3], 7, 8, 8, None, None]]),
         schemas.ORDER_FORMS: with_repeats(_order_forms(random)),
-        schemas.CELLS: [cell for number in range(40) for tab in TABS for cell in _tab_cells(random, BASE + number, tab)],
+        schemas.CELLS: [cell for workbook in WORKBOOKS for tab in TABS for cell in _tab_cells(random, workbook, tab)],
     }

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hourbook.session import CHECKPOINT_SETTING, build_session
+from hourbook.folders import CHECKPOINT_SETTING
+from hourbook.session import build_session
 from hourbook.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables

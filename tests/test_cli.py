@@ -8,10 +8,11 @@ import pytest
 from hourbook.billing.tasks import Scope
 from hourbook.cli import build_parser, job_arguments, main
 from hourbook.definitions import sql_definition
+from hourbook.folders import CHECKPOINT_SETTING, shared_folder
 from hourbook.jobs import all_jobs
-from hourbook.operators.lineage import as_scratch_table
-from hourbook.session import CHECKPOINT_SETTING, JOB_SETTINGS, apply_job_settings, shared_folder
-from tests.support import assert_matches_sql, settings
+from hourbook.operators.lineage import materialise
+from hourbook.session import JOB_SETTINGS, apply_job_settings
+from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
 
@@ -43,8 +44,7 @@ def test_options_become_arguments(command, expected):
 
 def test_a_job_writes_its_result(spark, samples, tmp_path):
     output = str(tmp_path / "lines")
-    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-        main(["order_lines", samples["small"], "--output", output])
+    main(["order_lines", samples["small"], "--output", output])
     assert_matches_sql(spark.read.parquet(output), samples["small"], sql_definition("order_lines"))
 
 
@@ -65,7 +65,7 @@ def test_job_settings_do_not_override_the_callers(spark):
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    files = as_scratch_table(spark.range(1)).inputFiles()
+    files = materialise(spark.range(1)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 

@@ -1,31 +1,42 @@
 """Every job with a fixed result returns what the SQL statement beside it says."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from hourbook.definitions import SQL_FILES, sql_definition
 from hourbook.jobs import all_jobs
 from tests.support import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
-DEFINED = [name for name in JOBS if name in SQL_FILES]
-# Streams are compared with their statements in test_streaming, batch by batch.
-BATCH = [name for name in DEFINED if not name.startswith("stream_")]
 
+CASES = [
+    *((name, tables) for tables in ("awkward", "empty") for name in JOBS if name in SQL_FILES),
+    *((name, "medium") for name in ("billing_report", "account_billing_report", "sheets_to_billing_report")),
+]
 
-@pytest.mark.parametrize("name", BATCH)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert assert_matches_sql(result, awkward_dir, sql_definition(name)) > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir, samples) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run several at a time. On small tables one job alone leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "empty": empty_dir, **samples}
+
+    def compare(name: str, tables: str) -> DataFrame:
+        result = JOBS[name](spark, folders[tables])
+        rows = assert_matches_sql(result, folders[tables], sql_definition(name))
+        assert rows > 0 or tables == "empty"
+        return result
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, sql_definition(name))
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["billing_report", "account_billing_report", "sheets_to_billing_report"])
-def test_on_the_medium_sample(spark, samples, name):
-    assert_matches_sql(JOBS[name](spark, samples["medium"]), samples["medium"], sql_definition(name))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_statement(comparisons, case):
+    result = comparisons[case].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))

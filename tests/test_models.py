@@ -213,6 +213,7 @@ def test_segments_are_tight_and_settled(spark, samples):
     assert ((mixes - own_centres) ** 2).sum() <= 0.35 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
 
 
-def test_fewer_mixes_than_segments(spark):
-    mixes = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])], ["account_id", "mix"])
-    assert all(row.centre == row.mix for row in cluster_mixes(mixes).collect())
+@pytest.mark.parametrize("mixes", [[[0.25, 0.75]], [[0.25, 0.75], [0.25, 0.75], [0.5, 0.5]], [[1.0, 0.0], [0.0, 1.0]]])
+def test_fewer_mixes_than_segments(spark, mixes):
+    accounts = spark.createDataFrame(list(enumerate(mixes)), ["account_id", "mix"])
+    assert [row.centre for row in cluster_mixes(accounts).orderBy("account_id").collect()] == mixes

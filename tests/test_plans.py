@@ -12,8 +12,8 @@ from hourbook.plans.refresh import REPORT_BY_MONTH_TABLE, refresh_billing_report
 from hourbook.plans.replica import merge_task_delivery, task_replica
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.warehouse import Warehouse
+from tests.example import EXAMPLE, task
 from tests.support import Stopped, assert_same_rows, lines, run_sql, stopping_at, stored_files, write_tables
-from tests.test_billing import EXAMPLE, task
 
 
 def test_whole_run_after_stops(spark, samples, warehouse):

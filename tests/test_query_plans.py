@@ -62,7 +62,7 @@ def test_the_report_shares_its_monthly_work_and_shuffles_its_orders(spark, sourc
 
     assert len(scans_of("mysql_project_tasks", plan)) == 1
     assert plan.count("partial_count(distinct") == 1
-    assert re.search(r"SortMergeJoin \[account_id#\w+, month#\w+\]", plan)
+    assert re.search(r"SortMergeJoin \[account_id#\w+, order_month#\w+\]", plan)
 
 
 def test_a_hot_key_is_split_when_it_looks_up_a_total(spark):

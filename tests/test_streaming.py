@@ -12,7 +12,8 @@ from hourbook.jobs import all_jobs
 from hourbook.sources.schemas import CELLS, DEVICES, SCHEMAS, TASKS
 from hourbook.sources.tables import stream_table
 from hourbook.sources.warehouse import Warehouse
-from hourbook.streaming.activity import live_monthly_hours, live_work_spells
+from hourbook.streaming.activity import live_monthly_hours
+from hourbook.streaming.spells import live_work_spells
 from tests.support import arrow_table, assert_matches_sql, lines, stopping_at
 
 JOBS = all_jobs()
