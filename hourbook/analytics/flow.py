@@ -30,22 +30,17 @@ def _age_bucket(days: Column) -> Column:
 
 def age_open_work(sources: Sources, as_of: date, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """Open tasks by team, stage and days in that stage. An account with two teams counts for both."""
-    stage = F.col("is_done_str")
-    reached_stage = F.when(stage == ALLOCATED, F.col("created_at")).otherwise(finished_at())
-    open_tasks = each_task_once(
-        tasks_in_scope(sources, scope).withColumn("is_done_str", open_stage()).where(stage.isNotNull()),
-        "account_id",
-        stage,
-        _age_bucket(F.datediff(F.lit(as_of), reached_stage.cast("date"))).alias("age_bucket"),
-        "hours",
-        (F.col("due_at") < start_of(as_of)).alias("is_overdue"),
-    )
-    per_account = open_tasks.groupBy("account_id", stage, "age_bucket").agg(
-        F.count("*").alias("tasks"), sum_hours().alias("hours"), F.count_if("is_overdue").alias("overdue")
+    open_tasks = tasks_in_scope(sources.using(tasks=sources.tasks.where(open_stage().isNotNull())), scope)
+    reached_stage = F.when(open_stage() == ALLOCATED, F.col("created_at")).otherwise(finished_at())
+    bucket = _age_bucket(F.datediff(F.lit(as_of), reached_stage.cast("date")))
+    per_account = open_tasks.groupBy("account_id", open_stage().alias("is_done_str"), bucket.alias("age_bucket")).agg(
+        F.count("*").alias("tasks"),
+        sum_hours().alias("hours"),
+        F.count_if(F.col("due_at") < start_of(as_of)).alias("overdue"),
     )
     return (
         look_up(per_account, sources.teams.distinct(), "account_id")
-        .groupBy("team_name", stage, "age_bucket")
+        .groupBy("team_name", "is_done_str", "age_bucket")
         .agg(F.sum("tasks").alias("tasks"), sum_hours().alias("hours"), F.sum("overdue").alias("overdue"))
     )
 

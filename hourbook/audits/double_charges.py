@@ -17,17 +17,12 @@ from hourbook.sources.tables import read_table
 def find_repeated_charges(tasks: DataFrame) -> DataFrame:
     """Responses with several chargeable tasks. All but the one approved first count as surplus.
 
-    A narrow first pass finds these responses, so that only their tasks have to be deduplicated and compared.
+    A narrow first pass finds these responses. If they are few, Spark drops all other tasks as it reads them again.
     """
     charging = tasks.where(is_response() & is_chargeable()).withColumnRenamed("foreign_key", "response_id")
     suspects = charging.groupBy("response_id").agg((F.min("id") < F.max("id")).alias("is_shared")).where("is_shared")
-    charges = each_task_once(
-        look_up(charging, materialise(suspects), "response_id", "left_semi"),
-        "response_id",
-        "account_id",
-        "approved_at",
-        or_zero("hours").alias("hours"),
-    )
+    charges = each_task_once(charging, "response_id", "account_id", "approved_at", or_zero("hours").alias("hours"))
+    charges = look_up(charges, materialise(suspects), "response_id", "left_semi")
     first = F.min(F.struct("approved_at", "task_id", "hours"))
     return charges.groupBy("response_id").agg(
         first["task_id"].alias("first_task_id"),

@@ -1,7 +1,7 @@
--- uses: tasks_in_scope delivered_work_monthly billing_report
+-- uses: task_rows_in_scope delivered_work_monthly billing_report
 WITH sent AS (
     SELECT id, account_id, date_trunc('month', approved_at)::DATE AS month, hours
-    FROM tasks_in_scope
+    FROM task_rows_in_scope
     WHERE is_billable = 1 AND is_done = 1 AND approved_at IS NOT NULL
 ), stages AS (
     SELECT account_id, month, hours AS worked FROM (SELECT DISTINCT * FROM sent)

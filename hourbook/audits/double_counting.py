@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.billing.orders import with_order_month
-from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_chargeable, tasks_in_scope
+from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, billed_tasks
 from hourbook.billing.work import with_copies
 from hourbook.functions.amounts import HOURS_TOTAL, or_zero, sum_hours
-from hourbook.functions.dates import month_of
 from hourbook.jobs import job
 from hourbook.operators.joins import never_broadcast
 from hourbook.sources.tables import Sources
@@ -16,20 +15,14 @@ from hourbook.sources.tables import Sources
 def bridge_reported_hours(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """Per account and month with chargeable work: the hours worked, what each cause adds, and the reported total."""
     keys = ["account_id", "month"]
-    tasks = (
-        with_copies(tasks_in_scope(sources, scope).where(is_chargeable()), sources)
-        .withColumn("month", month_of("approved_at"))
-        .withColumn("is_orderable", F.col("order_type").isNotNull())
-        .groupBy("id", *keys, "is_orderable", "hours", "copies")
-        .agg(F.count("*").alias("times_sent"))
-    )
+    tasks = with_copies(billed_tasks(sources, scope), sources)
     sent = (F.col("hours") * F.col("times_sent")).cast(HOURS_TOTAL)
-    joined = (sent * F.col("copies")).cast(HOURS_TOTAL)
+    joined = (F.col("hours") * F.col("copies")).cast(HOURS_TOTAL)
     months = tasks.groupBy(*keys).agg(
         sum_hours().alias("worked_hours"),
         sum_hours(sent - F.col("hours")).alias("from_resent_tasks"),
         sum_hours(joined - sent).alias("from_repeated_lookups"),
-        sum_hours(F.when(F.col("is_orderable"), joined)).alias("orderable_hours"),
+        sum_hours(F.when(F.col("order_type").isNotNull(), joined)).alias("orderable_hours"),
     )
     listings = with_order_month(sources.order_forms).withColumnRenamed("order_month", "month").groupBy(*keys).count()
     parts = ["worked_hours", "from_resent_tasks", "from_repeated_lookups", "from_overlapping_orders"]

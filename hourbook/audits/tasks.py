@@ -26,9 +26,7 @@ def _fails(test: Column) -> Column:
 def explain_exclusions(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """Per account, its tasks and hours by the first billing rule that they fail, or as 'billed'."""
     inputs = ["account_id", "project_id", "task_type_id", "approved_at", "is_approved", "is_done", "is_billable"]
-    tasks = each_task_once(sources.tasks, *inputs, "hours")
-    if scope.account_id is not None:
-        tasks = tasks.where(F.col("account_id") == scope.account_id)
+    tasks = each_task_once(sources.tasks.where(scope.covers_account()), *inputs, "hours")
     accounts = sources.accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("is_known"))
     requirements = {
         "no_account": F.col("is_known"),

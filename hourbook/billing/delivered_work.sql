@@ -1,4 +1,4 @@
--- uses: tasks_in_scope response_device_lists
+-- uses: task_rows_in_scope response_device_lists
 WITH people AS (
     SELECT *, coalesce(if(contains(job_title, 'Testing Manager'), 'TM', NULL),
                        if(contains(job_title, 'Testing Coordinator'), 'TC', NULL),
@@ -20,7 +20,7 @@ SELECT account_id, task.id AS task_id, created_at::DATE::TIMESTAMP AS created_at
        assignee.user_type AS assignee_user_type, team_name, title AS task_type_category,
        foreign_key_type AS task_origin, hours, run.start_date::TIMESTAMP AS r_start_date,
        run.end_date::TIMESTAMP AS r_end_date, devices
-FROM tasks_in_scope AS task
+FROM task_rows_in_scope AS task
 LEFT JOIN mysql_primary_tms USING (account_id)
 LEFT JOIN lists USING (foreign_key_type, foreign_key)
 LEFT JOIN people AS creator ON creator.id = created_by

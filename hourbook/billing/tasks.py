@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.billing.orders import order_type_of
-from hourbook.functions.dates import start_of
+from hourbook.functions.dates import month_of, start_of
 from hourbook.sources.tables import Sources
 
 # Values of foreign_key_type, a task's origin.
@@ -23,6 +23,10 @@ class Scope:
     since: date = date(2024, 1, 1)
     excluded_categories: tuple[int, ...] = (5, 9, 15)
 
+    def covers_account(self) -> Column:
+        """True for a task of the chosen account, or for any task if none is chosen."""
+        return F.lit(True) if self.account_id is None else F.col("account_id") == self.account_id
+
     def covers_period(self) -> Column:
         """True for a task approved in the reported period or still waiting for approval."""
         return (F.col("approved_at") >= start_of(self.since)) | (F.col("is_approved") == 0)
@@ -86,11 +90,7 @@ def with_service_run(tasks: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def tasks_in_scope(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """The task rows that count as work for a known account, copies included, with their category."""
-    tasks = sources.tasks.where(scope.covers_period())
-    if scope.account_id is not None:
-        tasks = tasks.where(F.col("account_id") == scope.account_id)
+def _work_for_known_accounts(tasks: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
     return (
         with_service_run(with_category(tasks, sources), sources.projects)
         .where(scope.covers_category() & F.col("service_run"))
@@ -98,6 +98,29 @@ def tasks_in_scope(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     )
 
 
+def task_rows_in_scope(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """The task rows that count as work for a known account, copies included, with their category."""
+    return _work_for_known_accounts(sources.tasks.where(scope.covers_account() & scope.covers_period()), sources, scope)
+
+
+def tasks_in_scope(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """`task_rows_in_scope` with one row per task, and the number of rows that it stands for as `times_sent`.
+
+    Copies are collapsed before the lookups. Equal rows compress so well that Spark, which measures skew in
+    bytes, would not split a join partition full of them.
+    """
+    rows = sources.tasks.where(scope.covers_account() & scope.covers_period())
+    # All copies agree in every column. Unlike grouping keys, aggregates that no later step needs are never read.
+    shared = [F.max(name).alias(name) for name in rows.columns if name != "id"]
+    return _work_for_known_accounts(rows.groupBy("id").agg(*shared, F.count("*").alias("times_sent")), sources, scope)
+
+
+def billed_tasks(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """The chargeable `tasks_in_scope`, with the `month` in which they are billed."""
+    chargeable = sources.using(tasks=sources.tasks.where(is_chargeable()))
+    return tasks_in_scope(chargeable, scope).withColumn("month", month_of("approved_at"))
+
+
 def main_teams(teams: DataFrame) -> DataFrame:
     """One `team_name` per account. Where several are listed, the first in sort order stands."""
     return teams.groupBy("account_id").agg(F.min("team_name").alias("team_name"))

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from hourbook.billing.tasks import (
     ALL_ACCOUNTS,
     Scope,
-    each_task_once,
+    billed_tasks,
     finished_at,
     is_chargeable,
     is_response,
-    tasks_in_scope,
+    task_rows_in_scope,
 )
 from hourbook.devices.lists import list_devices
 from hourbook.functions.amounts import HOURS_TOTAL
@@ -84,7 +84,7 @@ def granular_work(sources: Sources, scope: Scope = ALL_ACCOUNTS, device_lists: D
     approvers = look_up(sources.users.select("id"), _repeated_keys(sources.users, "id"), "id", "left_semi")
     # The joins that add long texts come last, so that earlier shuffles move narrow rows.
     tasks = (
-        tasks_in_scope(sources, scope)
+        task_rows_in_scope(sources, scope)
         .join(sources.teams, "account_id", "left")
         .join(creators, "created_by", "left")
         .join(approvers.toDF("approved_by"), "approved_by", "left")
@@ -125,59 +125,47 @@ def store_work(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUN
     return work
 
 
-def total_by_month(work: DataFrame) -> DataFrame:
-    """Chargeable tasks and hours of granular work per account, month of approval and category."""
-    return (
-        work.where(is_chargeable())
-        .groupBy("account_id", month_of("approved_at").alias("delivered_month"), "task_type_category")
-        .agg(
-            F.count_distinct("task_id").alias("tasks_delivered"),
-            F.sum("hours").cast(HOURS_TOTAL).alias("hours_delivered"),
-        )
+def total_by_month(billed: DataFrame, tasks_repeat: bool) -> DataFrame:
+    """Tasks and hours per account, `month` and category. If tasks can repeat, counting them takes another shuffle."""
+    count = F.count_distinct if tasks_repeat else F.count
+    return billed.groupBy("account_id", F.col("month").alias("delivered_month"), "task_type_category").agg(
+        count("task_id").alias("tasks_delivered"), F.sum("hours").cast(HOURS_TOTAL).alias("hours_delivered")
     )
 
 
+def total_granular_work(work: DataFrame) -> DataFrame:
+    """The monthly totals of the chargeable rows of granular work, by their month of approval."""
+    return total_by_month(work.where(is_chargeable()).withColumn("month", month_of("approved_at")), tasks_repeat=True)
+
+
 def with_copies(tasks: DataFrame, sources: Sources, user_columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
-    """Add `copies`, the number of rows that joining the team and the users in `user_columns` would give."""
+    """Add `copies` to `tasks_in_scope`: the rows that joining the team and the users in `user_columns` would give."""
     repeated = {"account_id": _repeated_keys(sources.teams, "account_id")}
     repeated |= dict.fromkeys(user_columns, _repeated_keys(sources.users, "id"))
     for column, keys in repeated.items():
         tasks = look_up(tasks, keys.toDF(column, f"{column}_matches"), column)
     matches = [f"{column}_matches" for column in repeated]
-    return tasks.withColumn("copies", math.prod(F.coalesce(name, F.lit(1)) for name in matches)).drop(*matches)
+    copies = math.prod((F.coalesce(name, F.lit(1)) for name in matches), start=F.col("times_sent"))
+    return tasks.withColumn("copies", copies).drop(*matches)
 
 
 def weighted_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """What `total_by_month` needs of the granular work, with hours multiplied instead of rows repeated."""
-    return with_copies(tasks_in_scope(sources, scope).where(is_chargeable()), sources).select(
-        "account_id",
-        F.col("id").alias("task_id"),
-        "approved_at",
-        "is_billable",
-        "is_done",
-        "task_type_category",
-        (F.col("hours") * F.col("copies")).cast(HOURS_TOTAL).alias("hours"),
+    """Each billed task once, with its hours multiplied by the number of its rows in the granular work."""
+    hours = (F.col("hours") * F.col("copies")).cast(HOURS_TOTAL)
+    return with_copies(billed_tasks(sources, scope), sources).select(
+        F.col("id").alias("task_id"), "account_id", "month", "task_type_category", hours.alias("hours")
     )
 
 
 def monthly_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """The monthly totals of the granular work, without building that table."""
-    return total_by_month(weighted_work(sources, scope))
-
-
-def orderable_task_rows(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """Chargeable task rows in scope whose category can be ordered, with that `order_type` and their `month`."""
-    return (
-        tasks_in_scope(sources, scope)
-        .where(is_chargeable() & F.col("order_type").isNotNull())
-        .select("id", "account_id", month_of("approved_at").alias("month"), "order_type", "approved_at", "hours")
-    )
+    return total_by_month(weighted_work(sources, scope), tasks_repeat=False)
 
 
 def orderable_tasks(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """`orderable_task_rows` with each task counted once."""
-    rows = orderable_task_rows(sources, scope)
-    return each_task_once(rows, "account_id", "month", "order_type", "approved_at", "hours")
+    """Each billed task whose category is an `order_type`, once and with its own hours."""
+    orderable = billed_tasks(sources, scope).where(F.col("order_type").isNotNull())
+    return orderable.select(F.col("id").alias("task_id"), "account_id", "month", "order_type", "approved_at", "hours")
 
 
 @job

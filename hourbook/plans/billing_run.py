@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourbook.billing.orders import UNREADABLE_MONTHS_TABLE, find_unreadable_months
 from hourbook.billing.report import REPORT_TABLE, report_on
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
-from hourbook.billing.work import store_work, total_by_month
+from hourbook.billing.work import store_work, total_granular_work
 from hourbook.jobs import job
 from hourbook.sheets.catalog import SheetTables
 from hourbook.sheets.layout import ORDER_FORM_TAB, USERS_TAB
@@ -25,7 +25,7 @@ DEFAULT_ACCOUNT = 1078
 
 def run_billing(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """Store the granular work for analysis, and return the report on that same snapshot."""
-    return report_on(sources.order_forms, total_by_month(store_work(sources, warehouse, scope)))
+    return report_on(sources.order_forms, total_granular_work(store_work(sources, warehouse, scope)))
 
 
 @job

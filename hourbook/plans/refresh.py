@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook.billing.orders import with_order_month
 from hourbook.billing.report import monthly_report, price, reconcile
-from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_chargeable, tasks_in_scope
+from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, billed_tasks
 from hourbook.billing.work import monthly_work
 from hourbook.functions.amounts import sum_hours, sum_revenue
 from hourbook.functions.dates import date_literal, month_of, start_of
@@ -39,8 +39,7 @@ def refresh_months(
     `sources` holds all task rows, the new ones included. The months are computed from it alone, never from
     the stored rows, so a refresh can be repeated or restarted.
     """
-    billed = tasks_in_scope(sources.using(tasks=new_tasks), scope).where(is_chargeable())
-    months = sorted(table.partitions_of(billed.select(month_of("approved_at").alias("month"))))
+    months = sorted(table.partitions_of(billed_tasks(sources.using(tasks=new_tasks), scope)))
     if months:
         # The plain lower bound reaches the Parquet reader, which then skips the older files.
         is_touched = (F.col("approved_at") >= start_of(months[0])) & _is_one_of(month_of("approved_at"), months)

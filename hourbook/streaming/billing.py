@@ -1,6 +1,7 @@
 """The granular work, the billing report and overage alerts, kept current as task rows arrive.
 
-Each function takes sources whose `tasks` are a stream. The other tables are read as they were at the start.
+Each function takes sources whose `tasks` are a stream. The other tables must not change while a stored table is in
+use: rows that were already worked out would not follow them. After such a change, start with a new warehouse.
 """
 
 from collections.abc import Sequence
@@ -11,17 +12,10 @@ from pyspark.sql.types import StructType
 
 from hourbook.analytics.allowances import with_hours_before
 from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders, with_order_month
-from hourbook.billing.report import price, reconcile, report_on
-from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once
-from hourbook.billing.work import (
-    devices_by_response,
-    granular_work,
-    orderable_task_rows,
-    total_by_month,
-    weighted_work,
-)
+from hourbook.billing.report import monthly_report, price, reconcile
+from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
+from hourbook.billing.work import devices_by_response, granular_work, orderable_tasks, total_by_month, weighted_work
 from hourbook.functions.amounts import HOURS_TOTAL
-from hourbook.functions.dates import month_of
 from hourbook.jobs import job
 from hourbook.operators.lineage import materialise
 from hourbook.sources.partitioned import PartitionedTable
@@ -50,17 +44,19 @@ def live_delivered_work(sources: Sources, warehouse: Warehouse, scope: Scope = A
 
 def live_billing_report(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
     """Start the report with the orders alone, then bill again each account month that gets new work."""
-    work = weighted_work(sources, scope).withColumn("month", month_of("approved_at"))
-    orders_alone = report_on(sources.order_forms, total_by_month(no_rows(warehouse.spark, work.schema)))
+    orders_alone = monthly_report(sources.using(tasks=no_rows(warehouse.spark, sources.tasks.schema)))
     table = PartitionedTable(warehouse, REPORT_TABLE, orders_alone.schema, "month")
     table.fill_once(orders_alone)
 
+    def work_in(batch: DataFrame) -> DataFrame:
+        return weighted_work(sources.using(tasks=batch), scope)
+
     def bill(work_so_far: DataFrame, touched: DataFrame) -> DataFrame:
         months = touched.withColumnRenamed("month", "order_month")
         form_months = with_order_month(sources.order_forms).join(months, months.columns, "left_semi")
-        return price(reconcile(form_months, total_by_month(work_so_far)))
+        return price(reconcile(form_months, total_by_month(work_so_far, tasks_repeat=True)))
 
-    return keep_derived(work, table, ["account_id", "month"], bill)
+    return keep_derived(sources.tasks, table, ["account_id", "month"], work_in, bill)
 
 
 def find_alerts(tasks: DataFrame, percentages: Sequence[int] = ALERT_PERCENTAGES) -> DataFrame:
@@ -79,14 +75,15 @@ def find_alerts(tasks: DataFrame, percentages: Sequence[int] = ALERT_PERCENTAGES
 def live_overage_alerts(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
     """Keep one alert per allowance and threshold. A late task can move an alert to an earlier one."""
     watched = materialise(allowances(monthly_orders(sources.order_forms)))
-    rows = orderable_task_rows(sources, scope).where(F.col("hours") > 0).join(watched, ALLOWANCE_KEYS, "left_semi")
     table = PartitionedTable(warehouse, ALERTS_TABLE, StructType.fromDDL(ALERT_SCHEMA), "month")
 
-    def alert(rows_so_far: DataFrame, _touched: DataFrame) -> DataFrame:
-        tasks = each_task_once(rows_so_far, *ALLOWANCE_KEYS, "approved_at", "hours")
-        return find_alerts(tasks.join(watched, ALLOWANCE_KEYS))
+    def watched_tasks_in(batch: DataFrame) -> DataFrame:
+        tasks = orderable_tasks(sources.using(tasks=batch), scope)
+        return tasks.where(F.col("hours") > 0).join(watched, ALLOWANCE_KEYS)
 
-    return keep_derived(rows, table, ALLOWANCE_KEYS, alert)
+    return keep_derived(
+        sources.tasks, table, ALLOWANCE_KEYS, watched_tasks_in, lambda tasks, _touched: find_alerts(tasks.distinct())
+    )
 
 
 def _with_task_stream(spark: SparkSession, data_dir: str) -> Sources:

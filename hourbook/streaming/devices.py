@@ -36,7 +36,7 @@ def live_task_devices(tasks: DataFrame, devices: DataFrame, warehouse: Warehouse
     arrivals = claims.dropna().unionByName(named.dropna(), allowMissingColumns=True)
     arrivals = arrivals.withColumn("block", id_block("response_id", RESPONSES_PER_BLOCK))
     table = PartitionedTable(warehouse, TASK_DEVICES_TABLE, StructType.fromDDL(TASK_DEVICES_SCHEMA), "block")
-    return keep_derived(arrivals, table, ["block", "response_id"], _attach_lists)
+    return keep_derived(arrivals, table, ["block", "response_id"], lambda batch: batch.distinct(), _attach_lists)
 
 
 @job

@@ -79,20 +79,25 @@ def keep_totals(totals: DataFrame, table: PartitionedTable, keys: Sequence[str])
 
 
 def keep_derived(
-    rows: DataFrame, table: PartitionedTable, keys: Sequence[str], derive: Callable[[DataFrame, DataFrame], DataFrame]
+    stream: DataFrame,
+    table: PartitionedTable,
+    keys: Sequence[str],
+    condense: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> LiveTable:
     """Keep `table` equal to a function of all rows seen, for a function that treats each key on its own.
 
-    `keys` include the table's partition column. `derive` gets all rows so far of the keys that a batch touches,
-    and those keys.
+    `condense` turns a batch into the rows for the ledger. They must have the columns `keys`, among them the table's
+    partition column. `derive` gets all ledger rows of the keys that a batch touches, and those keys.
     """
-    ledger = ledger_for(table, rows.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = enter_batch(ledger, batch, batch_id)
+        rows = condense(batch)
+        ledger = ledger_for(table, rows.schema)
+        seen = enter_batch(ledger, rows, batch_id)
         touched = materialise(seen.select(*keys).distinct())
         if batch_id > 0:
             seen = look_up(ledger.read_partitions(ledger.partitions_of(touched)), touched, keys, "left_semi")
         table.merge(derive(seen, touched), replacing=touched)
 
-    return for_each_batch(rows, table, handle)
+    return for_each_batch(stream, table, handle)

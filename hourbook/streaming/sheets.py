@@ -23,12 +23,15 @@ def live_sheet_table(cells: DataFrame, tab: Tab, warehouse: Warehouse) -> LiveTa
     """
     block = id_block("workbook_id", WORKBOOKS_PER_BLOCK)
 
+    def cells_of_the_tab(batch: DataFrame) -> DataFrame:
+        return filled_cells(batch, [tab]).withColumn("block", block)
+
     def load(seen: DataFrame, _touched: DataFrame) -> DataFrame:
         return typed_records(seen, tab).withColumn("block", block)
 
     schema = StructType([cells.schema["workbook_id"], cells.schema["row_no"], *tab.schema]).add("block", "integer")
     table = PartitionedTable(warehouse, f"live_{tab.table}", schema, "block")
-    return keep_derived(filled_cells(cells, [tab]).withColumn("block", block), table, ["block", "workbook_id"], load)
+    return keep_derived(cells, table, ["block", "workbook_id"], cells_of_the_tab, load)
 
 
 @job

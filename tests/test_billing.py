@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook.audits.double_counting import double_counted_hours
 from hourbook.billing.orders import monthly_orders, orders_monthly
 from hourbook.billing.tasks import Scope, tasks_in_scope
-from hourbook.billing.work import delivered_work, delivered_work_monthly, total_by_month
+from hourbook.billing.work import delivered_work, delivered_work_monthly, total_granular_work
 from hourbook.plans.billing_run import account_billing_report
 from hourbook.sources import schemas
 from hourbook.sources.tables import Sources
@@ -112,6 +112,6 @@ def test_repeated_rows_multiply_hours_but_not_tasks(spark, tmp_path):
 
     # Two task rows, two user rows in each of three roles, and three team rows: 48 times 1.5 hours.
     expected = ["1078 | 2024-01-01 | TYPE X | 1 | 72.00"]
-    assert lines(total_by_month(delivered_work(spark, data_dir))) == expected
+    assert lines(total_granular_work(delivered_work(spark, data_dir))) == expected
     assert lines(delivered_work_monthly(spark, data_dir)) == expected
     assert lines(double_counted_hours(spark, data_dir)) == ["1078 | 2024-01-01 | 1.50 | 1.50 | 69.00 | 72.00 | 144.00"]

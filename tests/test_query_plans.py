@@ -61,7 +61,7 @@ def test_the_report_shares_its_monthly_work_and_shuffles_its_orders(spark, sourc
     plan = plan_of(report)
 
     assert len(scans_of("mysql_project_tasks", plan)) == 1
-    assert plan.count("partial_count(distinct") == 1
+    assert plan.count("partial_sum(hours") == 1
     assert re.search(r"SortMergeJoin \[account_id#\w+, order_month#\w+\]", plan)
 
 
@@ -76,3 +76,9 @@ def test_a_hot_key_is_split_when_it_looks_up_a_total(spark):
 def test_top_rows_are_cut_before_the_shuffle(sources):
     plan = plan_of(top_ranked(sources.tasks, ["account_id"], ["id"], 5))
     assert re.search("Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
+
+
+def test_copies_of_a_task_are_collapsed_before_any_lookup(spark, sources):
+    with settings(spark, CRAMPED):
+        down_to_the_tasks = plan_of(monthly_work(sources)).partition("mysql_project_tasks")[0]
+    assert re.search("Exchange.*partial_count", down_to_the_tasks.rpartition("Join")[2], re.DOTALL)
