@@ -1,8 +1,8 @@
 """The delivered side: the granular table of tasks, and its monthly totals.
 
 No key is enforced on users or teams. A task whose assignee, approver, creator or team is listed twice
-appears twice and adds its hours twice, as does a task row that was sent twice. Published reports have always
-counted this way; `key_integrity_audit` measures the effect and `pooled_billing_report` is free of it.
+appears twice and adds its hours twice, as does a task row that was sent twice. The billing report keeps
+this rule; `double_counted_hours` measures the effect and `pooled_billing_report` is free of it.
 """
 
 import math

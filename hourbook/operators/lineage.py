@@ -1,20 +1,37 @@
 """Computing a result once, in a way that survives the loss of executors."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from hourbook.folders import hadoop_handles, new_shared_folder
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, and continue from a new Parquet table in the cluster's shared folder.
 
     This cuts the lineage, lets several steps share the result, and tells Spark its true size, by which Spark
-    decides whether to broadcast it. The table is removed when the application ends.
+    decides whether to broadcast it. The table is removed when the application ends, or with `short_lived_tables`.
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark)
     # The write fails if the folder exists, so what is removed later can only be what was written here.
     rows.write.parquet(folder, mode="errorifexists")
     file_system, path = hadoop_handles(spark, folder)
-    file_system.deleteOnExit(path)
+    if (clean_up := _clean_up.get()) is not None:
+        clean_up.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that `materialise` makes within a block as soon as it ends, as a long-running stream must."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield

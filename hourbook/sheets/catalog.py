@@ -108,7 +108,11 @@ def create_sheet_tables(
 
 @job
 def roll_back_sheet_tables(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> DataFrame:
-    """Undo `create_sheet_tables` by dropping both tables. Returns, for each, whether the catalog had it."""
+    """Undo `create_sheet_tables` by dropping both tables from the catalog.
+
+    A table that the catalog does not know is no error. Returns, for each of the two, whether it was there to be
+    dropped.
+    """
     tables = SheetTables.of(Warehouse.open(spark, warehouse_dir), database)
     found = [(tab.table, spark.catalog.tableExists(tables.name(tab))) for tab in tables.tabs]
     tables.roll_back()

@@ -7,7 +7,7 @@ replaced rather than added to, so a load that was stopped can simply be started
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.amounts import or_zero
@@ -25,15 +25,20 @@ SKIPPED = "skipped"
 # Loads of different tabs can share a warehouse: each names its log and its quarantine with a prefix.
 ALL_TABS_PREFIX = "sheet"
 LOG_TABLE = "{}_load_log"
-QUARANTINE_TABLE = "{}_rejected_cells"
+QUARANTINE_TABLE = "{}_rejected_rows"
+
+REJECTED_CELLS_TABLE = "sheet_rejected_cells"
 
 
 @dataclass(frozen=True)
 class Load:
-    """The stored results of a load: the records by table name, the bad cells, and one log row per tab."""
+    """The stored results of a load: the records by table name, the quarantine, and one log row per tab.
+
+    A row in the quarantine keeps all its declared cells as typed, in `values`, beside the `faults` among them.
+    """
 
     tables: Mapping[str, DataFrame]
-    rejected_cells: DataFrame
+    rejected_rows: DataFrame
     log: DataFrame
 
 
@@ -47,8 +52,12 @@ def _sheet_rows(cells: DataFrame, accepted: DataFrame, tabs: Sequence[Tab]) -> D
     )
 
 
+def _is_sound() -> Column:
+    return F.size("faults") == 0
+
+
 def _sound_records(rows: DataFrame, tab: Tab) -> DataFrame:
-    sound = rows.where((F.col("tab") == tab.name) & (F.size("faults") == 0))
+    sound = rows.where((F.col("tab") == tab.name) & _is_sound())
     return sound.select("workbook_id", "row_no", *typed_columns(F.col("values"), tab))
 
 
@@ -63,7 +72,7 @@ def _with_status(headers: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
 
 def _log(outcomes: DataFrame, rows: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     counts = rows.groupBy(*TAB_KEYS).agg(
-        F.count_if(F.size("faults") == 0).alias("sound"), F.count_if(F.size("faults") > 0).alias("faulty")
+        F.count_if(_is_sound()).alias("sound"), F.count_if(~_is_sound()).alias("faulty")
     )
     return outcomes.join(counts, TAB_KEYS, "left").select(
         *TAB_KEYS,
@@ -98,7 +107,7 @@ def load_tabs(
     rows = materialise(_sheet_rows(cells, outcomes.where(F.col("status") == LOADED), tabs))
     return Load(
         tables={tab.table: warehouse.save(tab.table, _sound_records(rows, tab)) for tab in tabs},
-        rejected_cells=warehouse.save(QUARANTINE_TABLE.format(prefix), rows.select(*ROW_KEYS, F.inline("faults"))),
+        rejected_rows=warehouse.save(QUARANTINE_TABLE.format(prefix), rows.where(~_is_sound())),
         log=warehouse.save(LOG_TABLE.format(prefix), _log(outcomes, rows, tabs)),
     )
 
@@ -113,8 +122,8 @@ def load_users_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Load the Users tab of every workbook into the typed table `sheets_users`, replacing its content.
 
     A tab is refused if it has no header, an empty or repeated name, or lacks a declared column; the reason goes to
-    `sheets_users_load_log`. A row is held back if an id is not a whole number or a text is too long; those cells go
-    to `sheets_users_rejected_cells`. Returns the loaded rows with the workbook and row that each came from.
+    `sheets_users_load_log`. A row is held back in `sheets_users_rejected_rows` if an id is not a whole number or a
+    text is too long. Returns the loaded rows with the workbook and row that each came from.
     """
     return _load_one_tab(spark, data_dir, warehouse_dir, USERS_TAB)
 
@@ -124,8 +133,8 @@ def load_order_forms_sheet(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Load the Order Form tab of every workbook into the typed table `sheets_order_forms`, replacing its content.
 
     Dates must be real days written yyyy-MM-dd. Amounts must be plain numbers, and are rounded to two places.
-    Refused tabs are named in `sheets_order_forms_load_log`, and the cells that hold a row back in
-    `sheets_order_forms_rejected_cells`. Returns the loaded rows with the workbook and row that each came from.
+    Refused tabs are named in `sheets_order_forms_load_log`, and rows with a bad cell are held back in
+    `sheets_order_forms_rejected_rows`. Returns the loaded rows with the workbook and row that each came from.
     """
     return _load_one_tab(spark, data_dir, warehouse_dir, ORDER_FORM_TAB)
 
@@ -138,7 +147,7 @@ def load_workbooks(
 
     A workbook's tabs are taken in order, and after one is refused the rest are 'skipped'. Other workbooks go on.
     The log has a row per workbook and tab with its status and its numbers of loaded and rejected rows. It is stored
-    as `sheet_load_log`, and the bad cells as `sheet_rejected_cells`.
+    as `sheet_load_log`, and the rows that were held back as `sheet_rejected_rows`.
     """
     return load_tabs(read_table(spark, data_dir, CELLS), Warehouse.open(spark, warehouse_dir), tabs).log
 
@@ -152,4 +161,4 @@ def sheet_rejected_cells(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     cells = read_table(spark, data_dir, CELLS)
     bad = checked_cells(cells, accepted_headers(cells)).where(F.col("reason").isNotNull()).drop("col_no")
-    return Warehouse.open(spark, warehouse_dir).save(QUARANTINE_TABLE.format(ALL_TABS_PREFIX), bad)
+    return Warehouse.open(spark, warehouse_dir).save(REJECTED_CELLS_TABLE, bad)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourbook.operators.joins import look_up
-from hourbook.operators.lineage import materialise
+from hourbook.operators.lineage import materialise, short_lived_tables
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.warehouse import Warehouse
 
@@ -43,8 +43,13 @@ def resumable_writer(stream: DataFrame, warehouse: Warehouse, name: str) -> Data
 
 def for_each_batch(stream: DataFrame, table: PartitionedTable, handle: Callable[[DataFrame, int], None]) -> LiveTable:
     """Maintain `table` by calling `handle` with each batch's new or changed rows and the batch's number."""
-    writer = resumable_writer(stream, table.warehouse, table.name).outputMode("update").foreachBatch(handle)
-    return LiveTable(writer, table.read)
+
+    def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables():
+            handle(batch, batch_id)
+
+    writer = resumable_writer(stream, table.warehouse, table.name).outputMode("update")
+    return LiveTable(writer.foreachBatch(handle_and_clean_up), table.read)
 
 
 def stage_batch(batch: DataFrame, table: PartitionedTable) -> DataFrame:

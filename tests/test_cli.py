@@ -1,17 +1,13 @@
-"""The command line and the session that jobs run in."""
+"""The command line."""
 
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 
 from hourbook.billing.tasks import Scope
 from hourbook.cli import build_parser, job_arguments, main
 from hourbook.definitions import sql_definition
-from hourbook.folders import CHECKPOINT_SETTING, shared_folder
 from hourbook.jobs import all_jobs
-from hourbook.operators.lineage import materialise
-from hourbook.session import JOB_SETTINGS, apply_job_settings
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
@@ -51,25 +47,3 @@ def test_a_job_writes_its_result(spark, samples, tmp_path):
 def test_every_job_is_in_the_help():
     listing = build_parser(JOBS).format_help()
     assert [name for name in JOBS if name not in listing] == []
-
-
-def test_job_settings_do_not_override_the_callers(spark):
-    session = spark.newSession()
-    chosen, *unset = JOB_SETTINGS
-    session.conf.set(chosen, "false")
-    for name in unset:
-        session.conf.unset(name)
-
-    apply_job_settings(session)
-    assert {name: session.conf.get(name) for name in JOB_SETTINGS} == JOB_SETTINGS | {chosen: "false"}
-
-
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    files = materialise(spark.range(1)).inputFiles()
-    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

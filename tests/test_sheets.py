@@ -91,7 +91,8 @@ def test_loading_any_configured_tabs(spark, warehouse):
         "1 | 50000 | 5 | - | - | -",
     ]
     assert lines(load.tables["offices"]) == ["1 | 2 | Lisbon"]
-    assert lines(load.rejected_cells, "row_no", "value", "reason") == [
+    assert load.rejected_rows.where("row_no = 5").first()["values"] == {"no": "3", "price": "$4", "day": "2023-02-29"}
+    assert lines(load.rejected_rows.select("row_no", F.inline("faults")), "row_no", "value", "reason") == [
         "3 | Valencia | too_long",
         "5 | $4 | not_decimal",
         "5 | 2023-02-29 | not_date",

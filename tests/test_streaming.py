@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,7 +49,7 @@ class Feed:
         """Add a file with this share of the rows that have not arrived yet."""
         for target, table in self._waiting.items():
             count = round(table.num_rows * share)
-            pq.write_table(table[:count], target / f"{table.num_rows}.parquet")
+            pq.write_table(table[:count], target / f"{uuid4()}.parquet")
             self._waiting[target] = table[count:]
 
 
