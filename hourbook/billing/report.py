@@ -102,6 +102,13 @@ def report_on(forms: DataFrame, delivered: DataFrame) -> DataFrame:
     return price(reconcile(with_order_month(forms), delivered))
 
 
+def report_for_months(forms: DataFrame, delivered: DataFrame, account_months: DataFrame) -> DataFrame:
+    """The report rows of some pairs of `account_id` and `month`. `delivered` must hold the work of just those."""
+    wanted = account_months.withColumnRenamed("month", "order_month")
+    form_months = look_up(with_order_month(forms), wanted, wanted.columns, "left_semi", match_nulls=True)
+    return price(reconcile(form_months, delivered))
+
+
 def earning_rows(forms: DataFrame, delivered: DataFrame) -> DataFrame:
     """The rows of `report_on` whose order has a rate or a fee. They hold all revenue, and cost less to compute."""
     priced = monthly_orders(forms).where((F.col("rate") != 0) | (F.col("overage_fee") != 0))

@@ -38,6 +38,7 @@ class SheetTables:
         return cls(warehouse, database or f"hourbook_{digest[:12]}", tabs)
 
     def name(self, tab: Tab) -> str:
+        """The full name of a tab's table, quoted for SQL."""
         return f"{_quoted_name(self.database)}.{_quoted_name(tab.table)}"
 
     def create(self) -> None:
@@ -63,6 +64,7 @@ class SheetTables:
             self.warehouse.spark.catalog.refreshTable(self.name(tab))
 
     def read(self, tab: Tab) -> DataFrame:
+        """The stored rows of a tab's table."""
         return self.warehouse.spark.table(self.name(tab))
 
     def fill(self, tab: Tab, rows: DataFrame) -> None:

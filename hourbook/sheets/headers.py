@@ -27,15 +27,19 @@ REPEATED_NAME = "repeated_name"
 MISSING_COLUMN = "missing_column"
 
 
+def reachable_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
+    """The cells of the wanted tabs in the columns that a header can reach."""
+    return cells.where(F.col("tab").isin([tab.name for tab in tabs]) & F.col("col_no").between(1, HEADER_COLUMNS))
+
+
 def filled_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
-    """The non-blank cells of the wanted tabs, in the columns that a header can reach."""
-    is_wanted = F.col("tab").isin([tab.name for tab in tabs]) & F.col("col_no").between(1, HEADER_COLUMNS)
-    return cells.where(is_wanted & is_filled(F.col("value")))
+    """The `reachable_cells` that are not blank."""
+    return reachable_cells(cells, tabs).where(is_filled(F.col("value")))
 
 
 def searched_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
-    """The non-blank cells among which a header is looked for."""
-    return filled_cells(cells, tabs).where(F.col("row_no").between(1, HEADER_ROWS))
+    """The cells among which a header is looked for."""
+    return reachable_cells(cells, tabs).where(F.col("row_no").between(1, HEADER_ROWS))
 
 
 def read_headers(cells: DataFrame, starts: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
@@ -44,7 +48,7 @@ def read_headers(cells: DataFrame, starts: DataFrame, tabs: Sequence[Tab] = TABS
     Returns where it lies, its `headers` as typed, and their `column_names`. However large a tab is, only the
     26 cells or fewer of that one row are gathered.
     """
-    rightwards = F.sort_array(F.collect_list(F.struct("col_no", "value")))
+    rightwards = F.sort_array(F.collect_list(F.when(is_filled(F.col("value")), F.struct("col_no", "value"))))
     unbroken = F.filter(rightwards, lambda cell, index: cell["col_no"] == F.col("start_col") + index)
     return (
         searched_cells(cells, tabs)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.analytics.allowances import with_hours_before
-from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders, with_order_month
-from hourbook.billing.report import monthly_report, price, reconcile
+from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders
+from hourbook.billing.report import monthly_report, report_for_months
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import devices_by_response, granular_work, orderable_tasks, total_by_month, weighted_work
 from hourbook.functions.amounts import HOURS_TOTAL
@@ -52,9 +52,7 @@ def live_billing_report(sources: Sources, warehouse: Warehouse, scope: Scope = A
         return weighted_work(sources.using(tasks=batch), scope)
 
     def bill(work_so_far: DataFrame, touched: DataFrame) -> DataFrame:
-        months = touched.withColumnRenamed("month", "order_month")
-        form_months = with_order_month(sources.order_forms).join(months, months.columns, "left_semi")
-        return price(reconcile(form_months, total_by_month(work_so_far, tasks_repeat=True)))
+        return report_for_months(sources.order_forms, total_by_month(work_so_far, tasks_repeat=True), touched)
 
     return keep_derived(sources.tasks, table, ["account_id", "month"], work_in, bill)
 

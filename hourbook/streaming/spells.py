@@ -1,7 +1,8 @@
 """Each person's spells of continuous activity, kept current as finished tasks arrive.
 
-Spark's session windows need a watermark, which would drop late tasks. So each batch's tasks are summed per
-person and day into a ledger, and the spells that those days can reach are drawn again from it.
+Spark's session windows either need a watermark, which would drop late tasks, or emit every session in every
+batch. So each batch's tasks are summed per person and day into a ledger, and only the spells that those days can
+reach are drawn again from it.
 """
 
 from datetime import timedelta

@@ -8,11 +8,13 @@ import pytest
 from hourbook.definitions import sql_definition
 from hourbook.plans.billing_run import sheets_to_billing_report
 from hourbook.plans.invoices import export_monthly_invoices
-from hourbook.plans.refresh import REPORT_BY_MONTH_TABLE, refresh_billing_report
+from hourbook.plans.rebilling import edited_months, rebill
+from hourbook.plans.refresh import REPORT_BY_MONTH_TABLE, refresh_billing_report, report_by_month
 from hourbook.plans.replica import merge_task_delivery, task_replica
-from hourbook.sources.schemas import TASKS
+from hourbook.sources.schemas import ORDER_FORMS, TASKS
+from hourbook.sources.tables import Sources
 from hourbook.sources.warehouse import Warehouse
-from tests.example import EXAMPLE, task
+from tests.example import EXAMPLE, form, months_of_2024, task
 from tests.support import Stopped, assert_same_rows, lines, run_sql, stopping_at, stored_files, write_tables
 
 
@@ -55,6 +57,22 @@ def test_refresh_replaces_only_the_months_with_new_work(spark, tmp_path, warehou
     assert stored_files(warehouse, f"{REPORT_BY_MONTH_TABLE}/month=2024-01-01") == january
 
 
+def test_rebilling_touches_only_the_months_of_edited_forms(spark, tmp_path, warehouse):
+    old = [*EXAMPLE[ORDER_FORMS], form(None, months_of_2024(5), "Monthly"), form(1078, months_of_2024(2), "Monthly")]
+    new = [*EXAMPLE[ORDER_FORMS], old[-1], old[-1], form(None, months_of_2024(6), "Monthly")]
+    before = Sources(spark, write_tables(tmp_path / "before", EXAMPLE | {ORDER_FORMS: old}))
+    after = Sources(spark, write_tables(tmp_path / "after", EXAMPLE | {ORDER_FORMS: new}))
+    table = report_by_month(before, warehouse)
+    january = stored_files(warehouse, f"{REPORT_BY_MONTH_TABLE}/month=2024-01-01")
+
+    edited = edited_months(before.order_forms, after.order_forms)
+    rebill(table, after, edited)
+
+    assert lines(edited) == ["- | 2024-05-01", "- | 2024-06-01", "1078 | 2024-02-01"]
+    assert_same_rows(table.read(), run_sql(after.data_dir, sql_definition("billing_report")))
+    assert stored_files(warehouse, f"{REPORT_BY_MONTH_TABLE}/month=2024-01-01") == january
+
+
 def test_replica_keeps_the_newest_row_of_each_task(spark, tmp_path, warehouse):
     waiting = task(1, "2", approved_at=None, is_approved=0)
     deliveries = {
