@@ -10,7 +10,7 @@ from hourbook.billing.tasks import each_task_once, is_chargeable, with_category
 from hourbook.functions.amounts import REVENUE, at_least_zero, or_zero, sum_hours, sum_revenue
 from hourbook.functions.dates import day_of, month_of, months_from, start_of
 from hourbook.jobs import job
-from hourbook.operators.joins import look_up
+from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.sources.schemas import ORDER_FORMS, TASKS
 from hourbook.sources.tables import Sources, read_table
 
@@ -41,7 +41,7 @@ def _forms_in_force(forms: DataFrame, days: DataFrame) -> DataFrame:
     asked = days.groupBy(*_RATE_KEYS).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     first, last = F.greatest("start_date", "first_day"), F.least("end_date", "last_day")
     return (
-        look_up(terms, asked, _RATE_KEYS, "inner")
+        look_up(never_broadcast(terms), asked, _RATE_KEYS, "inner")
         .where(first <= last)
         .withColumn("month", F.explode(months_from(first, last)))
         .join(days.withColumn("month", month_of("day")), [*_RATE_KEYS, "month"])

@@ -82,13 +82,13 @@ def granular_work(sources: Sources, scope: Scope = ALL_ACCOUNTS, device_lists: D
     assignees = sources.users.select(F.col("id").alias("assigned_to_user_id"), "user_country", "user_type")
     # The approver adds no column, only repeats, so the users who are listed once can stay out of that join.
     approvers = look_up(sources.users.select("id"), _repeated_keys(sources.users, "id"), "id", "left_semi")
-    # The joins that add long texts come last, so that earlier shuffles move narrow rows.
+    # Teams share the accounts' shuffle. Joins that add rows or long texts come late, so earlier shuffles move less.
     tasks = (
         task_rows_in_scope(sources, scope)
         .join(sources.teams, "account_id", "left")
-        .join(creators, "created_by", "left")
-        .join(approvers.toDF("approved_by"), "approved_by", "left")
         .join(sources.runs.withColumnRenamed("id", "test_cycle_id"), "test_cycle_id", "left")
+        .join(creators, "created_by", "left")
+        .transform(look_up, approvers.toDF("approved_by"), "approved_by")
         .join(assignees, "assigned_to_user_id", "left")
         .withColumn("response_id", F.when(is_response(), F.col("foreign_key")))
     )

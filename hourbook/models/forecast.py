@@ -10,6 +10,7 @@ from hourbook.functions.amounts import at_least_zero, or_zero
 from hourbook.functions.dates import month_number, month_of, start_of
 from hourbook.jobs import job
 from hourbook.models.fitting import DIGITS
+from hourbook.operators.joins import never_broadcast
 from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import ORDER_FORMS, TASKS
 from hourbook.sources.tables import read_table
@@ -59,7 +60,7 @@ def _outlooks(history: DataFrame, forms: DataFrame, cutoff: date) -> DataFrame:
         .otherwise("lapsed")
     )
     return (
-        levels.join(ends, ["account_id", "origin"], "left")
+        levels.join(never_broadcast(ends), ["account_id", "origin"], "left")
         .withColumn("month", F.explode(F.array(*(F.add_months("origin", ahead) for ahead in range(MONTHS_AHEAD)))))
         .withColumns({"cover": cover, "worked_last_month": F.col("months_since_work") == 1})
     )

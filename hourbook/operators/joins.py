@@ -1,7 +1,4 @@
-"""Joins from many rows to a lookup table when one key may hold a large share of the rows.
-
-No join here forces a broadcast: Spark broadcasts a lookup that it finds small and shuffles any other.
-"""
+"""Joins from many rows to a lookup table when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MORE_PARTITIONS_THAN_ANY_TABLE = 2**24
+_SALTS = 64
 
 
 def look_up(
@@ -18,7 +16,8 @@ def look_up(
 
     Adaptive execution splits a join only if both inputs come straight from a shuffle, and a table that
     was just grouped by the join key is not shuffled again. Coalescing to more partitions than it has
-    moves no data, but makes Spark forget that grouping and give the join a shuffle of its own.
+    moves no data, but makes Spark forget that grouping and give the join a shuffle of its own. A table that
+    Spark finds small is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     table = table.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
@@ -29,14 +28,19 @@ def look_up(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def look_up_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, salts: int = 16) -> DataFrame:
-    """Left join that deals each key's rows over `salts` tasks by the hash of `spread_by`.
+def look_up_in_stream(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, most_broadcast_rows: int = 500_000
+) -> DataFrame:
+    """Left join to a stored, narrow `table` in a stateful stream, which Spark runs without adaptive execution.
 
-    For stateful streams, which Spark runs without adaptive execution.
+    The table is broadcast if it is small. If not, each key's rows are dealt over several tasks by the hash of
+    `spread_by`, and each of those tasks gets a copy of the key's row of the table.
     """
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    if table.count() <= most_broadcast_rows:
+        return rows.join(F.broadcast(table), key, "left")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    return salted.join(never_broadcast(copies), [key, "_salt"], "left").drop("_salt")
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import monthly_work
 from hourbook.functions.dates import month_of
 from hourbook.jobs import job
+from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import materialise
 from hourbook.plans.refresh import report_by_month
 from hourbook.sheets.layout import ORDER_FORM_TAB
@@ -18,6 +19,8 @@ from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import Sources, read_table
 from hourbook.sources.warehouse import Warehouse
 
+BILLED_FORMS_TABLE = "billed_order_forms"
+
 
 def edited_months(old_forms: DataFrame, new_forms: DataFrame) -> DataFrame:
     """Each `account_id` and `month` listed by a form row that one side has more often than the other."""
@@ -35,7 +38,7 @@ def edited_months(old_forms: DataFrame, new_forms: DataFrame) -> DataFrame:
 def rebill(table: PartitionedTable, sources: Sources, account_months: DataFrame, scope: Scope = ALL_ACCOUNTS) -> None:
     """Replace the stored report's rows for some account months by those that `sources` now give."""
     tasks = sources.tasks.withColumn("month", month_of("approved_at"))
-    their_tasks = tasks.join(account_months, ["account_id", "month"], "left_semi").drop("month")
+    their_tasks = look_up(tasks, account_months, ["account_id", "month"], "left_semi").drop("month")
     work = monthly_work(sources.using(tasks=their_tasks), scope)
     table.merge(report_for_months(sources.order_forms, work, account_months), replacing=account_months)
 
@@ -44,15 +47,18 @@ def rebill(table: PartitionedTable, sources: Sources, account_months: DataFrame,
 def rebill_edited_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Scope = ALL_ACCOUNTS
 ) -> DataFrame:
-    """Update the stored billing report for what was edited in the Order Form tabs since the forms were stored.
+    """Update the stored billing report for what was edited in the Order Form tabs.
 
     `billing_restatement` shows what these edits would change; this job applies them. Only the account months on a
-    form that was added, removed or changed are billed again. Run it before the sheets replace the stored forms,
-    since it finds the edits by comparing the two. Returns the whole stored report.
+    form that was added, removed or changed are billed again. The first run compares the sheets with the data
+    folder's order forms, and later ones with the forms that the run before applied. Returns the whole stored report.
     """
-    sources = Sources(spark, data_dir)
-    table = report_by_month(sources, Warehouse.open(spark, warehouse_dir), scope)
+    sources, warehouse = Sources(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    if warehouse.exists(BILLED_FORMS_TABLE):
+        sources = sources.using(order_forms=warehouse.read(BILLED_FORMS_TABLE, ORDER_FORM_TAB.schema))
+    table = report_by_month(sources, warehouse, scope)
     new_forms = materialise(typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB))
     edited = materialise(edited_months(sources.order_forms, new_forms))
     rebill(table, sources.using(order_forms=new_forms), edited, scope)
+    warehouse.save(BILLED_FORMS_TABLE, new_forms)
     return table.read()

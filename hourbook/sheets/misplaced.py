@@ -14,8 +14,8 @@ from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import read_table
 
 
-def recognise_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
-    """Per wanted tab, the row that names the most of its declared columns, if that is over half of them.
+def recognise_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS, share: float = 0.5) -> DataFrame:
+    """Per wanted tab, the row that names the most of its declared columns, if that is over a `share` of them.
 
     The row may lie anywhere, also in a tab whose name, `found_tab`, differs in case or outer spaces. The cells
     that name a column run from `first_col` to `last_col`. `key_col` is the one that should start the header.
@@ -33,7 +33,7 @@ def recognise_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame
             F.max("col_no").alias("last_col"),
             F.min(F.when(name == column_name_for(first_header(tabs)), F.col("col_no"))).alias("key_col"),
         )
-        .where(F.col("columns_named") * 2 > F.size(declared_names(tabs)))
+        .where(F.col("columns_named") > share * F.size(declared_names(tabs)))
     )
     best_first = [F.col("found_tab") != F.col("tab"), F.desc("columns_named"), "found_tab", "row_no"]
     return top_ranked(rows, TAB_KEYS, best_first, 1).drop("rank")

@@ -10,7 +10,15 @@ from hourbook.functions.text import column_name_for
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import materialise
-from hourbook.sheets.headers import LOADED, find_headers, header_cells, header_status, read_headers, searched_cells
+from hourbook.sheets.headers import (
+    LOADED,
+    filled_cells,
+    find_headers,
+    header_cells,
+    header_status,
+    read_headers,
+    searched_cells,
+)
 from hourbook.sheets.layout import ROW_KEYS, TAB_KEYS, TABS, Tab, declared_names, first_header
 from hourbook.sheets.loader import load_tabs
 from hourbook.sheets.misplaced import recognise_headers
@@ -21,26 +29,42 @@ from hourbook.sources.warehouse import Warehouse
 
 RENAMES_TABLE = "sheet_renames"
 
+# A row that names more than this share of the declared columns is taken for a header.
+RECOGNISED_SHARE = 0.25
+
+# The score from which a match is suggested, and that from which it is acted on without a person looking at it.
 LEAST_SCORE = 0.5
-# A suggestion is acted on without a person looking at it only from this score on.
 TRUSTED_SCORE = 0.6
 
 _COLUMN_KEYS = [*TAB_KEYS, "col_no"]
 
 
+def _missed_headers(cells: DataFrame, found: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
+    """The headers of the tabs in which none was `found`, recognised by the other columns that they name.
+
+    Such a header starts at the cell that names its first column or, failing that, where its row's cells begin.
+    """
+    recognised = recognise_headers(searched_cells(cells, tabs), tabs, RECOGNISED_SHARE)
+    rows = materialise(recognised.join(found, TAB_KEYS, "left_anti"))
+    row_cells = materialise(filled_cells(cells, tabs).join(rows, ROW_KEYS))
+    leftwards = F.sort_array(F.collect_list("col_no"), asc=False)
+    unbroken = F.filter(leftwards, lambda col_no, index: col_no == F.col("first_col") - index)
+    starts = (
+        row_cells.where(F.col("col_no") <= F.col("first_col"))
+        .groupBy(*ROW_KEYS, "key_col", "first_col")
+        .agg(F.coalesce("key_col", F.array_min(unbroken)).alias("start_col"))
+    )
+    return read_headers(row_cells, starts.select(*ROW_KEYS, "start_col"), tabs)
+
+
 def headers_to_repair(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """The headers that the loader finds, and those that it misses because their first cell was renamed.
 
     That first cell is given no column name, so it has to be matched like any other renamed header.
     """
     found = materialise(find_headers(cells, tabs))
-    starts = materialise(
-        recognise_headers(searched_cells(cells, tabs), tabs)
-        .join(found, TAB_KEYS, "left_anti")
-        .select(*ROW_KEYS, F.coalesce("key_col", F.col("first_col") - 1).alias("start_col"))
-    )
     without_first = F.transform("column_names", lambda name, index: F.when(index > 0, name))
-    missed = read_headers(cells, starts, tabs).withColumn("column_names", without_first)
+    missed = _missed_headers(cells, found, tabs).withColumn("column_names", without_first)
     return found.unionByName(materialise(missed))
 
 
@@ -53,7 +77,10 @@ def _wording_score(found: Column, declared: Column) -> Column:
 
 
 def _traits(value: Column) -> Column:
-    """Three ever closer looks at a text: its kinds of characters, its shape, and its words and magnitudes."""
+    """Three ever closer looks at a text: its kinds of characters, its shape, and its words and magnitudes.
+
+    For 'Rate 42.50' these are 'a9.', 'a99.99' and 'rate 49.99'.
+    """
     text = F.lower(F.trim(value))
     shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}[\p{L} ]*", "a"), "[0-9]", "9")
     kinds = F.array_join(F.array_distinct(F.split(shape, "")), "")

@@ -8,7 +8,7 @@ from hourbook.functions.amounts import sum_hours
 from hourbook.functions.dates import day_of, month_of
 from hourbook.jobs import job
 from hourbook.operators.copies import first_arrivals
-from hourbook.operators.joins import look_up_salted
+from hourbook.operators.joins import look_up_in_stream
 from hourbook.operators.lineage import materialise
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import TASKS, TEAMS
@@ -35,7 +35,7 @@ def live_team_intake(tasks: DataFrame, teams: DataFrame, warehouse: Warehouse) -
     """Keep each team's created tasks and hours for the seven days from every midnight."""
     created = tasks.where(F.col("created_at").isNotNull()).select("id", "account_id", "created_at", "hours")
     totals = (
-        look_up_salted(first_arrivals(created, "id"), materialise(main_teams(teams)), "account_id", F.col("id"))
+        look_up_in_stream(first_arrivals(created, "id"), materialise(main_teams(teams)), "account_id", F.col("id"))
         .groupBy(F.window("created_at", "7 days", "1 day"), "team_name")
         .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"))
         .select(day_of("window.start").alias("window_start"), "team_name", "tasks", "hours")

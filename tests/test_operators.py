@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from hourbook.operators.graphs import connected_components, page_rank
 from hourbook.operators.intervals import overlapping_pairs
-from hourbook.operators.joins import look_up, look_up_salted
+from hourbook.operators.joins import look_up, look_up_in_stream
 from hourbook.operators.ordering import exact_percentile, with_places, with_total_before
 from hourbook.operators.set_similarity import similar_sets
 from hourbook.operators.spelling import likely_originals
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -61,7 +61,10 @@ def test_look_ups_equal_plain_joins(keyed):
     plain = keyed.join(sizes, "key", "left")
 
     assert_same_rows(look_up(keyed, sizes, "key"), plain)
-    assert_same_rows(look_up_salted(keyed, sizes, "key", F.col("at")), plain)
+    for most_broadcast_rows, method in {100: "BroadcastHashJoin", 1: "SortMergeJoin"}.items():
+        joined = look_up_in_stream(keyed, sizes, "key", F.col("at"), most_broadcast_rows)
+        assert_same_rows(joined, plain)
+        assert method in plan_of(joined)
     assert_same_rows(look_up(keyed, sizes, "key", "left_anti", match_nulls=True), keyed.where("key = 4"))
 
 

@@ -8,14 +8,15 @@ import pytest
 from hourbook.definitions import sql_definition
 from hourbook.plans.billing_run import sheets_to_billing_report
 from hourbook.plans.invoices import export_monthly_invoices
-from hourbook.plans.rebilling import edited_months, rebill
+from hourbook.plans.rebilling import edited_months, rebill, rebill_edited_orders
 from hourbook.plans.refresh import REPORT_BY_MONTH_TABLE, refresh_billing_report, report_by_month
 from hourbook.plans.replica import merge_task_delivery, task_replica
-from hourbook.sources.schemas import ORDER_FORMS, TASKS
+from hourbook.sheets.layout import ORDER_FORM_TAB
+from hourbook.sources.schemas import CELLS, ORDER_FORMS, TASKS
 from hourbook.sources.tables import Sources
 from hourbook.sources.warehouse import Warehouse
 from tests.example import EXAMPLE, form, months_of_2024, task
-from tests.support import Stopped, assert_same_rows, lines, run_sql, stopping_at, stored_files, write_tables
+from tests.support import Stopped, assert_same_rows, grid, lines, run_sql, stopping_at, stored_files, write_tables
 
 
 def test_whole_run_after_stops(spark, samples, warehouse):
@@ -73,6 +74,14 @@ def test_rebilling_touches_only_the_months_of_edited_forms(spark, tmp_path, ware
     assert stored_files(warehouse, f"{REPORT_BY_MONTH_TABLE}/month=2024-01-01") == january
 
 
+def test_rebilling_takes_back_a_form_that_an_earlier_run_added(spark, tmp_path, warehouse):
+    header = [ORDER_FORM_TAB.first_header, *ORDER_FORM_TAB.schema.names[1:]]
+    cells = grid(1, ORDER_FORM_TAB.name, [header, ["7", "1", None, None, months_of_2024(1)]])
+
+    assert rebill_edited_orders(spark, write_tables(tmp_path / "added", {CELLS: cells}), warehouse.root).count() == 6
+    assert rebill_edited_orders(spark, write_tables(tmp_path / "removed", {}), warehouse.root).isEmpty()
+
+
 def test_replica_keeps_the_newest_row_of_each_task(spark, tmp_path, warehouse):
     waiting = task(1, "2", approved_at=None, is_approved=0)
     deliveries = {

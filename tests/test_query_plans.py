@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.billing.orders import monthly_orders
 from hourbook.billing.report import monthly_report
-from hourbook.billing.tasks import Scope
-from hourbook.billing.work import granular_work, monthly_work
+from hourbook.billing.tasks import RESPONSE_ORIGIN, Scope
+from hourbook.billing.work import USER_COLUMNS, granular_work, monthly_work
 from hourbook.operators.joins import look_up
 from hourbook.operators.ordering import top_ranked
 from hourbook.sources.tables import Sources
@@ -73,6 +74,33 @@ def test_a_hot_key_is_split_when_it_looks_up_a_total(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_every_lookup_of_the_granular_work_splits_a_hot_key(spark, sources):
+    links = [*USER_COLUMNS, "account_id", "project_id", "test_cycle_id", "foreign_key"]
+    keys = {link: F.expr(f"if(hash(id, '{link}') % 3 = 0, 0, pmod(xxhash64(id, '{link}'), 5000))") for link in links}
+    in_scope = {"task_type_id": F.col("id") % 5000, "is_approved": F.lit(0), "foreign_key_type": F.lit(RESPONSE_ORIGIN)}
+
+    def table(name: str, rows: int = 5000, **columns: Column) -> DataFrame:
+        filled = spark.range(rows, numPartitions=8).withColumns(columns)
+        return getattr(sources, name).limit(0).unionByName(filled, allowMissingColumns=True)
+
+    hot = sources.using(
+        tasks=table("tasks", 60_000, **keys, **in_scope),
+        task_types=table("task_types", task_type_category_id=F.col("id")),
+        projects=table("projects", managed_by_user=F.lit(0)),
+        teams=table("teams", account_id=F.col("id")).drop("id"),
+        devices=table("devices", task_list_response_id=F.col("id")),
+        users=table("users", id=F.least("id", F.lit(4998))),
+        **{name: table(name) for name in ("accounts", "categories", "runs", "responses")},
+    )
+    with settings(spark, CRAMPED):
+        work = granular_work(hot)
+        work.toArrow()
+    split_keys = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan_of(work))
+
+    by_account = ["account_id", "account_id"]
+    assert sorted(split_keys) == sorted([*USER_COLUMNS, *by_account, "project_id", "test_cycle_id", "response_id"])
+
+
 def test_top_rows_are_cut_before_the_shuffle(sources):
     plan = plan_of(top_ranked(sources.tasks, ["account_id"], ["id"], 5))
     assert re.search("Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)

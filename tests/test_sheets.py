@@ -1,12 +1,14 @@
 """Finding headers, loading records and keeping the sheet tables. All cells are made up, some wrong on purpose."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourbook.definitions import with_dependencies
 from hourbook.functions.text import column_name_for
 from hourbook.sheets.catalog import SheetTables, create_sheet_tables, roll_back_sheet_tables
 from hourbook.sheets.changes import MERGED_USERS_TABLE, upsert_users
@@ -16,7 +18,7 @@ from hourbook.sheets.loader import load_tabs
 from hourbook.sheets.misplaced import explain_missed_headers
 from hourbook.sheets.renames import load_repaired_workbooks, match_renamed_headers
 from hourbook.sources.schemas import CELLS, DAY, DECIMAL, TEXT, USERS
-from tests.support import assert_same_rows, frame, grid, lines, write_tables
+from tests.support import assert_same_rows, bag, frame, grid, lines, run_sql, write_tables
 
 HEADER = ["ID", "User Country", "User Type", "User Type ID", "Job Title"]
 
@@ -184,6 +186,33 @@ def test_only_confident_matches_are_loaded(spark, renamed_dir):
     ]
 
 
+def test_matching_recovers_headers_that_were_spoilt_in_the_sample(spark, samples, tmp_path):
+    data_dir, random = samples["medium"], Random(3)
+    sound = """-- uses: sheet_column_names sheet_header_regions header_status declared_columns
+        SELECT workbook_id, tab, header_row, col_no, column_name
+        FROM sheet_column_names
+        JOIN sheet_header_regions USING (workbook_id, tab)
+        JOIN header_status USING (workbook_id, tab)
+        JOIN declared_columns USING (tab, column_name)
+        WHERE status = 'loaded'
+    """
+    header_cells = sorted(bag(run_sql(data_dir, with_dependencies(sound))))
+    truth = {cell[:4]: cell[4] for cell in random.sample(header_cells, len(header_cells) // 10)}
+
+    def spoilt(name: str) -> str:
+        words = name.split("_")
+        return " ".join(random.choice([["new", *words], [*words[::-1], "2025"], [*(word[:4] for word in words), "z"]]))
+
+    cells = bag(run_sql(data_dir, "SELECT * FROM sheet_cells"))
+    cells = [(*cell[:4], spoilt(truth[cell[:4]])) if cell[:4] in truth else cell for cell in cells]
+    found = match_renamed_headers(spark, write_tables(tmp_path, {CELLS: cells}))
+
+    suggested = set(bag(found.select("workbook_id", "tab", "col_no", "suggested_column")))
+    right = suggested & {(workbook_id, tab, col_no, name) for (workbook_id, tab, _, col_no), name in truth.items()}
+    assert len(right) >= 0.95 * len(suggested)
+    assert len(right) >= 0.9 * len(truth)
+
+
 def test_matching_without_cells(spark, empty_dir):
     assert match_renamed_headers(spark, empty_dir).isEmpty()
 
