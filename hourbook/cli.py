@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from hourbook.billing.tasks import Scope
-from hourbook.jobs import Job, all_jobs
+from hourbook.jobs import BILLING_PACKAGES, Job, all_jobs
 from hourbook.session import build_session
 
 # How argparse reads each type of parameter. Parameters of other types can be set only from Python.
@@ -70,11 +70,11 @@ def job_arguments(run: Job, given: Mapping[str, object]) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = BILLING_PACKAGES) -> None:
+    """Run the job of `packages` that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hourbook").setLevel(logging.INFO)
-    jobs = all_jobs()
+    jobs = all_jobs(packages)
     given = vars(build_parser(jobs).parse_args(argv))
     run, master, output = jobs[given.pop("job")], given.pop("master"), given.pop("output")
     result = run(build_session(master), **job_arguments(run, given))

@@ -3,15 +3,19 @@
 import functools
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-import hourbook
 from hourbook.session import apply_job_settings
 
 Job = Callable[..., DataFrame]
 
+BILLING_PACKAGES = [
+    f"hourbook.{name}"
+    for name in "analytics audits billing devices estimates models networks plans sheets sources streaming".split()
+]
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -27,8 +31,9 @@ def job(function: Job) -> Job:
     return run
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job in the library, by name."""
-    for module in pkgutil.walk_packages(hourbook.__path__, "hourbook."):
-        importlib.import_module(module.name)
-    return dict(sorted(_JOBS.items()))
+def all_jobs(packages: Sequence[str] = BILLING_PACKAGES) -> dict[str, Job]:
+    """Every job of some packages, by name."""
+    for package in packages:
+        for module in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+            importlib.import_module(module.name)
+    return {name: run for name, run in sorted(_JOBS.items()) if run.__module__.rpartition(".")[0] in packages}

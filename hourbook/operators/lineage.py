@@ -4,13 +4,30 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.folders import hadoop_handles, new_shared_folder
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
+def _remove_later(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_handles(spark, folder)
+    if (clean_up := _clean_up.get()) is not None:
+        clean_up.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one, for files that live as long as the tables of `materialise` do."""
+    folder = new_shared_folder(spark)
+    file_system, path = hadoop_handles(spark, folder)
+    file_system.mkdirs(path)
+    _remove_later(spark, folder)
+    return folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, and continue from a new Parquet table in the cluster's shared folder.
 
@@ -21,11 +38,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = new_shared_folder(spark)
     # The write fails if the folder exists, so what is removed later can only be what was written here.
     rows.write.parquet(folder, mode="errorifexists")
-    file_system, path = hadoop_handles(spark, folder)
-    if (clean_up := _clean_up.get()) is not None:
-        clean_up.callback(file_system.delete, path, True)
-    else:
-        file_system.deleteOnExit(path)
+    _remove_later(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
