@@ -19,18 +19,23 @@ BILLING_PACKAGES = [
 _JOBS: dict[str, Job] = {}
 
 
-def job(function: Job) -> Job:
-    """Mark an entry point: it is offered on the command line and runs with the job settings."""
+def with_job_settings(function: Job) -> Job:
+    """Make a function whose first argument is a session run with the job settings."""
 
     @functools.wraps(function)
     def run(spark: SparkSession, *args, **options) -> DataFrame:
         apply_job_settings(spark)
         return function(spark, *args, **options)
 
-    _JOBS[function.__name__] = run
     return run
 
 
+def job(function: Job) -> Job:
+    """Mark an entry point: it is offered on the command line and runs with the job settings."""
+    _JOBS[function.__name__] = with_job_settings(function)
+    return _JOBS[function.__name__]
+
+
 def all_jobs(packages: Sequence[str] = BILLING_PACKAGES) -> dict[str, Job]:
     """Every job of some packages, by name."""
     for package in packages:
