@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from hourbook.folders import new_shared_folder
 from hourbook.jobs import job
 from hourbook.llm.bpe import Tokenizer, encode_and_decode
-from hourbook.llm.corpus import read_corpus_table
+from hourbook.llm.corpus import ROW_KEY, in_fold, read_corpus_table
+from hourbook.llm.embeddings import find_similar_vectors
+from hourbook.llm.language import fit_language_model, identify_languages
+from hourbook.llm.minhash import find_near_duplicates
 from hourbook.llm.packing import plan_batches
+from hourbook.llm.quality_rules import judge_documents
+from hourbook.llm.ranking import best_drop_share, cut_at_quantile, fit_ranker, preference_pairs, with_strength
 from hourbook.llm.urls import ALLOW, BLOCK, judge_urls
 from hourbook.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 from hourbook.llm.winnowing import remove_repeated_lines
-from hourbook.operators.lineage import scratch_folder
+from hourbook.operators.lineage import materialise, scratch_folder
 
 URL_RULES = [
     ("com/", ALLOW),
@@ -39,6 +44,34 @@ SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM pla
 """
 
 
+@job
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them. The others are marked as held out."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = fit_language_model(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+@job
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels. The others are marked as held out.
+
+    The corpus is cut at the quantile that suits the training labels best, and a document on the cut scores 0.3.
+    """
+    docs, held_out = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = materialise(with_strength(docs, fit_ranker(preference_pairs(docs, labels))).drop("text"))
+    return cut_at_quantile(scored, best_drop_share(scored, labels), score_at_cut=0.3).select(
+        "doc_id", held_out.alias("held_out"), "score", F.col("kept").cast("int").alias("predicted"), "strength"
+    )
+
+
+@job
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding, how many others have a cosine of 0.95 or more with it, and the group that they form."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 @job
 def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Store the pages as web archives that hold each payload once, and list what reading them back gives.
@@ -84,3 +117,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+@job
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where two that share 75% of their five-word shingles are in one group."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents")).drop(*ROW_KEY)
+
+
+@job
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is long enough, not repetitive, and of a form usual for its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_documents(read_corpus_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")

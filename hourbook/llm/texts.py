@@ -59,9 +59,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def distinct_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and how often each occurs."""
-    return np.unique(values, return_counts=True)
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of some texts, in order: which text it lies in, and its value."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
+    return owners, np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def distinct_pairs(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of an owner and an id, in order, and how often each occurs."""
+    pairs, occurrences = np.unique(owners << 32 | ids, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, occurrences
 
 
 def dense_ids(values: np.ndarray) -> tuple[np.ndarray, int]:
@@ -92,8 +102,7 @@ class Pieces:
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The owner, id and number of occurrences of the distinct pieces of each text."""
-        pairs, occurrences = distinct_counts(self.owners << 32 | self.ids)
-        return pairs >> 32, pairs & 0xFFFFFFFF, occurrences
+        return distinct_pairs(self.owners, self.ids)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each entry of the vocabulary, which is the same in every task."""

@@ -144,6 +144,14 @@ def _without_runs(text: Column, runs: Column) -> Column:
     return F.when(F.size(runs) == 0, text).otherwise(F.array_join(kept, "\n"))
 
 
+def _cut(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Each document as a struct `row` with its shortened text, beside its `removed_runs`."""
+    rows = keyed(docs).join(repeated_runs(docs, winnowing), ROW_KEY, "left")
+    runs = F.coalesce("removed_runs", F.array())
+    shortened = F.col("row").withField("text", _without_runs(F.col("row.text"), runs))
+    return rows.select(shortened.alias("row"), runs.alias("removed_runs"))
+
+
 def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """Delete from `text` every long enough run of lines that also starts at an earlier place.
 
@@ -155,9 +163,13 @@ def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -
     names. Every row comes back: null and empty texts as they are, a wholly repeated text without a word. Rows equal in
     id and text are one document and get one result. A text of any length is read whole.
     """
-    rows = keyed(docs.drop("removed_runs", "n_removed_lines")).join(repeated_runs(docs, winnowing), ROW_KEY, "left")
     runs = F.col("removed_runs")
     removed = F.aggregate(runs, F.lit(0).cast("long"), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
-    return rows.select("row.*", F.coalesce(runs, F.array()).alias("removed_runs")).withColumns(
-        {"text": _without_runs(F.col("text"), runs), "n_removed_lines": removed}
-    )
+    cut = _cut(docs.drop("removed_runs", "n_removed_lines"), winnowing)
+    return cut.select("row.*", runs, removed.alias("n_removed_lines"))
+
+
+def keep_new_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
+    """`remove_repeated_lines` without new columns, and without the documents that lost all their words."""
+    cut = _cut(docs, winnowing)
+    return cut.where((F.size("removed_runs") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
