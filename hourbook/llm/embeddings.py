@@ -28,7 +28,7 @@ from hourbook.llm.buckets import (
     with_component_id,
 )
 from hourbook.llm.product_codes import ProductCode, unit_rows
-from hourbook.llm.texts import dense_ids
+from hourbook.llm.texts import as_lists, dense_ids
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import materialise
 
@@ -65,8 +65,7 @@ def _filters(code: ProductCode) -> Column:
                     passing, passed = code.filters_of(vectors, rotations)
                     found.append(np.stack([rows[passing], passed]))
                 owners, filters = np.hstack(found)
-                offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(embeddings))))
-                yield pa.ListArray.from_arrays(offsets, filters[np.argsort(owners, kind="stable")])
+                yield as_lists(filters[np.argsort(owners)], np.bincount(owners, minlength=len(embeddings)))
 
     return list_filters("embedding")
 

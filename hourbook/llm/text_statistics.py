@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hourbook.llm.texts import Pieces, Shingles, dense_ids, lines_of, utf8_bytes
+from hourbook.llm.texts import Pieces, Shingles, lines_of, utf8_bytes
 
 REPEAT_WINDOW = 5
 
@@ -26,9 +26,7 @@ def byte_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _repeat_words(words: Pieces) -> np.ndarray:
-    windows = Shingles(words, REPEAT_WINDOW)
-    within_text, _ = dense_ids(windows.owners << 32 | windows.exact_ids()[0])
-    repeated = windows.starts[np.bincount(within_text)[within_text] > 1]
+    repeated = Shingles(words, REPEAT_WINDOW).repeated_starts()
     covered = np.zeros(len(words.ids), bool)
     for offset in range(REPEAT_WINDOW):
         covered[repeated + offset] = True

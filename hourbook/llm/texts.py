@@ -17,12 +17,13 @@ Describe = Callable[[pa.Array], Mapping[str, ArrayLike]]
 
 _CHUNK_BYTES = 2**20
 _BYTES_PER_ROW = 256
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into slices of about a megabyte, which bounds the arrays made from each."""
+def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts into slices of about `chunk_bytes`, which bounds the arrays made from each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1).tolist(), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // chunk_bytes)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts) if end > start)
 
 
@@ -31,7 +32,7 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def described(text: Column | str, describe: Describe, schema: str) -> Column:
+def described(text: Column | str, describe: Describe, schema: str, chunk_bytes: int = _CHUNK_BYTES) -> Column:
     """A struct of `schema` for each text. `describe` turns a chunk of texts into one array per field."""
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
@@ -39,16 +40,16 @@ def described(text: Column | str, describe: Describe, schema: str) -> Column:
     @F.arrow_udf(struct)
     def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for chunk in chunks(texts):
+            for chunk in chunks(texts, chunk_bytes):
                 found = describe(texts[chunk])
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
 
     return describe_texts(readable(text))
 
 
-def with_description(docs: DataFrame, describe: Describe, schema: str) -> DataFrame:
+def with_description(docs: DataFrame, describe: Describe, schema: str, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
     """Add the fields of `described` for the column `text`, in place of any columns of the same names."""
-    description = described("text", describe, schema)
+    description = described("text", describe, schema, chunk_bytes)
     return docs.withColumns({name: description[name] for name in StructType.fromDDL(schema).names})
 
 
@@ -59,13 +60,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of some texts, in order: which text it lies in, and its value."""
+def as_lists(values: ArrayLike, lengths: ArrayLike) -> pa.ListArray:
+    """`values` cut into lists of the given `lengths`."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
+
+
+def utf8_content(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts and the last one ends, in the bytes of all of them, and those bytes without a copy."""
     texts = texts.cast(pa.large_binary())
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
-    return owners, np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of some texts, in order: which text it lies in, and its value."""
+    offsets, content = utf8_content(texts)
+    return np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets)), content
 
 
 def distinct_pairs(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,8 +87,8 @@ def distinct_pairs(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.
 
 def dense_ids(values: np.ndarray) -> tuple[np.ndarray, int]:
     """Number the distinct values from 0. Returns each value's number and how many there are."""
-    coded = pa.array(values).dictionary_encode()
-    return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+    distinct, ids = np.unique(values, return_inverse=True)
+    return ids, len(distinct)
 
 
 class Pieces:
@@ -152,5 +163,16 @@ class Shingles:
         word_hashes = np.append(self.words.hashes(), np.uint64(0))
         hashes = np.zeros(len(self.starts), np.uint64)
         for ids in self._word_ids():
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[ids]
+            hashes = hashes * _ODD_MULTIPLIER + word_hashes[ids]
         return scramble(hashes)
+
+    def repeated_starts(self) -> np.ndarray:
+        """Where the runs start that their text holds twice or more. A hash brings them together to be compared."""
+        parts, rough = [self.owners, *self._word_ids()], np.zeros(len(self.starts), np.uint64)
+        for part in parts:
+            rough = (rough ^ rough >> 32) * _ODD_MULTIPLIER + part.view(np.uint64)
+        order = np.argsort(rough)
+        alike = np.flatnonzero(np.diff(rough[order]) == 0)
+        neighbours = order[np.stack([alike, alike + 1])]
+        equal = np.all([np.equal(*part[neighbours]) for part in parts], axis=0)
+        return self.starts[neighbours[:, equal].ravel()]
