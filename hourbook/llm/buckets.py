@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.graphs import connected_components
-from hourbook.operators.joins import look_up
+from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import top_ranked
 
@@ -22,7 +22,8 @@ TILE = ["bucket", "low_block", "high_block"]
 def shared_buckets(memberships: DataFrame) -> DataFrame:
     """The rows (`bucket`, `node`, ...) of buckets with several nodes, each with the least of them as `leader`."""
     ends = memberships.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    return materialise(look_up(memberships, ends.where(F.col("members") > 1).drop("members"), "bucket", "inner"))
+    leaders = ends.where(F.col("members") > 1).drop("members")
+    return materialise(look_up(never_broadcast(memberships), leaders, "bucket", "inner"))
 
 
 def likeliest_leaders(shared: DataFrame, count: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.operators.joins import never_broadcast
+
 ROW_KEY = ["row_id", "row_hash"]
 
 _LAST_ID = 2**63 - 1
@@ -29,9 +31,9 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
-def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `ROW_KEY` is not in `rejected`."""
-    return keyed(docs).join(rejected.select(ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join the `keyed` documents to a table by `ROW_KEY`. That table grows with the corpus, so it is not broadcast."""
+    return keyed(docs).join(never_broadcast(decisions), ROW_KEY, how)
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -29,9 +29,9 @@ from hourbook.llm.buckets import (
     tiles,
     with_component_id,
 )
-from hourbook.llm.corpus import ROW_KEY, keyed, row_key
+from hourbook.llm.corpus import ROW_KEY, join_decisions, row_key
 from hourbook.llm.texts import Shingles, described, distinct_pairs, readable, scramble, words_of
-from hourbook.operators.joins import look_up
+from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.operators.lineage import materialise
 
 _EMPTY_BIN = np.uint64(2**64 - 1)
@@ -151,20 +151,21 @@ def _band_memberships(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified_links(tiled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    with_text = look_up(tiled.select(*TILE, "node", "group"), texts, "node", "inner")
+    with_text = tiled.select(*TILE, "node", "group").join(never_broadcast(texts), "node")
     return with_text.groupBy(TILE).applyInArrow(lambda tile: similarity.verify(tile), "source long, target long")
 
 
 def _leader_tiles(shared: DataFrame) -> DataFrame:
     """Tiles that each hold a leader and a block of its followers, with every node as a group of its own."""
-    followers = likeliest_leaders(shared, 2).select(F.col("leader").alias("bucket"), "node", "load", F.lit(1).alias("group"))
-    leaders = followers.select("bucket").distinct().select("bucket", "bucket", F.lit(1), F.lit(0))
-    return tiles(materialise(followers.union(leaders)), _BLOCK_LOAD).withColumn("group", F.col("node"))
+    followers = likeliest_leaders(shared, 2).select("leader", "node", "load", F.lit(1))
+    leaders = followers.select("leader").distinct().select("leader", "leader", F.lit(1), F.lit(0))
+    members = materialise(followers.union(leaders).toDF("bucket", "node", "load", "group"))
+    return tiles(members, _BLOCK_LOAD).withColumn("group", F.col("node"))
 
 
 def _screened_tiles(shared: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialise(shared.drop("leader").join(groups.select("node", "group"), "node"))
-    sketched = tiles(members, _BLOCK_LOAD).join(nodes.select("node", "sketch"), "node")
+    sketched = tiles(members, _BLOCK_LOAD).join(never_broadcast(nodes.select("node", "sketch")), "node")
     schema = sketched.select(*TILE, "node", "group").schema
     return sketched.groupBy(TILE).applyInArrow(lambda tile: similarity.screen(tile), schema)
 
@@ -188,13 +189,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .select("digest", "first_id", "first.*", F.monotonically_increasing_id().alias("node"))
     )
     shared = shared_buckets(_band_memberships(nodes, similarity))
-    wanted = materialise(look_up(nodes.select("node", *ROW_KEY), shared.select("node").distinct(), "node", "left_semi"))
-    with_text = docs.select(*row_key(), readable("text").alias("text")).join(wanted, ROW_KEY)
-    texts = materialise(with_text.dropDuplicates(ROW_KEY).select("node", "text"))
+    wanted = nodes.select("node", *ROW_KEY).join(shared.select("node").distinct(), "node", "left_semi")
+    with_text = join_decisions(docs.select("doc_id", "text"), wanted, "inner").dropDuplicates(ROW_KEY)
+    texts = materialise(with_text.select("node", readable("row.text").alias("text")))
 
     groups = nodes.select("digest", "first_id", "node", F.col("node").alias("group"))
     groups = merge_groups(groups, _verified_links(_leader_tiles(shared), texts, similarity))
-    groups = merge_groups(groups, _verified_links(_screened_tiles(shared, groups, nodes, similarity), texts, similarity))
+    undecided = _screened_tiles(shared, groups, nodes, similarity)
+    groups = merge_groups(groups, _verified_links(undecided, texts, similarity))
 
     placed = look_up(sketched, with_component_id(groups).select("digest", "component_id"), "digest")
     component_id = F.coalesce("component_id", "doc_id")
@@ -205,4 +207,4 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `find_near_duplicates` keeps, with their columns. Rows equal in id and text stay once."""
     kept = find_near_duplicates(docs, similarity).where("kept").select(ROW_KEY)
-    return keyed(docs).join(materialise(kept), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
+    return join_decisions(docs, kept, "left_semi").dropDuplicates(ROW_KEY).select("row.*")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.llm.corpus import ROW_KEY, row_key, without_rows
+from hourbook.llm.corpus import ROW_KEY, join_decisions, row_key
 from hourbook.llm.mcd import chi_square_quantile, with_robust_distance
 from hourbook.llm.text_statistics import STATISTICS, byte_counts, text_statistics
 from hourbook.llm.texts import described, words_of
@@ -69,4 +69,5 @@ def judge_documents(docs: DataFrame, tail: float = 1e-5, min_group_size: int = 2
 
 def keep_usual_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that `judge_documents` keeps, with their columns unchanged."""
-    return without_rows(docs, materialise(judge_documents(docs, **options).where(~F.col("kept")).select(ROW_KEY)))
+    rejected = judge_documents(docs, **options).where(~F.col("kept")).select(ROW_KEY)
+    return join_decisions(docs, rejected, "left_anti").select("row.*")
