@@ -98,9 +98,11 @@ class Similarity:
         hashes, sets = shingles.hashes(), []
         for own in map(np.sort, np.split(hashes, np.searchsorted(shingles.owners, np.arange(1, len(texts))))):
             sets.append(np.append(own[:1], own[1:][own[1:] != own[:-1]]))
-        sketches = similarity_sketches(shingles.owners, hashes, len(texts), self.bins).astype(np.uint16)
+        sizes = [len(own) for own in sets]
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        sketches = similarity_sketches(owners, np.concatenate(sets), len(sets), self.bins).astype(np.uint16)
         return {
-            "n_shingles": [len(own) for own in sets],
+            "n_shingles": sizes,
             "digest": [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets],
             "sketch": [sketch.tobytes() for sketch in sketches],
         }

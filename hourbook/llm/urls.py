@@ -8,11 +8,10 @@ URL it fits must hold, the one that the fewest URLs do hold. A URL's tokens fetc
 only those run their regular expressions.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.functions.text import ascii_lower
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import materialise
 
@@ -23,10 +22,6 @@ _TOKEN = "[A-Za-z0-9]+"
 _ANY_URL = ""
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _tokens(text: Column) -> Column:
     return F.array_union(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.array(F.lit(_ANY_URL)))
 
@@ -35,7 +30,7 @@ def host_and_path(url: Column) -> dict[str, Column]:
     """The `host` after the first `://`, with A-Z lower-cased, and the `path` up to a query or fragment."""
     parts = r"://([^/?#]*)([^?#]*)"
     url = F.coalesce(url, F.lit(""))
-    return {"host": _ascii_lower(F.regexp_extract(url, parts, 1)), "path": F.regexp_extract(url, parts, 2)}
+    return {"host": ascii_lower(F.regexp_extract(url, parts, 1)), "path": F.regexp_extract(url, parts, 2)}
 
 
 def _as_regex(pattern: Column, wildcard: str) -> Column:
@@ -51,7 +46,7 @@ def compile_rules(rules: DataFrame) -> DataFrame:
     """
     rule = F.col("rule")
     closed, body = rule.endswith("$"), F.regexp_replace(rule, r"\$\z", "")
-    host, path = _ascii_lower(F.substring_index(body, "/", 1)), F.regexp_extract(body, "(?s)/.*", 0)
+    host, path = ascii_lower(F.substring_index(body, "/", 1)), F.regexp_extract(body, "(?s)/.*", 0)
     ending = F.when(closed, r"\z").when(path == "", r"(?:/|\z)").otherwise("")
     regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), _as_regex(path, ".*"), ending)
     spelt_out = F.concat(host, path, F.when(ending == "", "*").otherwise(""))
