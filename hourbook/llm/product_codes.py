@@ -1,9 +1,9 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A filter is a direction, and a unit vector passes it if their inner product is at least the height of the cap. Close
-vectors pass many of the same filters. The directions are all ways to choose one of a few random codewords for each of
-four blocks of coordinates, so B codewords per block give B^4 filters, and those that a vector passes can be listed at
-a cost that follows B and the length of the list, not the number of filters.
+vectors pass many of the same filters. The directions are all ways to choose one of B random codewords for each of m
+blocks of coordinates. Of these B^m filters, those that a vector passes can be listed at a cost that follows B and the
+length of the list, not the number of filters.
 """
 
 import math
@@ -12,8 +12,8 @@ from typing import Self
 
 import numpy as np
 
-_BLOCKS, _BLOCK_WIDTH = 4, 16
-_WIDTH = _BLOCKS * _BLOCK_WIDTH
+_LEAST_WIDTH = 64
+_MOST_CODEWORDS = 512
 _TRIAL_PAIRS = 20_000
 _FEWEST_FILTERS = 10_000
 
@@ -24,10 +24,10 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def cap_height(share: float) -> float:
+def cap_height(share: float, dimension: int) -> float:
     """The inner product that `share` of all unit vectors reach with a given direction."""
     heights = np.linspace(1, -1, 20_001)[1:-1]
-    density = (1 - heights**2) ** ((_WIDTH - 3) / 2)
+    density = (1 - heights**2) ** ((dimension - 3) / 2)
     return float(np.interp(share, np.cumsum(density) / density.sum(), heights))
 
 
@@ -44,17 +44,19 @@ class ProductCode:
     def design(cls, vectors: int, cosine: float, miss: float, crowding: float, seed: int = 0) -> Self:
         """A code in which a filter is passed by `crowding` of `vectors` unrelated vectors, on average.
 
-        The code grows with the corpus, so chance meetings per vector do not. It gets as many rotations as it takes for
+        The code grows with the corpus, so chance meetings per filter do not. It has as few blocks as keep decoding
+        cheap, since filters that share codewords tend to be passed together. It gets as many rotations as it takes for
         a pair at exactly `cosine` to share no filter with a chance of only `miss`. After a random rotation every such
         pair looks the same, so that chance is measured on random ones and holds for any data.
         """
-        random = np.random.default_rng(seed)
-        per_block = math.ceil(max(vectors / crowding, _FEWEST_FILTERS) ** (1 / _BLOCKS))
-        codewords = unit_rows(random.normal(size=(_BLOCKS, per_block, _BLOCK_WIDTH))) / math.sqrt(_BLOCKS)
-        code = cls(codewords.astype(np.float32), cap_height(per_block**-_BLOCKS), 1, seed)
+        random, filters = np.random.default_rng(seed), max(vectors / crowding, _FEWEST_FILTERS)
+        blocks = math.ceil(math.log(filters, _MOST_CODEWORDS))
+        per_block, block_width = math.ceil(filters ** (1 / blocks)), math.ceil(_LEAST_WIDTH / blocks)
+        codewords = unit_rows(random.normal(size=(blocks, per_block, block_width))) / math.sqrt(blocks)
+        code = cls(codewords.astype(np.float32), cap_height(per_block**-blocks, blocks * block_width), 1, seed)
 
         met = 0
-        for first, noise in np.split(random.normal(size=(2, _TRIAL_PAIRS, _WIDTH)), 10, axis=1):
+        for first, noise in np.split(random.normal(size=(2, _TRIAL_PAIRS, code.width)), 10, axis=1):
             second = cosine * first + math.sqrt(1 - cosine**2) * noise
             passed = [set(zip(*code.list_decode(unit_rows(side)))) for side in (first, second)]
             met += len({row for row, _ in passed[0] & passed[1]})
@@ -62,18 +64,23 @@ class ProductCode:
             raise ValueError(f"Filters this narrow cannot find pairs at a cosine of {cosine}. Allow more crowding.")
         return replace(code, rotations=math.ceil(math.log(miss) / math.log(1 - met / _TRIAL_PAIRS)))
 
+    @property
+    def width(self) -> int:
+        """The dimension of the code's space."""
+        return self.codewords[:, 0].size
+
     def list_decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (row, filter) whose inner product reaches the height.
 
         Codewords are chosen block by block, and a choice is followed only if the best codewords of the remaining blocks
         would still reach the height. So every partial choice leads to at least one filter.
         """
-        blocks = units.astype(np.float32).reshape(len(units), _BLOCKS, _BLOCK_WIDTH).transpose(1, 0, 2)
+        blocks = units.astype(np.float32).reshape(len(units), len(self.codewords), -1).transpose(1, 0, 2)
         products = blocks @ self.codewords.transpose(0, 2, 1)
         best = products.max(axis=2)
         rows = np.flatnonzero(best.sum(axis=0) >= self.height)
         filters, slack = np.zeros(len(rows), np.int64), best[:, rows].sum(axis=0) - self.height
-        for block in range(_BLOCKS):
+        for block in range(len(blocks)):
             left_over = products[block, rows] - best[block, rows, None] + slack[:, None]
             choice, codeword = np.nonzero(left_over >= 0)
             rows, slack = rows[choice], left_over[choice, codeword]
@@ -82,7 +89,7 @@ class ProductCode:
 
     def rotations_for(self, dimension: int) -> np.ndarray:
         """Random maps into the code's space. They keep angles exactly up to 64 dimensions, and on average beyond."""
-        shape = (self.rotations, max(dimension, _WIDTH), _WIDTH)
+        shape = (self.rotations, max(dimension, self.width), self.width)
         bases, scales = np.linalg.qr(np.random.default_rng([self.seed, dimension]).normal(size=shape))
         signs = np.sign(np.diagonal(scales, axis1=1, axis2=2))
         return (bases * signs[:, None, :])[:, :dimension].astype(np.float32)
@@ -90,9 +97,10 @@ class ProductCode:
     def filters_of(self, vectors: np.ndarray, rotations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`list_decode` after each rotation. Each rotation and each dimension has filter numbers of its own."""
         units, rows, filters = unit_rows(vectors).astype(np.float32), [], []
+        size = self.codewords.shape[1] ** len(self.codewords)
         for turn, rotation in enumerate(rotations):
             passing, passed = self.list_decode(unit_rows(units @ rotation))
-            first_number = (vectors.shape[1] * self.rotations + turn) * self.codewords.shape[1] ** _BLOCKS % 2**62
+            first_number = (vectors.shape[1] * self.rotations + turn) * size % 2**62
             rows.append(passing)
             filters.append(passed + first_number)
         return np.concatenate(rows), np.concatenate(filters)

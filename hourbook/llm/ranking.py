@@ -28,7 +28,7 @@ _PRIOR_CHARS = 30
 _EXAMPLES_PER_TASK = 20_000
 # Quantiles are exact over strengths in steps of 0.01 from -100 to 100, which bounds the histogram at 20,001 rows.
 _STEPS_PER_UNIT = 100
-_LAST_STEP = 10_000
+_GREATEST_STRENGTH = 100.0
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -104,9 +104,13 @@ def with_strength(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return with_description(docs, lambda texts: {"strength": features(texts) @ weights}, "strength double")
 
 
+def _bounded_strength() -> Column:
+    return F.greatest(F.least("strength", F.lit(_GREATEST_STRENGTH)), F.lit(-_GREATEST_STRENGTH))
+
+
 def _histogram(scored: DataFrame, *counts: Column) -> np.ndarray:
     """The steps of strength that occur, in order, and each of `counts` for every step."""
-    step = F.greatest(F.least(F.floor(F.col("strength") * _STEPS_PER_UNIT), F.lit(_LAST_STEP)), F.lit(-_LAST_STEP))
+    step = F.floor(_bounded_strength() * _STEPS_PER_UNIT)
     rows = scored.groupBy(step.alias("step")).agg(*counts).collect()
     return np.array(sorted(map(tuple, rows)), np.int64).reshape(-1, 1 + len(counts)).T
 
@@ -151,5 +155,5 @@ def cut_at_quantile(scored: DataFrame, drop_share: float, score_at_cut: float =
     shares = _below_cuts(documents) / max(documents.sum(), 1)
     cut = _cuts(steps)[np.searchsorted(shares, drop_share, side="right") - 1]
     opponent = float(cut) - math.log(score_at_cut / (1 - score_at_cut))
-    score = 1 / (1 + F.exp(opponent - F.col("strength")))
+    score = 1 / (1 + F.exp(opponent - _bounded_strength()))
     return scored.withColumns({"score": score, "kept": score >= score_at_cut})
