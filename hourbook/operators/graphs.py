@@ -11,39 +11,52 @@ from hourbook.operators.lineage import materialise
 _STEPS_BETWEEN_CHECKS = 8
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels. `labels` has the columns node and label, in that order."""
     relabelled = look_up(rows, labels.toDF(column, "_label"), column)
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
+    return materialise(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+
+
+def contract(edges: DataFrame, seed: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merge each node of some stored edges into the first of itself and its neighbours, and on into that one's first.
+
+    Nodes are ordered by a hash with `seed`, or without one by themselves. Returns each `node` with the `component` that
+    it went into, and the edges between those.
+    """
+    ends = [F.col("source"), F.col("target")]
+    if seed is None:
+        first, name = F.least(*ends), F.min("first")
+    else:
+        first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), end.alias("id")) for end in ends))
+        name = F.min("first")["id"]
+    choices = edges.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
+    leaders = choices.groupBy("node").agg(name.alias("component"))
+    merge = materialise(relabel(leaders, "component", leaders))
+    return merge, relabel(relabel(edges, "source", merge), "target", merge)
+
+
+def connected_components(edges: DataFrame, ordered_passes: int = 0) -> DataFrame:
     """Each `node` linked to another by the edges (`source`, `target`), with a member that names its `component`.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and
     its neighbours hashes lowest. That removes a steady share of the nodes in any graph, so even a long chain
-    takes only a logarithmic number of passes.
+    takes only a logarithmic number of passes. The first `ordered_passes` go by the nodes' own order instead, which
+    finishes at once a star whose centre is its least node.
     """
-    source, target = F.col("source"), F.col("target")
-    edges = materialise(edges.where(source != target).select(source, target).distinct())
-    merges = []
+    edges, merges = _stored_edges(edges), []
     while not edges.isEmpty():
-        seed = F.lit(len(merges))
-        hashed_ends = [F.struct(F.xxhash64(seed, end).alias("hash"), end.alias("id")) for end in (source, target)]
-        leaders = (
-            edges.select(F.explode(F.array(source, target)).alias("node"), F.least(*hashed_ends).alias("leader"))
-            .groupBy("node")
-            .agg(F.min("leader")["id"].alias("component"))
-        )
-        merge = materialise(_relabel(leaders, "component", leaders))
-        contracted = _relabel(_relabel(edges, "source", merge), "target", merge).where(source != target)
-        ends = [F.least(source, target).alias("source"), F.greatest(source, target).alias("target")]
-        edges = materialise(contracted.select(*ends).distinct())
+        merge, contracted = contract(edges, None if len(merges) < ordered_passes else len(merges))
+        edges = _stored_edges(contracted)
         merges.append(merge)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        components = _relabel(merge, "component", components)
+        components = relabel(merge, "component", components)
     return components
 
 
