@@ -42,6 +42,7 @@ def _features() -> list[Column]:
         share("n_punctuation", chars) / 0.07,
         share("n_dup_lines", F.col("n_lines") + _PRIOR_LINES) / 0.15,
         share("n_repeat_words", words) / 0.15,
+        share("n_stutters", words) / 0.06,
     ]
 
 

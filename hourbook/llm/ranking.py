@@ -32,7 +32,7 @@ _GREATEST_STRENGTH = 100.0
 
 
 def features(texts: pa.Array) -> np.ndarray:
-    """A row per text, all of about the range 0 to 1: its size, its repetition, and its mix of signs and hashed words."""
+    """A row per text, all roughly from 0 to 1: its size, its repetition, and its mix of signs and hashed words."""
     words, bytes_found = words_of(pc.ascii_lower(texts)), byte_counts(texts)
     counts = text_statistics(texts, words, bytes_found)
     n_words, n_chars = np.maximum(counts["n_words"], 1), counts["word_chars"] + _PRIOR_CHARS
@@ -42,6 +42,7 @@ def features(texts: pa.Array) -> np.ndarray:
     shares = [
         words.per_text(owners, occurrences * (occurrences - 1.0)) / n_words**2,
         counts["n_repeat_words"] / n_words,
+        counts["n_stutters"] / n_words,
         counts["n_dup_lines"] / np.maximum(counts["n_lines"], 1),
         *(counts[name] / n_chars for name in ("n_lines", "n_symbols", "n_capitals", "n_digits", "n_punctuation")),
         bytes_found[:, list(string.punctuation.encode())] / n_chars[:, None],
@@ -62,7 +63,9 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return mean.where(F.col("quality").isin(0, 1)).withColumn("quality", F.col("quality").cast("int"))
 
 
-def preference_pairs(docs: DataFrame, labels: DataFrame, examples_per_label: int = 2000, partners: int = 2) -> DataFrame:
+def preference_pairs(
+    docs: DataFrame, labels: DataFrame, examples_per_label: int = 2000, partners: int = 2
+) -> DataFrame:
     """Pairs of texts (`better`, `worse`) from labels (`doc_id`, `quality`) of 1 and 0.
 
     At most `examples_per_label` documents of each label are used. Those of the larger side are each set against

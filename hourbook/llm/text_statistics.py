@@ -16,7 +16,7 @@ _CHARACTER_CLASSES = {
     "n_digits": string.digits,
     "n_punctuation": string.punctuation,
 }
-STATISTICS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_CHARACTER_CLASSES]
+STATISTICS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters", *_CHARACTER_CLASSES]
 
 
 def byte_counts(texts: pa.Array) -> np.ndarray:
@@ -37,14 +37,16 @@ def text_statistics(texts: pa.Array, words: Pieces, bytes_found: np.ndarray) ->
     """The `STATISTICS` of each text, given its `words_of` and `byte_counts`.
 
     `word_chars` counts the code points in words, `n_lines` the lines with a word, `n_dup_lines` those equal to an
-    earlier one, and `n_repeat_words` the words inside any five-word window that the text holds twice or more.
+    earlier one, `n_repeat_words` the words inside any five-word window that the text holds twice or more, and
+    `n_stutters` the words equal to the one before.
     """
-    lines = lines_of(texts)
+    lines, stutters = lines_of(texts), (np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)
     return {
         "n_words": words.counts,
         "word_chars": words.total(pc.utf8_length(words.vocabulary)),
         "n_lines": lines.counts,
         "n_dup_lines": lines.counts - lines.per_text(lines.distinct()[0]),
         "n_repeat_words": _repeat_words(words),
+        "n_stutters": words.per_text(words.owners[1:][stutters]),
         **{name: bytes_found[:, list(members.encode())].sum(axis=1) for name, members in _CHARACTER_CLASSES.items()},
     }
