@@ -185,10 +185,10 @@ def fit_language_model(docs: DataFrame, examples_per_language: int = 2000, max_l
 def identify_languages(docs: DataFrame, model: LanguageModel, min_odds: float = 1.5) -> DataFrame:
     """Add the language of each whole `text`, from nothing but that text. No row is shuffled or dropped.
 
-    `lang_pred` has the nearest codeword and `score`, from 0 to 1, is the confidence in it. A text is `ambiguous` if that
-    language is less than `min_odds` times as likely as the next, as with ties, which go to the first in the alphabet.
-    It is `accepted` if it has a letter and is not ambiguous. A text that is null or has no letter is `und` with score 0,
-    as is every text if the model has learned no language. The new columns replace any of the same names.
+    `lang_pred` has the nearest codeword and `score`, from 0 to 1, is the confidence in it. A text is `ambiguous` if
+    that language is less than `min_odds` times as likely as the next, as with ties, which go to the first in the
+    alphabet. It is `accepted` if it has a letter and is not ambiguous. A text that is null or has no letter is `und`
+    with score 0, as is every text if the model has learned no language. The new columns replace any of the same names.
     """
     return with_description(docs, partial(model.predict, min_odds=min_odds), _PREDICTION)
 

@@ -138,7 +138,9 @@ def _group_key(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(len(columns)), *columns, *map(F.isnull, columns))
 
 
-def with_robust_distance(rows: DataFrame, groups: Sequence[str], features: Sequence[Column], min_size: int) -> DataFrame:
+def with_robust_distance(
+    rows: DataFrame, groups: Sequence[str], features: Sequence[Column], min_size: int
+) -> DataFrame:
     """Add `distance`: how far each row's `features`, which must be finite, lie from the estimate of its group.
 
     Null is a value of a grouping column like any other. A group with fewer than `min_size` distinct vectors is measured

@@ -87,7 +87,7 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 @job
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the longest of `URL_RULES` that fits its address. Pages that none fits are allowed."""
+    """Allow or block each page by the longest of `URL_RULES` that fits its address. If none fits, it is allowed."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, spark.sql(f"SELECT * FROM {_URL_RULES_TABLE}")).drop("url")
 

@@ -8,7 +8,7 @@ from hourbook.operators.ordering import top_ranked
 
 
 def sample_per_label(rows: DataFrame, label: str, identity: str, size: int, max_labels: int) -> DataFrame:
-    """For each `label` but null, the `size` distinct values of `identity` that hash lowest: one row each, with a `rank`.
+    """For each `label` but null, the `size` values of `identity` that hash lowest: one row each, with its `rank`.
 
     The choice does not depend on how the rows are ordered or partitioned. Hashes far too high to be chosen are dropped
     before the shuffle, so the task that ranks a label gets about 1.5 times `size` rows.
