@@ -1,5 +1,7 @@
 """Tracing the many ways in which testers write a device back to one name."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ ADDITIONS = (
     r"#\S*",  # an inventory tag
     r"(?:[,;](?![0-9])|\s[-–—]\s).*",  # a remark after a comma or a dash
 )
+# A year or generation in brackets, which is part of a name.
+EDITION = r"[(\[（] *((?:19|20)[0-9]{2}|[0-9]+(?:st|nd|rd|th) gen(?:eration)?|gen ?[0-9]+) *[)\]）]"
+# Words after a model number that name another model, where any other word begins a remark.
+MODEL_WORDS = ("air", "edge", "flip", "fold", "lite", "max", "mini", "neo", "note", "plus", "pro", "ultra")
 
 
 def find_spelling_variants(devices: DataFrame) -> DataFrame:
@@ -41,29 +47,53 @@ def find_spelling_variants(devices: DataFrame) -> DataFrame:
 
 def _bare_spelling(description: Column) -> Column:
     """The words of a description without remarks, tags, symbols and stray spaces, in the case as typed."""
-    text = F.regexp_replace(description, "(?s)" + "|".join(ADDITIONS), " ")
+    text = F.regexp_replace(description, f"(?i){EDITION}", " $1 ")
+    text = F.regexp_replace(text, "(?s)" + "|".join(ADDITIONS), " ")
     return F.array_join(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+(?:[.,][0-9]+)?\+?"), 0), " ")
 
 
-def _familiarity(spellings: DataFrame) -> DataFrame:
-    """Per `name`, as its `weight`, how often its rarest word is used in all descriptions.
+def _model_code(name: Column) -> Column:
+    """The numbers in a name, each with the one or two letters that are attached to it, as in 'a21' or '6s'."""
+    codes = F.lit(r"(?<!\p{L})[a-z]{1,2}(?=[0-9])|[0-9]+|(?<=[0-9])[a-z]{1,2}(?!\p{L})|\+")
+    return F.array_join(F.regexp_extract_all(name, codes, 0), "")
+
+
+def _one_slip(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Names that are one character from a name whose rarest word is used far more. That includes a lost space.
 
     A slip makes a word that hardly anyone writes, while the words of even a seldom tested device, such as its
     brand, are shared with other devices. So this tells right from wrong where the names' own counts cannot.
     """
-    words = (
-        spellings.select("name", "uses", F.explode(F.split("name", " ")).alias("word"))
-        .where(F.col("word").rlike(r"\p{L}"))
-        .groupBy("name", "word")
-        .agg(F.sum("uses").alias("uses"))
-    )
-    vocabulary = words.groupBy("word").agg(F.sum("uses").alias("word_uses"))
-    return look_up(words, vocabulary, "word", "inner").groupBy("name").agg(F.min("word_uses").alias("weight"))
+    familiarity = look_up(words, vocabulary, "word", "inner").groupBy("name").agg(F.min("weight").alias("weight"))
+    return likely_originals(familiarity, DOMINANCE, _model_code).select("name", "original")
+
+
+def _misspelt_words(names: DataFrame, words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Names that become a known name once each of their words is corrected on its own."""
+    plain = vocabulary.where(F.col("word").rlike(r"\A\p{L}{3,}\z")).toDF("name", "weight")
+    slips = likely_originals(plain, DOMINANCE, swaps=True).select(F.col("name").alias("word"), "original")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("original", "word").alias("word"))))
+    respelt = look_up(words, slips, "word").groupBy("name").agg(F.array_join(in_order["word"], " ").alias("original"))
+    known = names.select(F.col("name").alias("original"))
+    return respelt.where(F.col("name") != F.col("original")).join(known, "original").select("name", "original")
+
+
+def _trailing_remarks(names: DataFrame) -> DataFrame:
+    """Names that go on after the model number of a name that is used more."""
+    pattern = rf"\A(.*[0-9]\S*) (?!(?:{'|'.join(MODEL_WORDS)})\b)\p{{L}}{{3}}[^0-9]*\z"
+    shortened = names.withColumn("original", F.regexp_extract("name", pattern, 1)).where(F.col("original") != "")
+    beside = shortened.join(names.toDF("original", "original_uses"), "original")
+    return beside.where(F.col("original_uses") >= DOMINANCE * F.col("uses")).select("name", "original")
 
 
 def _corrections(spellings: DataFrame) -> DataFrame:
     """Each misspelt `name` with its `original`, followed through slips of slips to a name that is right."""
-    corrections = materialise(likely_originals(_familiarity(spellings), DOMINANCE).select("name", "original"))
+    names = materialise(spellings.groupBy("name").agg(F.sum("uses").alias("uses")))
+    words = names.select("*", F.posexplode(F.split("name", " ")).alias("place", "word"))
+    vocabulary = words.where(F.col("word").rlike(r"\p{L}")).groupBy("word").agg(F.sum("uses").alias("weight"))
+    ways = [_one_slip(words, vocabulary), _misspelt_words(names, words, vocabulary), _trailing_remarks(names)]
+    options = reduce(DataFrame.union, (found.withColumn("way", F.lit(way)) for way, found in enumerate(ways)))
+    corrections = materialise(options.groupBy("name").agg(F.min_by("original", "way").alias("original")))
     while True:
         followed = corrections.join(corrections.toDF("original", "further"), "original", "left")
         if followed.where(F.col("further").isNotNull()).isEmpty():

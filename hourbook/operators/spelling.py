@@ -1,6 +1,8 @@
 """Matching names to better-known ones that are a single typing slip away, without comparing pairs of names."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.text import digits_of
@@ -10,32 +12,38 @@ from hourbook.operators.lineage import materialise
 _FORM = ["position", "form"]
 
 
-def _with_holes(names: DataFrame) -> DataFrame:
+def _sorted_characters(text: Column) -> Column:
+    return F.sort_array(F.split(text, ""))
+
+
+def _with_holes(names: DataFrame, swaps: bool) -> DataFrame:
     """Repeat each name for every way of putting a hole in it, in place of one character or between two.
 
     Two different names are one insertion, deletion or replacement apart exactly if they share such a form.
+    With `swaps`, a hole can also stand for two given characters in either order.
     """
     position, width = F.col("position"), F.col("width")
     around = [F.left("name", position), F.substr("name", position + width + 1)]
+    swapped = F.when(width == 2, _sorted_characters(F.substr("name", position + 1, width)))
     return (
         names.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("length"))))
-        .withColumn("width", F.explode(F.lit([0, 1])))
+        .withColumn("width", F.explode(F.lit([0, 1, 2] if swaps else [0, 1])))
         .where(position + width <= F.col("length"))
-        .select("name_id", "weight", "position", F.xxhash64("digits", *around).alias("form"))
+        .select("name_id", "weight", "position", F.xxhash64("model", *around, swapped).alias("form"))
     )
 
 
 def _with_nearby_weights(names: DataFrame) -> DataFrame:
-    """Add the `lightest` and `heaviest` weight among names of the same digits and nearly the same length.
+    """Add the `lightest` and `heaviest` weight among names of the same model and nearly the same length.
 
     They rule most names out, as slips or as originals, before any holes are put in them.
     """
     extremes = (
         names.withColumn("length", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)))
-        .groupBy("digits", "length")
+        .groupBy("model", "length")
         .agg(F.min("weight").alias("lightest"), F.max("weight").alias("heaviest"))
     )
-    return look_up(names, extremes, ["digits", "length"], "inner")
+    return look_up(names, extremes, ["model", "length"], "inner")
 
 
 def _best_per_form(forms: DataFrame, texts: DataFrame) -> DataFrame:
@@ -44,16 +52,19 @@ def _best_per_form(forms: DataFrame, texts: DataFrame) -> DataFrame:
     return forms.join(texts, "name_id").groupBy(*_FORM).agg(F.min(preference).alias("best"))
 
 
-def likely_originals(names: DataFrame, dominance: int) -> DataFrame:
+def likely_originals(
+    names: DataFrame, dominance: int, model_of: Callable[[Column], Column] = digits_of, swaps: bool = False
+) -> DataFrame:
     """For distinct `name`s with a `weight`, the heaviest `original` one edit away, and its `original_weight`.
 
-    An original must weigh at least `dominance` (over 1) times as much and have the same digits, since another
-    digit means another model. Ties go to the first name in sort order. Names without an original are left out.
+    An original must weigh at least `dominance` (over 1) times as much and agree in `model_of`, the part in which a
+    difference is no slip. With `swaps`, two neighbours in the wrong order are one edit too. Ties go to the first name
+    in sort order. Names without an original are left out.
     """
-    described = {"digits": digits_of(F.col("name")), "length": F.length("name"), "name_id": F.unhex(F.md5("name"))}
+    described = {"model": model_of(F.col("name")), "length": F.length("name"), "name_id": F.unhex(F.md5("name"))}
     names = materialise(_with_nearby_weights(materialise(names.withColumns(described))))
-    slips = _with_holes(names.where(F.col("weight") * dominance <= F.col("heaviest")))
-    originals = _with_holes(names.where(F.col("weight") >= F.col("lightest") * dominance))
+    slips = _with_holes(names.where(F.col("weight") * dominance <= F.col("heaviest")), swaps)
+    originals = _with_holes(names.where(F.col("weight") >= F.col("lightest") * dominance), swaps)
 
     # A name has as many forms as characters, so its text is joined back only to the forms that match.
     texts = names.select("name_id", "name")
@@ -62,7 +73,7 @@ def likely_originals(names: DataFrame, dominance: int) -> DataFrame:
         look_up(slips, never_broadcast(_best_per_form(matching, texts)), _FORM, "inner")
         .where(F.col("best.weight") >= F.col("weight") * dominance)
         .join(texts, "name_id")
-        .where(F.levenshtein("name", "best.name", 1) == 1)
+        .where(F.levenshtein("name", "best.name", 2 if swaps else 1) > 0)
         .groupBy("name", "weight")
         .agg(F.min("best").alias("best"))
         .select("name", "weight", F.col("best.name").alias("original"), F.col("best.weight").alias("original_weight"))

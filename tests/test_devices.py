@@ -38,5 +38,18 @@ def test_every_description_finds_its_device(spark, tmp_path, warehouse):
     assert lines(catalog, "device") == sorted([*REAL_DEVICES, "Quill Reader 1"])
 
 
+def test_models_stay_apart_and_worse_slips_are_still_found(spark, tmp_path):
+    real = {"Galaxy S21": 50, "Galaxy A21": 4, "Nova Phone 8": 50, "Nova Phone 8 Pro": 2, "Nova Phone 8s": 1}
+    truth = {name: name for name in real} | {f"Orbit SE ({year})": f"Orbit SE {year}" for year in (2020, 2022)}
+    truth |= dict.fromkeys(["Nova Phnoe 8", "Nva Phon 8", "Nova Phone 8 cracked screen"], "Nova Phone 8")
+    rows = [(1, text) for text in truth for _ in range(real.get(text, 1))]
+    aliases = build_device_catalog(spark, write_tables(tmp_path, {DEVICES: rows}))
+    assert dict(aliases.select("description", "device").collect()) == truth
+
+
+def test_the_sample_has_one_entry_for_each_of_its_devices(spark, samples):
+    assert build_device_catalog(spark, samples["large"]).select("device").distinct().count() == 480
+
+
 def test_catalog_without_devices(spark, empty_dir):
     assert build_device_catalog(spark, empty_dir).isEmpty()
