@@ -22,8 +22,8 @@ ACTIVE_MONTHS = 3
 DECAY = 0.85
 # Forecasts are also made as they would have been this many months earlier, to learn their errors.
 REHEARSALS = (3, 6, 9, 12)
-LEAST_REHEARSED_MONTHS = 30
-LARGEST_FACTOR = 3.0
+# A factor learned from this many rehearsed months is trusted halfway, and one from many more almost fully.
+HALF_TRUST_MONTHS = 10
 
 _SITUATION = ["cover", "worked_last_month"]
 
@@ -69,9 +69,11 @@ def _outlooks(history: DataFrame, forms: DataFrame, cutoff: date) -> DataFrame:
 def _best_factors(rehearsed: DataFrame) -> DataFrame:
     """Per situation, the factor on the level with the least absolute error: the weighted median ratio.
 
-    Ratios are counted in steps of a hundredth up to a limit, so each window holds a few hundred rows.
+    It is drawn towards 1 the fewer months it rests on. Ratios are counted in logarithmic steps, so however large they
+    are, a window holds some thousands of rows at most.
     """
-    ratio = F.round(F.least(or_zero("hours") / F.col("level"), F.lit(LARGEST_FACTOR)), 2)
+    ratio = F.expm1(F.rint(F.log1p(or_zero("hours") / F.col("level")) * 200) / 200)
+    trust = F.max("months") / (F.max("months") + HALF_TRUST_MONTHS)
     situation = Window.partitionBy(*_SITUATION)
     return (
         rehearsed.where(F.col("level") > 0)
@@ -79,9 +81,9 @@ def _best_factors(rehearsed: DataFrame) -> DataFrame:
         .agg(F.sum("level").alias("weight"), F.count("*").alias("months"))
         .withColumn("share", F.sum("weight").over(situation.orderBy("ratio")) / F.sum("weight").over(situation))
         .withColumn("months", F.sum("months").over(situation))
-        .where((F.col("share") >= 0.5) & (F.col("months") >= LEAST_REHEARSED_MONTHS))
+        .where(F.col("share") >= 0.5)
         .groupBy(*_SITUATION)
-        .agg(F.min("ratio").alias("factor"))
+        .agg((1 + trust * (F.min("ratio") - 1)).alias("factor"))
     )
 
 

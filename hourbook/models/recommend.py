@@ -1,5 +1,6 @@
 """Recommending testers who have not yet worked for an account."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from hourbook.operators.ordering import top_ranked, with_rank
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import read_table
 
-VOTING_PASSES = 3
+logger = logging.getLogger(__name__)
 
 
 def _vote(worked: DataFrame, pools: DataFrame, voters: str, choosers: str) -> DataFrame:
@@ -24,14 +25,19 @@ def _vote(worked: DataFrame, pools: DataFrame, voters: str, choosers: str) -> Da
     return votes.groupBy(choosers).agg(F.max_by("pool", F.struct("count", "pool")).alias("pool"))
 
 
-def find_pools(worked: DataFrame) -> DataFrame:
+def find_pools(worked: DataFrame, max_passes: int = 20) -> DataFrame:
     """The `pool` of testers that each account draws on, by label propagation between accounts and testers.
 
-    A pool is named after a tester, at first each account's busiest.
+    A pool is named after a tester, at first each account's busiest. Votes are taken until no account changes its pool.
     """
     pools = worked.groupBy("account_id").agg(F.max_by("user_id", F.struct("tasks", "user_id")).alias("pool"))
-    for _ in range(VOTING_PASSES):
-        pools = _vote(worked, _vote(worked, pools, "account_id", "user_id"), "user_id", "account_id")
+    for _ in range(max_passes):
+        earlier = pools
+        pools = materialise(_vote(worked, _vote(worked, earlier, "account_id", "user_id"), "user_id", "account_id"))
+        if pools.subtract(earlier).isEmpty():
+            break
+    else:
+        logger.warning("Accounts were still changing pools after %d passes.", max_passes)
     return pools
 
 

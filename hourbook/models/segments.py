@@ -1,5 +1,7 @@
 """Segments of accounts that buy the same kinds of work."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from hourbook.sources.tables import Sources
 # K-means can settle on a poor answer, so it starts once from each of these seeds and the tightest fit stands.
 SEEDS = (1, 2, 3)
 
+logger = logging.getLogger(__name__)
+
 
 def work_mixes(sources: Sources) -> DataFrame:
     """Per account, its `mix`: the share of its hours that falls on each order type."""
@@ -27,14 +31,16 @@ def work_mixes(sources: Sources) -> DataFrame:
     return tasks.groupBy("account_id").agg(F.array(*shares).alias("mix"))
 
 
-def cluster_mixes(mixes: DataFrame, segments: int = 5) -> DataFrame:
+def cluster_mixes(mixes: DataFrame, segments: int = 5, max_steps: int = 300) -> DataFrame:
     """Add each account's `segment`, and that segment's `centre`, by k-means run until no centre moves."""
     points = materialise(mixes.withColumn("features", array_to_vector("mix")))
     if points.isEmpty():
         return points.select("account_id", "mix", F.lit(0).alias("segment"), F.col("mix").alias("centre"))
     # The default solver fails if there are fewer different mixes than segments.
-    k_means = KMeans(k=segments, maxIter=300, tol=1e-6, solver="row", predictionCol="segment")
+    k_means = KMeans(k=segments, maxIter=max_steps, tol=1e-6, solver="row", predictionCol="segment")
     best = min((k_means.setSeed(seed).fit(points) for seed in SEEDS), key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        logger.warning("The segments were still moving after %d steps.", max_steps)
     centres = F.lit([centre.tolist() for centre in best.clusterCenters()])
     return best.transform(points).select("account_id", "mix", "segment", centres[F.col("segment")].alias("centre"))
 
