@@ -1,6 +1,6 @@
 """Fetched spreadsheet responses: files with one JSON document on each line, holding a tab's ragged rows.
 
-A tab too long for one response is fetched in ranges, and each document then says its `first_row`.
+A document for a range that does not start in the cell A1 says its `first_row` and `first_col`, counted from 1.
 """
 
 import logging
@@ -17,7 +17,7 @@ from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.warehouse import Warehouse
 
-RESPONSE_SCHEMA = "workbook_id bigint, tab string, first_row int, values array<array<string>>"
+RESPONSE_SCHEMA = "workbook_id bigint, tab string, first_row int, first_col int, values array<array<string>>"
 
 # Seconds to wait before the second and the third attempt at a read.
 RETRY_WAITS = (1, 2)
@@ -29,11 +29,12 @@ def read_response_cells(spark: SparkSession, responses_dir: str) -> DataFrame:
     """One row per non-empty cell of the responses, placed from 1. A malformed document fails the read."""
     return (
         spark.read.json(responses_dir, schema=RESPONSE_SCHEMA, mode="FAILFAST")
-        .select("workbook_id", "tab", "first_row", F.posexplode("values").alias("row_offset", "row"))
+        .select("workbook_id", "tab", "first_row", "first_col", F.posexplode("values").alias("row_offset", "row"))
         .withColumn("row_no", F.coalesce("first_row", F.lit(1)) + F.col("row_offset"))
-        .select("workbook_id", "tab", "row_no", F.posexplode("row").alias("col_offset", "value"))
+        .select("workbook_id", "tab", "row_no", "first_col", F.posexplode("row").alias("col_offset", "value"))
         .where(F.col("value") != "")
-        .select("workbook_id", "tab", "row_no", (F.col("col_offset") + 1).alias("col_no"), "value")
+        .withColumn("col_no", F.coalesce("first_col", F.lit(1)) + F.col("col_offset"))
+        .select("workbook_id", "tab", "row_no", "col_no", "value")
     )
 
 
