@@ -15,6 +15,7 @@ from hourbook.session import build_session
 _READERS = {
     str: {"type": str},
     str | None: {"type": str},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},

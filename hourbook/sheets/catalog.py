@@ -1,6 +1,7 @@
 """The catalog tables that hold sheet data, so that SQL users see them and over-long text is refused."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,8 @@ from hourbook.sheets.layout import TABS, Tab
 from hourbook.sources.tables import read_table
 from hourbook.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def _quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -54,9 +57,11 @@ class SheetTables:
             sql(f"CREATE TABLE IF NOT EXISTS {self.name(tab)} ({columns}) USING parquet {location}")
 
     def roll_back(self) -> None:
-        """Drop the tables, if there are any. The catalog leaves the files of an adopted folder in place."""
+        """Drop the tables, if there are any. The files of a folder that was adopted, or is not in the catalog, stay."""
         for tab in reversed(self.tabs):
             self.warehouse.spark.sql(f"DROP TABLE IF EXISTS {self.name(tab)}")
+            if self.warehouse.exists(tab.table):
+                logger.warning("The files of %s remain, and its rows come back if it is created again.", tab.table)
 
     def refresh(self) -> None:
         """Tell the catalog that the loader has written new files."""
@@ -113,9 +118,10 @@ def roll_back_sheet_tables(spark: SparkSession, warehouse_dir: str, database: st
     """Undo `create_sheet_tables` by dropping both tables from the catalog.
 
     A table that the catalog does not know is no error. Returns, for each of the two, whether it was there to be
-    dropped.
+    dropped, and whether its `files_remain`, as they do if an earlier session without a metastore created it.
     """
     tables = SheetTables.of(Warehouse.open(spark, warehouse_dir), database)
-    found = [(tab.table, spark.catalog.tableExists(tables.name(tab))) for tab in tables.tabs]
+    known = {tab.table: spark.catalog.tableExists(tables.name(tab)) for tab in tables.tabs}
     tables.roll_back()
-    return spark.createDataFrame(found, "table_name string, dropped boolean")
+    outcomes = [(name, dropped, tables.warehouse.exists(name)) for name, dropped in known.items()]
+    return spark.createDataFrame(outcomes, "table_name string, dropped boolean, files_remain boolean")

@@ -1,22 +1,15 @@
 """Finding each tab's header, naming its columns, and deciding whether the tab can be loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.text import column_name_for, is_filled
 from hourbook.jobs import job
-from hourbook.sheets.layout import (
-    HEADER_COLUMNS,
-    HEADER_ROWS,
-    ROW_KEYS,
-    TAB_KEYS,
-    TABS,
-    Tab,
-    declared_names,
-    first_header,
-)
+from hourbook.sheets.layout import ROW_KEYS, TAB_KEYS, TABS, Tab, declared_names
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import read_table
 
@@ -27,9 +20,14 @@ REPEATED_NAME = "repeated_name"
 MISSING_COLUMN = "missing_column"
 
 
+def _in_any(tabs: Sequence[Tab], condition: Callable[[Tab], Column]) -> Column:
+    """True for a cell of one of `tabs` that meets that tab's condition. In this form it reaches the Parquet reader."""
+    return reduce(or_, ((F.col("tab") == tab.name) & condition(tab) for tab in tabs))
+
+
 def reachable_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     """The cells of the wanted tabs in the columns that a header can reach."""
-    return cells.where(F.col("tab").isin([tab.name for tab in tabs]) & F.col("col_no").between(1, HEADER_COLUMNS))
+    return cells.where(_in_any(tabs, lambda tab: F.col("col_no").between(1, tab.header_columns)))
 
 
 def filled_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
@@ -39,14 +37,14 @@ def filled_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
 
 def searched_cells(cells: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     """The cells among which a header is looked for."""
-    return reachable_cells(cells, tabs).where(F.col("row_no").between(1, HEADER_ROWS))
+    return reachable_cells(cells, tabs).where(_in_any(tabs, lambda tab: F.col("row_no").between(1, tab.header_rows)))
 
 
 def read_headers(cells: DataFrame, starts: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """Read each tab's header from its `row_no` and `start_col` in `starts`, rightwards up to the first blank.
 
     Returns where it lies, its `headers` as typed, and their `column_names`. However large a tab is, only the
-    26 cells or fewer of that one row are gathered.
+    cells of that one row are gathered.
     """
     rightwards = F.sort_array(F.collect_list(F.when(is_filled(F.col("value")), F.struct("col_no", "value"))))
     unbroken = F.filter(rightwards, lambda cell, index: cell["col_no"] == F.col("start_col") + index)
@@ -65,8 +63,7 @@ def find_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """The header of each tab that has one, starting at the first cell that equals the tab's first header text."""
     starts = (
         searched_cells(cells, tabs)
-        # The first test is implied by the second, but is simple enough to reach the Parquet reader.
-        .where(F.col("value").isin([tab.first_header for tab in tabs]) & (F.col("value") == first_header(tabs)))
+        .where(_in_any(tabs, lambda tab: F.col("value") == tab.first_header))
         .groupBy(*TAB_KEYS)
         .agg(F.min(F.struct("row_no", F.col("col_no").alias("start_col"))).alias("first"))
         .select(*TAB_KEYS, "first.*")

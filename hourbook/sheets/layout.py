@@ -1,7 +1,8 @@
 """Which tabs are loaded, and into which tables."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,11 +10,8 @@ from pyspark.sql.types import StructType
 
 from hourbook.sources import schemas
 
-# A header is looked for in the cells A1 to Z100. The records below it may run to any row.
-HEADER_ROWS = 100
-HEADER_COLUMNS = 26
-
 DEFAULT_TEXT_LIMIT = 100
+_LAST_PLACE = 2**31 - 1
 
 TAB_KEYS = ["workbook_id", "tab"]
 ROW_KEYS = [*TAB_KEYS, "row_no"]
@@ -21,13 +19,23 @@ ROW_KEYS = [*TAB_KEYS, "row_no"]
 
 @dataclass(frozen=True)
 class Tab:
-    """A tab to load: its name, the text of its first header cell, and the table that it fills."""
+    """A tab to load: its name, the text of its first header cell, and the table that it fills.
+
+    Its header is looked for in the first `header_rows` rows and `header_columns` columns, by default the cells A1 to
+    Z100. The records below it may run to any row.
+    """
 
     name: str
     first_header: str
     table: str
     schema: StructType
     long_texts: Mapping[str, int] = field(default_factory=dict)
+    header_rows: int = 100
+    header_columns: int = 26
+
+    def searched_whole(self) -> Self:
+        """The same tab with a header that may lie anywhere."""
+        return replace(self, header_rows=_LAST_PLACE, header_columns=_LAST_PLACE)
 
     @property
     def text_limits(self) -> dict[str, int]:

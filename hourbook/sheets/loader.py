@@ -30,6 +30,10 @@ QUARANTINE_TABLE = "{}_rejected_rows"
 REJECTED_CELLS_TABLE = "sheet_rejected_cells"
 
 
+class RefusedTabs(ValueError):
+    """A strict load met tabs that cannot be loaded."""
+
+
 @dataclass(frozen=True)
 class Load:
     """The stored results of a load: the records by table name, the quarantine, and one log row per tab.
@@ -83,6 +87,13 @@ def _log(outcomes: DataFrame, rows: DataFrame, tabs: Sequence[Tab]) -> DataFrame
     )
 
 
+def _require_all_loaded(outcomes: DataFrame) -> None:
+    refused = outcomes.where(~F.col("status").isin(LOADED, SKIPPED)).select(*TAB_KEYS, "status")
+    if first := refused.orderBy(TAB_KEYS).take(5):
+        examples = "; ".join(f"{tab} of workbook {workbook_id}: {status}" for workbook_id, tab, status in first)
+        raise RefusedTabs(f"{refused.count()} tabs were refused, so nothing was loaded. {examples}")
+
+
 def accepted_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
     """The headers that fit their tables, each judged on its own."""
     return materialise(find_headers(cells, tabs)).where(header_status(tabs) == LOADED)
@@ -99,11 +110,17 @@ def load_tabs(
     tabs: Sequence[Tab] = TABS,
     prefix: str = ALL_TABS_PREFIX,
     headers: DataFrame | None = None,
+    strict: bool = False,
 ) -> Load:
-    """Load `tabs`, in that order, from every workbook. `headers` replaces those that `find_headers` gives."""
+    """Load `tabs`, in that order, from every workbook. `headers` replaces those that `find_headers` gives.
+
+    With `strict`, a refused tab raises `RefusedTabs` before any table is replaced.
+    """
     if headers is None:
         headers = find_headers(cells, tabs)
     outcomes = materialise(_with_status(with_absent_tabs(headers, cells, tabs), tabs))
+    if strict:
+        _require_all_loaded(outcomes)
     rows = materialise(_sheet_rows(cells, outcomes.where(F.col("status") == LOADED), tabs))
     return Load(
         tables={tab.table: warehouse.save(tab.table, _sound_records(rows, tab)) for tab in tabs},
@@ -112,44 +129,55 @@ def load_tabs(
     )
 
 
-def _load_one_tab(spark: SparkSession, data_dir: str, warehouse_dir: str | None, tab: Tab) -> DataFrame:
-    load = load_tabs(read_table(spark, data_dir, CELLS), Warehouse.open(spark, warehouse_dir), [tab], tab.table)
-    return load.tables[tab.table]
+def _load_one_tab(spark: SparkSession, data_dir: str, warehouse_dir: str | None, tab: Tab, strict: bool) -> DataFrame:
+    cells, warehouse = read_table(spark, data_dir, CELLS), Warehouse.open(spark, warehouse_dir)
+    return load_tabs(cells, warehouse, [tab], tab.table, strict=strict).tables[tab.table]
 
 
 @job
-def load_users_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_users_sheet(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the Users tab of every workbook into the typed table `sheets_users`, replacing its content.
 
     A tab is refused if it has no header, an empty or repeated name, or lacks a declared column; the reason goes to
     `sheets_users_load_log`. A row is held back in `sheets_users_rejected_rows` if an id is not a whole number or a
     text is too long. Returns the loaded rows with the workbook and row that each came from.
+    With `strict`, a refused tab fails the job and leaves the table as it was.
     """
-    return _load_one_tab(spark, data_dir, warehouse_dir, USERS_TAB)
+    return _load_one_tab(spark, data_dir, warehouse_dir, USERS_TAB, strict)
 
 
 @job
-def load_order_forms_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_order_forms_sheet(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the Order Form tab of every workbook into the typed table `sheets_order_forms`, replacing its content.
 
     Dates must be real days written yyyy-MM-dd. Amounts must be plain numbers, and are rounded to two places.
     Refused tabs are named in `sheets_order_forms_load_log`, and rows with a bad cell are held back in
     `sheets_order_forms_rejected_rows`. Returns the loaded rows with the workbook and row that each came from.
+    With `strict`, a refused tab fails the job and leaves the table as it was.
     """
-    return _load_one_tab(spark, data_dir, warehouse_dir, ORDER_FORM_TAB)
+    return _load_one_tab(spark, data_dir, warehouse_dir, ORDER_FORM_TAB, strict)
 
 
 @job
 def load_workbooks(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tabs: Sequence[Tab] = TABS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    tabs: Sequence[Tab] = TABS,
+    strict: bool = False,
 ) -> DataFrame:
     """Load all configured tabs of every workbook into their tables, and return the load log.
 
     A workbook's tabs are taken in order, and after one is refused the rest are 'skipped'. Other workbooks go on.
     The log has a row per workbook and tab with its status and its numbers of loaded and rejected rows. It is stored
-    as `sheet_load_log`, and the rows that were held back as `sheet_rejected_rows`.
+    as `sheet_load_log`, and the rows that were held back as `sheet_rejected_rows`. With `strict`, a refused tab fails
+    the job and leaves all tables as they were.
     """
-    return load_tabs(read_table(spark, data_dir, CELLS), Warehouse.open(spark, warehouse_dir), tabs).log
+    return load_tabs(read_table(spark, data_dir, CELLS), Warehouse.open(spark, warehouse_dir), tabs, strict=strict).log
 
 
 @job

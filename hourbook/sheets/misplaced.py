@@ -9,7 +9,7 @@ from hourbook.functions.text import column_name_for
 from hourbook.jobs import job
 from hourbook.operators.ordering import top_ranked
 from hourbook.sheets.headers import LOADED, find_headers, header_status
-from hourbook.sheets.layout import HEADER_COLUMNS, HEADER_ROWS, TAB_KEYS, TABS, Tab, declared_names, first_header
+from hourbook.sheets.layout import TAB_KEYS, TABS, Tab, declared_names, first_header, per_tab
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import read_table
 
@@ -43,8 +43,8 @@ def explain_missed_headers(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> Data
     """The refused tabs that do have a header, with where it lies and the first `cause` of the loader missing it."""
     cause = (
         F.when(F.col("found_tab") != F.col("tab"), "tab_misnamed")
-        .when(F.col("row_no") > HEADER_ROWS, "too_far_down")
-        .when(F.col("last_col") > HEADER_COLUMNS, "too_far_right")
+        .when(F.col("row_no") > per_tab(tabs, lambda tab: F.lit(tab.header_rows)), "too_far_down")
+        .when(F.col("last_col") > per_tab(tabs, lambda tab: F.lit(tab.header_columns)), "too_far_right")
         .when(F.col("header_row").isNull(), "first_header_respelt")
         .when(F.col("header_row") != F.col("row_no"), "other_row_taken")
         .when(F.col("first_col") < F.col("start_col"), "columns_before_first_header")

@@ -20,7 +20,7 @@ from hourbook.sheets.headers import (
     searched_cells,
 )
 from hourbook.sheets.layout import ROW_KEYS, TAB_KEYS, TABS, Tab, declared_names, first_header
-from hourbook.sheets.loader import load_tabs
+from hourbook.sheets.loader import accepted_headers, load_tabs
 from hourbook.sheets.misplaced import recognise_headers
 from hourbook.sheets.records import body_cells
 from hourbook.sources.schemas import CELLS
@@ -36,6 +36,8 @@ RECOGNISED_SHARE = 0.25
 LEAST_SCORE = 0.5
 TRUSTED_SCORE = 0.6
 
+WHOLE_TABS = tuple(tab.searched_whole() for tab in TABS)
+
 _COLUMN_KEYS = [*TAB_KEYS, "col_no"]
 
 
@@ -58,14 +60,16 @@ def _missed_headers(cells: DataFrame, found: DataFrame, tabs: Sequence[Tab]) ->
 
 
 def headers_to_repair(cells: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
-    """The headers that the loader finds, and those that it misses because their first cell was renamed.
+    """The headers that the loader accepts, and for the other tabs the header that a search of the whole tab finds.
 
-    That first cell is given no column name, so it has to be matched like any other renamed header.
+    If that one's first cell was renamed, it is given no column name and has to be matched like any other.
     """
+    accepted, tabs = accepted_headers(cells, tabs), [tab.searched_whole() for tab in tabs]
+    cells = look_up(cells, accepted.select(TAB_KEYS), TAB_KEYS, "left_anti")
     found = materialise(find_headers(cells, tabs))
     without_first = F.transform("column_names", lambda name, index: F.when(index > 0, name))
     missed = _missed_headers(cells, found, tabs).withColumn("column_names", without_first)
-    return found.unionByName(materialise(missed))
+    return accepted.unionByName(found).unionByName(materialise(missed))
 
 
 def _wording_score(found: Column, declared: Column) -> Column:
@@ -76,6 +80,16 @@ def _wording_score(found: Column, declared: Column) -> Column:
     return F.greatest(by_letters, by_words)
 
 
+def _names_another_type(found: Column, declared: Column) -> Column:
+    """True if both names say which order type they are for, and differ in that.
+
+    Such names are one letter apart and head the same kind of values, but one type's prices are not another's.
+    """
+    mark = F.lit("(?<=type_?)(?:[0-9]+|[a-z](?![a-z]))|(?<![0-9])[0-9](?![0-9])|(?<![a-z])x(?![a-z])")
+    marks = [F.regexp_extract_all(name, mark, 0) for name in (found, declared)]
+    return (F.size(marks[1]) > 0) & (F.size(F.array_except(*marks)) > 0)
+
+
 def _traits(value: Column) -> Column:
     """Three ever closer looks at a text: its kinds of characters, its shape, and its words and magnitudes.
 
@@ -168,13 +182,14 @@ def _assign(scored: DataFrame) -> DataFrame:
     )
 
 
-def suggest_columns(cells: DataFrame, headers: DataFrame, tabs: Sequence[Tab] = TABS) -> DataFrame:
+def suggest_columns(cells: DataFrame, headers: DataFrame, tabs: Sequence[Tab] = WHOLE_TABS) -> DataFrame:
     """For tabs that lack declared columns, the header cell that most likely holds each, with a `score`.
 
     Wording and values count equally; a column without values is judged by its wording alone. A column that
-    was deleted rather than renamed gets no suggestion.
+    was deleted rather than renamed gets no suggestion, and no header is matched to another order type's column.
     """
-    pairings = materialise(_pairings(headers, tabs))
+    misleading = _names_another_type(F.col("found_name"), F.col("suggested_column"))
+    pairings = materialise(_pairings(headers, tabs).where(~misleading))
     by_values = _value_scores(body_cells(cells, headers, tabs), pairings, tabs)
     wording, values = F.col("wording_score"), F.col("value_score")
     score = (wording + F.coalesce(values, wording)) / 2 * (1 - F.col("seen_together"))
@@ -212,7 +227,8 @@ def match_renamed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per header cell with a suggestion. `wording_score` compares its text with the column's name, `value_score`
     its cells with those that other workbooks have in that column, and `score` combines the two. `suggested_header` is
-    the text to type into the cell, and `tab_would_load` says whether the tab loads once all its cells are corrected.
+    the text to type into the cell, and `tab_would_load` says whether the header fits once all its cells are corrected.
+    Headers are looked for in the whole tab.
     """
     cells = read_table(spark, data_dir, CELLS)
     headers = headers_to_repair(cells)
@@ -232,11 +248,11 @@ def load_repaired_workbooks(
 ) -> DataFrame:
     """Load the workbooks as `load_workbooks` does, but with confidently matched headers renamed first.
 
-    Tabs that were refused only for a renamed or misspelt header then load without waiting for their owners. The
-    renames that were applied are stored as `sheet_renames`. Returns the load log.
+    Tabs that were refused only for a header that is renamed, misspelt or far from the corner then load without waiting
+    for their owners. The renames that were applied are stored as `sheet_renames`. Returns the load log.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
     cells = read_table(spark, data_dir, CELLS)
     headers = headers_to_repair(cells)
     applied = warehouse.save(RENAMES_TABLE, suggest_columns(cells, headers).where(F.col("score") >= least_score))
-    return load_tabs(cells, warehouse, headers=rename_columns(headers, applied)).log
+    return load_tabs(cells, warehouse, WHOLE_TABS, headers=rename_columns(headers, applied)).log

@@ -2,7 +2,9 @@
 
 from datetime import date
 
+from hourbook.sheets.layout import ORDER_FORM_TAB
 from hourbook.sources import schemas
+from tests.support import grid
 
 
 def months_of_2024(*months: int) -> str:
@@ -42,6 +44,13 @@ def form(account_id: int, months: str | None, usage: str, type_x: tuple = (), ty
     }
 
 
+def order_form_cells(workbook_id: int, forms: list[dict], **headers: str) -> list:
+    """An Order Form tab that holds some forms. `headers` gives other header texts for some columns."""
+    names, headers = ORDER_FORM_TAB.schema.names, {"account_id": ORDER_FORM_TAB.first_header} | headers
+    rows = [[None if each.get(name) is None else str(each[name]) for name in names] for each in forms]
+    return grid(workbook_id, ORDER_FORM_TAB.name, [[headers.get(name, name) for name in names], *rows])
+
+
 # Day 45292 is 1 January 2024, 45323 is 1 February and 45352 is 1 March.
 EXAMPLE = {
     schemas.ACCOUNTS: [(1078,), (2000,)],
