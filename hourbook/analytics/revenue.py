@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import MONTHLY
+from hourbook.billing.orders import MAX_MONTHS, MONTHLY, with_order_month
 from hourbook.billing.report import (
     earning_rows,
     included_hours,
     monthly_earnings,
-    monthly_report,
-    ordered_and_delivered,
     overage_hours,
+    reconcile,
+    report_on,
     row_revenue,
 )
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, main_teams
-from hourbook.billing.work import monthly_work
+from hourbook.billing.work import monthly_hours
 from hourbook.functions.amounts import HOURS_TOTAL, REVENUE, sum_hours, sum_revenue
 from hourbook.functions.dates import months_from
 from hourbook.jobs import job
@@ -113,11 +113,13 @@ def explain_unbilled(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def restate(old_forms: DataFrame, new_forms: DataFrame, delivered: DataFrame) -> DataFrame:
+def restate(
+    old_forms: DataFrame, new_forms: DataFrame, delivered: DataFrame, max_months: int = MAX_MONTHS
+) -> DataFrame:
     """The account months whose revenue differs when the same work is billed by other order forms."""
     delivered = materialise(delivered)
-    old = earning_rows(old_forms, delivered).select("account_id", "month", row_revenue().alias("old"))
-    new = earning_rows(new_forms, delivered).select("account_id", "month", row_revenue().alias("new"))
+    old = earning_rows(old_forms, delivered, max_months).select("account_id", "month", row_revenue().alias("old"))
+    new = earning_rows(new_forms, delivered, max_months).select("account_id", "month", row_revenue().alias("new"))
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy("account_id", "month")
@@ -135,7 +137,8 @@ def revenue_rollup(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUN
     one that is really null. An account with several teams counts for the first in sort order.
     """
     sources = Sources(spark, data_dir)
-    return roll_up_revenue(monthly_report(sources, scope), sources.teams)
+    report = report_on(sources.order_forms, monthly_hours(sources, scope), scope.max_months)
+    return roll_up_revenue(report, sources.teams)
 
 
 @job
@@ -163,7 +166,9 @@ def unbilled_hours(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUN
     The work has 'no_order', or its order has 'no_rate', or it is overage on an order that is 'not_monthly' or has
     'no_fee'.
     """
-    return explain_unbilled(ordered_and_delivered(spark, data_dir, scope))
+    sources = Sources(spark, data_dir)
+    form_months = with_order_month(sources.order_forms, scope.max_months)
+    return explain_unbilled(reconcile(form_months, monthly_hours(sources, scope)))
 
 
 @job
@@ -175,4 +180,4 @@ def billing_restatement(spark: SparkSession, data_dir: str, scope: Scope = ALL_A
     """
     sources = Sources(spark, data_dir)
     edited_forms = typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB)
-    return restate(sources.order_forms, edited_forms, monthly_work(sources, scope))
+    return restate(sources.order_forms, edited_forms, monthly_hours(sources, scope), scope.max_months)

@@ -11,6 +11,7 @@ from hourbook.functions.amounts import REVENUE, at_least_zero, or_zero, sum_hour
 from hourbook.functions.dates import day_of, month_of, months_from, start_of
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up, never_broadcast
+from hourbook.operators.lineage import materialise
 from hourbook.sources.schemas import ORDER_FORMS, TASKS
 from hourbook.sources.tables import Sources, read_table
 
@@ -59,7 +60,7 @@ def price_tasks(sources: Sources) -> DataFrame:
     keys = [*_RATE_KEYS, "day"]
     approved = sources.tasks.where((F.col("is_billable") == 1) & F.col("approved_at").isNotNull())
     rows = with_category(approved, sources).withColumn("day", day_of("approved_at"))
-    in_force = _forms_in_force(sources.order_forms, rows.select(*keys).dropna().distinct())
+    in_force = _forms_in_force(sources.order_forms, materialise(rows.select(*keys).dropna().distinct()))
     return look_up(each_task_once(rows, *keys, "hours"), in_force, keys).select(
         "task_id",
         "form.order_form_id",

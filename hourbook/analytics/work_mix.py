@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourbook.billing.orders import ORDER_TYPES, order_type_of
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, each_task_once, is_response, tasks_in_scope
-from hourbook.billing.work import OTHER_ROLE, monthly_work, user_role, with_copies
+from hourbook.billing.work import OTHER_ROLE, monthly_hours, user_role, with_copies
 from hourbook.functions.amounts import HOURS_TOTAL, or_zero, sum_hours
 from hourbook.functions.dates import day_of
 from hourbook.jobs import job
@@ -148,7 +148,7 @@ def delivered_hours_wide(spark: SparkSession, data_dir: str, scope: Scope = ALL_
 
     Work in any other category goes to `other_hours`, so `total_hours` is all that was delivered.
     """
-    return widen_hours(monthly_work(Sources(spark, data_dir), scope))
+    return widen_hours(monthly_hours(Sources(spark, data_dir), scope))
 
 
 @job

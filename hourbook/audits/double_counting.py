@@ -24,7 +24,8 @@ def bridge_reported_hours(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> Data
         sum_hours(joined - sent).alias("from_repeated_lookups"),
         sum_hours(F.when(F.col("order_type").isNotNull(), joined)).alias("orderable_hours"),
     )
-    listings = with_order_month(sources.order_forms).withColumnRenamed("order_month", "month").groupBy(*keys).count()
+    form_months = with_order_month(sources.order_forms, scope.max_months)
+    listings = form_months.withColumnRenamed("order_month", "month").groupBy(*keys).count()
     parts = ["worked_hours", "from_resent_tasks", "from_repeated_lookups", "from_overlapping_orders"]
     shown_again = or_zero(F.col("count") - 1) * F.col("orderable_hours")
     return (

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.billing.orders import (
-    LONGEST_TERM_MONTHS,
+    MAX_MONTHS,
     ORDER_TYPES,
     PER_TERM,
+    billed_part,
     month_count,
     month_entries,
     month_named_by,
@@ -15,7 +16,7 @@ from hourbook.billing.orders import (
     with_order_month,
 )
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
-from hourbook.billing.work import monthly_work
+from hourbook.billing.work import monthly_hours
 from hourbook.functions.amounts import HOURS_TOTAL, or_zero, sum_hours
 from hourbook.functions.dates import month_number, month_of
 from hourbook.jobs import job
@@ -23,13 +24,13 @@ from hourbook.sources.schemas import ORDER_FORMS
 from hourbook.sources.tables import Sources, read_table
 
 
-def audit_month_lists(forms: DataFrame) -> DataFrame:
+def audit_month_lists(forms: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """Per form: how its list entries fare in billing, the months of its term they omit, and the hours lost."""
     entries, billed = F.col("entries"), F.col("billed_months")
     parsed = (
         forms.withColumn("entries", F.coalesce(month_entries(), F.array()))
         .withColumn("months", F.transform(entries, month_named_by))
-        .withColumn("billed_months", F.array_compact(F.slice("months", 1, LONGEST_TERM_MONTHS)))
+        .withColumn("billed_months", F.array_compact(billed_part(F.col("months"), max_months)))
         .withColumn("parts", month_count())
     )
     used, readable = F.size(billed), F.size(F.array_compact("months"))
@@ -53,11 +54,11 @@ def audit_month_lists(forms: DataFrame) -> DataFrame:
     )
 
 
-def find_overlaps(forms: DataFrame, delivered: DataFrame) -> DataFrame:
+def find_overlaps(forms: DataFrame, delivered: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """Account months that are listed more than once, with the delivered hours that the report shows again."""
     keys = ["account_id", "month"]
     overlaps = (
-        with_order_month(forms.where(F.col("account_id").isNotNull()))
+        with_order_month(forms.where(F.col("account_id").isNotNull()), max_months)
         .groupBy("account_id", F.col("order_month").alias("month"))
         .agg(F.count("*").alias("entries"), F.sort_array(F.collect_set("order_form_id")).alias("order_form_ids"))
         .where(F.col("entries") > 1)
@@ -72,14 +73,14 @@ def find_overlaps(forms: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 @job
-def month_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_list_audit(spark: SparkSession, data_dir: str, max_months: int = MAX_MONTHS) -> DataFrame:
     """Check each order form's month list against its dates, and measure the per-term hours that get lost.
 
     One row per form row. It counts the entries that billing uses, those past the longest term, the unreadable and
     the repeated ones, and the months of the term that no entry names. `lost_hours` is what the form orders per term
     less what its months receive; blank entries and rounding both cause it.
     """
-    return audit_month_lists(read_table(spark, data_dir, ORDER_FORMS))
+    return audit_month_lists(read_table(spark, data_dir, ORDER_FORMS), max_months)
 
 
 @job
@@ -90,4 +91,4 @@ def overlapping_order_forms(spark: SparkSession, data_dir: str, scope: Scope = A
     the first time, and `order_form_ids` names the forms to look at.
     """
     sources = Sources(spark, data_dir)
-    return find_overlaps(sources.order_forms, monthly_work(sources, scope))
+    return find_overlaps(sources.order_forms, monthly_hours(sources, scope), scope.max_months)

@@ -14,13 +14,14 @@ from hourbook.sources.tables import read_table
 from hourbook.sources.warehouse import Warehouse
 
 UNREADABLE_MONTHS_TABLE = "unreadable_months"
+CUT_MONTHS_TABLE = "cut_months"
 
 # Values of hours_usage: the hours are for each listed month, or for all of them together.
 MONTHLY = "Monthly"
 PER_TERM = "Per term"
 
-# Billing reads this many entries of a month list; `month_list_audit` counts any beyond them.
-LONGEST_TERM_MONTHS = 50
+# Billing reads this many entries of a month list unless it is given another number. 0 stands for all of them.
+MAX_MONTHS = 50
 
 
 class Measures(NamedTuple):
@@ -83,9 +84,14 @@ def monthly_share(hours: Column, parts: Column) -> Column:
     return F.round(hours / parts, 2).cast(AMOUNT)
 
 
-def with_order_month(forms: DataFrame) -> DataFrame:
-    """Repeat each form for every month that its list names, adding `order_month` and `month_count`."""
-    billed_entries = F.slice(month_entries(), 1, LONGEST_TERM_MONTHS)
+def billed_part(entries: Column, max_months: int) -> Column:
+    """The first `max_months` entries of a list, or all of them if that is 0."""
+    return F.slice(entries, 1, max_months) if max_months else entries
+
+
+def with_order_month(forms: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
+    """Repeat each form for every month in the billed part of its list, adding `order_month` and `month_count`."""
+    billed_entries = billed_part(month_entries(), max_months)
     return (
         forms.withColumn("month_count", month_count())
         .withColumn("order_month", F.explode(F.transform(billed_entries, month_named_by)))
@@ -108,9 +114,9 @@ def orders_per_type(form_months: DataFrame) -> DataFrame:
     )
 
 
-def monthly_orders(forms: DataFrame) -> DataFrame:
+def monthly_orders(forms: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """One row per form, listed month and order type, with that month's hours, rate and overage fee."""
-    return orders_per_type(with_order_month(forms))
+    return orders_per_type(with_order_month(forms, max_months))
 
 
 def orders_with_hours(orders: DataFrame) -> DataFrame:
@@ -138,13 +144,26 @@ def form_terms(forms: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def _numbered_entries(forms: DataFrame) -> DataFrame:
+    entries = forms.select("account_id", "order_form_id", F.posexplode(month_entries()).alias("index", "entry"))
+    return entries.select("account_id", "order_form_id", (F.col("index") + 1).alias("position"), "entry")
+
+
 def find_unreadable_months(forms: DataFrame) -> DataFrame:
     """The entries of month lists that are neither blank nor a day number, with their place from 1."""
-    return (
-        forms.select("account_id", "order_form_id", F.posexplode(month_entries()).alias("index", "entry"))
-        .where((F.trim("entry") != "") & month_named_by(F.col("entry")).isNull())
-        .select("account_id", "order_form_id", (F.col("index") + 1).alias("position"), "entry")
-    )
+    return _numbered_entries(forms).where((F.trim("entry") != "") & month_named_by(F.col("entry")).isNull())
+
+
+def find_cut_months(forms: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
+    """The entries that do name a `month`, but too far down their list to be billed."""
+    named = _numbered_entries(forms).withColumn("month", month_named_by(F.col("entry"))).dropna(subset="month")
+    return named.where(F.col("position") > max_months if max_months else F.lit(False))
+
+
+def store_skipped_months(forms: DataFrame, warehouse: Warehouse, max_months: int = MAX_MONTHS) -> None:
+    """Store the ordered months that will be missing from the report, as `unreadable_months` and `cut_months`."""
+    warehouse.save(UNREADABLE_MONTHS_TABLE, find_unreadable_months(forms))
+    warehouse.save(CUT_MONTHS_TABLE, find_cut_months(forms, max_months))
 
 
 @job
@@ -158,16 +177,19 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def orders_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def orders_monthly(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_months: int = MAX_MONTHS
+) -> DataFrame:
     """Expand the order forms into the hours, rate and overage fee of each month and order type.
 
     This is the ordered side of the billing report. A form's months come from its list of spreadsheet day numbers,
     not from its dates. Monthly hours apply to each month in full, per-term hours are shared out evenly, and any
     other usage gives no hours. List entries that name no month are stored as `unreadable_months`, to be repaired.
+    Only the first `max_months` entries count, or all if that is 0; the months beyond them are stored as `cut_months`.
     """
     forms = read_table(spark, data_dir, ORDER_FORMS)
-    Warehouse.open(spark, warehouse_dir).save(UNREADABLE_MONTHS_TABLE, find_unreadable_months(forms))
-    return monthly_orders(forms)
+    store_skipped_months(forms, Warehouse.open(spark, warehouse_dir), max_months)
+    return monthly_orders(forms, max_months)
 
 
 @job

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import MONTHLY, monthly_orders, order_type_of, orders_per_type, with_order_month
+from hourbook.billing.orders import (
+    MAX_MONTHS,
+    MONTHLY,
+    monthly_orders,
+    order_type_of,
+    orders_per_type,
+    with_order_month,
+)
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
-from hourbook.billing.work import monthly_work
+from hourbook.billing.work import monthly_hours, monthly_work
 from hourbook.functions.amounts import AMOUNT, HOURS_TOTAL, REVENUE, or_zero
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up, never_broadcast
@@ -41,7 +48,7 @@ def _side_by_side(pairs: DataFrame) -> DataFrame:
     """The columns of reconciled rows, with zeros for the figures of a side that is missing."""
     side = (
         F.when(F.col("order_type").isNull(), "delivered")
-        .when(F.col("tasks_delivered").isNull(), "ordered")
+        .when(F.col("task_type_category").isNull(), "ordered")
         .otherwise("both")
     )
     return pairs.select(
@@ -52,7 +59,7 @@ def _side_by_side(pairs: DataFrame) -> DataFrame:
         F.coalesce("hours_usage", F.lit("")).alias("hours_usage"),
         *(or_zero(name).cast(AMOUNT).alias(name) for name in ("hours_included_monthly", "rate", "overage_fee")),
         or_zero("hours_delivered").cast(HOURS_TOTAL).alias("hours_delivered"),
-        or_zero("tasks_delivered").alias("tasks_delivered"),
+        *([or_zero("tasks_delivered").alias("tasks_delivered")] if "tasks_delivered" in pairs.columns else []),
     )
 
 
@@ -60,7 +67,7 @@ def reconcile(form_months: DataFrame, delivered: DataFrame) -> DataFrame:
     """Pair the orders of some rows of `with_order_month` with monthly work. `side` says what met.
 
     They pair by account, month and type, ignoring case. Every order row shows all the work that it matches, so
-    overlapping forms repeat delivered hours.
+    overlapping forms repeat delivered hours. The rows count tasks only if the work does.
 
     This is a full outer join, written as a left join plus the work that is left over: Spark can neither
     broadcast a full outer join nor split it when one account holds a large share of the order forms.
@@ -97,32 +104,25 @@ def row_revenue() -> Column:
     return F.col("included_revenue") + F.col("overage_revenue")
 
 
-def report_on(forms: DataFrame, delivered: DataFrame) -> DataFrame:
+def report_on(forms: DataFrame, delivered: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """The billing report for some order forms and monthly totals of work."""
-    return price(reconcile(with_order_month(forms), delivered))
+    return price(reconcile(with_order_month(forms, max_months), delivered))
 
 
-def report_for_months(forms: DataFrame, delivered: DataFrame, account_months: DataFrame) -> DataFrame:
-    """The report rows of some pairs of `account_id` and `month`. `delivered` must hold the work of just those."""
-    wanted = account_months.withColumnRenamed("month", "order_month")
-    form_months = look_up(with_order_month(forms), wanted, wanted.columns, "left_semi", match_nulls=True)
-    return price(reconcile(form_months, delivered))
-
-
-def earning_rows(forms: DataFrame, delivered: DataFrame) -> DataFrame:
+def earning_rows(forms: DataFrame, delivered: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """The rows of `report_on` whose order has a rate or a fee. They hold all revenue, and cost less to compute."""
-    priced = monthly_orders(forms).where((F.col("rate") != 0) | (F.col("overage_fee") != 0))
+    priced = monthly_orders(forms, max_months).where((F.col("rate") != 0) | (F.col("overage_fee") != 0))
     return price(_side_by_side(_orders_with_their_work(priced, delivered)))
 
 
 def monthly_earnings(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """`earning_rows` straight from the source tables."""
-    return earning_rows(sources.order_forms, monthly_work(sources, scope))
+    return earning_rows(sources.order_forms, monthly_hours(sources, scope), scope.max_months)
 
 
 def monthly_report(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """The billing report straight from the source tables, with nothing stored on the way."""
-    return report_on(sources.order_forms, monthly_work(sources, scope))
+    return report_on(sources.order_forms, monthly_work(sources, scope), scope.max_months)
 
 
 @job
@@ -133,4 +133,4 @@ def ordered_and_delivered(spark: SparkSession, data_dir: str, scope: Scope = ALL
     without work, and 'delivered' for work without an order.
     """
     sources = Sources(spark, data_dir)
-    return reconcile(with_order_month(sources.order_forms), monthly_work(sources, scope))
+    return reconcile(with_order_month(sources.order_forms, scope.max_months), monthly_work(sources, scope))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import order_type_of
+from hourbook.billing.orders import MAX_MONTHS, order_type_of
 from hourbook.functions.dates import month_of, start_of
 from hourbook.sources.tables import Sources
 
@@ -17,11 +17,15 @@ TIME_REPORT_ORIGIN = "time_reporting"
 
 @dataclass(frozen=True)
 class Scope:
-    """Which work is reported. The excluded categories are internal, other and reimbursed work."""
+    """Which work is reported, and against how many entries of each order form's month list (0 for all).
+
+    The excluded categories are internal, other and reimbursed work.
+    """
 
     account_id: int | None = None
     since: date = date(2024, 1, 1)
     excluded_categories: tuple[int, ...] = (5, 9, 15)
+    max_months: int = MAX_MONTHS
 
     def covers_account(self) -> Column:
         """True for a task of the chosen account, or for any task if none is chosen."""
@@ -90,12 +94,14 @@ def with_service_run(tasks: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+def run_for_known_accounts(work: DataFrame, sources: Sources) -> DataFrame:
+    """The rows whose `account_id` is known and whose `project_id` is not one that the customer runs."""
+    ours = with_service_run(work, sources.projects).where("service_run")
+    return ours.join(sources.accounts.select(F.col("id").alias("account_id")), "account_id")
+
+
 def _work_for_known_accounts(tasks: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
-    return (
-        with_service_run(with_category(tasks, sources), sources.projects)
-        .where(scope.covers_category() & F.col("service_run"))
-        .join(sources.accounts.select(F.col("id").alias("account_id")), "account_id")
-    )
+    return run_for_known_accounts(with_category(tasks, sources).where(scope.covers_category()), sources)
 
 
 def task_rows_in_scope(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
@@ -110,14 +116,16 @@ def tasks_in_scope(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     bytes, would not split a join partition full of them.
     """
     rows = sources.tasks.where(scope.covers_account() & scope.covers_period())
-    # All copies agree in every column. Unlike grouping keys, aggregates that no later step needs are never read.
-    shared = [F.max(name).alias(name) for name in rows.columns if name != "id"]
-    return _work_for_known_accounts(rows.groupBy("id").agg(*shared, F.count("*").alias("times_sent")), sources, scope)
+    # All copies agree in every column. Unlike grouping keys, aggregates that no later step needs are never read,
+    # but one of a text would make Spark sort the rows.
+    keys = [name for name, data_type in rows.dtypes if name == "id" or data_type == "string"]
+    shared = [F.max(name).alias(name) for name in rows.columns if name not in keys]
+    return _work_for_known_accounts(rows.groupBy(keys).agg(*shared, F.count("*").alias("times_sent")), sources, scope)
 
 
 def billed_tasks(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
-    """The chargeable `tasks_in_scope`, with the `month` in which they are billed."""
-    chargeable = sources.using(tasks=sources.tasks.where(is_chargeable()))
+    """The chargeable `tasks_in_scope`, without their origin and with the `month` in which they are billed."""
+    chargeable = sources.using(tasks=sources.tasks.where(is_chargeable()).drop("foreign_key_type"))
     return tasks_in_scope(chargeable, scope).withColumn("month", month_of("approved_at"))
 
 

@@ -6,7 +6,7 @@ this rule; `double_counted_hours` measures the effect and `pooled_billing_report
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,16 @@ from hourbook.billing.tasks import (
     finished_at,
     is_chargeable,
     is_response,
+    run_for_known_accounts,
     task_rows_in_scope,
+    with_category,
 )
 from hourbook.devices.lists import list_devices
 from hourbook.functions.amounts import HOURS_TOTAL
 from hourbook.functions.dates import midnight_of, month_of
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
+from hourbook.operators.lineage import materialise
 from hourbook.sources.tables import Sources
 from hourbook.sources.warehouse import Warehouse
 
@@ -60,6 +63,11 @@ def _repeated_keys(table: DataFrame, key: str) -> DataFrame:
     return table.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
 
 
+def repeated_rows(table: DataFrame, key: str) -> DataFrame:
+    """The `key` of every row that shares it with another."""
+    return look_up(table.select(key), _repeated_keys(table, key), key, "left_semi")
+
+
 def devices_by_response(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """`devices` for each `response_id` that still exists. For one account, only its own are listed."""
     devices = sources.devices
@@ -78,16 +86,21 @@ def granular_work(sources: Sources, scope: Scope = ALL_ACCOUNTS, device_lists: D
     """
     if device_lists is None:
         device_lists = devices_by_response(sources, scope)
-    creators = sources.users.select(F.col("id").alias("created_by"), user_role().alias("role"))
+    # A creator who is listed once and has no special role gives the same row as an unknown one.
+    creators = (
+        look_up(sources.users.select("id", user_role().alias("role")), _repeated_keys(sources.users, "id"), "id")
+        .where((F.col("role") != OTHER_ROLE) | F.col("count").isNotNull())
+        .select(F.col("id").alias("created_by"), "role")
+    )
     assignees = sources.users.select(F.col("id").alias("assigned_to_user_id"), "user_country", "user_type")
     # The approver adds no column, only repeats, so the users who are listed once can stay out of that join.
-    approvers = look_up(sources.users.select("id"), _repeated_keys(sources.users, "id"), "id", "left_semi")
+    approvers = repeated_rows(sources.users, "id")
     # Teams share the accounts' shuffle. Joins that add rows or long texts come late, so earlier shuffles move less.
     tasks = (
         task_rows_in_scope(sources, scope)
         .join(sources.teams, "account_id", "left")
         .join(sources.runs.withColumnRenamed("id", "test_cycle_id"), "test_cycle_id", "left")
-        .join(creators, "created_by", "left")
+        .transform(look_up, creators, "created_by")
         .transform(look_up, approvers.toDF("approved_by"), "approved_by")
         .join(assignees, "assigned_to_user_id", "left")
         .withColumn("response_id", F.when(is_response(), F.col("foreign_key")))
@@ -138,15 +151,19 @@ def total_granular_work(work: DataFrame) -> DataFrame:
     return total_by_month(work.where(is_chargeable()).withColumn("month", month_of("approved_at")), tasks_repeat=True)
 
 
+def _multiplied(rows: DataFrame, name: str, repeated: Mapping[str, DataFrame]) -> DataFrame:
+    """Multiply the column `name` by the count of each row's key in each of the `_repeated_keys`, given by column."""
+    for column, keys in repeated.items():
+        rows = look_up(rows, keys.toDF(column, f"{column}_matches"), column)
+    matches = [f"{column}_matches" for column in repeated]
+    return rows.withColumn(name, F.col(name) * math.prod(F.coalesce(each, F.lit(1)) for each in matches)).drop(*matches)
+
+
 def with_copies(tasks: DataFrame, sources: Sources, user_columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
     """Add `copies` to `tasks_in_scope`: the rows that joining the team and the users in `user_columns` would give."""
     repeated = {"account_id": _repeated_keys(sources.teams, "account_id")}
     repeated |= dict.fromkeys(user_columns, _repeated_keys(sources.users, "id"))
-    for column, keys in repeated.items():
-        tasks = look_up(tasks, keys.toDF(column, f"{column}_matches"), column)
-    matches = [f"{column}_matches" for column in repeated]
-    copies = math.prod((F.coalesce(name, F.lit(1)) for name in matches), start=F.col("times_sent"))
-    return tasks.withColumn("copies", copies).drop(*matches)
+    return _multiplied(tasks.withColumn("copies", F.col("times_sent")), "copies", repeated)
 
 
 def weighted_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
@@ -162,6 +179,25 @@ def monthly_work(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     return total_by_month(weighted_work(sources, scope), tasks_repeat=False)
 
 
+def monthly_hours(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
+    """`monthly_work` without its count of tasks, and so without a shuffle by task.
+
+    Hours are summed as soon as the small lookups are applied, and only those sums meet the projects and accounts.
+    """
+    keys = ["account_id", "delivered_month", "task_type_category"]
+    chargeable = sources.tasks.where(is_chargeable() & scope.covers_account() & scope.covers_period())
+    repeated_users = dict.fromkeys(USER_COLUMNS, materialise(_repeated_keys(sources.users, "id")))
+    per_project = (
+        _multiplied(with_category(chargeable, sources).where(scope.covers_category()), "hours", repeated_users)
+        .withColumn("delivered_month", month_of("approved_at"))
+        .groupBy(*keys, "project_id")
+        .agg(F.sum(F.col("hours").cast(HOURS_TOTAL)).cast(HOURS_TOTAL).alias("hours"))
+    )
+    repeated_teams = {"account_id": _repeated_keys(sources.teams, "account_id")}
+    weighted = _multiplied(run_for_known_accounts(per_project, sources), "hours", repeated_teams)
+    return weighted.groupBy(keys).agg(F.sum("hours").cast(HOURS_TOTAL).alias("hours_delivered"))
+
+
 def orderable_tasks(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """Each billed task whose category is an `order_type`, once and with its own hours."""
     orderable = billed_tasks(sources, scope).where(F.col("order_type").isNotNull())

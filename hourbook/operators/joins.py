@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MORE_PARTITIONS_THAN_ANY_TABLE = 2**24
-_SALTS = 64
 
 
 def look_up(
@@ -28,24 +27,9 @@ def look_up(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def look_up_in_stream(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, most_broadcast_rows: int = 500_000
-) -> DataFrame:
-    """Left join to a stored, narrow `table` in a stateful stream, which Spark runs without adaptive execution.
-
-    The table is broadcast if it is small. If not, each key's rows are dealt over several tasks by the hash of
-    `spread_by`, and each of those tasks gets a copy of the key's row of the table.
-    """
-    if table.count() <= most_broadcast_rows:
-        return rows.join(F.broadcast(table), key, "left")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    return salted.join(never_broadcast(copies), [key, "_salt"], "left").drop("_salt")
-
-
 def never_broadcast(table: DataFrame) -> DataFrame:
-    """Have the next join shuffle a table that was exploded from a much smaller one.
+    """Have the next join shuffle a table that can be far larger than Spark thinks.
 
-    Spark judges a table by the size of its files and does not count exploded rows, so it would take this one for small.
+    Spark judges a table by the size of its compressed files, and does not count exploded rows.
     """
     return table.hint("merge")

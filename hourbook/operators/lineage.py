@@ -28,18 +28,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now, and continue from a new Parquet table in the cluster's shared folder.
 
     This cuts the lineage, lets several steps share the result, and tells Spark its true size, by which Spark
     decides whether to broadcast it. The table is removed when the application ends, or with `short_lived_tables`.
+    The result belongs to the session `read_in`, if one is given.
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark)
     # The write fails if the folder exists, so what is removed later can only be what was written here.
     rows.write.parquet(folder, mode="errorifexists")
     _remove_later(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (read_in or spark).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.billing.orders import UNREADABLE_MONTHS_TABLE, find_unreadable_months
+from hourbook.billing.orders import store_skipped_months
 from hourbook.billing.report import REPORT_TABLE, report_on
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import store_work, total_granular_work
@@ -25,7 +25,7 @@ DEFAULT_ACCOUNT = 1078
 
 def run_billing(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> DataFrame:
     """Store the granular work for analysis, and return the report on that same snapshot."""
-    return report_on(sources.order_forms, total_granular_work(store_work(sources, warehouse, scope)))
+    return report_on(sources.order_forms, total_granular_work(store_work(sources, warehouse, scope)), scope.max_months)
 
 
 @job
@@ -65,18 +65,20 @@ def sheets_to_billing_report(
     warehouse_dir: str | None = None,
     database: str | None = None,
     scope: Scope = ALL_ACCOUNTS,
+    strict: bool = False,
 ) -> DataFrame:
     """Do everything in one run: create the tables, load the sheets, store the work and publish the report.
 
     Users and order forms come from the spreadsheet cells, not from the tables of an earlier load, so work whose
     order form did not load shows as not ordered. The warehouse ends up with both sheet tables, the load log, the
-    rejected cells, the unreadable months, `delivered_work` and `billing_report`. After a failure, run it again.
+    rejected cells, the skipped months, `delivered_work` and `billing_report`. After a failure, run it again.
+    With `strict`, a refused tab fails the run before any table is replaced.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
     tables = SheetTables.of(warehouse, database)
     tables.create()
-    load_tabs(read_table(spark, data_dir, CELLS), warehouse)
+    load_tabs(read_table(spark, data_dir, CELLS), warehouse, strict=strict)
     tables.refresh()
     sources = Sources(spark, data_dir).using(users=tables.read(USERS_TAB), order_forms=tables.read(ORDER_FORM_TAB))
-    warehouse.save(UNREADABLE_MONTHS_TABLE, find_unreadable_months(sources.order_forms))
+    store_skipped_months(sources.order_forms, warehouse, scope.max_months)
     return warehouse.save(REPORT_TABLE, run_billing(sources, warehouse, scope))

@@ -1,2 +1,2 @@
--- uses: sheets_order_forms=load_order_forms_sheet billing_report
+-- uses: sheets_order_forms=order_forms_after_edits billing_report
 SELECT * FROM billing_report

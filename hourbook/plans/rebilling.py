@@ -1,28 +1,39 @@
 """Carrying edits of the order forms into the stored billing report, without billing everything again."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import with_order_month
-from hourbook.billing.report import report_for_months
+from hourbook.billing.orders import MAX_MONTHS, with_order_month
+from hourbook.billing.report import price, reconcile
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import monthly_work
 from hourbook.functions.dates import month_of
+from hourbook.functions.text import is_integer
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import materialise
-from hourbook.plans.refresh import report_by_month
-from hourbook.sheets.layout import ORDER_FORM_TAB
-from hourbook.sheets.loader import typed_records
+from hourbook.plans.refresh import StoredReport, approved_in
+from hourbook.sheets.headers import LOADED
+from hourbook.sheets.layout import ORDER_FORM_TAB, ROW_KEYS
+from hourbook.sheets.loader import load_tabs
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import Sources, read_table
 from hourbook.sources.warehouse import Warehouse
 
-BILLED_FORMS_TABLE = "billed_order_forms"
+EDITED_FORMS_TAB = replace(ORDER_FORM_TAB, table="edited_order_forms")
+UNSETTLED_MONTHS_TABLE = "months_being_rebilled"
+
+_FORM_KEYS = ["account_id", "order_form_id"]
+
+logger = logging.getLogger(__name__)
 
 
-def edited_months(old_forms: DataFrame, new_forms: DataFrame) -> DataFrame:
+def edited_months(old_forms: DataFrame, new_forms: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """Each `account_id` and `month` listed by a form row that one side has more often than the other."""
     columns = ORDER_FORM_TAB.schema.names
     edited = (
@@ -32,15 +43,38 @@ def edited_months(old_forms: DataFrame, new_forms: DataFrame) -> DataFrame:
         .agg(F.sum("sign").alias("surplus"))
         .where(F.col("surplus") != 0)
     )
-    return with_order_month(edited).select("account_id", F.col("order_month").alias("month")).distinct()
+    return with_order_month(edited, max_months).select("account_id", F.col("order_month").alias("month")).distinct()
+
+
+def forms_of_refused_tabs(billed: DataFrame, loaded: DataFrame, refused: DataFrame, cells: DataFrame) -> DataFrame:
+    """The `billed` forms of the `refused` workbooks, unless another workbook has now `loaded` a form of the same ids.
+
+    A form that did not come from a sheet belongs to the first of those workbooks that has both its ids in one row.
+    """
+    missing = look_up(billed, loaded.select(_FORM_KEYS).distinct(), _FORM_KEYS, "left_anti")
+    numbers = cells.join(refused, "workbook_id", "left_semi").where(is_integer(F.col("value")))
+    numbers = numbers.select(*ROW_KEYS, F.trim("value").try_cast("long")).distinct()
+    wanted = missing.select(_FORM_KEYS).distinct()
+    sightings = (
+        look_up(numbers.toDF(*ROW_KEYS, "order_form_id"), wanted, "order_form_id", "inner")
+        .join(numbers.toDF(*ROW_KEYS, "account_id"), [*ROW_KEYS, "account_id"])
+        .groupBy(_FORM_KEYS)
+        .agg(F.min("workbook_id").alias("seen_in"))
+    )
+    placed = look_up(missing, sightings, _FORM_KEYS).withColumn("workbook_id", F.coalesce("workbook_id", "seen_in"))
+    return placed.join(refused, "workbook_id", "left_semi").select(billed.columns)
 
 
 def rebill(table: PartitionedTable, sources: Sources, account_months: DataFrame, scope: Scope = ALL_ACCOUNTS) -> None:
     """Replace the stored report's rows for some account months by those that `sources` now give."""
-    tasks = sources.tasks.withColumn("month", month_of("approved_at"))
-    their_tasks = look_up(tasks, account_months, ["account_id", "month"], "left_semi").drop("month")
-    work = monthly_work(sources.using(tasks=their_tasks), scope)
-    table.merge(report_for_months(sources.order_forms, work, account_months), replacing=account_months)
+    tasks = sources.tasks.where(approved_in(table.partitions_of(account_months)))
+    tasks = tasks.withColumn("month", month_of("approved_at"))
+    tasks = look_up(tasks, account_months, ["account_id", "month"], "left_semi")
+    wanted = account_months.withColumnRenamed("month", "order_month")
+    form_months = with_order_month(sources.order_forms, scope.max_months)
+    form_months = look_up(form_months, wanted, wanted.columns, "left_semi", match_nulls=True)
+    work = monthly_work(sources.using(tasks=tasks.drop("month")), scope)
+    table.merge(price(reconcile(form_months, work)), replacing=account_months)
 
 
 @job
@@ -49,16 +83,25 @@ def rebill_edited_orders(
 ) -> DataFrame:
     """Update the stored billing report for what was edited in the Order Form tabs.
 
-    `billing_restatement` shows what these edits would change; this job applies them. Only the account months on a
-    form that was added, removed or changed are billed again. The first run compares the sheets with the data
-    folder's order forms, and later ones with the forms that the run before applied. Returns the whole stored report.
+    Only the account months on a form that was added, removed or changed since the report was last billed are billed
+    again. A tab that is refused says nothing about its forms, so they stay as they were last billed; the reason is in
+    `edited_order_forms_load_log`. A row with a bad cell counts as removed, and is kept in
+    `edited_order_forms_rejected_rows`. Returns the whole stored report.
     """
     sources, warehouse = Sources(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    if warehouse.exists(BILLED_FORMS_TABLE):
-        sources = sources.using(order_forms=warehouse.read(BILLED_FORMS_TABLE, ORDER_FORM_TAB.schema))
-    table = report_by_month(sources, warehouse, scope)
-    new_forms = materialise(typed_records(read_table(spark, data_dir, CELLS), ORDER_FORM_TAB))
-    edited = materialise(edited_months(sources.order_forms, new_forms))
-    rebill(table, sources.using(order_forms=new_forms), edited, scope)
-    warehouse.save(BILLED_FORMS_TABLE, new_forms)
-    return table.read()
+    report, cells = StoredReport.open(sources, warehouse, scope), read_table(spark, data_dir, CELLS)
+    load = load_tabs(cells, warehouse, [EDITED_FORMS_TAB], EDITED_FORMS_TAB.table)
+    billed, refused = report.forms.read(), load.log.where(F.col("status") != LOADED).select("workbook_id")
+    forms = load.tables[EDITED_FORMS_TAB.table].select(billed.columns)
+    if count := refused.count():
+        logger.warning("%d Order Form tabs were refused. Their forms stay as they were last billed.", count)
+        forms = materialise(forms.union(forms_of_refused_tabs(billed, forms, refused, cells)))
+
+    # Months are noted before they are touched, so that after a stop they are billed again whatever the sheets then say.
+    edited = edited_months(billed, forms, scope.max_months)
+    unsettled = LayeredTable(warehouse, UNSETTLED_MONTHS_TABLE, edited.schema)
+    unsettled.overwrite(edited.union(unsettled.read()).distinct())
+    rebill(report.rows, sources.using(order_forms=forms), unsettled.read(), scope)
+    report.forms.overwrite(forms)
+    unsettled.overwrite(edited.limit(0))
+    return report.rows.read()

@@ -1,6 +1,9 @@
 """A stored billing report, divided by month, in which new approvals rewrite only the months they touch."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,40 +15,60 @@ from hourbook.billing.work import monthly_work
 from hourbook.functions.amounts import sum_hours, sum_revenue
 from hourbook.functions.dates import date_literal, month_of, start_of
 from hourbook.jobs import job
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.tables import Sources
 from hourbook.sources.warehouse import Warehouse
 
 REPORT_BY_MONTH_TABLE = "billing_report_by_month"
+BILLED_FORMS_TABLE = "billed_order_forms"
 
 
-def _is_one_of(month: Column, months: list[date]) -> Column:
+def _is_one_of(month: Column, months: Collection[date]) -> Column:
     return month.isin([date_literal(each) for each in months])
 
 
-def report_by_month(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> PartitionedTable:
-    """The stored report. If the warehouse has none yet, it is first computed in full from `sources`."""
-    report = monthly_report(sources, scope)
-    table = PartitionedTable(warehouse, REPORT_BY_MONTH_TABLE, report.schema, "month")
-    table.fill_once(report)
-    return table
+def approved_in(months: Collection[date]) -> Column:
+    """True for a task approved in one of `months`. The plain bounds reach the Parquet reader, which skips the rest."""
+    if not months:
+        return F.lit(False)
+    approved_at, end = F.col("approved_at"), F.add_months(date_literal(max(months)), 1).cast("timestamp_ntz")
+    return (approved_at >= start_of(min(months))) & (approved_at < end) & _is_one_of(month_of("approved_at"), months)
+
+
+@dataclass(frozen=True)
+class StoredReport:
+    """The report's `rows`, and the order `forms` that they were billed from, with the workbook of each if known."""
+
+    rows: PartitionedTable
+    forms: LayeredTable
+
+    @classmethod
+    def open(cls, sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> Self:
+        """The warehouse's report, with any stopped update finished. If it has none, one is computed from `sources`."""
+        first_forms = sources.order_forms.withColumn("workbook_id", F.lit(None).cast("long"))
+        forms = LayeredTable.first_holding(first_forms, warehouse, BILLED_FORMS_TABLE)
+        report = monthly_report(sources.using(order_forms=forms.read()), scope)
+        rows = PartitionedTable(warehouse, REPORT_BY_MONTH_TABLE, report.schema, "month")
+        rows.fill_once(report)
+        rows.recover()
+        return cls(rows, forms)
 
 
 def refresh_months(
-    table: PartitionedTable, sources: Sources, new_tasks: DataFrame, scope: Scope = ALL_ACCOUNTS
+    report: StoredReport, sources: Sources, new_tasks: DataFrame, scope: Scope = ALL_ACCOUNTS
 ) -> list[date]:
     """Compute again the months in which any of `new_tasks` is billed, and return those months.
 
-    `sources` holds all task rows, the new ones included. The months are computed from it alone, never from
-    the stored rows, so a refresh can be repeated or restarted.
+    `sources` holds all task rows, the new ones included. The months are computed from those and the report's own order
+    forms, never from its rows, so a refresh can be repeated or restarted and undoes no edit of a form.
     """
-    months = sorted(table.partitions_of(billed_tasks(sources.using(tasks=new_tasks), scope)))
+    months = sorted(report.rows.partitions_of(billed_tasks(sources.using(tasks=new_tasks), scope)))
     if months:
-        # The plain lower bound reaches the Parquet reader, which then skips the older files.
-        is_touched = (F.col("approved_at") >= start_of(months[0])) & _is_one_of(month_of("approved_at"), months)
-        work = monthly_work(sources.using(tasks=sources.tasks.where(is_touched)), scope)
-        form_months = with_order_month(sources.order_forms).where(_is_one_of(F.col("order_month"), months))
-        table.overwrite_partitions(price(reconcile(form_months, work)))
+        work = monthly_work(sources.using(tasks=sources.tasks.where(approved_in(months))), scope)
+        form_months = with_order_month(report.forms.read(), scope.max_months)
+        form_months = form_months.where(_is_one_of(F.col("order_month"), months))
+        report.rows.overwrite_partitions(price(reconcile(form_months, work)))
     return months
 
 
@@ -70,10 +93,11 @@ def refresh_billing_report(
     """Update the stored billing report with the tasks approved from a given day on.
 
     Only the months in which such a task is billed are computed and written again; the files of all other months
-    stay as they are. The first run stores the whole report. Returns control totals per month.
+    stay as they are. The first run stores the whole report with the data folder's order forms, which from then on
+    change only through `rebill_edited_orders`. Returns control totals per month.
     """
     sources = Sources(spark, data_dir)
-    table = report_by_month(sources, Warehouse.open(spark, warehouse_dir), scope)
+    report = StoredReport.open(sources, Warehouse.open(spark, warehouse_dir), scope)
     new_tasks = sources.tasks.where(F.col("approved_at") >= start_of(approved_from))
-    refreshed = refresh_months(table, sources, new_tasks, scope)
-    return summarise_months(table.read(), refreshed)
+    refreshed = refresh_months(report, sources, new_tasks, scope)
+    return summarise_months(report.rows.read(), refreshed)

@@ -8,6 +8,7 @@ from hourbook.functions.amounts import sum_hours
 from hourbook.functions.dates import month_of
 from hourbook.jobs import job
 from hourbook.operators.lineage import materialise
+from hourbook.operators.ranges import in_ranges_of
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.schemas import SCHEMAS, TASKS
 from hourbook.sources.tables import read_table
@@ -25,7 +26,7 @@ REPLICA_SCHEMA = (
 
 def task_replica(warehouse: Warehouse) -> PartitionedTable:
     """The stored tasks. Each row also holds the numbers of the first and the last delivery that brought it."""
-    return PartitionedTable(warehouse, REPLICA_TABLE, REPLICA_SCHEMA, "approval_month")
+    return PartitionedTable(warehouse, REPLICA_TABLE, REPLICA_SCHEMA, "approval_month", sorted_by=["id"])
 
 
 def merge_delivery(replica: PartitionedTable, tasks: DataFrame, delivery: int) -> None:
@@ -35,13 +36,12 @@ def merge_delivery(replica: PartitionedTable, tasks: DataFrame, delivery: int) -
     older one never replaces the rows of a newer one.
     """
     replica.recover()
-    # A small delivery's ids are broadcast to this first join, so the replica is scanned but not shuffled.
-    known = replica.read().join(tasks.select("id").distinct(), "id", "left_semi")
+    known = replica.read().where(in_ranges_of(tasks, "id")).join(tasks.select("id").distinct(), "id", "left_semi")
     known = known.select("id", "first_delivery", "last_delivery", F.col("approval_month").alias("old_month"))
     rows = materialise(
         tasks.distinct()
         .join(known, "id", "left")
-        .where(F.col("last_delivery").isNull() | (F.col("last_delivery") <= delivery))
+        .where(F.col("last_delivery").isNull() | (F.col("last_delivery") < delivery))
         .withColumn("approval_month", month_of("approved_at"))
         .withColumn("old_month", F.nvl2("last_delivery", "old_month", "approval_month"))
         .withColumn("first_delivery", F.least("first_delivery", F.lit(delivery)))

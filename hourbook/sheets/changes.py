@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.jobs import job
+from hourbook.operators.lineage import materialise
 from hourbook.sheets.layout import ORDER_FORM_TAB, USERS_TAB
 from hourbook.sheets.loader import typed_records
 from hourbook.sources.partitioned import PartitionedTable, id_block
@@ -52,14 +53,19 @@ def resolve_users(stored: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def merge_users(warehouse: Warehouse, loaded: DataFrame, first_content: DataFrame) -> DataFrame:
-    """Merge loaded user records into the stored users, which begin as `first_content`. Returns the actions."""
+    """Merge loaded user records into the stored users, which begin as `first_content`. Returns the actions.
+
+    Only the blocks of users who are new, changed or still stored more than once are written again.
+    """
     block = id_block("id", USERS_PER_BLOCK)
     table = PartitionedTable(warehouse, MERGED_USERS_TABLE, first_content.withColumn("block", block).schema, "block")
     table.fill_once(first_content.where(F.col("id").isNotNull()).withColumn("block", block))
     table.recover()
     actions = warehouse.save(MERGE_ACTIONS_TABLE, resolve_users(table.read(), loaded))
-    merged = actions.withColumn("block", block)
-    table.merge(merged, replacing=merged.select("block", "id"))
+    repeated = table.read().groupBy("id").count().where(F.col("count") > 1)
+    changes = F.col("action").isin("inserted", "updated") | F.col("count").isNotNull()
+    changed = materialise(actions.join(repeated, "id", "left").where(changes).withColumn("block", block))
+    table.merge(changed, replacing=changed.select("block", "id"))
     return actions
 
 

@@ -1,6 +1,6 @@
 """Stored tables that are updated a few partitions at a time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +23,15 @@ def id_block(id_column: str, width: int, blocks: int = 1024) -> Column:
 class PartitionedTable:
     """A Parquet table divided by `column`, in which a change rewrites only the partitions that it touches.
 
-    `column` must have few values, such as a month or an `id_block`: their list is held in memory.
+    `column` must have few values, such as a month or an `id_block`: their list is held in memory. Each file is
+    sorted by `sorted_by`, so that a condition on those columns skips most of it.
     """
 
     warehouse: Warehouse
     name: str
     schema: StructType
     column: str
+    sorted_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -51,16 +53,17 @@ class PartitionedTable:
     def fill_once(self, rows: DataFrame) -> bool:
         """Give the table its first content, unless an earlier run has done so. True if `rows` were written."""
         filled = f"{self.name}/_FILLED"
-        if self.warehouse.is_flagged(filled):
+        if self.warehouse.read_note(filled):
             return False
         self.overwrite_partitions(rows)
-        self.warehouse.set_flag(filled, True)
+        self.warehouse.write_note(filled, {"filled": True})
         return True
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` has any row."""
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.select(*self.schema.names).hint("rebalance", self.column).write
+        balanced = rows.select(*self.schema.names).hint("rebalance", self.column)
+        writer = balanced.sortWithinPartitions(self.column, *self.sorted_by).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.warehouse.path(self.name), mode="overwrite", partitionBy=self.column
         )
@@ -78,20 +81,22 @@ class PartitionedTable:
             return
         kept = look_up(self.read_partitions(touched), replacing, replacing.columns, "left_anti", match_nulls=True)
         staged = self.warehouse.save(self._staged, kept.unionByName(rows.select(*self.schema.names)))
-        for emptied in touched - self.partitions_of(staged):
-            folder = f"{self.name}/{self.column}={_NULL_PARTITION if emptied is None else emptied}"
-            self.warehouse.save(folder, staged.drop(self.column).limit(0))
-        self.warehouse.set_flag(self._pending, True)
+        emptied = [_NULL_PARTITION if value is None else str(value) for value in touched - self.partitions_of(staged)]
+        self.warehouse.write_note(self._pending, {"emptied": emptied})
         self.recover()
 
     def recover(self) -> None:
-        """Publish a merge that is staged but not yet in the table.
+        """Publish a merge that is staged but not yet, or not wholly, in the table.
 
-        Spark swaps partitions one by one. Staging them first means that a stop in between loses no rows.
+        Spark swaps partitions one by one. Nothing in the table changes until all of them are staged and a note says so,
+        which means that after a stop this leaves either the old table or the new one.
         """
-        if self.warehouse.is_flagged(self._pending):
-            self.overwrite_partitions(self.warehouse.read(self._staged, self.schema))
-            self.warehouse.set_flag(self._pending, False)
+        if pending := self.warehouse.read_note(self._pending):
+            staged = self.warehouse.read(self._staged, self.schema)
+            self.overwrite_partitions(staged)
+            for value in pending["emptied"]:
+                self.warehouse.save(f"{self.name}/{self.column}={value}", staged.drop(self.column).limit(0))
+            self.warehouse.write_note(self._pending, None)
 
     @property
     def _staged(self) -> str:

@@ -1,5 +1,6 @@
 """The folder of Parquet tables that jobs write."""
 
+import json
 import logging
 from contextlib import closing
 from dataclasses import dataclass
@@ -56,19 +57,25 @@ class Warehouse:
         logger.info("Stored %s", path)
         return self.read(name, rows.schema)
 
-    def set_flag(self, name: str, raised: bool) -> None:
-        """Leave a sign for later runs: a file of one byte if `raised`, else an empty one.
+    def size(self, name: str) -> int:
+        """The bytes of a stored table."""
+        file_system, path = self._locate(name)
+        return file_system.getContentSummary(path).getLength()
 
-        A write that is cut short leaves an empty file, so a flag is never raised by accident.
-        """
+    def write_note(self, name: str, note: dict | None) -> None:
+        """Leave a few values for later runs, as a JSON file. None takes the note back."""
         file_system, path = self._locate(name)
         with closing(file_system.create(path)) as file:
-            file.writeBytes("1" if raised else "")
+            file.writeBytes(json.dumps(note))
 
-    def is_flagged(self, name: str) -> bool:
-        """True if this or an earlier run has raised the flag and none has lowered it since."""
+    def read_note(self, name: str) -> dict | None:
+        """The note of this or an earlier run. None if there is none, or if its writing was cut short."""
         file_system, path = self._locate(name)
-        return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as file:
+            text = bytes(file.readAllBytes())
+        return json.loads(text) if text.endswith(b"}") else None
 
     def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
         return hadoop_handles(self.spark, f"{self.root}/{name}")

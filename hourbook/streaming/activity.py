@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourbook.billing.tasks import is_chargeable, main_teams
-from hourbook.functions.amounts import sum_hours
+from hourbook.functions.amounts import HOURS_TOTAL, sum_hours
 from hourbook.functions.dates import day_of, month_of
 from hourbook.jobs import job
 from hourbook.operators.copies import first_arrivals
-from hourbook.operators.joins import look_up_in_stream
-from hourbook.operators.lineage import materialise
-from hourbook.sources.partitioned import PartitionedTable
+from hourbook.operators.joins import look_up
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.schemas import TASKS, TEAMS
 from hourbook.sources.tables import read_table, stream_table
 from hourbook.sources.warehouse import Warehouse
@@ -18,31 +18,43 @@ from hourbook.streaming.live import LiveTable, keep_totals
 
 MONTHLY_HOURS_TABLE = "live_monthly_hours"
 TEAM_INTAKE_TABLE = "live_team_intake"
+TEAM_INTAKE_SCHEMA = f"window_start date, team_name string, tasks bigint, hours {HOURS_TOTAL}"
+WINDOW_DAYS = 7
+
+
+def _monthly_hours(tasks: DataFrame) -> DataFrame:
+    return tasks.groupBy("account_id", month_of("approved_at").alias("month")).agg(
+        F.count("*").alias("tasks"), sum_hours().alias("hours"), F.max("approved_at").alias("last_approved_at")
+    )
 
 
 def live_monthly_hours(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep each account's chargeable tasks and hours per month of approval."""
-    totals = (
-        first_arrivals(tasks.where(is_chargeable()).select("id", "account_id", "approved_at", "hours"), "id")
-        .groupBy("account_id", month_of("approved_at").alias("month"))
-        .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"), F.max("approved_at").alias("last_approved_at"))
-    )
-    table = PartitionedTable(warehouse, MONTHLY_HOURS_TABLE, totals.schema, "month")
-    return keep_totals(totals, table, ["month", "account_id"])
+    chargeable = tasks.where(is_chargeable()).select("id", "account_id", "approved_at", "hours")
+    schema = _monthly_hours(chargeable).schema
+    table = LayeredTable(warehouse, MONTHLY_HOURS_TABLE, schema, ["account_id", "month"], replacing=True)
+    latest = F.max("last_approved_at").alias("last_approved_at")
+    totals = [F.sum("tasks").alias("tasks"), sum_hours().alias("hours"), latest]
+    return keep_totals(first_arrivals(chargeable, "id"), table, _monthly_hours, totals)
 
 
 def live_team_intake(tasks: DataFrame, teams: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep each team's created tasks and hours for the seven days from every midnight."""
     created = tasks.where(F.col("created_at").isNotNull()).select("id", "account_id", "created_at", "hours")
-    totals = (
-        look_up_in_stream(first_arrivals(created, "id"), materialise(main_teams(teams)), "account_id", F.col("id"))
-        .groupBy(F.window("created_at", "7 days", "1 day"), "team_name")
-        .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"))
-        .select(day_of("window.start").alias("window_start"), "team_name", "tasks", "hours")
-        .withColumn("year", F.year("window_start"))
-    )
-    table = PartitionedTable(warehouse, TEAM_INTAKE_TABLE, totals.schema, "year")
-    return keep_totals(totals, table, ["year", "window_start", "team_name"])
+    team_of = LayeredTable.first_holding(main_teams(teams), warehouse, "lookups/main_teams", "account_id")
+    schema = StructType.fromDDL(TEAM_INTAKE_SCHEMA)
+    table = LayeredTable(warehouse, TEAM_INTAKE_TABLE, schema, ["window_start", "team_name"], replacing=True)
+
+    def by_account_and_day(batch: DataFrame) -> DataFrame:
+        days = batch.groupBy("account_id", day_of("created_at").alias("day"))
+        return days.agg(F.count("*").alias("tasks"), sum_hours().alias("hours"))
+
+    def by_team_and_window(days: DataFrame) -> DataFrame:
+        starts = F.array(*(F.date_sub("day", back) for back in range(WINDOW_DAYS)))
+        return look_up(days, team_of.read_for(days), "account_id").withColumn("window_start", F.explode(starts))
+
+    totals = [F.sum("tasks").alias("tasks"), sum_hours().alias("hours")]
+    return keep_totals(first_arrivals(created, "id"), table, by_account_and_day, totals, by_team_and_window)
 
 
 @job
@@ -63,4 +75,4 @@ def stream_team_intake(spark: SparkSession, data_dir: str, warehouse_dir: str |
     with several teams counts for the first in sort order.
     """
     tasks, teams = stream_table(spark, data_dir, TASKS), read_table(spark, data_dir, TEAMS)
-    return live_team_intake(tasks, teams, Warehouse.open(spark, warehouse_dir)).catch_up().drop("year")
+    return live_team_intake(tasks, teams, Warehouse.open(spark, warehouse_dir)).catch_up()

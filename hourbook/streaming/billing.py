@@ -11,18 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.analytics.allowances import with_hours_before
-from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders
-from hourbook.billing.report import monthly_report, report_for_months
-from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
-from hourbook.billing.work import devices_by_response, granular_work, orderable_tasks, total_by_month, weighted_work
+from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders, with_order_month
+from hourbook.billing.report import monthly_report, price, reconcile
+from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_response
+from hourbook.billing.work import (
+    devices_by_response,
+    granular_work,
+    orderable_tasks,
+    repeated_rows,
+    total_by_month,
+    weighted_work,
+)
 from hourbook.functions.amounts import HOURS_TOTAL
 from hourbook.jobs import job
-from hourbook.operators.lineage import materialise
-from hourbook.sources.partitioned import PartitionedTable
+from hourbook.operators.joins import look_up
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import Sources, stream_table
 from hourbook.sources.warehouse import Warehouse, no_rows
-from hourbook.streaming.live import LiveTable, keep_derived, resumable_writer
+from hourbook.streaming.live import LiveTable, for_each_batch, keep_derived
 
 WORK_TABLE = "live_delivered_work"
 REPORT_TABLE = "live_billing_report"
@@ -35,26 +42,44 @@ ALERT_SCHEMA = f"""
 """
 
 
+def _stored_lookup(rows: DataFrame, warehouse: Warehouse, name: str, *keys: str) -> LayeredTable:
+    """Work out what batches need from the static tables once, for this and all later runs."""
+    return LayeredTable.first_holding(rows, warehouse, f"lookups/{name}", *keys)
+
+
 def live_delivered_work(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
-    """Append each arriving task to the granular table. Spark's file sink takes a replayed batch only once."""
-    work = granular_work(sources, scope, device_lists=materialise(devices_by_response(sources)))
-    writer = resumable_writer(work, warehouse, WORK_TABLE).format("parquet").option("path", warehouse.path(WORK_TABLE))
-    return LiveTable(writer, lambda: warehouse.read(WORK_TABLE, work.schema))
+    """Append each arriving task to the granular table, reading only the device lists that its batch refers to."""
+    lists = _stored_lookup(devices_by_response(sources), warehouse, "device_lists", "response_id")
+    table = LayeredTable(warehouse, WORK_TABLE, granular_work(sources, scope, lists.read()).schema)
+
+    def append(tasks: DataFrame, batch_id: int) -> None:
+        responses = tasks.where(is_response()).select(F.col("foreign_key").alias("response_id"))
+        table.add(granular_work(sources.using(tasks=tasks), scope, lists.read_for(responses)), batch_id)
+
+    in_scope = scope.covers_account() & scope.covers_period()
+    return for_each_batch(sources.tasks, table, lambda batch: batch.where(in_scope), append)
 
 
 def live_billing_report(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
     """Start the report with the orders alone, then bill again each account month that gets new work."""
-    orders_alone = monthly_report(sources.using(tasks=no_rows(warehouse.spark, sources.tasks.schema)))
-    table = PartitionedTable(warehouse, REPORT_TABLE, orders_alone.schema, "month")
-    table.fill_once(orders_alone)
+    orders_alone = monthly_report(sources.using(tasks=no_rows(warehouse.spark, sources.tasks.schema)), scope)
+    table = LayeredTable.first_holding(orders_alone, warehouse, REPORT_TABLE, "account_id", "month", replacing=True)
+    form_months = with_order_month(sources.order_forms, scope.max_months).drop("lookup_months")
+    form_months = _stored_lookup(form_months, warehouse, "form_months", "account_id", "order_month")
+    # Users and teams that are listed once do not change any hours.
+    multiplying = sources.using(
+        users=_stored_lookup(repeated_rows(sources.users, "id"), warehouse, "repeated_users").read(),
+        teams=_stored_lookup(repeated_rows(sources.teams, "account_id"), warehouse, "repeated_teams").read(),
+    )
 
     def work_in(batch: DataFrame) -> DataFrame:
-        return weighted_work(sources.using(tasks=batch), scope)
+        return weighted_work(multiplying.using(tasks=batch), scope)
 
-    def bill(work_so_far: DataFrame, touched: DataFrame) -> DataFrame:
-        return report_for_months(sources.order_forms, total_by_month(work_so_far, tasks_repeat=True), touched)
+    def bill(work_so_far: DataFrame, new_work: DataFrame) -> DataFrame:
+        ordered = form_months.read_for(new_work.withColumnRenamed("month", "order_month"))
+        return price(reconcile(ordered, total_by_month(work_so_far, tasks_repeat=True)))
 
-    return keep_derived(sources.tasks, table, ["account_id", "month"], work_in, bill)
+    return keep_derived(sources.tasks, table, work_in, bill, repeats_count=True)
 
 
 def find_alerts(tasks: DataFrame, percentages: Sequence[int] = ALERT_PERCENTAGES) -> DataFrame:
@@ -72,16 +97,17 @@ def find_alerts(tasks: DataFrame, percentages: Sequence[int] = ALERT_PERCENTAGES
 
 def live_overage_alerts(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
     """Keep one alert per allowance and threshold. A late task can move an alert to an earlier one."""
-    watched = materialise(allowances(monthly_orders(sources.order_forms)))
-    table = PartitionedTable(warehouse, ALERTS_TABLE, StructType.fromDDL(ALERT_SCHEMA), "month")
+    watched = allowances(monthly_orders(sources.order_forms, scope.max_months))
+    watched = _stored_lookup(watched, warehouse, "allowances", *ALLOWANCE_KEYS)
+    table = LayeredTable(warehouse, ALERTS_TABLE, StructType.fromDDL(ALERT_SCHEMA), ALLOWANCE_KEYS, replacing=True)
 
-    def watched_tasks_in(batch: DataFrame) -> DataFrame:
-        tasks = orderable_tasks(sources.using(tasks=batch), scope)
-        return tasks.where(F.col("hours") > 0).join(watched, ALLOWANCE_KEYS)
+    def tasks_in(batch: DataFrame) -> DataFrame:
+        return orderable_tasks(sources.using(tasks=batch), scope).where(F.col("hours") > 0)
 
-    return keep_derived(
-        sources.tasks, table, ALLOWANCE_KEYS, watched_tasks_in, lambda tasks, _touched: find_alerts(tasks.distinct())
-    )
+    def alerts(tasks_so_far: DataFrame, new_tasks: DataFrame) -> DataFrame:
+        return find_alerts(look_up(tasks_so_far, watched.read_for(new_tasks), ALLOWANCE_KEYS, "inner"))
+
+    return keep_derived(sources.tasks, table, tasks_in, alerts)
 
 
 def _with_task_stream(spark: SparkSession, data_dir: str) -> Sources:

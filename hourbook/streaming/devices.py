@@ -8,19 +8,18 @@ from hourbook.billing.tasks import is_response
 from hourbook.devices.lists import list_devices
 from hourbook.jobs import job
 from hourbook.operators.joins import look_up
-from hourbook.sources.partitioned import PartitionedTable, id_block
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.schemas import DEVICES, TASKS
 from hourbook.sources.tables import stream_table
 from hourbook.sources.warehouse import Warehouse
 from hourbook.streaming.live import LiveTable, keep_derived
 
 TASK_DEVICES_TABLE = "live_task_devices"
-TASK_DEVICES_SCHEMA = "task_id bigint, response_id bigint, devices string, device_count bigint, block int"
-RESPONSES_PER_BLOCK = 10_000_000
+TASK_DEVICES_SCHEMA = "task_id bigint, response_id bigint, devices string, device_count bigint"
 
 
-def _attach_lists(seen: DataFrame, _touched: DataFrame) -> DataFrame:
-    tasks = seen.where(F.col("task_id").isNotNull()).select("task_id", "response_id", "block").distinct()
+def _attach_lists(seen: DataFrame, _new: DataFrame) -> DataFrame:
+    tasks = seen.where(F.col("task_id").isNotNull()).select("task_id", "response_id")
     lists = list_devices(seen.where(F.col("description").isNotNull()), "response_id")
     return look_up(tasks, lists, "response_id", "inner")
 
@@ -34,9 +33,9 @@ def live_task_devices(tasks: DataFrame, devices: DataFrame, warehouse: Warehouse
     claims = tasks.where(is_response()).select(F.col("foreign_key").alias("response_id"), F.col("id").alias("task_id"))
     named = devices.withColumnRenamed("task_list_response_id", "response_id")
     arrivals = claims.dropna().unionByName(named.dropna(), allowMissingColumns=True)
-    arrivals = arrivals.withColumn("block", id_block("response_id", RESPONSES_PER_BLOCK))
-    table = PartitionedTable(warehouse, TASK_DEVICES_TABLE, StructType.fromDDL(TASK_DEVICES_SCHEMA), "block")
-    return keep_derived(arrivals, table, ["block", "response_id"], lambda batch: batch.distinct(), _attach_lists)
+    schema = StructType.fromDDL(TASK_DEVICES_SCHEMA)
+    table = LayeredTable(warehouse, TASK_DEVICES_TABLE, schema, ["response_id"], replacing=True)
+    return keep_derived(arrivals, table, lambda batch: batch.distinct(), _attach_lists)
 
 
 @job
@@ -47,4 +46,4 @@ def stream_task_devices(spark: SparkSession, data_dir: str, warehouse_dir: str |
     rewritten whenever more devices follow.
     """
     tasks, devices = stream_table(spark, data_dir, TASKS), stream_table(spark, data_dir, DEVICES)
-    return live_task_devices(tasks, devices, Warehouse.open(spark, warehouse_dir)).catch_up().drop("block")
+    return live_task_devices(tasks, devices, Warehouse.open(spark, warehouse_dir)).catch_up()

@@ -1,22 +1,23 @@
-"""The two ways in which a stream keeps a stored table current.
+"""The ways in which a stream keeps a stored table current.
 
-Approvals come months late and must still count, so no stream here has a watermark. Totals that only add up
-live in Spark's state store, and each batch merges those that changed. Results that a late row can overturn
-are worked out again, for the keys that a batch touches, from a ledger of the rows seen so far. Either way,
-handling a batch twice leaves the same table, so a stream can be stopped at any moment and resumed.
+Approvals come months late and must still count, so no stream here has a watermark. Totals that only add up are raised
+by each batch. Results that a late row can overturn are worked out again, for the keys that a batch touches, from a
+ledger of the rows seen so far. Either way a batch reads and writes only its own keys, and a table takes each batch
+once, so a stream can be stopped at any moment and resumed.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import materialise, short_lived_tables
-from hourbook.sources.partitioned import PartitionedTable
-from hourbook.sources.warehouse import Warehouse
+from hourbook.sources.layered import LayeredTable
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,73 +37,69 @@ class LiveTable:
         return self.writer.trigger(processingTime=interval).start()
 
 
-def resumable_writer(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer whose progress is kept in the warehouse, beside the table that it belongs to."""
-    return stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
-
+def for_each_batch(
+    stream: DataFrame, table: LayeredTable, condense: Step, handle: Callable[[DataFrame, int], None]
+) -> LiveTable:
+    """Maintain `table` by calling `handle` with what `condense` makes of each batch, if anything, and its number.
 
-def for_each_batch(stream: DataFrame, table: PartitionedTable, handle: Callable[[DataFrame, int], None]) -> LiveTable:
-    """Maintain `table` by calling `handle` with each batch's new or changed rows and the batch's number."""
+    Those rows are stored first. That runs a stateful plan only once, and lets the steps after it use adaptive
+    execution, which Spark turns off within such streams. The stream's progress is kept in the warehouse, beside the
+    table.
+    """
 
-    def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables():
-            handle(batch, batch_id)
-
-    writer = resumable_writer(stream, table.warehouse, table.name).outputMode("update")
-    return LiveTable(writer.foreachBatch(handle_and_clean_up), table.read)
-
+            rows = materialise(condense(batch), read_in=table.warehouse.spark)
+            if not rows.isEmpty():
+                handle(rows, batch_id)
 
-def stage_batch(batch: DataFrame, table: PartitionedTable) -> DataFrame:
-    """Write out a batch of a stateful stream, and return the stored rows.
+    writer = stream.writeStream.option("checkpointLocation", table.warehouse.path(f"checkpoints/{table.name}"))
+    return LiveTable(writer.foreachBatch(take_in), table.read)
 
-    That runs the stateful plan only once, and lets the steps after it use adaptive execution, which Spark turns
-    off within such streams.
-    """
-    return table.warehouse.save(f"staged/{table.name}_batch", batch)
-
-
-def ledger_for(table: PartitionedTable, schema: StructType) -> PartitionedTable:
-    """The rows from which `table` is derived. They are divided like it, so that a batch reads few partitions."""
-    return replace(table, name=f"ledgers/{table.name}", schema=schema)
 
+def ledger_for(table: LayeredTable, schema: StructType) -> LayeredTable:
+    """The rows from which `table` is derived."""
+    return LayeredTable(table.warehouse, f"ledgers/{table.name}", schema, table.keys)
 
-def enter_batch(ledger: PartitionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch to a ledger and return its stored rows. It gets a folder of its own, which a replay overwrites."""
-    entry = replace(ledger, name=f"{ledger.name}/batch={batch_id}")
-    entry.overwrite_partitions(batch)
-    return entry.read()
 
+def keep_totals(
+    stream: DataFrame, table: LayeredTable, condense: Step, totals: Sequence[Column], spread: Step = lambda rows: rows
+) -> LiveTable:
+    """Keep `table` equal to the aggregates `totals` by its keys, which must also add up their own results.
 
-def keep_totals(totals: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> LiveTable:
-    """Keep `table` equal to a streaming aggregation by `keys`, which include the table's partition column."""
+    `condense` sums up a batch, and `spread` turns those stored sums into rows with the table's columns.
+    """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        changed = stage_batch(batch, table)
-        table.merge(changed, replacing=changed.select(*keys))
+    def handle(sums: DataFrame, batch_id: int) -> None:
+        rows = spread(sums).select(*table.schema.names)
+        table.add(table.read_for(rows).union(rows).groupBy(*table.keys).agg(*totals), batch_id)
 
-    return for_each_batch(totals, table, handle)
+    return for_each_batch(stream, table, condense, handle)
 
 
 def keep_derived(
     stream: DataFrame,
-    table: PartitionedTable,
-    keys: Sequence[str],
-    condense: Callable[[DataFrame], DataFrame],
+    table: LayeredTable,
+    condense: Step,
     derive: Callable[[DataFrame, DataFrame], DataFrame],
+    repeats_count: bool = False,
 ) -> LiveTable:
-    """Keep `table` equal to a function of all rows seen, for a function that treats each key on its own.
+    """Keep `table` equal to a function of all rows seen, for a function that treats each of its keys on its own.
 
-    `condense` turns a batch into the rows for the ledger. They must have the columns `keys`, among them the table's
-    partition column. `derive` gets all ledger rows of the keys that a batch touches, and those keys.
+    `condense` turns a batch into the rows for the ledger, which must have those keys. Unless `repeats_count`, rows that
+    are in the ledger already are skipped. `derive` gets all rows of the keys that the others touch, and those others.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = condense(batch)
+    def handle(rows: DataFrame, batch_id: int) -> None:
         ledger = ledger_for(table, rows.schema)
-        seen = enter_batch(ledger, rows, batch_id)
-        touched = materialise(seen.select(*keys).distinct())
-        if batch_id > 0:
-            seen = look_up(ledger.read_partitions(ledger.partitions_of(touched)), touched, keys, "left_semi")
-        table.merge(derive(seen, touched), replacing=touched)
-
-    return for_each_batch(stream, table, handle)
+        earlier = ledger.read_for(rows)
+        if batch_id > 0 and not repeats_count:
+            rows = materialise(rows.subtract(earlier))
+            earlier = look_up(earlier, rows.select(*table.keys).distinct(), table.keys, "left_semi", match_nulls=True)
+        if not rows.isEmpty():
+            # The ledger comes last, so a batch that has to be derived again still finds it as it was.
+            touched = rows.select(*table.keys).distinct()
+            table.add(derive(earlier.union(rows), rows), batch_id, removing=touched)
+            ledger.add(rows, batch_id)
+
+    return for_each_batch(stream, table, condense, handle)

@@ -7,31 +7,23 @@ from hourbook.jobs import job
 from hourbook.sheets.headers import filled_cells
 from hourbook.sheets.layout import ORDER_FORM_TAB, Tab
 from hourbook.sheets.loader import typed_records
-from hourbook.sources.partitioned import PartitionedTable, id_block
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.schemas import CELLS
 from hourbook.sources.tables import stream_table
 from hourbook.sources.warehouse import Warehouse
 from hourbook.streaming.live import LiveTable, keep_derived
 
-WORKBOOKS_PER_BLOCK = 10_000
-
 
 def live_sheet_table(cells: DataFrame, tab: Tab, warehouse: Warehouse) -> LiveTable:
     """Keep the records of one tab of all workbooks, in the table `live_<table>`.
 
     A new cell can complete a row, spoil it, or move the header, so its whole tab is loaded again.
     """
-    block = id_block("workbook_id", WORKBOOKS_PER_BLOCK)
-
-    def cells_of_the_tab(batch: DataFrame) -> DataFrame:
-        return filled_cells(batch, [tab]).withColumn("block", block)
-
-    def load(seen: DataFrame, _touched: DataFrame) -> DataFrame:
-        return typed_records(seen, tab).withColumn("block", block)
-
-    schema = StructType([cells.schema["workbook_id"], cells.schema["row_no"], *tab.schema]).add("block", "integer")
-    table = PartitionedTable(warehouse, f"live_{tab.table}", schema, "block")
-    return keep_derived(cells, table, ["block", "workbook_id"], cells_of_the_tab, load)
+    schema = StructType([cells.schema["workbook_id"], cells.schema["row_no"], *tab.schema])
+    table = LayeredTable(warehouse, f"live_{tab.table}", schema, ["workbook_id"], replacing=True)
+    return keep_derived(
+        cells, table, lambda batch: filled_cells(batch, [tab]), lambda seen, _new: typed_records(seen, tab)
+    )
 
 
 @job
@@ -42,4 +34,4 @@ def stream_order_form_sheets(spark: SparkSession, data_dir: str, warehouse_dir:
     so the table always equals `load_order_forms_sheet` over the cells seen so far.
     """
     cells = stream_table(spark, data_dir, CELLS)
-    return live_sheet_table(cells, ORDER_FORM_TAB, Warehouse.open(spark, warehouse_dir)).catch_up().drop("block")
+    return live_sheet_table(cells, ORDER_FORM_TAB, Warehouse.open(spark, warehouse_dir)).catch_up()

@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.functions.amounts import HOURS_TOTAL, sum_hours
-from hourbook.functions.dates import day_of, month_of
+from hourbook.functions.dates import day_of
 from hourbook.jobs import job
 from hourbook.operators.copies import first_arrivals
 from hourbook.operators.lineage import materialise
-from hourbook.sources.partitioned import PartitionedTable
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.schemas import TASKS
 from hourbook.sources.tables import stream_table
 from hourbook.sources.warehouse import Warehouse
-from hourbook.streaming.live import LiveTable, enter_batch, for_each_batch, ledger_for, stage_batch
+from hourbook.streaming.live import LiveTable, for_each_batch, ledger_for
 
 SPELLS_TABLE = "live_work_spells"
 
-# A day's work and a spell are both periods. They are filed under the month in which they end.
+# A day's work and a spell are both periods.
 PERIOD_SCHEMA = f"""
-    user_id bigint, first_done_at timestamp_ntz, last_done_at timestamp_ntz,
-    tasks bigint, hours {HOURS_TOTAL}, month date
+    user_id bigint, first_done_at timestamp_ntz, last_done_at timestamp_ntz, tasks bigint, hours {HOURS_TOTAL}
 """
+PERIOD_KEYS = ["user_id", "first_done_at"]
 
 # A spell survives a pause of this length. It is over a day, so one day's tasks are always in one spell.
 LONGEST_PAUSE = timedelta(hours=48)
@@ -44,7 +44,6 @@ def _join_periods(periods: DataFrame, by: Column) -> DataFrame:
             F.sum("tasks").alias("tasks"),
             sum_hours().alias("hours"),
         )
-        .withColumn("month", month_of("last_done_at"))
         .drop("period")
     )
 
@@ -64,25 +63,11 @@ def draw_spells(periods: DataFrame) -> DataFrame:
     return _join_periods(days, F.col("spell"))
 
 
-def _periods_in_reach(table: PartitionedTable, changed: DataFrame, reach: timedelta) -> DataFrame:
-    """Each person's stored periods that end at most `reach` before their first `changed` one starts, or later.
-
-    The files of earlier months are not opened.
-    """
+def _periods_in_reach(table: LayeredTable, changed: DataFrame, reach: timedelta) -> DataFrame:
+    """Each person's stored periods that end at most `reach` before their first `changed` one starts, or later."""
     bounds = changed.groupBy("user_id").agg((F.min("first_done_at") - F.lit(reach)).alias("bound"))
-    first_month = bounds.agg(F.min(month_of("bound")).cast("string")).first()[0]
-    recent = table.read().where(F.col("month") >= F.lit(first_month).cast("date"))
-    return recent.join(bounds, "user_id").where(F.col("last_done_at") >= F.col("bound"))
-
-
-def _redraw_spells(spells: PartitionedTable, days: PartitionedTable, new_days: DataFrame) -> None:
-    """Work out each person's spells again from the first that their new days can reach. Older ones stay."""
-    keys = ["month", "user_id", "first_done_at"]
-    spells.recover()
-    reopened = materialise(_periods_in_reach(spells, new_days, LONGEST_PAUSE).select(*keys))
-    their_days = _periods_in_reach(days, reopened.unionByName(new_days.select(*keys)), timedelta(0))
-    redrawn = materialise(draw_spells(their_days))
-    spells.merge(redrawn, replacing=reopened.unionByName(redrawn.select(*keys)))
+    theirs = table.read_for(changed, ["user_id"]).join(bounds, "user_id")
+    return theirs.where(F.col("last_done_at") >= F.col("bound")).drop("bound")
 
 
 def live_work_spells(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
@@ -91,14 +76,16 @@ def live_work_spells(tasks: DataFrame, warehouse: Warehouse) -> LiveTable:
     moments = first_arrivals(done.dropna(subset=["user_id", "done_at"]), "id").withColumns(
         {"first_done_at": F.col("done_at"), "last_done_at": F.col("done_at"), "tasks": F.lit(1)}
     )
-    spells = PartitionedTable(warehouse, SPELLS_TABLE, StructType.fromDDL(PERIOD_SCHEMA), "month")
+    spells = LayeredTable(warehouse, SPELLS_TABLE, StructType.fromDDL(PERIOD_SCHEMA), PERIOD_KEYS, replacing=True)
     days = ledger_for(spells, spells.schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_days = stage_batch(_join_periods(batch, day_of("done_at")), spells)
-        _redraw_spells(spells, days, enter_batch(days, new_days, batch_id))
+    def redraw(new_days: DataFrame, batch_id: int) -> None:
+        reopened = materialise(_periods_in_reach(spells, new_days, LONGEST_PAUSE))
+        their_days = _periods_in_reach(days, reopened.union(new_days), timedelta(0))
+        spells.add(draw_spells(their_days.union(new_days)), batch_id, removing=reopened)
+        days.add(new_days, batch_id)
 
-    return for_each_batch(moments, spells, handle)
+    return for_each_batch(moments, spells, lambda batch: _join_periods(batch, day_of("done_at")), redraw)
 
 
 @job
@@ -109,4 +96,4 @@ def stream_work_spells(spark: SparkSession, data_dir: str, warehouse_dir: str |
     `live_work_spells` always equals what a run over all tasks would give.
     """
     tasks = stream_table(spark, data_dir, TASKS)
-    return live_work_spells(tasks, Warehouse.open(spark, warehouse_dir)).catch_up().drop("month")
+    return live_work_spells(tasks, Warehouse.open(spark, warehouse_dir)).catch_up()
