@@ -37,6 +37,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def samples() -> dict[str, str]:
     """The sample data folders, by size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     root = Path(os.environ["TEST_DATA_DIR"])
     return {"small": str(root / "sf0.001"), "medium": str(root / "sf0.01"), "large": str(root / "sf0.1")}
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from hourbook.sources import schemas
+from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.warehouse import Warehouse
 
 _PARSERS = {schemas.DAY: date.fromisoformat, schemas.TIME: datetime.fromisoformat, schemas.DECIMAL: Decimal}
@@ -147,6 +149,25 @@ def stopping_at(owner: type, method: str, when: Callable[..., bool] = lambda *_:
     return patch.object(owner, method, stop_or_run)
 
 
+def stopped_before_write(number: int, run: Callable, *arguments) -> bool:
+    """Run something, but stop it before its `number`th write to a warehouse. False if it finished with fewer."""
+    writes = count(1)
+
+    def is_due(*_) -> bool:
+        return next(writes) == number
+
+    with (
+        stopping_at(Warehouse, "save", is_due),
+        stopping_at(Warehouse, "write_note", is_due),
+        stopping_at(PartitionedTable, "overwrite_partitions", is_due),
+    ):
+        try:
+            run(*arguments)
+        except Stopped:
+            return True
+    return False
+
+
 def stored_files(warehouse: Warehouse, name: str) -> list[Path]:
     """The data files of a table or partition. Spark gives new names to those that it writes again."""
     files = sorted(Path(warehouse.root, name).rglob("*.parquet"))

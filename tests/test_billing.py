@@ -97,6 +97,16 @@ def test_entries_past_the_longest_term_take_a_share_but_are_not_billed(spark):
     assert lines(monthly_orders(forms).agg(F.count("*"), F.sum("hours_included_monthly"))) == ["300 | 500.00"]
 
 
+def test_months_past_the_limit_are_stored_and_the_limit_can_be_lifted(spark, tmp_path, warehouse):
+    months = ",".join(str(45292 + 31 * n) for n in range(60))
+    data_dir = write_tables(tmp_path / "data", {schemas.ORDER_FORMS: [form(1, months, "Per term", type_x=(600,))]})
+
+    for max_months, billed in {50: 50, 0: 60}.items():
+        assert orders_monthly(spark, data_dir, warehouse.root, max_months).count() == 6 * billed
+        assert lines(spark.read.parquet(warehouse.path("cut_months")), "position") == [*map(str, range(billed + 1, 61))]
+    assert account_billing_report(spark, data_dir, scope=Scope(max_months=0)).count() == 360
+
+
 def test_unreadable_months_are_stored(spark, example_dir, warehouse):
     orders_monthly(spark, example_dir, warehouse.root)
     assert lines(spark.read.parquet(warehouse.path("unreadable_months"))) == ["2000 | - | 3 | soon"]

@@ -1,13 +1,12 @@
-"""The results of different jobs add up to each other.
-
-Each job is compared with its SQL statement elsewhere, so it is enough here to compare the statements.
-"""
+"""The results of different jobs add up to each other."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
-from hourbook.definitions import SQL_FILES, USES, with_dependencies
+from hourbook.jobs import all_jobs
 from tests.support import measure
 
 REPORTED_HOURS = "SELECT sum(hours_delivered) FROM billing_report"
@@ -46,9 +45,16 @@ EQUAL_TOTALS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir) -> dict[str, pa.Table]:
+    """What Spark returns for each job that a total is taken from."""
+    jobs = all_jobs()
+    used = sorted(jobs.keys() & re.findall(r"FROM (\w+)", str(EQUAL_TOTALS)))
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return dict(zip(used, pool.map(lambda name: jobs[name](spark, awkward_dir).toArrow(), used)))
+
+
 @pytest.mark.parametrize("name", EQUAL_TOTALS)
-def test_totals_agree(awkward_dir, name):
-    statement = "SELECT ({}) AS one, ({}) AS other".format(*EQUAL_TOTALS[name])
-    used = sorted(SQL_FILES.keys() & re.findall(r"FROM (\w+)", statement))
-    totals = measure(awkward_dir, with_dependencies(f"{USES} {' '.join(used)}\n{statement}"))
+def test_totals_agree(awkward_dir, results, name):
+    totals = measure(awkward_dir, "SELECT ({}) AS one, ({}) AS other".format(*EQUAL_TOTALS[name]), **results)
     assert totals["one"] == totals["other"] > 0

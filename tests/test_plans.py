@@ -9,13 +9,13 @@ from hourbook.definitions import sql_definition
 from hourbook.plans.billing_run import sheets_to_billing_report
 from hourbook.plans.invoices import export_monthly_invoices
 from hourbook.plans.rebilling import edited_months, rebill, rebill_edited_orders
-from hourbook.plans.refresh import REPORT_BY_MONTH_TABLE, refresh_billing_report, report_by_month
+from hourbook.plans.refresh import REPORT_BY_MONTH_TABLE, StoredReport, refresh_billing_report
 from hourbook.plans.replica import merge_task_delivery, task_replica
 from hourbook.sheets.layout import ORDER_FORM_TAB
 from hourbook.sources.schemas import CELLS, ORDER_FORMS, TASKS
 from hourbook.sources.tables import Sources
 from hourbook.sources.warehouse import Warehouse
-from tests.example import EXAMPLE, form, months_of_2024, task
+from tests.example import EXAMPLE, form, months_of_2024, order_form_cells, task
 from tests.support import Stopped, assert_same_rows, grid, lines, run_sql, stopping_at, stored_files, write_tables
 
 
@@ -63,7 +63,7 @@ def test_rebilling_touches_only_the_months_of_edited_forms(spark, tmp_path, ware
     new = [*EXAMPLE[ORDER_FORMS], old[-1], old[-1], form(None, months_of_2024(6), "Monthly")]
     before = Sources(spark, write_tables(tmp_path / "before", EXAMPLE | {ORDER_FORMS: old}))
     after = Sources(spark, write_tables(tmp_path / "after", EXAMPLE | {ORDER_FORMS: new}))
-    table = report_by_month(before, warehouse)
+    table = StoredReport.open(before, warehouse).rows
     january = stored_files(warehouse, f"{REPORT_BY_MONTH_TABLE}/month=2024-01-01")
 
     edited = edited_months(before.order_forms, after.order_forms)
@@ -82,6 +82,39 @@ def test_rebilling_takes_back_a_form_that_an_earlier_run_added(spark, tmp_path,
     assert rebill_edited_orders(spark, write_tables(tmp_path / "removed", {}), warehouse.root).isEmpty()
 
 
+def with_edited_rate(folder: Path, rate: int, **headers: str) -> str:
+    """The example, with a sheet in which the first order form has another rate."""
+    forms = [EXAMPLE[ORDER_FORMS][0] | {"type_x_hourly_rate": rate}, *EXAMPLE[ORDER_FORMS][1:]]
+    return write_tables(folder, EXAMPLE | {CELLS: order_form_cells(1, forms, **headers)})
+
+
+def test_edits_survive_a_refresh_and_a_refused_tab(spark, tmp_path, warehouse):
+    edited = with_edited_rate(tmp_path / "edited", 111)
+    expected = run_sql(edited, sql_definition("rebill_edited_orders"))
+    assert_same_rows(rebill_edited_orders(spark, edited, warehouse.root), expected)
+
+    refresh_billing_report(spark, edited, warehouse.root, date(2024, 1, 1))
+    refused = with_edited_rate(tmp_path / "refused", 222, account_id="Account Id")
+    assert_same_rows(rebill_edited_orders(spark, refused, warehouse.root), expected)
+    assert lines(spark.read.parquet(warehouse.path("edited_order_forms_load_log")), "status") == ["no_header"]
+
+
+def test_a_tab_that_was_never_loaded_keeps_the_forms_that_it_still_shows(spark, tmp_path):
+    forms = [form(7, months_of_2024(n), "Monthly") | {"order_form_id": n} for n in (1, 2)]
+    data_dir = write_tables(tmp_path, {ORDER_FORMS: forms, CELLS: order_form_cells(1, forms[:1], account_id="Account")})
+    assert set(lines(rebill_edited_orders(spark, data_dir), "month")) == {"2024-01-01"}
+
+
+def test_an_edit_that_is_taken_back_after_a_stop_leaves_no_trace(spark, tmp_path, warehouse):
+    unedited = with_edited_rate(tmp_path / "unedited", 100)
+    StoredReport.open(Sources(spark, unedited), warehouse)
+    with stopping_at(Warehouse, "save", lambda _, name, rows: "billed_order_forms" in name), pytest.raises(Stopped):
+        rebill_edited_orders(spark, with_edited_rate(tmp_path / "edited", 111), warehouse.root)
+
+    report = rebill_edited_orders(spark, unedited, warehouse.root)
+    assert_same_rows(report, run_sql(unedited, sql_definition("billing_report")))
+
+
 def test_replica_keeps_the_newest_row_of_each_task(spark, tmp_path, warehouse):
     waiting = task(1, "2", approved_at=None, is_approved=0)
     deliveries = {

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to work on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from hourbook.billing.orders import monthly_orders
 from hourbook.billing.report import monthly_report
 from hourbook.billing.tasks import RESPONSE_ORIGIN, Scope
-from hourbook.billing.work import USER_COLUMNS, granular_work, monthly_work
+from hourbook.billing.work import USER_COLUMNS, granular_work, monthly_hours, monthly_work
+from hourbook.jobs import all_jobs
 from hourbook.operators.joins import look_up
 from hourbook.operators.ordering import top_ranked
+from hourbook.plans.refresh import approved_in
 from hourbook.sources.tables import Sources
 from tests.support import plan_of, settings
 
@@ -49,6 +52,36 @@ def test_monthly_work_reads_only_what_it_needs(sources):
     assert "EqualTo(is_billable,1)" in scans_of("mysql_project_tasks", plan)[0]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "revenue_rollup",
+        "account_revenue_trend",
+        "unbilled_hours",
+        "delivered_hours_wide",
+        "overlapping_order_forms",
+    ],
+)
+def test_jobs_that_need_only_hours_never_read_task_ids(spark, sources, name):
+    for rows in (all_jobs()[name](spark, sources.data_dir), monthly_hours(sources)):
+        scans = scans_of("mysql_project_tasks", plan_of(rows))
+        assert scans and not any("struct<id:" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["work_mix_cube", "open_work_aging"])
+def test_copies_of_tasks_are_collapsed_without_sorting(spark, sources, name):
+    assert "SortAggregate(key=[id#" not in plan_of(all_jobs()[name](spark, sources.data_dir))
+
+
+def test_rates_are_joined_to_one_more_scan_of_the_tasks(spark, sources):
+    assert len(scans_of("mysql_project_tasks", plan_of(all_jobs()["task_rate_in_force"](spark, sources.data_dir)))) == 1
+
+
+def test_the_months_to_bill_again_reach_the_files(sources):
+    plan = plan_of(sources.tasks.where(approved_in([date(2024, 2, 1), date(2024, 4, 1)])))
+    assert "GreaterThanOrEqual(approved_at,2024-02-01" in plan and "LessThan(approved_at,2024-05-01" in plan
+
+
 def test_orders_are_expanded_in_one_scan_without_a_shuffle(sources):
     plan = plan_of(monthly_orders(sources.order_forms))
     assert len(scans_of("sheets_order_forms", plan)) == 1 and "Exchange" not in plan

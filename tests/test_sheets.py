@@ -1,5 +1,6 @@
 """Finding headers, loading records and keeping the sheet tables. All cells are made up, some wrong on purpose."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -14,11 +15,12 @@ from hourbook.sheets.catalog import SheetTables, create_sheet_tables, roll_back_
 from hourbook.sheets.changes import MERGED_USERS_TABLE, upsert_users
 from hourbook.sheets.headers import find_headers
 from hourbook.sheets.layout import USERS_TAB, Tab
-from hourbook.sheets.loader import load_tabs
+from hourbook.sheets.loader import RefusedTabs, load_tabs
 from hourbook.sheets.misplaced import explain_missed_headers
 from hourbook.sheets.renames import load_repaired_workbooks, match_renamed_headers
 from hourbook.sources.schemas import CELLS, DAY, DECIMAL, TEXT, USERS
-from tests.support import assert_same_rows, bag, frame, grid, lines, run_sql, write_tables
+from tests.example import form, order_form_cells
+from tests.support import assert_same_rows, bag, frame, grid, lines, run_sql, stored_files, write_tables
 
 HEADER = ["ID", "User Country", "User Type", "User Type ID", "Job Title"]
 
@@ -213,6 +215,33 @@ def test_matching_recovers_headers_that_were_spoilt_in_the_sample(spark, samples
     assert len(right) >= 0.9 * len(truth)
 
 
+def test_repairs_search_the_whole_tab_and_never_mix_up_order_types(spark, tmp_path):
+    forms = [form(n, "45292", "Monthly", type_1=(10, 80 + n, 120)) for n in range(5)]
+    users = [[str(n), "BR", "tester", "2", "Tester"] for n in range(1, 4)]
+    cells = [
+        *grid(1, "Users", [HEADER, *users]),
+        *grid(2, "Users", [HEADER, *users], top=150),
+        *grid(3, "Users", [[*HEADER[:-1], "Job Titel"], *users], left=25),
+        *order_form_cells(1, forms),
+        *order_form_cells(2, forms, type_1_rate="Type 3 Rate"),
+        *order_form_cells(3, forms, type_1_rate="Type 1 Rates"),
+    ]
+    log = load_repaired_workbooks(spark, write_tables(tmp_path, {CELLS: cells}))
+    assert lines(log.where("rows_loaded = 0"), "workbook_id", "tab", "status") == ["2 | Order Form | missing_column"]
+
+
+def test_a_strict_load_fails_before_replacing_anything_unless_the_window_is_widened(spark, warehouse):
+    load_tabs(frame(spark, CELLS, grid(1, "Offices", [["City"], ["Oslo"]])), warehouse, [OFFICES])
+    files = stored_files(warehouse, "")
+    far_down = frame(spark, CELLS, grid(1, "Offices", [["City"], ["Rome"]], top=150))
+
+    with pytest.raises(RefusedTabs, match="Offices of workbook 1: no_header"):
+        load_tabs(far_down, warehouse, [OFFICES], strict=True)
+    assert stored_files(warehouse, "") == files
+    load = load_tabs(far_down, warehouse, [replace(OFFICES, header_rows=150)], strict=True)
+    assert lines(load.tables["offices"]) == ["1 | 151 | Rome"]
+
+
 def test_matching_without_cells(spark, empty_dir):
     assert match_renamed_headers(spark, empty_dir).isEmpty()
 
@@ -244,13 +273,15 @@ def test_a_new_catalog_adopts_stored_rows_and_leaves_them_on_rollback(spark, war
 
     tables.create()
     assert lines(tables.read(USERS_TAB), "id", "user_country") == ["1 | BR"]
-    tables.roll_back()
+    assert "sheets_users | True | True" in lines(roll_back_sheet_tables(spark, warehouse.root))
     assert list(Path(warehouse.root, USERS).glob("*.parquet"))
 
 
 def test_merging_users_again_changes_nothing(spark, awkward_dir, warehouse):
     merged = upsert_users(spark, awkward_dir, warehouse.root).drop("action").toArrow()
+    files = stored_files(warehouse, MERGED_USERS_TABLE)
     again = upsert_users(spark, awkward_dir, warehouse.root)
 
+    assert stored_files(warehouse, MERGED_USERS_TABLE) == files
     assert set(lines(again, "action")) == {"kept", "unchanged"}
     assert_same_rows(spark.read.parquet(warehouse.path(MERGED_USERS_TABLE)).drop("block"), merged)

@@ -1,6 +1,7 @@
 """Reading fetched responses, and updating stored tables."""
 
 import json
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from hourbook.sheets.headers import sheet_header_regions
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.partitioned import PartitionedTable
 from hourbook.sources.responses import load_fetched_responses, load_responses
 from hourbook.sources.tables import Sources
-from tests.support import Stopped, lines, stopping_at, stored_files
+from tests.support import Stopped, lines, plan_of, settings, stopped_before_write, stopping_at, stored_files
 
 STOCK = "item int, amount int, shelf int"
 
@@ -29,6 +31,7 @@ def test_responses_become_a_data_folder_of_cells(spark, tmp_path, warehouse):
         tmp_path / "responses",
         {"workbook_id": 1, "tab": "Users", "values": [[], ["", "ID", ' "é"\n'], ["007", "", " "]]},
         {"workbook_id": 1, "tab": "Users", "first_row": 1001, "values": [[], ["far"]]},
+        {"workbook_id": 1, "tab": "Users", "first_row": 9, "first_col": 3, "values": [["C9", "", "E9"]]},
         {"workbook_id": 2, "tab": "Users"},
     )
     cells = load_fetched_responses(spark, folder, warehouse.root)
@@ -39,6 +42,8 @@ def test_responses_become_a_data_folder_of_cells(spark, tmp_path, warehouse):
         '2 | 3 |  "é"\n',
         "3 | 1 | 007",
         "3 | 3 |  ",
+        "9 | 3 | C9",
+        "9 | 5 | E9",
     ]
     assert lines(sheet_header_regions(spark, warehouse.root).dropna()) == ["1 | Users | 2 | 2 | 3"]
 
@@ -100,6 +105,45 @@ def test_merge_that_is_stopped_while_publishing_loses_no_rows(spark, stock):
     assert lines(stock.read_partitions([1])) == ["- | 30 | 1", "1 | 11 | 1", "2 | 20 | 1"]
 
 
+def test_a_merge_that_empties_a_partition_can_stop_before_any_write(spark, warehouse):
+    old, new = (spark.sql(f"SELECT 1 AS item, 10 AS amount, {shelf} AS shelf") for shelf in (1, 2))
+    for write in count(1):
+        table = PartitionedTable(warehouse, f"stock_{write}", StructType.fromDDL(STOCK), "shelf")
+        table.fill_once(old)
+        stopped = stopped_before_write(write, table.merge, new, old.union(new))
+        table.recover()
+        assert lines(table.read()) in (lines(old), lines(new))
+        if not stopped:
+            break
+    assert write > 4 and lines(table.read()) == lines(new)
+
+
+def test_layers_replace_and_remove_keys_and_are_compacted(spark, warehouse):
+    first = spark.range(50_000).selectExpr("nullif(id, 0) AS item", "id AS amount")
+    table = LayeredTable.first_holding(first, warehouse, "stock", "item", replacing=True)
+    large_layer = stored_files(warehouse, "stock")
+    changes = [(1, 11), (None, 12), (2, None), (1, 13), (3, None), (4, 14), (3, 15), (None, None), (4, 16)]
+    for batch_id, (item, amount) in enumerate(changes):
+        row = spark.sql("SELECT CAST(? AS long) AS item, CAST(? AS long) AS amount", [item, amount])
+        stopped_before_write(batch_id % 4 + 1, table.add, row.dropna(subset="amount"), batch_id, row)
+        table.add(row.dropna(subset="amount"), batch_id, removing=row)
+    table.add(first, batch_id=0)
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        wanted = table.read_for(first.where("amount <= 5"))
+        assert lines(wanted) == ["1 | 13", "3 | 15", "4 | 16", "5 | 5"] and "LessThanOrEqual(item,5)" in plan_of(wanted)
+    assert table.read().count() == 49_998
+    assert set(large_layer) < set(stored_files(warehouse, "stock"))
+    assert len(list(Path(warehouse.root, "stock").glob("layer_*"))) <= 7
+
+
+def test_a_note_that_was_cut_short_counts_as_none(warehouse):
+    warehouse.write_note("whole", {"layers": [1, 2]})
+    # Made up for the test: a note whose writing stopped halfway.
+    Path(warehouse.root, "cut").write_text('{"layers": [1,')
+    assert [warehouse.read_note(name) for name in ("whole", "cut", "absent")] == [{"layers": [1, 2]}, None, None]
+
+
 def test_sources_open_only_the_tables_that_are_used(spark, tmp_path):
     accounts = spark.range(3)
     sources = Sources(spark, str(tmp_path)).using(accounts=accounts)

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from hourbook.definitions import sql_definition
 from hourbook.jobs import all_jobs
+from hourbook.sources.layered import LayeredTable
 from hourbook.sources.schemas import CELLS, DEVICES, SCHEMAS, TASKS
 from hourbook.sources.tables import stream_table
-from hourbook.sources.warehouse import Warehouse
 from hourbook.streaming.activity import live_monthly_hours
 from hourbook.streaming.spells import live_work_spells
-from tests.support import arrow_table, assert_matches_sql, lines, stopping_at
+from tests.example import task
+from tests.support import arrow_table, assert_matches_sql, lines, stopping_at, stored_files
 
 JOBS = all_jobs()
 
@@ -63,13 +64,33 @@ def test_shuffled_batches_with_a_stop(spark, awkward_dir, tmp_path, warehouse, n
     feed.send(0.9)
     catch_up()
     feed.send(1)
-    # The batch is in the table by the time its flag is lowered, but the stream has not recorded it.
-    is_lowering = stopping_at(Warehouse, "set_flag", lambda _, flag, raised: not raised)
-    with is_lowering, pytest.raises(StreamingQueryException, match="Stopped"):
+    # The batch is in the table by the time that is compacted, but neither the ledger nor the stream has recorded it.
+    with stopping_at(LayeredTable, "_compact"), pytest.raises(StreamingQueryException, match="Stopped"):
         catch_up()
     catch_up()
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "row", "repeats_count"),
+    [
+        ("stream_task_devices", DEVICES, (5, "A new device"), False),
+        ("stream_billing_report", TASKS, task(10**9, "1", project_id=None, task_type_id=101), True),
+    ],
+    ids=["devices", "report"],
+)
+def test_a_batch_writes_only_what_it_changes(spark, samples, tmp_path, warehouse, name, table, row, repeats_count):
+    feed = Feed(samples["large"], tmp_path / "data", [])
+
+    def files_after(rows: list) -> dict[Path, int]:
+        pq.write_table(arrow_table(table, rows), Path(feed.data_dir, f"{table}.parquet", f"{uuid4()}.parquet"))
+        JOBS[name](spark, feed.data_dir, warehouse.root)
+        return {file: file.stat().st_size for file in stored_files(warehouse, "")}
+
+    first, second = files_after([]), files_after([row])
+    assert first.items() < second.items() and sum(second.values()) < 1.03 * sum(first.values())
+    assert repeats_count or files_after([row]) == second
+
+
 def test_granular_work_takes_a_replayed_batch_once(spark, awkward_dir, tmp_path, warehouse):
     feed = Feed(awkward_dir, tmp_path / "data", [TASKS])
     for share in (0.5, 1):
