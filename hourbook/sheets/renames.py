@@ -85,7 +85,7 @@ def _names_another_type(found: Column, declared: Column) -> Column:
 
     Such names are one letter apart and head the same kind of values, but one type's prices are not another's.
     """
-    mark = F.lit("(?<=type_?)(?:[0-9]+|[a-z](?![a-z]))|(?<![0-9])[0-9](?![0-9])|(?<![a-z])x(?![a-z])")
+    mark = F.lit("(?<=type_?)(?:[0-9]{2}(?![0-9])|[a-z](?![a-z]))|(?<![0-9])[0-9](?![0-9])|(?<![a-z])x(?![a-z])")
     marks = [F.regexp_extract_all(name, mark, 0) for name in (found, declared)]
     return (F.size(marks[1]) > 0) & (F.size(F.array_except(*marks)) > 0)
 
