@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.graphs import connected_components
+from hourbook.operators.graphs import connected_components, relabel
 from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import top_ranked
@@ -29,7 +29,8 @@ def shared_buckets(memberships: DataFrame) -> DataFrame:
 def likeliest_leaders(shared: DataFrame, count: int) -> DataFrame:
     """For each node of `shared_buckets`, the `count` other nodes that lead most of its buckets."""
     led = shared.where(F.col("node") != F.col("leader")).drop("bucket")
-    return top_ranked(led.groupBy(led.columns).count(), ["node"], [F.desc("count"), "leader"], count).select(led.columns)
+    votes = led.groupBy(led.columns).count()
+    return top_ranked(votes, ["node"], [F.desc("count"), "leader"], count).select(led.columns)
 
 
 def tiles(members: DataFrame, block_load: int) -> DataFrame:
@@ -57,9 +58,9 @@ def tiles(members: DataFrame, block_load: int) -> DataFrame:
     mixed, pure, block, spread = F.col("mixed_blocks"), F.col("pure_blocks"), F.col("block"), F.xxhash64("node")
     own = F.when(F.col("group") == F.col("group_apart"), mixed + F.pmod(spread, pure)).otherwise(F.pmod(spread, mixed))
     partners = F.sequence(F.lit(0), F.when(block < mixed, mixed + pure).otherwise(mixed) - 1)
-    dealt = look_up(members, layouts, "bucket", "inner").withColumn("block", own).withColumn("other", F.explode(partners))
+    dealt = look_up(members, layouts, "bucket", "inner").withColumn("block", own)
     ends = [F.least(block, "other").alias("low_block"), F.greatest(block, "other").alias("high_block")]
-    return dealt.select("bucket", *ends, "block", "node", "group")
+    return dealt.withColumn("other", F.explode(partners)).select("bucket", *ends, "block", "node", "group")
 
 
 def meet_in_tile(groups: np.ndarray, blocks: np.ndarray, low_block: int, high_block: int) -> np.ndarray:
@@ -67,23 +68,21 @@ def meet_in_tile(groups: np.ndarray, blocks: np.ndarray, low_block: int, high_bl
     return (groups[:, None] != groups) & ((blocks[:, None] != blocks) | (low_block == high_block))
 
 
-def spanning_roots(size: int, linked_to: Callable[[int], np.ndarray]) -> np.ndarray:
-    """For each of `size` members, the first that it is connected to. Asks for no more rows of links than it needs."""
-    roots = np.full(size, -1)
-    for root in range(size):
-        if roots[root] < 0:
-            roots[root], waiting = root, [root]
-            while waiting and roots.min() < 0:
-                reached = np.flatnonzero(linked_to(waiting.pop()) & (roots < 0))
-                roots[reached] = root
-                waiting += reached.tolist()
-    return roots
+def least_connected(groups: np.ndarray, linked_to: Callable[[int], np.ndarray]) -> np.ndarray:
+    """For each member of a tile, the least group that it is connected to. Asks for only the rows of links it needs."""
+    least, unreached = groups.copy(), np.ones(len(groups), bool)
+    for root in np.argsort(groups):
+        waiting, unreached[root] = [root] if unreached[root] else [], False
+        while waiting and unreached.any():
+            reached = np.flatnonzero(linked_to(waiting.pop()) & unreached)
+            least[reached], unreached[reached] = groups[root], False
+            waiting += reached.tolist()
+    return least
 
 
 def merge_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give one `group` to the nodes of all groups that the links (`source`, `target`) connect."""
-    merged = look_up(nodes, connected_components(links).toDF("group", "merged"), "group")
-    return materialise(merged.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
+    return materialise(relabel(nodes, "group", connected_components(links, ordered_passes=3)))
 
 
 def with_component_id(nodes: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 1. Equal vectors become one node, which is list-decoded to all the filters that it passes.
 2. Nodes are joined on their filters. Only numbers are shuffled, and most filters turn out to hold a single node.
-3. A node within half the linking angle of its likeliest leader joins that leader's core. By the triangle inequality all
-   members of a core are linked, so their links are counted without being looked at, however many there are.
-4. Nodes of different cores that share a filter are verified in tiles, each pair in the first filter that it shares.
+3. A node near its likeliest leader joins that leader's family, and within half the linking angle also its core. By the
+   triangle inequality all members of a core are linked, so their links are counted without being looked at.
+4. The other pairs are verified in tiles, each once: within their family, or else in the first filter that they share.
 5. Verified links are counted for each node, and joined into components.
 """
 
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.buckets import (
     TILE,
+    least_connected,
     likeliest_leaders,
     meet_in_tile,
     merge_groups,
     shared_buckets,
-    spanning_roots,
     tiles,
     with_component_id,
 )
@@ -81,14 +81,30 @@ def _cosine(first: str, second: str) -> Column:
     return cosine(first, second)
 
 
-def _with_cores(nodes: DataFrame, shared: DataFrame, min_cosine: float) -> DataFrame:
-    """The nodes without their vectors, each with the node at the centre of its core as `group`."""
+def _with_families(nodes: DataFrame, shared: DataFrame, min_cosine: float) -> DataFrame:
+    """The nodes without their vectors, each with the nodes at the centre of its `family` and of its `core`."""
     vectors = nodes.select("node", "embedding")
     followers = look_up(likeliest_leaders(shared, 1).join(vectors, "node"), vectors.toDF("leader", "centre"), "leader")
-    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
-    close = followers.where(_cosine("embedding", "centre") >= half_angle).select("node", "leader")
-    placed = nodes.select("digest", "first_id", "copies", "node").join(close, "node", "left")
-    return materialise(placed.withColumn("group", F.coalesce("leader", "node")).drop("leader"))
+    measured = followers.select("node", "leader", _cosine("embedding", "centre").alias("cosine"))
+
+    def leader_within(angle: float) -> Column:
+        return F.when(F.col("cosine") >= math.cos(angle) + _ROUNDING_MARGIN, F.col("leader")).otherwise(F.col("node"))
+
+    angle = math.acos(min_cosine)
+    centres = [leader_within(2 * angle).alias("family"), leader_within(angle / 2).alias("core")]
+    return materialise(nodes.join(measured, "node", "left").select("digest", "first_id", "copies", "node", *centres))
+
+
+def _tiled(nodes: DataFrame, shared: DataFrame, families: DataFrame) -> DataFrame:
+    """Tiles that set the families of each filter, and the cores of each family, against each other.
+
+    A family is a bucket with a number below that of every filter. So a crowd that shares a hundred filters is compared
+    once, and not at all if it is a single core.
+    """
+    across = shared.join(families, "node").select("bucket", "node", F.col("family").alias("group"))
+    members = materialise(across.union(families.select(-1 - F.col("family"), "node", "core")))
+    details = nodes.select("node", "copies", "embedding", "filters").join(families.select("node", "core"), "node")
+    return tiles(members.withColumn("load", F.lit(1)), _BLOCK_VECTORS).join(details, "node")
 
 
 def _met_earlier(filters: pa.ListArray, bucket: int) -> np.ndarray:
@@ -105,16 +121,17 @@ def _met_earlier(filters: pa.ListArray, bucket: int) -> np.ndarray:
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each node with new links in this tile: how many vectors they lead to, and a core that it is connected to."""
     bucket, low_block, high_block = (tile[name][0].as_py() for name in TILE)
-    groups, linked = tile["group"].to_numpy(), np.zeros((len(tile), len(tile)), bool)
+    cores, linked = tile["core"].to_numpy(), np.zeros((len(tile), len(tile)), bool)
     for rows, vectors in _matrices(tile["embedding"].combine_chunks()):
         units = unit_rows(vectors)
         linked[np.ix_(rows, rows)] = units @ units.T >= min_cosine
-    linked &= meet_in_tile(groups, tile["block"].to_numpy(), low_block, high_block)
+    linked &= cores[:, None] != cores
+    linked &= meet_in_tile(tile["group"].to_numpy(), tile["block"].to_numpy(), low_block, high_block)
     if linked.any():
         linked &= ~_met_earlier(tile["filters"].combine_chunks(), bucket)
     links = linked @ tile["copies"].to_numpy()
-    targets = groups[spanning_roots(len(tile), linked.__getitem__)]
-    return pa.table({"node": tile["node"], "links": links, "source": groups, "target": targets}).filter(links > 0)
+    targets = least_connected(cores, linked.__getitem__)
+    return pa.table({"node": tile["node"], "links": links, "source": cores, "target": targets}).filter(links > 0)
 
 
 def find_similar_vectors(
@@ -142,16 +159,13 @@ def find_similar_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     shared = shared_buckets(nodes.select(F.explode("filters").alias("bucket"), "node"))
-    cores = _with_cores(nodes, shared, min_cosine)
-
-    members = materialise(shared.join(cores, "node").select("bucket", "node", "group", F.lit(1).alias("load")))
-    tiled = tiles(members, _BLOCK_VECTORS).join(nodes.select("node", "copies", "embedding", "filters"), "node")
-    schema = "node long, links long, source long, target long"
-    verified = materialise(tiled.groupBy(TILE).applyInArrow(lambda tile: _verify(tile, min_cosine), schema))
+    families = _with_families(nodes, shared, min_cosine)
+    tiled, schema = _tiled(nodes, shared, families).groupBy(TILE), "node long, links long, source long, target long"
+    verified = materialise(tiled.applyInArrow(lambda tile: _verify(tile, min_cosine), schema))
 
-    within_cores = cores.groupBy("group").agg((F.sum("copies") - 1).alias("within_core"))
+    within_cores = families.groupBy("core").agg((F.sum("copies") - 1).alias("within_core"))
     across_cores = verified.groupBy("node").agg(F.sum("links").alias("across_cores"))
-    counted = look_up(look_up(cores, within_cores, "group"), across_cores, "node")
+    counted = look_up(look_up(families, within_cores, "core"), across_cores, "node").withColumnRenamed("core", "group")
     components = with_component_id(merge_groups(counted, verified.select("source", "target")))
     component_id = F.coalesce("component_id", "vec_id")
     return look_up(digested.drop("embedding"), components, "digest").select(

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.buckets import (
     TILE,
+    least_connected,
     likeliest_leaders,
     meet_in_tile,
     merge_groups,
     shared_buckets,
-    spanning_roots,
     tiles,
     with_component_id,
 )
@@ -142,7 +142,7 @@ class Similarity:
             return 100 * common >= self.percent * (sizes + sizes[member] - common)
 
         groups = tile["group"].to_numpy()
-        return pa.table({"source": groups, "target": groups[spanning_roots(len(tile), linked_to)]})
+        return pa.table({"source": groups, "target": least_connected(groups, linked_to)})
 
 
 def _band_memberships(nodes: DataFrame, similarity: Similarity) -> DataFrame:
