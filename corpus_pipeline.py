@@ -15,7 +15,7 @@ from hourbook.llm.minhash import drop_near_duplicates
 from hourbook.llm.packing import plan_batches
 from hourbook.llm.quality_rules import keep_usual_documents
 from hourbook.llm.winnowing import keep_new_lines
-from hourbook.operators.lineage import materialise
+from hourbook.operators.lineage import scratch_folder, short_lived_tables
 
 
 @with_job_settings
@@ -57,9 +57,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, writing each result as Parquet to the shared folder for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, writing each one's result as Parquet for the next to read.
+
+    The results stay in the new folder `stages_dir`, under the stages' names; without it they last as long as the
+    application. The working tables of a stage are removed as soon as its result is written.
+    """
+    docs, stages_dir = read_corpus_table(spark, sf_dir, "documents"), stages_dir or scratch_folder(spark)
+    for name, stage in STAGES:
+        with short_lived_tables():
+            stage(spark, docs, sf_dir).write.parquet(f"{stages_dir}/{name}")
+        docs = spark.read.parquet(f"{stages_dir}/{name}")
     return docs
