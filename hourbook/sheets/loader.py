@@ -46,23 +46,31 @@ class Load:
     log: DataFrame
 
 
+def _is_sound() -> Column:
+    return F.size("faults") == 0
+
+
 def _sheet_rows(cells: DataFrame, accepted: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
-    """One row per sheet row of the accepted tabs, with its `values` and an array of its `faults`."""
-    fault = F.when(F.col("reason").isNotNull(), F.struct("column_name", "value", "reason"))
+    """One row per sheet row of the accepted tabs, with an array of its `faults`.
+
+    A sound row is typed, under its table's name in the struct `records`. Only a faulty one keeps its texts as `values`.
+    """
+    fault, values = F.when(F.col("reason").isNotNull(), F.struct("column_name", "value", "reason")), F.col("values")
+    records = [
+        F.when((F.col("tab") == tab.name) & _is_sound(), F.struct(*typed_columns(values, tab))).alias(tab.table)
+        for tab in tabs
+    ]
     return (
         checked_cells(cells, accepted, tabs)
         .groupBy(*ROW_KEYS)
         .agg(values_by_name().alias("values"), F.collect_list(fault).alias("faults"))
+        .withColumns({"records": F.struct(*records), "values": F.when(~_is_sound(), values)})
     )
 
 
-def _is_sound() -> Column:
-    return F.size("faults") == 0
-
-
 def _sound_records(rows: DataFrame, tab: Tab) -> DataFrame:
     sound = rows.where((F.col("tab") == tab.name) & _is_sound())
-    return sound.select("workbook_id", "row_no", *typed_columns(F.col("values"), tab))
+    return sound.withColumn("record", F.col("records")[tab.table]).select("workbook_id", "row_no", "record.*")
 
 
 def _with_status(headers: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
@@ -124,7 +132,7 @@ def load_tabs(
     rows = materialise(_sheet_rows(cells, outcomes.where(F.col("status") == LOADED), tabs))
     return Load(
         tables={tab.table: warehouse.save(tab.table, _sound_records(rows, tab)) for tab in tabs},
-        rejected_rows=warehouse.save(QUARANTINE_TABLE.format(prefix), rows.where(~_is_sound())),
+        rejected_rows=warehouse.save(QUARANTINE_TABLE.format(prefix), rows.where(~_is_sound()).drop("records")),
         log=warehouse.save(LOG_TABLE.format(prefix), _log(outcomes, rows, tabs)),
     )
 
