@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import count
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,16 +51,16 @@ class LayeredTable:
             table.overwrite(rows)
         return table
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._resolved(self._manifest().layers).where(F.col("_removed").isNull()).drop("_removed")
+    def read(self, on_keys: Column | str = "true") -> DataFrame:
+        """All rows, or those that meet a condition on their keys, which is then applied to the files of every layer."""
+        return self._resolved(self._manifest().layers, on_keys).where(F.col("_removed").isNull()).drop("_removed")
 
     def read_for(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """The rows that agree with any of the stored `rows` in `keys`, the first of the table's keys or all of them."""
+        """The rows that agree with any of `rows` in `keys`: the first few of the table's keys, by default all."""
         keys = keys or self.keys
         if not self._manifest().layers:
             return self.read()
-        near = self.read().where(in_ranges_of(rows, keys[0]))
+        near = self.read(in_ranges_of(rows, keys[0]))
         return look_up(near, rows.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
 
     def holds(self, batch_id: int) -> bool:
@@ -91,11 +91,11 @@ class LayeredTable:
         if len(layers) - first >= _LAYERS_TO_COMPACT:
             self._write(self._resolved(layers[first:]) if first else self.read(), layers[:first])
 
-    def _resolved(self, layers: Sequence[int]) -> DataFrame:
+    def _resolved(self, layers: Sequence[int], on_keys: Column | str = "true") -> DataFrame:
         """The rows and the marks of removed keys that stand in some layers."""
         schema = StructType(list(self.schema)).add("_removed", "boolean")
         parts = [
-            self.warehouse.read(self._folder(layer), schema).withColumn("_level", F.lit(level))
+            self.warehouse.read(self._folder(layer), schema).where(on_keys).withColumn("_level", F.lit(level))
             for level, layer in enumerate(layers)
         ]
         rows = reduce(DataFrame.union, parts) if parts else no_rows(self.warehouse.spark, schema)
