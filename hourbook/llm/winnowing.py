@@ -12,7 +12,6 @@ ends at some line, so every longer run is covered by the windows inside it.
 Only hashes and positions are shuffled until the cuts are joined to the texts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.llm.corpus import ROW_KEY, keyed, row_key
+from hourbook.llm.corpus import ROW_KEY, join_decisions, row_key
 from hourbook.llm.texts import described
 from hourbook.operators.joins import look_up
 from hourbook.operators.lineage import materialise
@@ -130,7 +129,7 @@ def repeated_runs(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFr
     earliest = stretches.groupBy("content").agg(F.min(place).alias("earliest"))
     later = look_up(stretches, earliest, "content", "inner").where(place > F.col("earliest"))
     windows = later.groupBy(ROW_KEY).agg(F.collect_set(F.struct("first_line", "last_line")).alias("windows"))
-    return materialise(windows.select(*ROW_KEY, _chained(F.col("windows")).alias("removed_runs")))
+    return windows.select(*ROW_KEY, _chained(F.col("windows")).alias("removed_runs"))
 
 
 def _without_runs(text: Column, runs: Column) -> Column:
@@ -146,7 +145,7 @@ def _without_runs(text: Column, runs: Column) -> Column:
 
 def _cut(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Each document as a struct `row` with its shortened text, beside its `removed_runs`."""
-    rows = keyed(docs).join(repeated_runs(docs, winnowing), ROW_KEY, "left")
+    rows = join_decisions(docs, repeated_runs(docs, winnowing), "left")
     runs = F.coalesce("removed_runs", F.array())
     shortened = F.col("row").withField("text", _without_runs(F.col("row.text"), runs))
     return rows.select(shortened.alias("row"), runs.alias("removed_runs"))
