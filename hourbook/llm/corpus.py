@@ -26,14 +26,12 @@ def row_key() -> list[Column]:
     ]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """`ROW_KEY` beside a struct `row` of all columns, inside which no name can clash with those of a join."""
-    return docs.select(*row_key(), F.struct("*").alias("row"))
-
-
 def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join the `keyed` documents to a table by `ROW_KEY`. That table grows with the corpus, so it is not broadcast."""
-    return keyed(docs).join(never_broadcast(decisions), ROW_KEY, how)
+    """Join the documents to a table by `ROW_KEY`. That table grows with the corpus, so it is never broadcast.
+
+    Each document becomes a struct `row`, inside which no name can clash with those of the table.
+    """
+    return docs.select(*row_key(), F.struct("*").alias("row")).join(never_broadcast(decisions), ROW_KEY, how)
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -145,7 +145,8 @@ def find_similar_vectors(
 
     The component id is the least `vec_id` that links lead to, and the vector with that id is kept. A vector that is
     null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of different lengths.
-    Each row counts as a vector even if its id is null or repeated. Other columns are ignored.
+    Each row counts as a vector even if its id is null or repeated. Other columns are ignored. An empty table gives an
+    empty result.
     """
     if not (0 < min_cosine < 1 and 0 < miss < 1 and crowding > 0):
         raise ValueError("The cosine and the chance of a miss must lie between 0 and 1, and crowding be positive.")

@@ -189,6 +189,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_odds: float =
     that language is less than `min_odds` times as likely as the next, as with ties, which go to the first in the
     alphabet. It is `accepted` if it has a letter and is not ambiguous. A text that is null or has no letter is `und`
     with score 0, as is every text if the model has learned no language. The new columns replace any of the same names.
+    An empty table gives an empty result.
     """
     return with_description(docs, partial(model.predict, min_odds=min_odds), _PREDICTION)
 

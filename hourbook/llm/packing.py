@@ -70,7 +70,7 @@ def plan_batches(
     Returns one row per sequence: `doc_id`, `piece`, its span (`first_token`, `n_tokens`), its `bucket` with that
     bucket's `padded_length`, its `batch_id` and its `slot` there, all counted from 0. A document with a null or empty
     text, or a null or negative length, has one row with no tokens, bucket or batch. Repeated rows and null ids are
-    packed like any other, and further columns are ignored.
+    packed like any other, and further columns are ignored. An empty table gives an empty result.
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("There must be a bucket, and the token budget must hold a sequence of the greatest length.")

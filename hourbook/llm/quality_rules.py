@@ -56,7 +56,7 @@ def judge_documents(docs: DataFrame, tail: float = 1e-5, min_group_size: int = 2
     A null language or source is a group of its own. A source with fewer than `min_group_size` different documents in a
     language is measured against the whole language; if that is as small, the distance is null and only the base rules
     apply. Copies count once towards an estimate and all get its verdict. Texts are read whole, in one pass, and other
-    columns are ignored.
+    columns are ignored. An empty table gives an empty result.
     """
     counts = described("text", _measure, ", ".join(f"{name} long" for name in STATISTICS))
     measured = docs.select("doc_id", *row_key(), "lang", "source", counts.alias("counts"))

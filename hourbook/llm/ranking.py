@@ -69,7 +69,8 @@ def preference_pairs(
     """Pairs of texts (`better`, `worse`) from labels (`doc_id`, `quality`) of 1 and 0.
 
     At most `examples_per_label` documents of each label are used. Those of the larger side are each set against
-    `partners` of the other side in turn, so there are at most `examples_per_label * partners` pairs.
+    `partners` of the other side in turn, so there are at most `examples_per_label * partners` pairs. A repeated id
+    counts once, with the last of its texts in sort order. Without both labels there are no pairs.
     """
     present = look_up(_verdicts(labels), docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = sample_per_label(present, "quality", "doc_id", examples_per_label, max_labels=2)
@@ -103,7 +104,10 @@ def fit_ranker(pairs: DataFrame, regularisation: float = 1e-4, max_steps: int =
 
 
 def with_strength(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add or replace `strength`, from the whole `text` alone. A null text counts as empty. No row is shuffled."""
+    """Add or replace `strength`, from the whole `text` alone, however long.
+
+    A null text counts as empty, and equal texts are equally strong. No row is shuffled or dropped.
+    """
     return with_description(docs, lambda texts: {"strength": features(texts) @ weights}, "strength double")
 
 
@@ -150,7 +154,7 @@ def cut_at_quantile(scored: DataFrame, drop_share: float, score_at_cut: float =
 
     The score is the chance of being preferred to a fixed opponent, who is chosen so that a document on the cut scores
     `score_at_cut`. Rows whose strengths tie at the cut, to 0.01, are all kept. `scored` is read twice, so store it
-    first. The new columns replace any of the same names.
+    first. The new columns replace any of the same names. An empty table gives an empty result.
     """
     if not (0 <= drop_share <= 1 and 0 < score_at_cut < 1):
         raise ValueError("The share to drop must be from 0 to 1, and the score at the cut strictly between them.")

@@ -76,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     Among rules of one length block wins, then the last in text order. Where none fits, the rule is null and the
     verdict is `default`. A null URL, or one without `://`, has an empty host and path. Every row comes back, repeated
     ones too, and the four new columns replace any of the same names. Spark broadcasts the index only if its stored
-    size is small, and otherwise splits the partitions of frequent tokens.
+    size is small, and otherwise splits the partitions of frequent tokens. An empty table gives an empty result.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default verdict must be {ALLOW} or {BLOCK}, not {default}.")

@@ -195,8 +195,9 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payl
 
     Of the responses with one payload of at least `min_payload_bytes`, that with the largest page id stays (a null id is
     the smallest; among equals, the last record). The others become revisit records of it with fresh headers, and
-    earlier revisits of that payload are pointed to it. All other records are copied without being unpacked, after a
-    new `warcinfo` record. The work of one task is bounded by one archive, however often a payload occurs.
+    earlier revisits of that payload are pointed to it. All other records are copied without being unpacked, after a new
+    `warcinfo` record. The work of one task is bounded by one archive, however often a payload occurs. A folder without
+    archives gives an empty one.
     """
     target, date = _new_folder(spark, target), _now()
     headers = materialise(read_archives(spark, source))

@@ -158,9 +158,9 @@ def remove_repeated_lines(docs: DataFrame, winnowing: Winnowing = Winnowing()) -
     itself, and the first copy of every line stays. Lines are compared without the ASCII white space around them.
     Blank lines do not interrupt a run, and go with it if they lie inside one of its windows.
 
-    Adds `removed_runs` (first and last line of each, from 0) and `n_removed_lines`, in place of columns of those
-    names. Every row comes back: null and empty texts as they are, a wholly repeated text without a word. Rows equal in
-    id and text are one document and get one result. A text of any length is read whole.
+    Adds `removed_runs` (first and last line of each, from 0) and `n_removed_lines`, in place of columns of those names.
+    Every row comes back: null and empty texts as they are, a wholly repeated text without a word. Rows equal in id and
+    text are one document and get one result. A text of any length is read whole. An empty table gives an empty result.
     """
     runs = F.col("removed_runs")
     removed = F.aggregate(runs, F.lit(0).cast("long"), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
