@@ -1,13 +1,13 @@
 """Byte-level BPE encoding and decoding with a published vocabulary.
 
-Texts are independent, so both directions are one pass over the partitions, with no shuffle.
+Texts are independent, so both directions are one pass over the partitions, with no shuffle. Within a chunk of texts,
+each distinct word is cut into pieces once and each distinct piece is merged once.
 """
 
-import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -18,17 +18,29 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.llm.texts import with_description
+from hourbook.llm.merges import Merges
+from hourbook.llm.texts import as_lists, utf8_content, with_description
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+# Letters and digits that came after Unicode 16. The tokenizers library follows that version, so to it they are signs.
+_TOO_NEW = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF
+    18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+    323B0-3FC3F
+"""
+_NEW = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _TOO_NEW.split())
 # How byte-level vocabularies cut a text before merging: contractions, letters, digits, other signs, white space.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED_PIECE = 32
-_GONE = -1
-
-Merges = dict[tuple[int, int], tuple[int, int]]
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{}+| ?{}+| ?{}+|\s+(?!\S)|\s+"
+_ANY_PIECE = regex.compile(
+    _PIECES.format(rf"[^\P{{L}}{_NEW}]", rf"[^\P{{N}}{_NEW}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{_NEW}])")
+)
+_ASCII_PIECE = re.compile(_PIECES.format("[A-Za-z]", "[0-9]", r"[^\sA-Za-z0-9]"), re.ASCII)
+# The first bytes of all Unicode white space in UTF-8.
+_WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_CHUNK_BYTES = 2**23
+_DECODED_AT_ONCE = 256
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -38,62 +50,29 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> tuple[int, ...]:
-    """Merge neighbours, lowest rank first and then leftmost, until none can be. `merges` maps a pair to (rank, id).
-
-    The symbols form a doubly linked list and the possible merges wait in a priority queue, so n symbols take
-    O(n log n). An entry is not removed when one of its symbols changes: it is found to be stale when its turn comes.
-    """
-    end = len(symbols)
-    # The extra symbol is the neighbour of both ends, and merges with nothing.
-    symbols = [*symbols, _GONE]
-    before, after = list(range(-1, end)), list(range(1, end + 2))
-    queue = [(merge, at) for at, merge in enumerate(map(merges.get, zip(symbols, symbols[1:]))) if merge]
-    heapq.heapify(queue)
-    while queue:
-        merge, at = heapq.heappop(queue)
-        absorbed = after[at]
-        if merges.get((symbols[at], symbols[absorbed])) != merge:
-            continue
-        merged, left, right = merge[1], before[at], after[absorbed]
-        symbols[at], symbols[absorbed] = merged, _GONE
-        after[at], before[right] = right, at
-        if opened := merges.get((symbols[left], merged)):
-            heapq.heappush(queue, (opened, left))
-        if opened := merges.get((merged, symbols[right])):
-            heapq.heappush(queue, (opened, at))
-    return tuple([symbol for symbol in symbols if symbol != _GONE])
-
-
-class _PieceIds(dict):
-    """The ids of any piece of text. A bounded number of short pieces is remembered."""
-
-    def __init__(self, byte_ids: list[int], merges: Merges):
-        super().__init__()
-        self.byte_ids, self.merges = byte_ids, merges
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = merge_symbols([self.byte_ids[byte] for byte in piece.encode()], self.merges)
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 def _refuse_other_kinds(definition: dict) -> None:
-    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    model, splitter, added = definition["model"], definition.get("pre_tokenizer") or {}, definition["added_tokens"]
     extras = [
         definition.get("normalizer"),
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token.get(rule) for token in definition["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")),
+        *(token.get(rule) for token in added for rule in ("single_word", "lstrip", "rstrip")),
+        *(" " in token["content"] for token in added),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("Only plain byte-level BPE vocabularies are supported.")
 
 
+def _cut(text: str) -> list[str]:
+    return (_ASCII_PIECE if text.isascii() else _ANY_PIECE).findall(text)
+
+
+def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """One list for each run of `lists` between two `offsets`."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 class Tokenizer:
     """A vocabulary with its merges. Its size is that of the file it came from, whatever the size of the corpus."""
 
@@ -101,12 +80,14 @@ class Tokenizer:
         _refuse_other_kinds(definition)
         alphabet, ids = _byte_alphabet(), definition["model"]["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
-        merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self._piece_ids = _PieceIds([ids[letter] for letter in sorted(alphabet, key=alphabet.get)], merges)
+        merged_ids = {(ids[left], ids[right]): ids[left + right] for left, right in pairs}
+        self._merges = Merges([ids[letter] for letter in sorted(alphabet, key=alphabet.get)], merged_ids)
 
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
+        self._starts_word = np.ones(256, bool)
+        self._starts_word[[*_WHITE_SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
 
         spellings = {n: bytes(map(alphabet.get, entry)) for entry, n in ids.items() if entry not in self._added}
         spellings |= {n: content.encode() for content, n in self._added.items()}
@@ -118,27 +99,49 @@ class Tokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         return cls(json.loads(file.read_text(encoding="utf-8")))
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. No special token is added, but one that the text spells out gets its own id."""
-        ids = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                ids.extend(chain.from_iterable(map(self._piece_ids.__getitem__, _PIECE.findall(part))))
-        return ids
-
-    def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        """`encode` for each text."""
-        return pa.array([self.encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
-
-    def decode_all(self, id_lists: pa.ListArray) -> pa.Array:
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts cut before each space that a word follows, and where each text's words start.
+
+        A piece always starts at such a space, and the pieces before it are the same as if the text ended there.
+        """
+        offsets, content = utf8_content(texts)
+        cuts = np.zeros(len(content) + 1, bool)
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        cuts[spaces] = self._starts_word[content[spaces + 1]]
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        return words.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+    def _pieces(self, words: pa.Array) -> pa.ListArray:
+        """The pieces of each word. An added token is a piece of its own, and the text around it is cut separately."""
+
+        def around_added(word: str) -> list[str]:
+            parts = self._added_pattern.split(word)
+            return [piece for part in parts for piece in ([part] if part in self._added else _cut(part))]
+
+        any_added = any(pc.any(pc.match_substring(words, token)).as_py() for token in self._added)
+        pieces = map(around_added if any_added else _cut, words.to_numpy(zero_copy_only=False))
+        return pa.array(pieces, pa.list_(pa.string()), size=len(words))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. No special token is added, but one that a text spells out gets its own id."""
+        words, first_words = self._words(texts)
+        pieces_by_word = self._pieces(words.dictionary)
+        # Listing the added tokens first gives them the first entries of the dictionary.
+        added = len(self._added)
+        pieces = pa.concat_arrays([pa.array(self._added, pa.string()), pieces_by_word.values]).dictionary_encode()
+        added_ids = pa.array([[n] for n in self._added.values()], pa.list_(pa.int32()))
+        piece_ids = pa.concat_arrays([added_ids, self._merges.encode(pieces.dictionary[added:])])
+        word_ids = _concatenated(piece_ids.take(pieces.indices[added:]), pieces_by_word.offsets)
+        return _concatenated(word_ids.take(words.indices), first_words)
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """Join the vocabulary strings of each list of ids. Bytes that are not UTF-8 become U+FFFD."""
         unknown = len(self._spellings) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
         spellings = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        offsets = np.append(0, np.cumsum(pc.list_value_length(id_lists).fill_null(0).to_numpy()))
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spellings), b"")
+        joined = pc.binary_join(as_lists(spellings, pc.list_value_length(id_lists).fill_null(0)), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
@@ -147,7 +150,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Every row comes back, repeated ones too, and the new column replaces one of the same name.
     """
-    return with_description(docs, lambda texts: {"ids": tokenizer.encode_all(texts)}, "ids array<int>")
+    return with_description(docs, lambda texts: {"ids": tokenizer.encode(texts)}, "ids array<int>", _CHUNK_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -155,10 +158,9 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rows_at_once = 256
         for id_lists in batches:
-            for start in range(0, len(id_lists), rows_at_once):
-                yield tokenizer.decode_all(id_lists.slice(start, rows_at_once))
+            for start in range(0, len(id_lists), _DECODED_AT_ONCE):
+                yield tokenizer.decode(id_lists.slice(start, _DECODED_AT_ONCE))
 
     return rows.withColumn("decoded", decode("ids"))
 
@@ -167,7 +169,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`encode_texts` and then `decode_ids`, without sending the ids through the JVM in between."""
 
     def round_trip(texts: pa.Array) -> dict[str, pa.Array]:
-        ids = tokenizer.encode_all(texts)
-        return {"ids": ids, "decoded": tokenizer.decode_all(ids)}
+        ids = tokenizer.encode(texts)
+        return {"ids": ids, "decoded": tokenizer.decode(ids)}
 
-    return with_description(docs, round_trip, "ids array<int>, decoded string")
+    return with_description(docs, round_trip, "ids array<int>, decoded string", _CHUNK_BYTES)
