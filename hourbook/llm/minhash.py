@@ -1,9 +1,10 @@
 """Near-duplicate documents by fast similarity sketching, banding and exact verification.
 
 1. One pass sketches every whole text. Documents with the same set of shingles become one node.
-2. Nodes that agree in a band of their sketches share a bucket.
+2. Nodes that agree in a band of their sketches share a bucket, which the smallest of them leads.
 3. Each node is verified against its two likeliest leaders, which settles large groups of near copies in linear time.
-4. Nodes that share a bucket but are still in different groups are screened by their sketches and then verified.
+4. Nodes that share a bucket but are still in different groups are screened by their sketches and then verified. Where a
+   common passage crowds a bucket, those with too many shingles of their own to reach the threshold are left out first.
 5. Verified links are joined into components.
 
 Verification compares the shingles of the full texts word by word, so a link is never false.
@@ -31,6 +32,7 @@ from hourbook.llm.buckets import (
 )
 from hourbook.llm.corpus import ROW_KEY, join_decisions, row_key
 from hourbook.llm.texts import Shingles, described, distinct_pairs, readable, scramble, words_of
+from hourbook.operators.graphs import contract, relabel
 from hourbook.operators.joins import look_up, never_broadcast
 from hourbook.operators.lineage import materialise
 
@@ -92,12 +94,15 @@ class Similarity:
     def _shingles(self, texts: pa.Array) -> Shingles:
         return Shingles(words_of(pc.ascii_lower(texts)), self.shingle_words)
 
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct hashes of each text's shingles, in order."""
+        shingles = self._shingles(texts)
+        by_text = np.split(shingles.hashes(), np.searchsorted(shingles.owners, np.arange(1, len(texts))))
+        return [np.append(own[:1], own[1:][own[1:] != own[:-1]]) for own in map(np.sort, by_text)]
+
     def sketch(self, texts: pa.Array) -> dict[str, list]:
         """The size of each text's set, a 128-bit digest of it, and 16 bits of each bin of its sketch."""
-        shingles = self._shingles(texts)
-        hashes, sets = shingles.hashes(), []
-        for own in map(np.sort, np.split(hashes, np.searchsorted(shingles.owners, np.arange(1, len(texts))))):
-            sets.append(np.append(own[:1], own[1:][own[1:] != own[:-1]]))
+        sets = self.sets(texts)
         sizes = [len(own) for own in sets]
         owners = np.repeat(np.arange(len(sets)), sizes)
         sketches = similarity_sketches(owners, np.concatenate(sets), len(sets), self.bins).astype(np.uint16)
@@ -142,7 +147,8 @@ class Similarity:
             return 100 * common >= self.percent * (sizes + sizes[member] - common)
 
         groups = tile["group"].to_numpy()
-        return pa.table({"source": groups, "target": least_connected(groups, linked_to)})
+        least = least_connected(groups, linked_to)
+        return pa.table({"source": groups, "target": least}).filter(groups != least)
 
 
 def _band_memberships(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,46 +165,101 @@ def _verified_links(tiled: DataFrame, texts: DataFrame, similarity: Similarity)
 
 def _leader_tiles(shared: DataFrame) -> DataFrame:
     """Tiles that each hold a leader and a block of its followers, with every node as a group of its own."""
-    followers = likeliest_leaders(shared, 2).select("leader", "node", "load", F.lit(1))
+    followers = materialise(likeliest_leaders(shared, 2)).select("leader", "node", "load", F.lit(1))
     leaders = followers.select("leader").distinct().select("leader", "leader", F.lit(1), F.lit(0))
-    members = materialise(followers.union(leaders).toDF("bucket", "node", "load", "group"))
+    members = followers.union(leaders).toDF("bucket", "node", "load", "group")
     return tiles(members, _BLOCK_LOAD).withColumn("group", F.col("node"))
 
 
-def _screened_tiles(shared: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialise(shared.drop("leader").join(groups.select("node", "group"), "node"))
+def _unshared_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `group` of some nodes, how many shingles all its nodes have and no other of these nodes has."""
+
+    def shingles_of(chunk: pa.Array) -> dict[str, list]:
+        return {"shingles": [own.view(np.int64) for own in similarity.sets(chunk)]}
+
+    shingle = F.explode_outer(described("text", shingles_of, "shingles array<long>")["shingles"])
+    unshared = (
+        nodes.join(never_broadcast(texts), "node")
+        .select("group", shingle.alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("group").alias("group"), F.max("group").alias("last_group"), F.count("*").alias("count"))
+        .where(F.col("group") == F.col("last_group"))
+        .groupBy("group", "count")
+        .agg(F.count("*").alias("unshared"))
+    )
+    return materialise(unshared.join(nodes.groupBy("group").count(), ["group", "count"]).drop("count"))
+
+
+def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets with several groups, less those of crowded buckets that cannot reach another group.
+
+    Such a node would fall short even if it had all but its unshared shingles in common with the bucket's smallest.
+    """
+    buckets = members.groupBy("bucket").agg(
+        (F.min("group") < F.max("group")).alias("mixed"),
+        (F.sum("load") > _BLOCK_LOAD).alias("crowded"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    members = materialise(look_up(members, buckets.where("mixed"), "bucket", "inner"))
+    crowd, size = members.where("crowded").select("node", "group"), F.col("n_shingles")
+    if crowd.isEmpty():
+        return members
+    most_in_common = size - F.zeroifnull("unshared")
+    may_reach = 100 * most_in_common >= similarity.percent * (size + F.col("smallest") - most_in_common)
+    bounded = look_up(members, _unshared_shingles(crowd.distinct(), texts, similarity), "group")
+    return bounded.where(may_reach | ~F.col("crowded"))
+
+
+def _screened_tiles(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = tiles(members, _BLOCK_LOAD).join(never_broadcast(nodes.select("node", "sketch")), "node")
     schema = sketched.select(*TILE, "node", "group").schema
     return sketched.groupBy(TILE).applyInArrow(lambda tile: similarity.screen(tile), schema)
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per document (`doc_id`, `text`): its key, `n_shingles`, `component_id` and whether it is `kept`.
-
-    Words are the runs between ASCII white space of the whole text, with A-Z lower-cased. A text with too few words for a
-    shingle is one shingle, and a null text or one without words has none and is linked with nothing. The component id
-    is the least `doc_id` that links lead to, and the document with that id is kept. Rows with a null or repeated id are
-    linked by their texts like any other; a component with only null ids has a null id. Other columns are ignored.
-    """
+def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = described("text", similarity.sketch, "n_shingles long, digest binary, sketch binary")
     load = F.least(F.ceil(F.octet_length("text") / _BYTES_PER_LOAD), F.lit(_BLOCK_LOAD)).cast("int")
-    sketched = docs.select("doc_id", *row_key(), load.alias("load"), sketch.alias("set"))
-    sketched = materialise(sketched.select("*", "set.*").drop("set"))
-    nodes = materialise(
+    rows = docs.select("doc_id", *row_key(), load.alias("load"), sketch.alias("set"))
+    return materialise(rows.select("*", "set.*").drop("set"))
+
+
+def _nodes(sketched: DataFrame) -> DataFrame:
+    """One row per distinct set with one of its documents. Smaller sets get smaller numbers, and so lead buckets."""
+    return materialise(
         sketched.where(F.col("digest").isNotNull())
-        .groupBy("digest")
+        .groupBy("n_shingles", "digest")
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct(*ROW_KEY, "load", "sketch")).alias("first"))
-        .select("digest", "first_id", "first.*", F.monotonically_increasing_id().alias("node"))
+        .orderBy("n_shingles", "digest")
+        .select("digest", "n_shingles", "first_id", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    shared = shared_buckets(_band_memberships(nodes, similarity))
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The text of each node that shares a bucket."""
     wanted = nodes.select("node", *ROW_KEY).join(shared.select("node").distinct(), "node", "left_semi")
     with_text = join_decisions(docs.select("doc_id", "text"), wanted, "inner").dropDuplicates(ROW_KEY)
-    texts = materialise(with_text.select("node", readable("row.text").alias("text")))
+    return materialise(with_text.select("node", readable("row.text").alias("text")))
 
-    groups = nodes.select("digest", "first_id", "node", F.col("node").alias("group"))
-    groups = merge_groups(groups, _verified_links(_leader_tiles(shared), texts, similarity))
-    undecided = _screened_tiles(shared, groups, nodes, similarity)
-    groups = merge_groups(groups, _verified_links(undecided, texts, similarity))
+
+def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row per document (`doc_id`, `text`): its key, `n_shingles`, `component_id` and whether it is `kept`.
+
+    Words are the runs between ASCII white space of the whole text, with A-Z lower-cased. A text with too few words for
+    a shingle is one shingle, and a null text or one without words has none and is linked with nothing. The component id
+    is the least `doc_id` that links lead to, and the document with that id is kept. Rows with a null or repeated id are
+    linked by their texts like any other; a component with only null ids has a null id. Other columns are ignored.
+    """
+    sketched = _sketched(docs, similarity)
+    nodes = _nodes(sketched)
+    shared = shared_buckets(_band_memberships(nodes, similarity))
+    texts = _texts_of(docs, nodes, shared)
+
+    merged, unmerged = contract(materialise(_verified_links(_leader_tiles(shared), texts, similarity)))
+    alone = nodes.select("digest", "first_id", "n_shingles", "node", F.col("node").alias("group"))
+    groups = materialise(relabel(alone, "group", merged))
+    members = shared.drop("leader").join(groups.select("node", "group", "n_shingles"), "node")
+    promising = _screened_tiles(_undecided(members, texts, similarity), nodes, similarity)
+    groups = merge_groups(groups, unmerged.union(_verified_links(promising, texts, similarity)))
 
     placed = look_up(sketched, with_component_id(groups).select("digest", "component_id"), "digest")
     component_id = F.coalesce("component_id", "doc_id")

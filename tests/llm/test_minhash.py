@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from hourbook.llm import minhash
 from hourbook.llm.buckets import TILE, meet_in_tile, tiles
@@ -59,6 +60,23 @@ def test_against_comparing_all_pairs(spark, monkeypatch):
     ]
 
 
+def test_documents_that_only_share_a_passage_are_not_set_against_each_other(spark, monkeypatch):
+    dealt = []
+
+    def counted_tiles(members: DataFrame, block_load: int) -> DataFrame:
+        dealt.append(tiles(members, block_load).count())
+        return tiles(members, block_load)
+
+    monkeypatch.setattr(minhash, "_BLOCK_LOAD", 16)
+    monkeypatch.setattr(minhash, "tiles", counted_tiles)
+    # With 96 shingles in common, two texts are near duplicates if they have at most 32 of their own between them.
+    own = [10, *[16, 22, 23, 30, 40] * 80]
+    texts = [f"{numbered('passage', 0, 100)} {numbered(f'own{n}-', 0, words)}" for n, words in enumerate(own)]
+    result = sorted(find_near_duplicates(table(spark, TEXTS, enumerate(texts))).collect())
+    assert [row.component_id for row in result] == [0 if words <= 22 else n for n, words in enumerate(own)]
+    assert sum(dealt) < 3 * len(texts)
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (None, "alone"), (3, None), (4, None), (2, "other")]
     docs = table(spark, f"{TEXTS}, row int, row_id int, kept int, digest int", [(*row, 5, 6, 7, 8) for row in rows])
