@@ -148,7 +148,8 @@ class Tokenizer:
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`, however long. A null or empty text has none.
 
-    Every row comes back, repeated ones too, and the new column replaces one of the same name.
+    Every row comes back, repeated ones too, and the new column replaces one of the same name. An empty table gives an
+    empty result.
     """
     return with_description(docs, lambda texts: {"ids": tokenizer.encode(texts)}, "ids array<int>", _CHUNK_BYTES)
 

@@ -247,7 +247,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Words are the runs between ASCII white space of the whole text, with A-Z lower-cased. A text with too few words for
     a shingle is one shingle, and a null text or one without words has none and is linked with nothing. The component id
     is the least `doc_id` that links lead to, and the document with that id is kept. Rows with a null or repeated id are
-    linked by their texts like any other; a component with only null ids has a null id. Other columns are ignored.
+    linked by their texts like any other; a component with only null ids has a null id. Other columns are ignored. An
+    empty table gives an empty result.
     """
     sketched = _sketched(docs, similarity)
     nodes = _nodes(sketched)
