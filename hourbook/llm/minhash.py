@@ -241,6 +241,20 @@ def _texts_of(docs: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame
     return materialise(with_text.select("node", readable("row.text").alias("text")))
 
 
+def _grouped_nodes(docs: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct set with the key of its first document, and the `group` that its links put it in."""
+    nodes = _nodes(sketched)
+    shared = shared_buckets(_band_memberships(nodes, similarity))
+    texts = _texts_of(docs, nodes, shared)
+
+    merged, unmerged = contract(materialise(_verified_links(_leader_tiles(shared), texts, similarity)))
+    alone = nodes.select("digest", "first_id", *ROW_KEY, "n_shingles", "node", F.col("node").alias("group"))
+    groups = materialise(relabel(alone, "group", merged))
+    members = shared.drop("leader").join(groups.select("node", "group", "n_shingles"), "node")
+    promising = _screened_tiles(_undecided(members, texts, similarity), nodes, similarity)
+    return merge_groups(groups, unmerged.union(_verified_links(promising, texts, similarity)))
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document (`doc_id`, `text`): its key, `n_shingles`, `component_id` and whether it is `kept`.
 
@@ -251,17 +265,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     empty table gives an empty result.
     """
     sketched = _sketched(docs, similarity)
-    nodes = _nodes(sketched)
-    shared = shared_buckets(_band_memberships(nodes, similarity))
-    texts = _texts_of(docs, nodes, shared)
-
-    merged, unmerged = contract(materialise(_verified_links(_leader_tiles(shared), texts, similarity)))
-    alone = nodes.select("digest", "first_id", "n_shingles", "node", F.col("node").alias("group"))
-    groups = materialise(relabel(alone, "group", merged))
-    members = shared.drop("leader").join(groups.select("node", "group", "n_shingles"), "node")
-    promising = _screened_tiles(_undecided(members, texts, similarity), nodes, similarity)
-    groups = merge_groups(groups, unmerged.union(_verified_links(promising, texts, similarity)))
-
+    groups = _grouped_nodes(docs, sketched, similarity)
     placed = look_up(sketched, with_component_id(groups).select("digest", "component_id"), "digest")
     component_id = F.coalesce("component_id", "doc_id")
     kept = component_id.eqNullSafe(F.col("doc_id"))
@@ -269,6 +273,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that `find_near_duplicates` keeps, with their columns. Rows equal in id and text stay once."""
-    kept = find_near_duplicates(docs, similarity).where("kept").select(ROW_KEY)
+    """Exactly one row of each component of `find_near_duplicates`, with its columns: that with the least `doc_id`.
+
+    Null ids come last, and a hash of the text decides between equal ids. Texts without a word are linked with nothing
+    and stay, but rows equal in id and text only once. An empty table stays empty.
+    """
+    sketched = _sketched(docs, similarity)
+    firsts = _grouped_nodes(docs, sketched, similarity).groupBy("group").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
+    kept = firsts.select("first.*").union(sketched.where(F.col("digest").isNull()).select(ROW_KEY))
     return join_decisions(docs, kept, "left_semi").dropDuplicates(ROW_KEY).select("row.*")

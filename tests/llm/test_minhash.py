@@ -86,6 +86,13 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     assert find_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_a_group_stays_even_if_their_ids_are_equal_or_null(spark):
+    ids = {"same": 1, "none": None}
+    rows = [(doc_id, numbered(name, 0, words)) for name, doc_id in ids.items() for words in (100, 101, 102)]
+    kept = drop_near_duplicates(table(spark, TEXTS, rows)).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(ids.values()) and set(map(tuple, kept)) <= set(rows)
+
+
 def test_tiles_are_bounded_and_bring_every_pair_of_groups_together_once(spark):
     hot = [(1, node, 0 if node < 300 else node, 1) for node in range(325)]
     members = [*hot, *((2, node, 0, 1) for node in range(300)), (3, 1, 1, 1), (3, 2, 2, 1), (4, 1, 1, 1)]
