@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourbook.billing.orders import (
     ALLOWANCE_KEYS,
+    MAX_MONTHS,
     MONTHLY,
     PER_TERM,
     allowances,
@@ -33,10 +34,10 @@ def _part_within(limit: Column, before: str, size: str) -> Column:
     return F.least(at_least_zero(limit - F.col(before)), F.col(size))
 
 
-def pool_orders(forms: DataFrame, tasks: DataFrame) -> DataFrame:
+def pool_orders(forms: DataFrame, tasks: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """Bill each account, month and order type once, filling its orders from the cheapest rate upwards."""
     tiers = (
-        orders_with_hours(monthly_orders(forms.distinct()))
+        orders_with_hours(monthly_orders(forms.distinct(), max_months))
         .groupBy(*ALLOWANCE_KEYS, or_zero("rate").alias("rate"))
         .agg(
             sum_hours("hours_included_monthly").alias("hours"),
@@ -68,11 +69,11 @@ def with_hours_before(tasks: DataFrame) -> DataFrame:
     return summed.withColumn("hours_before", F.col("hours_before").cast(HOURS_TOTAL))
 
 
-def split_task_hours(forms: DataFrame, tasks: DataFrame) -> DataFrame:
+def split_task_hours(forms: DataFrame, tasks: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """Split each task's hours into included and overage. Tasks draw on the allowance in order of approval."""
     lines = with_hours_before(tasks.where(F.col("hours") > 0))
     included = _part_within(or_zero("allowance"), "hours_before", "hours").cast(AMOUNT)
-    return look_up(lines, never_broadcast(allowances(monthly_orders(forms))), ALLOWANCE_KEYS).select(
+    return look_up(lines, never_broadcast(allowances(monthly_orders(forms, max_months))), ALLOWANCE_KEYS).select(
         "task_id",
         *ALLOWANCE_KEYS,
         "hours",
@@ -134,13 +135,15 @@ def burn_down_terms(forms: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def roll_hours_over(forms: DataFrame, tasks: DataFrame, most_allowances: int = 2) -> DataFrame:
+def roll_hours_over(
+    forms: DataFrame, tasks: DataFrame, most_allowances: int = 2, max_months: int = MAX_MONTHS
+) -> DataFrame:
     """Carry unused monthly hours into the next month, up to `most_allowances` times the month's own.
 
     Each month depends on the one before, so an account's months of one order type are folded in order.
     That is one small entry per calendar month, whatever the number of tasks and forms.
     """
-    ordered = allowances(monthly_orders(forms.where(F.col("hours_usage") == MONTHLY)))
+    ordered = allowances(monthly_orders(forms.where(F.col("hours_usage") == MONTHLY), max_months))
     months = ordered.join(_hours_used(tasks), ALLOWANCE_KEYS, "left").withColumn("used_hours", or_zero("used_hours"))
     figures = ["allowance", "used_hours", "carried_in", "overage_hours", "carried_out"]
 
@@ -170,7 +173,7 @@ def pooled_billing_report(spark: SparkSession, data_dir: str, scope: Scope = ALL
     is left is overage, charged at the lowest fee among the monthly orders. Copies of a form count once.
     """
     sources = Sources(spark, data_dir)
-    return pool_orders(sources.order_forms, orderable_tasks(sources, scope))
+    return pool_orders(sources.order_forms, orderable_tasks(sources, scope), scope.max_months)
 
 
 @job
@@ -181,7 +184,7 @@ def task_invoice_lines(spark: SparkSession, data_dir: str, scope: Scope = ALL_AC
     can be shown which task went over. Only tasks with positive hours in an orderable category have a line.
     """
     sources = Sources(spark, data_dir)
-    return split_task_hours(sources.order_forms, orderable_tasks(sources, scope))
+    return split_task_hours(sources.order_forms, orderable_tasks(sources, scope), scope.max_months)
 
 
 @job
@@ -203,4 +206,4 @@ def hours_rollover(spark: SparkSession, data_dir: str, scope: Scope = ALL_ACCOUN
     of it, and a month without an order ends the carrying.
     """
     sources = Sources(spark, data_dir)
-    return roll_hours_over(sources.order_forms, orderable_tasks(sources, scope))
+    return roll_hours_over(sources.order_forms, orderable_tasks(sources, scope), max_months=scope.max_months)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.billing.orders import monthly_orders, unpivot_order_types
+from hourbook.billing.orders import MAX_MONTHS, monthly_orders, unpivot_order_types
 from hourbook.billing.tasks import each_task_once, is_chargeable, with_category
 from hourbook.functions.amounts import REVENUE, at_least_zero, or_zero, sum_hours, sum_revenue
 from hourbook.functions.dates import day_of, month_of, months_from, start_of
@@ -69,10 +69,10 @@ def price_tasks(sources: Sources) -> DataFrame:
     )
 
 
-def bridge_committed_value(forms: DataFrame) -> DataFrame:
+def bridge_committed_value(forms: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """Per month, how the value of all ordered hours moved from the month before, by kind of movement."""
     values = (
-        monthly_orders(forms.where(F.col("account_id").isNotNull()))
+        monthly_orders(forms.where(F.col("account_id").isNotNull()), max_months)
         .groupBy("account_id", F.col("order_month").alias("month"))
         .agg(sum_revenue(F.col("hours_included_monthly") * F.col("rate")).alias("value"))
         .where(F.col("value") > 0)
@@ -159,13 +159,14 @@ def task_rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def committed_value_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def committed_value_movements(spark: SparkSession, data_dir: str, max_months: int = MAX_MONTHS) -> DataFrame:
     """Bridge the value of all ordered hours from each month to the next.
 
     An account's value is its ordered hours times their rates. Between the opening and the closing value lie the
     accounts that are new, that returned after a gap, that expanded or contracted, and those that were lost.
+    Only the first `max_months` entries of a month list count, or all if that is 0.
     """
-    return bridge_committed_value(read_table(spark, data_dir, ORDER_FORMS))
+    return bridge_committed_value(read_table(spark, data_dir, ORDER_FORMS), max_months)
 
 
 @job

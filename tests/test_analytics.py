@@ -3,14 +3,24 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.analytics.allowances import burn_down_terms, pool_orders, roll_hours_over, split_task_hours
-from hourbook.analytics.terms import bridge_committed_value, task_rate_in_force
+from hourbook.analytics.allowances import (
+    burn_down_terms,
+    hours_rollover,
+    pool_orders,
+    pooled_billing_report,
+    roll_hours_over,
+    split_task_hours,
+    task_invoice_lines,
+)
+from hourbook.analytics.terms import bridge_committed_value, committed_value_movements, task_rate_in_force
 from hourbook.audits.double_charges import find_double_bookings
 from hourbook.audits.order_forms import audit_month_lists
 from hourbook.audits.tasks import find_outliers
+from hourbook.billing.tasks import Scope
 from hourbook.devices.usage import find_bundles
 from hourbook.functions.dates import month_of
 from hourbook.networks.renewals import chain_forms
@@ -69,6 +79,19 @@ def test_hours_roll_over_up_to_a_limit_and_not_across_a_gap(spark):
     ]
 
 
+@pytest.mark.parametrize(("max_months", "months", "allowance"), [(50, 50, "0.00"), (0, 60, "10.00")])
+def test_allowances_and_committed_value_follow_the_month_limit(spark, tmp_path, max_months, months, allowance):
+    # Day 45306 is 15 January 2024. The task falls in the last of the 60 listed months.
+    five_years = ",".join(str(45306 + round(30.44 * month)) for month in range(60))
+    forms, tasks = [form(1078, five_years, "Monthly", type_x=(10, 100))], [task(1, "4", approved_at="2028-12-05 10:00")]
+    data_dir, scope = write_tables(tmp_path, EXAMPLE | {ORDER_FORMS: forms, TASKS: tasks}), Scope(max_months=max_months)
+
+    assert pooled_billing_report(spark, data_dir, scope).where("hours_included > 0").count() == months
+    assert hours_rollover(spark, data_dir, scope).count() == months
+    assert lines(task_invoice_lines(spark, data_dir, scope), "allowance") == [allowance]
+    assert committed_value_movements(spark, data_dir, max_months).where("closing_value > 0").count() == months
+
+
 def test_each_budget_is_charged_with_the_work_in_its_own_term(spark):
     terms = [term(1, "01-01", "02-29"), term(2, "02-01", "03-31"), term(3, "06-01", "06-30")]
     forms = frame(spark, ORDER_FORMS, [form(1, None, "Per term", type_x=(10,)) | dates for dates in terms])
