@@ -7,7 +7,8 @@ system that all executors reach with PyArrow: a mounted folder, HDFS, S3, GCS or
 import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from hourbook.llm.warc_format import (
     new_archive,
     open_archive,
     record_id,
+    records_at,
     sha1_base32,
     target_uri,
 )
@@ -116,7 +118,10 @@ def _header(archive: str, record: Record) -> dict:
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False) -> DataFrame:
-    """One row per record of the `.warc.gz` files in a folder: where it lies, its header, and if asked its `payload`."""
+    """One row per record of some `.warc.gz` files: where it lies, its header, and if asked its `payload`.
+
+    The files are those at any depth of `folder`, which may be a pattern that names several crawls.
+    """
     schema = StructType.fromDDL(_HEADERS + (", payload binary" if with_payloads else ""))
     arrow_schema = to_arrow_schema(schema)
 
@@ -133,7 +138,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False)
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     # Spark lists the files and deals them out by size. Their content is not selected, so it does not load them.
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("archive")).mapInArrow(read, schema)
 
 
@@ -166,6 +171,38 @@ def resolve_revisits(headers: DataFrame) -> DataFrame:
     return _with_original(captures).withColumns(resolution).drop("original")
 
 
+def _payloads_at(places: list[dict]) -> Iterator[bytes | None]:
+    for archive, in_archive in groupby(places, itemgetter("payload_archive")):
+        offsets = [place["payload_offset"] for place in in_archive]
+        if archive is None:
+            yield from [None] * len(offsets)
+        else:
+            yield from (record.split_http()[1] for record in records_at(archive, offsets))
+
+
+def restore_payloads(resolved: DataFrame) -> DataFrame:
+    """Add or replace `payload` for the rows of `resolve_revisits`: the page's bytes, wherever they are stored.
+
+    Each task fetches its own rows' payloads from the archives in file order, so none is shuffled, and the revisits of
+    a very common one stay spread over the tasks. A revisit whose response is missing gets null. Every row comes back.
+    """
+
+    @F.arrow_udf("binary")
+    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for places in batches:
+            payloads, size = [], 0
+            for payload in _payloads_at(places.to_pylist()):
+                if size >= _BATCH_BYTES:
+                    yield pa.array(payloads, pa.binary())
+                    payloads, size = [], 0
+                payloads.append(payload)
+                size += len(payload or b"")
+            yield pa.array(payloads, pa.binary())
+
+    place = ["payload_archive", "payload_offset"]
+    return resolved.drop("payload").sortWithinPartitions(place).withColumn("payload", fetch(F.struct(place)))
+
+
 def _revisit(capture: Record, payload_digest: str, original: dict) -> bytes:
     """The capture without its payload. It keeps its id, so that records that point to it still do."""
     fields = {
@@ -190,8 +227,14 @@ def _copy(source: BinaryIO, target: BinaryIO, size: float = float("inf")) -> Non
         size -= len(piece)
 
 
+def _copy_name(archive: str) -> str:
+    """The archive's file name after a hash of its folder, since different crawls use the same names."""
+    folder, _, name = archive.rpartition("/")
+    return f"{sha1_base32(folder.encode())[:16].lower()}-{name}"
+
+
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payload_bytes: int = 0) -> None:
-    """Copy the archives of `source` to the new folder `target`, storing each payload only once.
+    """Copy the archives of `source`, one crawl or many, to the new folder `target`, storing each payload only once.
 
     Of the responses with one payload of at least `min_payload_bytes`, that with the largest page id stays (a null id is
     the smallest; among equals, the last record). The others become revisit records of it with fresh headers, and
@@ -211,7 +254,7 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payl
 
     def rewrite(edits: pa.Table) -> pa.Table:
         archive, position = edits["archive"][0].as_py(), 0
-        with open_archive(archive) as old, new_archive(f"{target}/{archive.rpartition('/')[2]}", date) as new:
+        with open_archive(archive) as old, new_archive(f"{target}/{_copy_name(archive)}", date) as new:
             in_order = edits.filter(edits["offset"].is_valid()).sort_by("offset")
             for edit in (edit for batch in in_order.to_batches(1000) for edit in batch.to_pylist()):
                 _copy(old, new, edit["offset"] - position)

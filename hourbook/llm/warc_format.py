@@ -5,9 +5,10 @@ import hashlib
 import string
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
@@ -70,9 +71,9 @@ def _parse(content: bytes, offset: int, length: int) -> Record:
     return Record(fields, rest[: int(size)], offset, length)
 
 
-def decode_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of a stream, one in memory at a time. A damaged or cut-off archive raises an error."""
-    offset, unread = 0, b""
+def decode_records(stream: BinaryIO, offset: int = 0) -> Iterator[Record]:
+    """The records of a stream that stands at `offset`, one at a time. A damaged or cut-off archive raises an error."""
+    unread = b""
     while unread := unread or stream.read(_READ_BYTES):
         inflater, length = zlib.decompressobj(_GZIP), len(unread)
         parts = [inflater.decompress(unread)]
@@ -96,6 +97,16 @@ def open_archive(uri: str) -> BinaryIO:
     return file_system.open_input_stream(path, compression=None, buffer_size=2**20)
 
 
+def records_at(uri: str, offsets: Iterable[int]) -> Iterator[Record]:
+    """The records that start at some offsets of an archive. One that is wanted several times in a row is read once."""
+    file_system, path = _locate(uri)
+    with file_system.open_input_file(path) as file:
+        for offset, repeats in groupby(offsets):
+            file.seek(offset)
+            record = next(decode_records(file, offset))
+            yield from (record for _ in repeats)
+
+
 @contextmanager
 def new_archive(uri: str, date: str) -> Iterator[BinaryIO]:
     """Write an archive that starts with a `warcinfo` record.

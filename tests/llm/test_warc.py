@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from hourbook.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
+from hourbook.llm.warc import deduplicate_archives, read_archives, resolve_revisits, restore_payloads, write_archives
 from hourbook.llm.warc_format import decode_records, encode_record
 from tests.llm.made_up import table
 from tests.support import lines
@@ -73,6 +73,11 @@ def test_repeats_become_revisits_of_the_largest_id(spark, captured, tmp_path):
         "9 | response | - | 11",
     ]
 
+    restored = restore_payloads(resolved).select("page_id", "payload").collect()
+    assert Counter((page_id, bytes(payload).decode()) for page_id, payload in restored) == Counter(
+        (page_id, html or "") for page_id, _, html in ROWS
+    )
+
     records = plainly_read(tmp_path)
     by_id = {fields["WARC-Record-ID"]: fields for fields, _ in records}
     assert len(by_id) == len(records)
@@ -95,12 +100,28 @@ def test_small_payloads_stay_and_a_second_pass_finishes_the_work(spark, captured
     assert revisits(tmp_path / "second") == ["-", "1", "2", "5", "7"]
     orphans = resolve_revisits(read_archives(spark, str(tmp_path / "second")).where("page_id = 5"))
     assert lines(orphans, "record_type", "refers_to", "payload_bytes") == ["revisit | - | -"]
+    assert [row.payload for row in restore_payloads(orphans).collect()] == [None]
+
+
+@pytest.mark.parametrize("source", ["crawls", "crawls/week-*"])
+def test_crawls_whose_archives_have_the_same_names_lose_no_page(spark, tmp_path, source):
+    for week in (1, 2):
+        pages = [(week, "http://a.test/home", "unchanged"), (10 + week, "http://a.test/news", f"week {week}")]
+        write_archives(table(spark, PAGES, pages).coalesce(1), str(tmp_path / f"crawls/week-{week}"))
+    deduplicate_archives(spark, str(tmp_path / source), str(tmp_path / "merged"))
+    restored = restore_payloads(resolve_revisits(read_archives(spark, str(tmp_path / "merged"))))
+    assert sorted((row.page_id, row.refers_to, bytes(row.payload)) for row in restored.collect()) == [
+        (1, 2, b"unchanged"),
+        (2, None, b"unchanged"),
+        (11, None, b"week 1"),
+        (12, None, b"week 2"),
+    ]
 
 
 def test_no_pages_and_a_used_folder(spark, captured, tmp_path):
     write_archives(table(spark, PAGES, []), str(tmp_path / "empty"))
     deduplicate_archives(spark, str(tmp_path / "empty"), str(tmp_path / "copy"))
-    assert resolve_revisits(read_archives(spark, str(tmp_path / "copy"))).collect() == []
+    assert restore_payloads(resolve_revisits(read_archives(spark, str(tmp_path / "copy")))).collect() == []
     with pytest.raises(FileExistsError):
         write_archives(table(spark, PAGES, []), captured)
 
