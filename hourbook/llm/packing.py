@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.operators.joins import never_broadcast
 from hourbook.operators.lineage import materialise
 from hourbook.operators.ordering import with_rank
 
@@ -38,13 +39,19 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return boundaries[::-1]
 
 
-def _sequences(docs: DataFrame, length: Column, max_length: int) -> DataFrame:
+def _check_sizes(max_length: int, buckets: int, token_budget: int) -> None:
+    if not 1 <= max_length <= token_budget or buckets < 1:
+        raise ValueError("There must be a bucket, and the token budget must hold a sequence of the greatest length.")
+
+
+def _sequences(docs: DataFrame, length: Column, max_length: int, *carried: str) -> DataFrame:
     """Cut each document into sequences of at most `max_length`. `serial` keeps even repeated rows apart."""
-    sized = docs.select("doc_id", F.greatest(length.cast("long"), F.lit(0)).alias("length"))
+    sized = docs.select("doc_id", *carried, F.greatest(length.cast("long"), F.lit(0)).alias("length"))
     last = F.greatest(F.ceil(F.col("length") / max_length) - 1, F.lit(0))
     first_token = F.col("piece") * max_length
     return sized.select("*", F.explode(F.sequence(F.lit(0), last)).alias("piece")).select(
         "doc_id",
+        *carried,
         "piece",
         first_token.alias("first_token"),
         F.least(F.col("length") - first_token, F.lit(max_length)).alias("n_tokens"),
@@ -52,6 +59,32 @@ def _sequences(docs: DataFrame, length: Column, max_length: int) -> DataFrame:
     )
 
 
+def _placed(sequences: DataFrame, buckets: int, token_budget: int, seed: int) -> DataFrame:
+    """The stored sequences that have tokens, each with its `bucket`, `padded_length`, `batch_id` and `slot`."""
+    filled = sequences.where(F.col("n_tokens") > 0)
+    histogram = dict(filled.groupBy("n_tokens").count().collect())
+    boundaries = optimal_boundaries(histogram, buckets)
+
+    sizes = np.zeros(len(boundaries), np.int64)
+    np.add.at(sizes, np.searchsorted(boundaries, list(histogram)), list(histogram.values()))
+    slots = token_budget // np.array(boundaries, np.int64)
+    batches = -(-sizes // slots)
+
+    def of_bucket(values: np.ndarray) -> Column:
+        return F.get(F.lit(values.tolist()).cast("array<long>"), "bucket")
+
+    bucket = sum(((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries), F.lit(0))
+    order = [F.xxhash64(F.lit(seed), "doc_id", "piece"), "doc_id", "piece", "n_tokens", "serial"]
+    place = F.col("rank") - 1
+    return with_rank(filled.withColumn("bucket", bucket), ["bucket"], order).withColumns(
+        {
+            "padded_length": of_bucket(np.array(boundaries)),
+            "batch_id": of_bucket(np.cumsum(batches) - batches) + F.floor(place / of_bucket(slots)),
+            "slot": place % of_bucket(slots),
+        }
+    )
+
+
 def plan_batches(
     docs: DataFrame,
     length: Column | None = None,
@@ -72,31 +105,45 @@ def plan_batches(
     text, or a null or negative length, has one row with no tokens, bucket or batch. Repeated rows and null ids are
     packed like any other, and further columns are ignored. An empty table gives an empty result.
     """
-    if not 1 <= max_length <= token_budget or buckets < 1:
-        raise ValueError("There must be a bucket, and the token budget must hold a sequence of the greatest length.")
+    _check_sizes(max_length, buckets, token_budget)
     sequences = materialise(_sequences(docs, word_count() if length is None else length, max_length))
-    filled = sequences.where(F.col("n_tokens") > 0)
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    boundaries = optimal_boundaries(histogram, buckets)
+    placed = _placed(sequences, buckets, token_budget, seed)
+    return placed.unionByName(sequences.where(F.col("n_tokens") == 0), allowMissingColumns=True).select(
+        "doc_id", "piece", "first_token", "n_tokens", "bucket", "padded_length", "batch_id", "slot"
+    )
 
-    sizes = np.zeros(len(boundaries), np.int64)
-    np.add.at(sizes, np.searchsorted(boundaries, list(histogram)), list(histogram.values()))
-    slots = token_budget // np.array(boundaries, np.int64)
-    batches = -(-sizes // slots)
 
-    def of_bucket(values: np.ndarray) -> Column:
-        return F.get(F.lit(values.tolist()).cast("array<long>"), "bucket")
+def pack_batches(
+    docs: DataFrame,
+    pad_id: int,
+    max_length: int = 2048,
+    buckets: int = 16,
+    token_budget: int = 65_536,
+    seed: int = 0,
+) -> DataFrame:
+    """The batches of `plan_batches` for documents with token `ids`, filled and padded for a trainer to load.
 
-    bucket = sum(((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries), F.lit(0))
-    order = [F.xxhash64(F.lit(seed), "doc_id", "piece"), "doc_id", "piece", "n_tokens", "serial"]
-    place = F.col("rank") - 1
-    placed = with_rank(filled.withColumn("bucket", bucket), ["bucket"], order).withColumns(
-        {
-            "padded_length": of_bucket(np.array(boundaries)),
-            "batch_id": of_bucket(np.cumsum(batches) - batches) + F.floor(place / of_bucket(slots)),
-            "slot": place % of_bucket(slots),
-        }
-    )
-    return placed.unionByName(sequences.where(F.col("n_tokens") == 0), allowMissingColumns=True).select(
-        "doc_id", "piece", "first_token", "n_tokens", "bucket", "padded_length", "batch_id", "slot"
+    Returns one row per batch: `batch_id`, `bucket`, `padded_length`, the matrix `input_ids` with a row per slot that
+    ends in as many `pad_id` as it needs, and by slot the `doc_ids`, `first_tokens` and unpadded `lengths`. Places are
+    worked out on the lengths alone, and no group holds more than `token_budget` tokens. Documents whose ids are null or
+    empty are in no batch, and all other cases are as in `plan_batches`.
+    """
+    _check_sizes(max_length, buckets, token_budget)
+    own_ids = F.slice("ids", F.col("first_token").cast("int") + 1, F.col("n_tokens").cast("int"))
+    sequences = materialise(_sequences(docs, F.size("ids"), max_length, "ids").withColumn("ids", own_ids))
+    placed = _placed(sequences.drop("ids"), buckets, token_budget, seed)
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    slot = F.struct("slot", "doc_id", "first_token", "n_tokens", F.concat("ids", padding).alias("ids"))
+    batch = ["batch_id", "bucket", "padded_length"]
+    return (
+        placed.join(never_broadcast(sequences.select("serial", "ids")), "serial")
+        .groupBy(batch)
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+        .select(
+            *batch,
+            F.col("slots.ids").alias("input_ids"),
+            F.col("slots.doc_id").alias("doc_ids"),
+            F.col("slots.first_token").alias("first_tokens"),
+            F.col("slots.n_tokens").alias("lengths"),
+        )
     )

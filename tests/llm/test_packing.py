@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hourbook.llm.packing import optimal_boundaries, plan_batches
+from hourbook.llm.packing import optimal_boundaries, pack_batches, plan_batches
 from tests.llm.made_up import ODD_TEXTS, table
 from tests.llm.plainly import words_in
 
@@ -49,6 +49,27 @@ def test_batches_are_full_and_hold_every_token_once(spark):
     assert len(short) == len(set(short))
 
 
+def test_packed_batches_follow_the_plan_and_give_back_every_token(spark):
+    chance, sizes = random.Random(6), {"max_length": 32, "buckets": 3, "token_budget": 128}
+    rows = [(n, chance.choices(range(500), k=chance.randint(1, 90))) for n in [*range(60), 7, None]]
+    rows += [rows[0], (60, None), (61, []), (62, list(range(5000)))]
+    docs = table(spark, "doc_id long, ids array<int>, serial int, slot string", rows)
+    batches = pack_batches(docs, pad_id=-1, **sizes).collect()
+
+    pieces, places = Counter(), Counter()
+    for batch in batches:
+        assert len(batch.input_ids) * batch.padded_length <= 128
+        slots = zip(batch.doc_ids, batch.first_tokens, batch.lengths, batch.input_ids, strict=True)
+        for slot, (doc_id, first_token, length, ids) in enumerate(slots):
+            assert ids[length:] == [-1] * (batch.padded_length - length)
+            pieces[doc_id, first_token, *ids[:length]] += 1
+            places[doc_id, first_token, batch.batch_id, slot] += 1
+    assert pieces == Counter((n, at, *ids[at : at + 32]) for n, ids in rows for at in range(0, len(ids or []), 32))
+    plan = plan_batches(docs, F.size("ids"), **sizes).where("n_tokens > 0")
+    assert places == Counter(map(tuple, plan.select("doc_id", "first_token", "batch_id", "slot").collect()))
+    assert pack_batches(docs.limit(0), pad_id=-1).collect() == []
+
+
 def test_words_are_the_default_tokens_and_empty_texts_get_no_batch(spark):
     docs = table(spark, "doc_id long, text string", enumerate(ODD_TEXTS))
     rows = sorted(plan_batches(docs).collect())
