@@ -4,7 +4,7 @@ Each function takes sources whose `tasks` are a stream. The other tables must no
 use: rows that were already worked out would not follow them. After such a change, start with a new warehouse.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from hourbook.billing.orders import ALLOWANCE_KEYS, allowances, monthly_orders,
 from hourbook.billing.report import monthly_report, price, reconcile
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope, is_response
 from hourbook.billing.work import (
+    USER_COLUMNS,
     devices_by_response,
     granular_work,
     orderable_tasks,
@@ -41,20 +42,46 @@ ALERT_SCHEMA = f"""
     reached_at timestamp_ntz, hours_so_far {HOURS_TOTAL}, allowance {HOURS_TOTAL}
 """
 
+# The lookups that grow with the business: the key of each, and the columns by which a task refers to it.
+_REFERENCES = {
+    "accounts": ("id", ["account_id"]),
+    "projects": ("id", ["project_id"]),
+    "runs": ("id", ["test_cycle_id"]),
+    "teams": ("account_id", ["account_id"]),
+    "users": ("id", USER_COLUMNS),
+}
+
 
 def _stored_lookup(rows: DataFrame, warehouse: Warehouse, name: str, *keys: str) -> LayeredTable:
     """Work out what batches need from the static tables once, for this and all later runs."""
     return LayeredTable.first_holding(rows, warehouse, f"lookups/{name}", *keys)
 
 
+def _batch_sources(
+    sources: Sources, warehouse: Warehouse, table: str, lookups: Sequence[str] = ("accounts", "projects")
+) -> Callable[[DataFrame], Sources]:
+    """Store some lookups sorted by their keys, so that a batch of tasks meets only the rows that it refers to."""
+    stored = {
+        name: _stored_lookup(getattr(sources, name), warehouse, f"{table}/{name}", _REFERENCES[name][0])
+        for name in lookups
+    }
+
+    def referred_to(name: str, tasks: DataFrame) -> DataFrame:
+        key, columns = _REFERENCES[name]
+        return stored[name].read_for(tasks.select(F.explode(F.array(*columns)).alias(key)).dropna())
+
+    return lambda tasks: sources.using(tasks=tasks, **{name: referred_to(name, tasks) for name in lookups})
+
+
 def live_delivered_work(sources: Sources, warehouse: Warehouse, scope: Scope = ALL_ACCOUNTS) -> LiveTable:
-    """Append each arriving task to the granular table, reading only the device lists that its batch refers to."""
+    """Append each arriving task to the granular table, reading only the lookup rows that its batch refers to."""
     lists = _stored_lookup(devices_by_response(sources), warehouse, "device_lists", "response_id")
     table = LayeredTable(warehouse, WORK_TABLE, granular_work(sources, scope, lists.read()).schema)
+    sources_for = _batch_sources(sources, warehouse, WORK_TABLE, list(_REFERENCES))
 
     def append(tasks: DataFrame, batch_id: int) -> None:
         responses = tasks.where(is_response()).select(F.col("foreign_key").alias("response_id"))
-        table.add(granular_work(sources.using(tasks=tasks), scope, lists.read_for(responses)), batch_id)
+        table.add(granular_work(sources_for(tasks), scope, lists.read_for(responses)), batch_id)
 
     in_scope = scope.covers_account() & scope.covers_period()
     return for_each_batch(sources.tasks, table, lambda batch: batch.where(in_scope), append)
@@ -71,9 +98,10 @@ def live_billing_report(sources: Sources, warehouse: Warehouse, scope: Scope = A
         users=_stored_lookup(repeated_rows(sources.users, "id"), warehouse, "repeated_users").read(),
         teams=_stored_lookup(repeated_rows(sources.teams, "account_id"), warehouse, "repeated_teams").read(),
     )
+    sources_for = _batch_sources(multiplying, warehouse, REPORT_TABLE)
 
     def work_in(batch: DataFrame) -> DataFrame:
-        return weighted_work(multiplying.using(tasks=batch), scope)
+        return weighted_work(sources_for(batch), scope)
 
     def bill(work_so_far: DataFrame, new_work: DataFrame) -> DataFrame:
         ordered = form_months.read_for(new_work.withColumnRenamed("month", "order_month"))
@@ -100,9 +128,10 @@ def live_overage_alerts(sources: Sources, warehouse: Warehouse, scope: Scope = A
     watched = allowances(monthly_orders(sources.order_forms, scope.max_months))
     watched = _stored_lookup(watched, warehouse, "allowances", *ALLOWANCE_KEYS)
     table = LayeredTable(warehouse, ALERTS_TABLE, StructType.fromDDL(ALERT_SCHEMA), ALLOWANCE_KEYS, replacing=True)
+    sources_for = _batch_sources(sources, warehouse, ALERTS_TABLE)
 
     def tasks_in(batch: DataFrame) -> DataFrame:
-        return orderable_tasks(sources.using(tasks=batch), scope).where(F.col("hours") > 0)
+        return orderable_tasks(sources_for(batch), scope).where(F.col("hours") > 0)
 
     def alerts(tasks_so_far: DataFrame, new_tasks: DataFrame) -> DataFrame:
         return find_alerts(look_up(tasks_so_far, watched.read_for(new_tasks), ALLOWANCE_KEYS, "inner"))

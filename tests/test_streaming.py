@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hourbook.definitions import sql_definition
 from hourbook.jobs import all_jobs
 from hourbook.sources.layered import LayeredTable
-from hourbook.sources.schemas import CELLS, DEVICES, SCHEMAS, TASKS
+from hourbook.sources.schemas import ACCOUNTS, CELLS, DEVICES, PROJECTS, RUNS, SCHEMAS, TASKS, TEAMS, USERS
 from hourbook.sources.tables import stream_table
 from hourbook.streaming.activity import live_monthly_hours
 from hourbook.streaming.spells import live_work_spells
@@ -91,17 +91,20 @@ def test_a_batch_writes_only_what_it_changes(spark, samples, tmp_path, warehouse
     assert repeats_count or files_after([row]) == second
 
 
-def test_granular_work_takes_a_replayed_batch_once(spark, awkward_dir, tmp_path, warehouse):
+def test_granular_work_keeps_its_lookups_and_takes_a_replayed_batch_once(spark, awkward_dir, tmp_path, warehouse):
     feed = Feed(awkward_dir, tmp_path / "data", [TASKS])
     for share in (0.5, 1):
         feed.send(share)
         JOBS["stream_delivered_work"](spark, feed.data_dir, warehouse.root)
+        # A later batch that scanned these tables again, instead of its part of the stored ones, would find nothing.
+        for name in (ACCOUNTS, DEVICES, PROJECTS, RUNS, TEAMS, USERS):
+            pq.write_table(arrow_table(name, []), Path(feed.data_dir, f"{name}.parquet", "all.parquet"))
     # Without its commit record, the last batch looks as if the run had stopped just before finishing it.
     for record in Path(warehouse.root, "checkpoints/live_delivered_work/commits").glob("*1*"):
         record.unlink()
 
     stored = JOBS["stream_delivered_work"](spark, feed.data_dir, warehouse.root)
-    assert_matches_sql(stored, feed.data_dir, sql_definition("stream_delivered_work"))
+    assert_matches_sql(stored, awkward_dir, sql_definition("stream_delivered_work"))
 
 
 def test_a_late_task_joins_two_spells(spark, tmp_path, warehouse):
