@@ -162,8 +162,9 @@ def find_cut_months(forms: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame
 
 def store_skipped_months(forms: DataFrame, warehouse: Warehouse, max_months: int = MAX_MONTHS) -> None:
     """Store the ordered months that will be missing from the report, as `unreadable_months` and `cut_months`."""
-    warehouse.save(UNREADABLE_MONTHS_TABLE, find_unreadable_months(forms))
-    warehouse.save(CUT_MONTHS_TABLE, find_cut_months(forms, max_months))
+    warehouse.save_all(
+        {UNREADABLE_MONTHS_TABLE: find_unreadable_months(forms), CUT_MONTHS_TABLE: find_cut_months(forms, max_months)}
+    )
 
 
 @job

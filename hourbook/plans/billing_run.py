@@ -12,6 +12,7 @@ from hourbook.billing.report import REPORT_TABLE, report_on
 from hourbook.billing.tasks import ALL_ACCOUNTS, Scope
 from hourbook.billing.work import store_work, total_granular_work
 from hourbook.jobs import job
+from hourbook.operators.together import run_together
 from hourbook.sheets.catalog import SheetTables
 from hourbook.sheets.layout import ORDER_FORM_TAB, USERS_TAB
 from hourbook.sheets.loader import load_tabs
@@ -80,5 +81,9 @@ def sheets_to_billing_report(
     load_tabs(read_table(spark, data_dir, CELLS), warehouse, strict=strict)
     tables.refresh()
     sources = Sources(spark, data_dir).using(users=tables.read(USERS_TAB), order_forms=tables.read(ORDER_FORM_TAB))
-    store_skipped_months(sources.order_forms, warehouse, scope.max_months)
-    return warehouse.save(REPORT_TABLE, run_billing(sources, warehouse, scope))
+    report, _ = run_together(
+        spark,
+        lambda: run_billing(sources, warehouse, scope),
+        lambda: store_skipped_months(sources.order_forms, warehouse, scope.max_months),
+    )
+    return warehouse.save(REPORT_TABLE, report)

@@ -130,11 +130,12 @@ def load_tabs(
     if strict:
         _require_all_loaded(outcomes)
     rows = materialise(_sheet_rows(cells, outcomes.where(F.col("status") == LOADED), tabs))
-    return Load(
-        tables={tab.table: warehouse.save(tab.table, _sound_records(rows, tab)) for tab in tabs},
-        rejected_rows=warehouse.save(QUARANTINE_TABLE.format(prefix), rows.where(~_is_sound()).drop("records")),
-        log=warehouse.save(LOG_TABLE.format(prefix), _log(outcomes, rows, tabs)),
-    )
+    records = {tab.table: _sound_records(rows, tab) for tab in tabs}
+    quarantine = QUARANTINE_TABLE.format(prefix)
+    stored = warehouse.save_all(records | {quarantine: rows.where(~_is_sound()).drop("records")})
+    # The log comes last, so that it never reports rows as loaded that a failed write has lost.
+    log = warehouse.save(LOG_TABLE.format(prefix), _log(outcomes, rows, tabs))
+    return Load({name: stored[name] for name in records}, stored[quarantine], log)
 
 
 def _load_one_tab(spark: SparkSession, data_dir: str, warehouse_dir: str | None, tab: Tab, strict: bool) -> DataFrame:

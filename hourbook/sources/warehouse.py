@@ -2,8 +2,10 @@
 
 import json
 import logging
+from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.folders import hadoop_handles, new_shared_folder
+from hourbook.operators.together import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +60,11 @@ class Warehouse:
         logger.info("Stored %s", path)
         return self.read(name, rows.schema)
 
+    def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`save` several tables at the same time. None of them may be computed from another's stored rows."""
+        writes = [partial(self.save, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, *writes)))
+
     def size(self, name: str) -> int:
         """The bytes of a stored table."""
         file_system, path = self._locate(name)

@@ -1,6 +1,7 @@
 """The settings that jobs run with, and where their intermediate results go."""
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -8,6 +9,7 @@ import pytest
 
 from hourbook.folders import CHECKPOINT_SETTING, shared_folder
 from hourbook.operators.lineage import materialise, short_lived_tables
+from hourbook.operators.together import run_together
 from hourbook.session import JOB_SETTINGS, apply_job_settings
 
 
@@ -37,6 +39,29 @@ def test_a_block_removes_only_the_tables_made_within_it(spark):
     assert before.count() == after.count() == 1
 
 
+def test_steps_run_at_the_same_time_in_the_callers_job_group_and_block(spark):
+    both_started, context = Barrier(2, timeout=60), spark.sparkContext
+
+    def step() -> tuple[str, list[str]]:
+        both_started.wait()
+        return context.getLocalProperty("spark.jobGroup.id"), materialise(spark.range(1)).inputFiles()
+
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with short_lived_tables():
+            results = run_together(spark, step, step)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [group for group, _ in results] == ["nightly", "nightly"]
+    assert not any(Path(urlparse(file).path).exists() for _, files in results for file in files)
+
+
+def test_a_failed_step_is_reported_after_the_others_have_ended(spark, warehouse):
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: warehouse.save("slow", spark.range(3)))
+    assert warehouse.exists("slow/_SUCCESS")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
