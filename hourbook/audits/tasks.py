@@ -40,7 +40,7 @@ def explain_exclusions(sources: Sources, scope: Scope = ALL_ACCOUNTS) -> DataFra
     }
     outcome = F.coalesce(*(F.when(_fails(test), name) for name, test in requirements.items()), F.lit("billed"))
     return (
-        with_service_run(with_category_id(tasks, sources.task_types), sources.projects)
+        with_service_run(with_category_id(tasks, sources.task_types), sources.projects, spread_by="task_id")
         .join(accounts, "account_id", "left")
         .groupBy("account_id", outcome.alias("outcome"))
         .agg(F.count("*").alias("tasks"), sum_hours().alias("hours"))

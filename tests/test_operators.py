@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourbook.operators.graphs import connected_components, page_rank
 from hourbook.operators.intervals import overlapping_pairs
-from hourbook.operators.joins import look_up
+from hourbook.operators.joins import look_up, look_up_optional
 from hourbook.operators.ordering import exact_percentile, with_places, with_total_before
 from hourbook.operators.set_similarity import similar_sets
 from hourbook.operators.spelling import likely_originals
@@ -64,6 +64,17 @@ def test_look_ups_equal_plain_joins(keyed):
     assert_same_rows(look_up(keyed, sizes, "key", "left_anti", match_nulls=True), keyed.where("key = 4"))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_rows_without_a_key_match_nothing_when_they_are_spread(spark, broadcast_limit):
+    rows = spark.createDataFrame(
+        [(1, None), (1, None), (2, None), (None, None), (3, 1), (4, 2), (2, 9), (None, 2)], "id bigint, key bigint"
+    )
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key bigint, name string")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(look_up_optional(rows, table, "key"), rows.join(table, "key", "left"))
+
+
 def test_overlapping_pairs(spark, random):
     starts = [random.randint(-3000, 3000) for _ in range(300)] + [0, 0, 8, 64]
     spans = [

@@ -1,9 +1,12 @@
 """What the physical plans must look like for the jobs to work on large tables."""
 
 import re
+from collections.abc import Iterator
 from datetime import date
+from statistics import median
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,16 @@ def scans_of(table: str, plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
+def partition_sizes(node: JavaObject) -> Iterator[tuple[str, list[int]]]:
+    """For each shuffle of a plan that has run, its first key and the bytes of its partitions."""
+    if node.nodeName() == "ShuffleQueryStage":
+        key = re.search(r"(\w+)#", node.outputPartitioning().toString())[1]
+        yield key, list(node.mapStats().get().bytesByPartitionId())
+    children = [node.children().apply(at) for at in range(node.children().size())]
+    for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+        yield from partition_sizes(child)
+
+
 def test_the_account_filter_reaches_the_files(sources):
     plan = plan_of(granular_work(sources, Scope(account_id=1078)))
 
@@ -134,6 +147,35 @@ def test_every_lookup_of_the_granular_work_splits_a_hot_key(spark, sources):
     assert sorted(split_keys) == sorted([*USER_COLUMNS, *by_account, "project_id", "test_cycle_id", "response_id"])
 
 
+def test_no_lookup_of_the_granular_work_gathers_the_tasks_without_a_key(spark, empty_dir):
+    sources = Sources(spark, empty_dir)
+    links = [*USER_COLUMNS, "account_id", "project_id", "test_cycle_id", "foreign_key"]
+    keys = {key: F.expr(f"if(hash(id, '{key}') % 3 = 0, null, pmod(xxhash64(id, '{key}'), 5000))") for key in links}
+    in_scope = {"task_type_id": F.col("id") % 5000, "is_approved": F.lit(0), "foreign_key_type": F.lit(RESPONSE_ORIGIN)}
+
+    def table(name: str, rows: int = 5000, **columns: Column) -> DataFrame:
+        filled = spark.range(rows, numPartitions=8).withColumns(columns)
+        return getattr(sources, name).limit(0).unionByName(filled, allowMissingColumns=True)
+
+    sparse = sources.using(
+        tasks=table("tasks", 60_000, **keys, **in_scope),
+        task_types=table("task_types", task_type_category_id=F.col("id")),
+        projects=table("projects", managed_by_user=F.lit(0)),
+        teams=table("teams", account_id=F.col("id")).drop("id"),
+        devices=table("devices", task_list_response_id=F.col("id")),
+        users=table("users", id=F.least("id", F.lit(4998))),
+        **{name: table(name) for name in ("accounts", "categories", "runs", "responses")},
+    )
+    with settings(spark, CRAMPED):
+        work = granular_work(sparse)
+        work.toArrow()
+    shuffles = list(partition_sizes(work._jdf.queryExecution().executedPlan().executedPlan()))
+
+    for link in [*USER_COLUMNS, "project_id", "test_cycle_id", "response_id"]:
+        of_tasks = max((sizes for key, sizes in shuffles if key == link), key=sum)
+        assert max(of_tasks) < 2 * median(of_tasks), link
+
+
 def test_top_rows_are_cut_before_the_shuffle(sources):
     plan = plan_of(top_ranked(sources.tasks, ["account_id"], ["id"], 5))
     assert re.search("Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
