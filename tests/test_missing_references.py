@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from hourbook.billing.work import WORK_TABLE
+from hourbook.billing.work import WORK_TABLE, delivered_work
 from hourbook.definitions import sql_definition
 from hourbook.plans.billing_run import billing_report
 from hourbook.sources import schemas
@@ -33,3 +33,15 @@ def test_the_report_is_built_on_evenly_spread_work(spark, tmp_path, warehouse):
 
     assert_matches_sql(billing_report(spark, data_dir, warehouse.root), data_dir, sql_definition("billing_report"))
     assert largest_share_of_work(warehouse) < 0.2
+
+
+def test_work_of_other_origins_is_spread_and_gets_no_devices(spark, tmp_path, warehouse):
+    reports = [each | {"foreign_key": 900, "foreign_key_type": "time_reporting"} for each in BARE_TASKS]
+    data_dir = write_tables(tmp_path / "data", EXAMPLE | {schemas.TASKS: EXAMPLE[schemas.TASKS] + reports})
+    work = delivered_work(spark, data_dir, warehouse.root)
+
+    assert_matches_sql(work, data_dir, sql_definition("delivered_work"))
+    # These tasks have the ids of a run and of a response.
+    namesakes = work.where("task_id IN (50, 900)").select("assigned_to_user_id", "r_start_date", "devices")
+    assert namesakes.collect() == [(None, None, None)] * 2
+    assert largest_share_of_work(warehouse) < 0.2
