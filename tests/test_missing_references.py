@@ -5,11 +5,12 @@ import pytest
 
 from hourbook.billing.work import WORK_TABLE, delivered_work
 from hourbook.definitions import sql_definition
-from hourbook.plans.billing_run import billing_report
+from hourbook.plans.billing_run import billing_report, sheets_to_billing_report
+from hourbook.sheets.layout import USERS_TAB
 from hourbook.sources import schemas
 from hourbook.sources.warehouse import Warehouse
-from tests.example import EXAMPLE, task
-from tests.support import assert_matches_sql, settings, stored_files, write_tables
+from tests.example import EXAMPLE, order_form_cells, task
+from tests.support import assert_matches_sql, grid, settings, stored_files, write_tables
 
 BARE_TASKS = [task(n, "1", project_id=None, created_by=None, assigned_to_user_id=None) for n in range(20, 1020)]
 TABLES = EXAMPLE | {schemas.TASKS: EXAMPLE[schemas.TASKS] + BARE_TASKS}
@@ -45,3 +46,14 @@ def test_work_of_other_origins_is_spread_and_gets_no_devices(spark, tmp_path, wa
     namesakes = work.where("task_id IN (50, 900)").select("assigned_to_user_id", "r_start_date", "devices")
     assert namesakes.collect() == [(None, None, None)] * 2
     assert largest_share_of_work(warehouse) < 0.2
+
+
+def test_the_run_from_sheets_spreads_its_work(spark, tmp_path, warehouse):
+    users = [[USERS_TAB.first_header, *USERS_TAB.schema.names[1:]], ["1", "BR", "lead", "3", "Tester"]]
+    cells = grid(1, USERS_TAB.name, users) + order_form_cells(1, EXAMPLE[schemas.ORDER_FORMS])
+    data_dir = write_tables(tmp_path / "data", TABLES | {schemas.CELLS: cells})
+    report = sheets_to_billing_report(spark, data_dir, warehouse.root)
+
+    assert_matches_sql(report, data_dir, sql_definition("sheets_to_billing_report"))
+    assert report.where("included_revenue > 0").count() > 0
+    assert largest_share_of_work(warehouse) < 0.2
