@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.billing.report import REPORT_TABLE
 from hourbook.billing.tasks import RESPONSE_ORIGIN
-from hourbook.billing.work import delivered_work
+from hourbook.billing.work import WORK_TABLE, delivered_work
+from hourbook.plans.billing_run import sheets_to_billing_report
+from hourbook.sheets.layout import ORDER_FORM_TAB, USERS_TAB
 from hourbook.sources import schemas
 from hourbook.streaming.billing import stream_delivered_work
-from tests.example import EXAMPLE, task
-from tests.support import arrow_table, lines, write_tables
+from tests.example import EXAMPLE, form, months_of_2024, order_form_cells, task
+from tests.support import arrow_table, grid, lines, write_tables
 
 MANY = 400_000
 
@@ -38,6 +41,12 @@ def with_many_tasks(data_dir: str) -> str:
     return data_dir
 
 
+def workbook_cells(number: int, order_form: dict) -> list:
+    """A workbook with one user and one order form."""
+    users = [[USERS_TAB.first_header, *USERS_TAB.schema.names[1:]], [str(number), "BR", "lead", "3", "Tester"]]
+    return grid(number, USERS_TAB.name, users) + order_form_cells(number, [order_form])
+
+
 def largest_share(stored: DataFrame) -> float:
     files = stored.select(F.input_file_name().alias("name")).groupBy("name").count()
     rows = [file["count"] for file in files.collect()]
@@ -51,3 +60,16 @@ def test_no_task_joins_most_of_the_granular_work(narrow, tmp_path, warehouse, jo
     assert work.count() == work.select("task_id").distinct().count() == MANY
     assert lines(work.dropna(subset="devices"), "task_id", "devices") == ["900 | Orbit 8, eNova 15"]
     assert largest_share(work) < 0.4
+
+
+def test_no_task_does_most_of_any_stage_of_the_run_from_sheets(narrow, tmp_path, warehouse):
+    forms = [form(account, months_of_2024(1), "Monthly", type_x=(10, 100, 2)) for account in range(1000, 1500)]
+    workbooks = [cell for number, each in enumerate(forms) for cell in workbook_cells(number, each)]
+    data_dir = with_many_tasks(write_tables(tmp_path / "data", EXAMPLE | {schemas.CELLS: workbooks}))
+    report = sheets_to_billing_report(narrow, data_dir, warehouse.root)
+
+    assert report.count() == 6 * len(forms)
+    billed = lines(report.where("hours_delivered > 0"), "account_id", "tasks_delivered", "overage_revenue")
+    assert billed == ["1078 | 400000 | 799980.0000"]
+    for table in (ORDER_FORM_TAB.table, WORK_TABLE, REPORT_TABLE):
+        assert largest_share(narrow.read.parquet(warehouse.path(table))) < 0.4, table
